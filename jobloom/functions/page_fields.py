@@ -58,14 +58,18 @@ def main_content(page: Column) -> Column:
 def labelled_value(page: Column, label: str, headings: Sequence[str] = HEADINGS) -> Column:
     """The first real value in a block that comes right after a heading with the label."""
 
-    def value_after(heading: Column) -> Column:
-        later = F.filter(
-            page.elements, lambda e: (e.position > heading.position) & e.tag.isin(*BLOCKS)
+    def visit(search: Column, element: Column) -> Column:
+        text = _text(page, element)
+        announced = search.announced | F.lower(text).contains(label.lower())
+        value = F.when(search.announced, let(text, lambda found: unless(found, "", UNKNOWN)))
+        return (
+            F.when(search.value.isNotNull(), search)
+            .when(element.tag.isin(*headings), search.withField("announced", announced))
+            .otherwise(struct_of(announced=False, value=value))
         )
-        value = let(F.get(later, 0), lambda block: unless(_text(page, block), "", UNKNOWN))
-        return F.when(F.lower(_text(page, heading)).contains(label.lower()), value)
 
-    return first_found(_elements(page, *headings), value_after)
+    start = struct_of(announced=False, value=F.lit(None).cast("string"))
+    return F.aggregate(_elements(page, *headings, *BLOCKS), start, visit).value
 
 
 def trade_name(page: Column) -> Column:
@@ -140,12 +144,15 @@ def _name_with_legal_form(text: Column, form: str) -> Column:
 def _one_letter_name(page: Column) -> Column:
     """A name like 'X Oy' at the start of a block."""
     initial = rf"\A[{_NAME}]{SPACE}"
-    name = rf"(?s)\A(?=.*?{any_of(LEGAL_FORMS_IN_BLOCK)}){initial}{any_of(LEGAL_FORMS_AFTER_INITIAL)}"
+    marked = rf"(?s)\A(?=.*?{any_of(LEGAL_FORMS_IN_BLOCK)})"
+    name = F.lit(marked + initial + any_of(LEGAL_FORMS_AFTER_INITIAL))
+    # A look at its first piece rules out nearly every block before its text is put together.
+    promising = initial + any_of(form[0] for form in LEGAL_FORMS_AFTER_INITIAL)
     return first_found(
         _elements(page, *BLOCKS),
         lambda block: F.when(
-            F.get(page.pieces, block.start).rlike(initial),
-            F.regexp_substr(_text(page, block), F.lit(name)),
+            F.get(page.pieces, block.start).rlike(promising),
+            F.regexp_substr(_text(page, block), name),
         ),
     )
 
@@ -155,5 +162,7 @@ def _elements(page: Column, *tags: str) -> Column:
 
 
 def _text(page: Column, element: Column, separator: str = "") -> Column:
-    pieces = F.slice(page.pieces, element.start + 1, element.stop - element.start)
+    """The element's pieces joined. ``F.slice`` would copy all pieces of the page each time."""
+    start, stop = element.start, element.stop
+    pieces = F.transform(F.array_repeat(start, stop - start), lambda at, i: page.pieces[at + i])
     return F.array_join(pieces, separator)

@@ -7,7 +7,7 @@ the first to get a record that it can pass on. So a group is settled by one aggr
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.basic import first_that_holds, is_true, wall_time
@@ -134,7 +134,7 @@ def new_dead_letters(checked: DataFrame, now: datetime) -> DataFrame:
 def run_summary(outcomes: DataFrame) -> DataFrame:
     """One row that counts the outcomes, and the postings for which the model was asked."""
 
-    def count(*kinds: str):
+    def count(*kinds: str) -> Column:
         return F.count_if(F.col("outcome").isin(*kinds))
 
     return outcomes.agg(
@@ -163,6 +163,24 @@ def replay_dead_letters(
     return known.select("id", "cause", verdict.alias("verdict"))
 
 
+def recovered_records(
+    postings: DataFrame, records: DataFrame, dead_letters: DataFrame, roles: Roles
+) -> DataFrame:
+    """The ``id`` and record fields for each dead letter that ``replay_dead_letters`` can recover."""
+    return (
+        check_replies(dead_letters.join(records, "id", "left_anti"))
+        .where(F.col("cause").isNull())
+        .join(postings.select("id", "title"), "id")
+        .select("id", _record_of_answer(roles).alias("record"))
+        .select("id", "record.*")
+    )
+
+
+def _record_of_answer(roles: Roles) -> Column:
+    record = normalized_record(F.col("answer"), roles)
+    return record.withField("seniority", seniority_by_title(record.seniority, F.col("title")))
+
+
 def _entries(queue: DataFrame, records: DataFrame) -> DataFrame:
     """The queue without its texts. Only a posting with a stored hash ``donates`` its record."""
     slim = queue.select(
@@ -177,9 +195,7 @@ def _entries(queue: DataFrame, records: DataFrame) -> DataFrame:
 
 def _settle_in_turn(answered: DataFrame, roles: Roles) -> DataFrame:
     """Candidates keep their own reply, up to a group's first valid donor. The rest copy that."""
-    record = normalized_record(F.col("answer"), roles)
-    record = record.withField("seniority", seniority_by_title(record.seniority, F.col("title")))
-    valid = F.col("cause").isNull()
+    valid, record = F.col("cause").isNull(), _record_of_answer(roles)
     own = {"record": F.when(valid, record), "raw_output": F.when(~valid, F.col("raw_output"))}
     tries = materialize(check_replies(answered).withColumns(own).drop("answer", "title"))
 

@@ -23,12 +23,12 @@ from jobloom.operators.updates import restated_postings, with_status
 from jobloom.plans import DEFAULT_RUN_TIME, inputs
 from jobloom.sources.language_models import ChatServer, KeywordReader
 from jobloom.sources.lookups import Roles
-from jobloom.sources.schemas import DEAD_LETTERS, POSTINGS, RECORDS, STORED_TABLES
+from jobloom.sources.schemas import DEAD_LETTERS, PAGE_FIELDS, POSTINGS, RECORDS, STORED_TABLES
 from jobloom.sources.scratch import materialize
 from jobloom.sources.snapshots import back_up
 from jobloom.sources.store import Changes, Store
 from jobloom.sources.tables import empty
-from jobloom.vocabulary import FAILED, PENDING
+from jobloom.vocabulary import DONE, FAILED, PENDING
 
 MODEL_URL_SETTING = "spark.jobloom.model.url"
 MODEL_NAME_SETTING = "spark.jobloom.model.name"
@@ -42,6 +42,14 @@ _RETRY_COLUMNS = (
 log = logging.getLogger(__name__)
 
 
+def extraction_queue(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, require_body: bool = False
+) -> DataFrame:
+    """List the postings that wait for extraction, with all that a model is told about them."""
+    queue = pending_extractions(Store(spark, data_dir, store_dir).read(POSTINGS), require_body)
+    return queue.select("id", "url", *PAGE_FIELDS)
+
+
 def plan_extraction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Before paying for the model, see which postings skip, copy, wait for a twin or infer."""
     store = Store(spark, data_dir, store_dir)
@@ -164,6 +172,29 @@ def replay_dead_letters(
     return extraction.replay_dead_letters(*map(store.read, STORED_TABLES))
 
 
+def recover_dead_letters(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    now: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Make records of the dead letters that pass today's validation, without any model call.
+
+    Their postings become done and their dead letters go. Returns the new records.
+    """
+    store = Store(spark, data_dir, store_dir)
+    postings, records, dead_letters = map(store.read, STORED_TABLES)
+    recovered = extraction.recovered_records(postings, records, dead_letters, inputs.roles(store))
+    recovered = materialize(with_status(recovered, DONE))
+    new_records = extraction.new_records(recovered, now)
+    store.commit(
+        upsert={POSTINGS: restated_postings(postings, recovered), RECORDS: new_records},
+        replace={DEAD_LETTERS: dead_letters.join(recovered, "id", "left_anti")},
+    )
+    return new_records
+
+
 def served_model(store: Store) -> LiveModel:
     """The model on the server that the session's settings name."""
     settings = store.spark.conf

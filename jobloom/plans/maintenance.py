@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.postings import has_status
+from jobloom.functions.postings import content_key, has_status, is_hydrated, text_hash
 from jobloom.operators import integrity, migration, updates
 from jobloom.operators.shaping import side_by_side, stack
 from jobloom.plans import DEFAULT_RUN_TIME
@@ -67,6 +67,52 @@ def write_snapshot(
     return stack(describe_snapshot(store, run_id) for run_id in runs)
 
 
+def back_up_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, run_id: str
+) -> DataFrame:
+    """Copy the three tables to a new snapshot, and return a summary of it as it reads back."""
+    store = Store(spark, data_dir, store_dir)
+    save_snapshot(store, run_id)
+    return describe_snapshot(store, run_id)
+
+
+def restore_snapshot(
+    spark: SparkSession, data_dir: str, store_dir: str, *, run_id: str
+) -> DataFrame:
+    """Make the three tables what they were in a snapshot, and return a summary of it."""
+    store = Store(spark, data_dir, store_dir)
+    snapshot = open_snapshot(store, run_id)
+    store.commit(replace={table: snapshot.read(table) for table in STORED_TABLES})
+    return describe_snapshot(store, run_id)
+
+
+def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fold the upserts of earlier jobs into the three tables, so that reading is a plain scan.
+
+    Pending postings are written apart from the others, which lets scans of the queue skip the
+    rest. Returns a summary of the tables, whose content does not change.
+    """
+    store = Store(spark, data_dir, store_dir)
+    tables = {table: store.read(table) for table in STORED_TABLES}
+    by_status = (tables[POSTINGS].where(test) for test in (has_status(PENDING), ~has_status(PENDING)))
+    store.commit(replace={**tables, POSTINGS: stack(by_status)})
+    return _describe(store)
+
+
+def backfill_content_hashes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store the hash of each text that lacks one, as migrated postings do, and return those.
+
+    Only a posting with a stored hash can pass its record on to its twins.
+    """
+    store = Store(spark, data_dir, store_dir)
+    unhashed = store.read(POSTINGS).where(is_hydrated() & content_key().isNull())
+    hashed = unhashed.withColumn("content_hash", text_hash())
+    store.commit(upsert={POSTINGS: hashed})
+    return hashed.select("id", "content_hash")
+
+
 def set_status(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give each posting the status of its latest valid change in the feed.
 
@@ -147,12 +193,13 @@ def audit_store_state(
 
 def describe_snapshot(store: Store, run_id: str) -> DataFrame:
     """For each table of a saved run: its rows, its pending postings and its greatest id."""
-    snapshot = open_snapshot(store, run_id)
+    return _describe(open_snapshot(store, run_id)).select(F.lit(run_id).alias("run_id"), "*")
+
 
+def _describe(store: Store) -> DataFrame:
     def summary(table: Table) -> DataFrame:
         pending = F.count_if(has_status(PENDING)) if table is POSTINGS else F.lit(None)
-        return snapshot.read(table).agg(
-            F.lit(run_id).alias("run_id"),
+        return store.read(table).agg(
             _table_name(table),
             F.count("*").alias("row_count"),
             pending.cast("bigint").alias("pending_count"),

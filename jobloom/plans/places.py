@@ -16,6 +16,11 @@ def normalize_places(spark: SparkSession, data_dir: str, store_dir: str | None =
     return _place_map(Store(spark, data_dir, store_dir)).select("location", "city")
 
 
+def tidy_places(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Preview ``remap_places_scoped``: each location of done postings with its tidy spelling."""
+    return places.tidy_place_map(Store(spark, data_dir, store_dir).read(POSTINGS))
+
+
 def normalization_audit(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
