@@ -64,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser(catalog: dict[str, Callable]) -> argparse.ArgumentParser:
-    summaries = (f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in sorted(catalog.items()))
+    summaries = sorted(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in catalog.items())
     parser = argparse.ArgumentParser(
         prog="jobloom",
         description=__doc__,

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.basic import first_that_holds, let
-from jobloom.functions.text import any_of, contains_any, or_empty, strip
+from jobloom.functions.basic import first_that_holds
+from jobloom.functions.text import any_of, or_empty, strip
 from jobloom.vocabulary import BAD_TITLE_WORDS
 
 MIN_PAGE_CHARS = 100
@@ -36,17 +36,16 @@ def fetch_order() -> Column:
 def blocked_reason(html: Column) -> Column:
     """Why a response is a silent block: 'too_short', 'no_markup' or 'login_wall'. Else null."""
 
-    def by_content(page: Column) -> Column:
-        asks_to_log_in = (
-            page.contains("<form")
-            & contains_any(page, ("login", "password"))
-            & contains_any(page, ("sign in", "login button"))
-        )
-        has_markup = contains_any(page, ("<h1", "<body"))
-        return first_that_holds({"no_markup": ~has_markup, "login_wall": asks_to_log_in})
-
-    too_short = F.length(strip(or_empty(html))) < MIN_PAGE_CHARS
-    return F.when(too_short, "too_short").otherwise(let(F.lower(html), by_content))
+    def has(*texts: str) -> Column:
+        return html.rlike(f"(?i){any_of(texts)}")
+
+    return first_that_holds(
+        {
+            "too_short": F.length(strip(or_empty(html))) < MIN_PAGE_CHARS,
+            "no_markup": ~has("<h1", "<body"),
+            "login_wall": has("<form") & has("login", "password") & has("sign in", "login button"),
+        }
+    )
 
 
 def is_valid_title(title: Column) -> Column:

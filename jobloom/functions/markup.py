@@ -19,12 +19,14 @@ _END_OF_TEXT = r"(?!.)"
 
 TAG_NAME = r"[a-z][^ \t\n\r\f/>]*+"
 # All that lies between a tag's name and its '>'. A quoted value may itself hold a '>'.
-ATTRIBUTES = rf"(?:[^>=]++|={_GAP}*+{_VALUE})*+"
-COMMENT = rf"<!--.*?(?:-->|{_END_OF_TEXT})"
-SCRIPT_OR_STYLE = "|".join(
-    rf"<{tag}{_NAME_ENDS}{ATTRIBUTES}>.*?(?:</{tag}{_NAME_ENDS}[^>]*+>|{_END_OF_TEXT})"
+_ATTRIBUTES = rf"(?:[^>=]++|={_GAP}*+{_VALUE})*+"
+# What follows the '<' of a comment, script or style, which may run to the end of the text.
+_HIDDEN = rf"!--.*?(?:-->|{_END_OF_TEXT})|" + "|".join(
+    rf"{tag}{_NAME_ENDS}{_ATTRIBUTES}>.*?(?:</{tag}{_NAME_ENDS}[^>]*+>|{_END_OF_TEXT})"
     for tag in ("script", "style")
 )
+# What follows the '<' of any markup. A '<' starts none unless a '>' comes later.
+MARKUP = rf"(?=[a-z/!?][^>]*+>)(?:{_HIDDEN}|[^>=]*+>|/?{TAG_NAME}{_ATTRIBUTES}>|[^>]*+>)"
 
 
 def attribute_pattern(name: str) -> str:
@@ -37,9 +39,8 @@ def attribute_pattern(name: str) -> str:
 def link_targets(page: Column) -> Column:
     """The href of each anchor outside comments, scripts and styles, in order and still encoded."""
     # Other markup is matched as well, but not captured, so that nothing inside it is a link.
-    anchor = rf"<a{_NAME_ENDS}({ATTRIBUTES})>"
-    other_tag = rf"</?{TAG_NAME}{ATTRIBUTES}|<[/!?][^>]*+"
-    markup = rf"(?is)(?=<)(?:{COMMENT}|{SCRIPT_OR_STYLE}|{anchor}|{other_tag})"
+    anchor = rf"a{_NAME_ENDS}({_ATTRIBUTES})>"
+    markup = rf"(?is)<(?:{_HIDDEN}|{anchor}|/?{TAG_NAME}{_ATTRIBUTES}|[/!?][^>]*+)"
     anchors = F.array_remove(F.regexp_extract_all(or_empty(page), F.lit(markup), 1), "")
 
     def href(attributes: Column) -> Column:
@@ -52,9 +53,8 @@ def link_targets(page: Column) -> Column:
 def without_markup(text: Column) -> Column:
     """The text with a space for each tag, comment, script and style. A lone '<' stays."""
     plain = r"(?:[^<]++|<(?![a-z/!?]))*+"
-    markup = rf"<!--.*?-->|{SCRIPT_OR_STYLE}|</?{TAG_NAME}{ATTRIBUTES}>|<[^>]*+>"
     # \G chains the matches, so the search stops at the first '<' that is never closed.
-    replaced = F.regexp_replace(text, rf"(?is)\G({plain})(?:{markup})", "$1 ")
+    replaced = F.regexp_replace(text, rf"(?is)\G({plain})<{MARKUP}", "$1 ")
     return F.when(text.contains(">"), replaced).otherwise(text)
 
 

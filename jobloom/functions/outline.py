@@ -5,6 +5,9 @@ or the place is decided by the expressions in ``page_fields``.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Callable
+from functools import cache
 from html import unescape
 
 import pyarrow as pa
@@ -12,43 +15,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from jobloom.functions.markup import (
-    ATTRIBUTES,
-    COMMENT,
-    SCRIPT_OR_STYLE,
-    TAG_NAME,
-    attribute_pattern,
-)
+from jobloom.functions.markup import MARKUP, TAG_NAME, attribute_pattern
 
 # The HTML elements that have no content and no end tag.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-# A piece of text and the markup after it. What is never closed by a '>' is text to the end.
-_STEP = re.compile(
-    r"((?:[^<]++|<(?![a-z/!?])|<[^>]*+\Z)*+)"
-    rf"(?:{COMMENT}|{SCRIPT_OR_STYLE}|<(/?)({TAG_NAME})({ATTRIBUTES})>|<[^>]*+>|\Z)",
-    re.ASCII | re.IGNORECASE | re.DOTALL,
-)
+_MARKUP = re.compile(f"(?ais)<({MARKUP})")
+_TAG = re.compile(f"(?ais)(/?)({TAG_NAME})(.*)>")
 _CLASS = re.compile(attribute_pattern("class"), re.ASCII)
 
-_ELEMENT = pa.struct(
-    {
-        "tag": pa.string(),
-        "css_class": pa.string(),
-        "position": pa.int32(),
-        "start": pa.int32(),
-        "stop": pa.int32(),
-        "next_sibling": pa.int32(),
-    }
-)
+_TEXTS, _POSITIONS = pa.list_(pa.string()), pa.list_(pa.int32())
 _OUTLINE = pa.struct(
     {
         "text": pa.string(),
-        "pieces": pa.list_(pa.string()),
-        "holders": pa.list_(pa.int32()),
-        "elements": pa.list_(_ELEMENT),
+        "pieces": _TEXTS,
+        "holders": _POSITIONS,
+        "tags": _TEXTS,
+        "classes": _TEXTS,
+        "starts": _POSITIONS,
+        "stops": _POSITIONS,
+        "next_siblings": _POSITIONS,
     }
 )
 
@@ -59,54 +47,65 @@ def outline(page: Column, until: str | None = None) -> Column:
     - ``text``: all decoded text between the markup, joined as it stands
     - ``pieces``: the same stretches of text, trimmed, without the empty ones
     - ``holders``: for each piece, the position of the element directly around it
-    - ``elements``: in document order, each covering ``pieces[start:stop]``
+    - ``tags``, ``classes``, ``next_siblings``: for each element, in document order
+    - ``starts``, ``stops``: for each element, the range of the pieces inside it
 
-    A caller that needs only the first element called ``until`` saves reading past its end.
+    A caller that needs only the first element called ``until`` saves pairing what follows it.
     """
 
     @F.arrow_udf(from_arrow_type(_OUTLINE))
     def outline_pages(pages: pa.Array) -> pa.Array:
-        found = [None if html is None else _outline(html, until) for html in pages.to_pylist()]
+        # The pages of a batch share most of their tags and boilerplate.
+        read_tag, decode = cache(_read_tag), cache(unescape)
+        htmls = pages.to_pylist()
+        found = [None if h is None else _outline(h, until, read_tag, decode) for h in htmls]
         return pa.array(found, _OUTLINE)
 
     # Declared so to keep Spark from running it once more for each filter on its result.
     return outline_pages.asNondeterministic()(page)
 
 
-def _outline(html: str, until: str | None) -> tuple:
-    texts, pieces, holders, elements = [], [], [], []
-    stack = [{"tag": None, "position": None}]
-    open_count: dict[str, int] = {}
-    for step in _STEP.finditer(html):
-        text, is_end, tag, attributes = step.groups()
-        if text:
-            texts.append(text := unescape(text))
-            if piece := text.strip():
-                pieces.append(piece)
-                holders.append(stack[-1]["position"])
-        if not tag:
-            continue
-        tag = tag.lower()
-        if not is_end:
-            here, parent = len(pieces), stack[-1]
-            element = {"tag": tag, "position": len(elements), "start": here, "stop": here}
-            if attributes and tag == "div" and (css_class := _CLASS.match(attributes)):
-                element["css_class"] = unescape(css_class[1])
-            if "last_child" in parent:
-                parent["last_child"]["next_sibling"] = len(elements)
-            parent["last_child"] = element
-            elements.append(element)
-            if tag not in VOID_ELEMENTS:
-                stack.append(element)
-                open_count[tag] = open_count.get(tag, 0) + 1
-        elif still_open := open_count.get(tag):
+def _read_tag(markup: str) -> tuple[str | None, bool, str | None]:
+    """The name of a tag, whether it is an end tag, and its class. Other markup has no name."""
+    tag = _TAG.match(markup)
+    if not tag or tag[2].lower() in ("script", "style"):
+        return None, False, None
+    css_class = _CLASS.match(tag[3])
+    return tag[2].lower(), bool(tag[1]), css_class and unescape(css_class[1])
+
+
+def _outline(html: str, until: str | None, read_tag: Callable, decode: Callable) -> tuple:
+    closed, bracket, never_closed = html.rpartition(">")
+    parts = _MARKUP.split(closed + bracket + never_closed.replace("<", "&lt;")) + [""]
+    texts = [decode(text) if "&" in text else text for text in parts[::2]]
+
+    pieces, holders, tags, classes, starts, stops, next_siblings = [], [], [], [], [], [], []
+    stack, open_count, just_closed = [None], defaultdict(int), None
+    for piece, (tag, is_end, css_class) in zip(map(str.strip, texts), map(read_tag, parts[1::2])):
+        if piece:
+            pieces.append(piece)
+            holders.append(stack[-1])
+        if is_end:
             # An end tag closes the nearest open element of its name, and all that is inside it.
-            while open_count[tag] == still_open:
-                element = stack.pop()
-                element["stop"] = len(pieces)
-                open_count[element["tag"]] -= 1
+            still_open = open_count.get(tag, 0)
+            while 0 < still_open == open_count[tag]:
+                just_closed = stack.pop()
+                stops[just_closed] = len(pieces)
+                open_count[tags[just_closed]] -= 1
             if open_count.get(until) == 0:
                 break
-    for element in stack:
-        element["stop"] = len(pieces)
-    return "".join(texts), pieces, holders, elements
+        elif tag:
+            if just_closed is not None:
+                next_siblings[just_closed] = len(tags)
+            just_closed = len(tags) if tag in VOID_ELEMENTS else None
+            if just_closed is None:
+                stack.append(len(tags))
+                open_count[tag] += 1
+            tags.append(tag)
+            classes.append(css_class)
+            starts.append(len(pieces))
+            stops.append(len(pieces))
+            next_siblings.append(None)
+    for position in stack[1:]:
+        stops[position] = len(pieces)
+    return "".join(texts), pieces, holders, tags, classes, starts, stops, next_siblings

@@ -1,6 +1,7 @@
 """The fields of an advert, as expressions over the ``outline`` of its page."""
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,12 +30,12 @@ MAX_PLACE_CHARS = 200
 BYLINE_CHARS = (3, 199)
 
 # What a company name is made of, to go inside a character class.
-_NAME = rf"A-Za-z0-9ÄÖÅäöå{SPACES}\-\&."
+_NAME = rf"{string.ascii_letters}{string.digits}ÄÖÅäöå{SPACES}\-\&."
 
 
 def title(page: Column) -> Column:
     """The text of the first h1, or 'Unknown' without one."""
-    return F.coalesce(first_found(_elements(page, "h1"), lambda h1: _text(page, h1)), F.lit(UNKNOWN))
+    return F.coalesce(_text(page, _first(page.tags, "h1")), F.lit(UNKNOWN))
 
 
 def main_content(page: Column) -> Column:
@@ -42,14 +43,14 @@ def main_content(page: Column) -> Column:
 
     That is the first main, else article, else div with a content class, else the whole page.
     """
-    content_divs = F.filter(
-        page.elements, lambda e: (e.tag == "div") & F.lower(e.css_class).contains("content")
+    is_content = F.zip_with(
+        page.tags, page.classes, lambda tag, css: (tag == "div") & F.lower(css).contains("content")
     )
-    choices = (_elements(page, "main"), _elements(page, "article"), content_divs)
+    choices = (_first(page.tags, "main"), _first(page.tags, "article"), _first(is_content, True))
     return let(
-        F.coalesce(*(F.get(elements, 0) for elements in choices)),
+        F.coalesce(*choices),
         lambda found: struct_of(
-            container=F.coalesce(found.tag, F.lit("page")),
+            container=F.coalesce(page.tags[found], F.lit("page")),
             body_text=F.coalesce(_text(page, found, " "), F.array_join(page.pieces, " ")),
         ),
     )
@@ -58,18 +59,15 @@ def main_content(page: Column) -> Column:
 def labelled_value(page: Column, label: str, headings: Sequence[str] = HEADINGS) -> Column:
     """The first real value in a block that comes right after a heading with the label."""
 
+    # The search holds '' from a heading with the label until the next block, then its value.
     def visit(search: Column, element: Column) -> Column:
-        text = _text(page, element)
-        announced = search.announced | F.lower(text).contains(label.lower())
-        value = F.when(search.announced, let(text, lambda found: unless(found, "", UNKNOWN)))
-        return (
-            F.when(search.value.isNotNull(), search)
-            .when(element.tag.isin(*headings), search.withField("announced", announced))
-            .otherwise(struct_of(announced=False, value=value))
-        )
+        text, is_heading = _text(page, element), page.tags[element].isin(*headings)
+        announces = search.isNull() & is_heading & F.lower(text).contains(label.lower())
+        answers = (search == "") & ~is_heading
+        return F.when(announces, "").when(answers, unless(text, "", UNKNOWN)).otherwise(search)
 
-    start = struct_of(announced=False, value=F.lit(None).cast("string"))
-    return F.aggregate(_elements(page, *headings, *BLOCKS), start, visit).value
+    candidates, start = _elements(page, *headings, *BLOCKS), F.lit(None).cast("string")
+    return F.aggregate(candidates, start, visit, lambda search: unless(search, ""))
 
 
 def trade_name(page: Column) -> Column:
@@ -88,8 +86,8 @@ def scanned_place(page: Column, places: Sequence[str]) -> Column:
 
     def visit(search: Column, block: Column) -> Column:
         # A block inside one that named no place cannot name one either.
-        settled = search.place.isNotNull() | (block.stop <= search.read_to)
-        result = struct_of(place=let(_text(page, block), named_in), read_to=block.stop)
+        settled = search.place.isNotNull() | (page.stops[block] <= search.read_to)
+        result = struct_of(place=let(_text(page, block), named_in), read_to=page.stops[block])
         return F.when(settled, search).otherwise(result)
 
     start = struct_of(place=F.lit(None).cast("string"), read_to=0)
@@ -118,8 +116,7 @@ def registry_id(page: Column) -> Column:
     )
 
     def number_after(holder: Column) -> Column:
-        sibling = F.get(page.elements, F.get(page.elements, holder).next_sibling)
-        return let(_text(page, sibling), lambda text: F.when(text.rlike(r"(?U)\A\d+-\d"), text))
+        return F.regexp_substr(_text(page, page.next_siblings[holder]), F.lit(r"(?Us)\A\d+-\d.*"))
 
     return F.coalesce(first_found(F.array_compact(labels), number_after), F.lit(""))
 
@@ -129,10 +126,11 @@ def _name_in_byline(text: Column, places: Sequence[str]) -> Column:
     part = f"{_NAME},()"
     # Names may span lines, so if the first line start in a stretch of name characters leads to
     # no place, no later one does. Trying only that one keeps the search linear.
-    line_start = rf"(?:\A|[^{part}][{part}&&[^\n]]*+\n)"
-    pattern = rf"{line_start}([{part}]+?)-{SPACE}*+{any_of(places)}"
-    name = strip(F.regexp_extract(text, pattern, 1))
-    return let(name, lambda found: F.when(F.length(found).between(*BYLINE_CHARS), found))
+    line_start = rf"(?:\A|[^{part}](?>[{part}]*?\n))"
+    place = f"-{SPACE}*+{any_of(places)}"
+    found = F.regexp_extract(text, f"{line_start}([{part}]+?){place}", 1)
+    name = F.when(text.rlike(place), strip(found))
+    return let(name, lambda name: F.when(F.length(name).between(*BYLINE_CHARS), name))
 
 
 def _name_with_legal_form(text: Column, form: str) -> Column:
@@ -151,18 +149,25 @@ def _one_letter_name(page: Column) -> Column:
     return first_found(
         _elements(page, *BLOCKS),
         lambda block: F.when(
-            F.get(page.pieces, block.start).rlike(promising),
+            F.get(page.pieces, page.starts[block]).rlike(promising),
             F.regexp_substr(_text(page, block), name),
         ),
     )
 
 
+def _first(per_element: Column, value: str | bool) -> Column:
+    """The position of the first element with the value, else null."""
+    position = F.array_position(per_element, value).cast("int")
+    return F.when(position > 0, position - 1)
+
+
 def _elements(page: Column, *tags: str) -> Column:
-    return F.filter(page.elements, lambda element: element.tag.isin(*tags))
+    """The positions of the elements with one of the tags."""
+    return F.array_compact(F.transform(page.tags, lambda tag, i: F.when(tag.isin(*tags), i)))
 
 
 def _text(page: Column, element: Column, separator: str = "") -> Column:
     """The element's pieces joined. ``F.slice`` would copy all pieces of the page each time."""
-    start, stop = element.start, element.stop
+    start, stop = page.starts[element], page.stops[element]
     pieces = F.transform(F.array_repeat(start, stop - start), lambda at, i: page.pieces[at + i])
     return F.array_join(pieces, separator)

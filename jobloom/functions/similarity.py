@@ -1,55 +1,67 @@
-"""How alike two texts are, by the three-word sequences that they share."""
+"""How alike two texts are, by the three-word sequences (shingles) that they share."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.basic import let
-from jobloom.functions.text import words
+from jobloom.functions.basic import let, struct_of
+from jobloom.functions.text import squeeze
 
-SHINGLE_WORDS = 3
-
-# Texts of similarity s share a bucket with probability 1 - (1 - s**8)**24. That is 98.8% at 0.8,
-# 99.95% at 0.85, and 0.2% at 0.3.
+# Texts of similarity s agree in some band with probability 1 - (1 - s**8)**24. That is 98.8% at
+# 0.8, 99.95% at 0.85, and 0.2% at 0.3.
 BANDS = 24
 HASHES_PER_BAND = 8
 
 
 def shingles(text: Column) -> Column:
     """The distinct three-word sequences of the whole text, in lower case."""
-
-    def of(tokens: Column) -> Column:
-        starts = F.slice(tokens, 1, F.greatest(F.size(tokens) - SHINGLE_WORDS + 1, F.lit(0)))
-        return F.transform(
-            starts, lambda _, i: F.concat_ws(" ", *(tokens[i + k] for k in range(SHINGLE_WORDS)))
-        )
-
-    return F.array_distinct(let(words(text), of))
+    word_and_next_two = F.lit("(?=([^ ]++ [^ ]++ [^ ]++))[^ ]++ |(?s).+")
+    found = F.regexp_extract_all(squeeze(F.lower(text)), word_and_next_two, 1)
+    return F.array_except(found, F.array(F.lit("")))
 
 
 def jaccard(left: Column, right: Column) -> Column:
-    """What two non-empty sets share, over what is in either."""
-    shared = F.size(F.array_intersect(left, right))
-    return let(shared, lambda both: both / (F.size(left) + F.size(right) - both))
+    """What two sets share, over what is in either. Null for two empty sets."""
+    return let(
+        struct_of(a=left, b=right),
+        lambda sets: let(
+            F.size(F.array_intersect(sets.a, sets.b)),
+            lambda shared: F.try_divide(shared, F.size(sets.a) + F.size(sets.b) - shared),
+        ),
+    )
 
 
-def minhash_buckets(hashes: Column) -> Column:
-    """The MinHash bucket of each band for a set of 64-bit hashes. An empty set has none."""
+def minhash_bands(text: Column) -> Column:
+    """A hash for each band of a non-null text's MinHash signature. Without shingles, none."""
 
     @F.arrow_udf("array<bigint>")
-    def band_buckets(sets: pa.Array) -> pa.Array:
-        items = sets.flatten().to_numpy().view(np.uint64)
-        sizes = sets.value_lengths().to_numpy()
+    def band_hashes(texts: pa.Array) -> pa.Array:
+        items, sizes = _shingle_hashes(texts)
         starts = (np.cumsum(sizes) - sizes)[sizes > 0]
         # Multiplying by an odd number permutes the hashes.
         odd = np.random.PCG64(0).random_raw((BANDS, HASHES_PER_BAND)) | np.uint64(1)
-        buckets = np.zeros((len(starts), BANDS), np.uint64)
-        for band, multipliers in enumerate(odd):
+        bands = np.zeros((BANDS, len(starts)), np.uint64)
+        for band, multipliers in zip(bands, odd, strict=True):
             for multiplier in multipliers:
-                buckets[:, band] += np.minimum.reduceat(items * multiplier, starts) * multiplier
+                smallest = np.minimum.reduceat(items * multiplier.astype(np.uint32), starts)
+                band += smallest.astype(np.uint64) * multiplier
         offsets = np.concatenate([[0], np.cumsum(sizes > 0) * BANDS]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
+        return pa.ListArray.from_arrays(offsets, bands.T.ravel().view(np.int64))
 
     # Declared so to keep Spark from running it once more for each filter on its result.
-    return band_buckets.asNondeterministic()(hashes)
+    return band_hashes.asNondeterministic()(text)
+
+
+def _shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of all shingles, text after text, and how many each text has."""
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
+    words, owners = split.flatten().dictionary_encode(), split.value_parent_indices().to_numpy()
+    vocabulary = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False))
+    hashes = vocabulary[words.indices.to_numpy()]
+    triples = pd.util.hash_array(hashes[:-2] * 9 + hashes[1:-1] * 3 + hashes[2:])
+    within_one_text = owners[:-2] == owners[2:]
+    sizes = np.bincount(owners[2:][within_one_text], minlength=len(texts))
+    return triples[within_one_text].astype(np.uint32), sizes

@@ -1,9 +1,7 @@
 """Text expressions that are aware of Unicode where Spark's own go by ASCII."""
 
-import operator
 import re
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +11,8 @@ from jobloom.functions.basic import is_true
 # All white space of Unicode, as ``str.strip`` sees it. The last is the ideographic space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The same characters for a pattern: to go inside a character class, and as a class of their own.
-SPACES = r"\t-\r\x1c-\x1f\x85\p{Z}"
+# Java looks single characters up in a table but tests ranges one by one, so ranges are avoided.
+SPACES = r" \t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 SPACE = f"[{SPACES}]"
 
 
@@ -33,12 +32,7 @@ def unless(text: Column, *unwanted: str) -> Column:
 
 def squeeze(text: Column) -> Column:
     """The trimmed text with each run of white space as one space."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}{{2,}}|[{SPACES}&&[^ ]]", " "))
-
-
-def words(text: Column) -> Column:
-    """The lower-cased text, split at white space."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{SPACES}]+"), 0)
+    return F.trim(F.regexp_replace(text, f"{SPACE}++", " "))
 
 
 def title_case(text: Column) -> Column:
@@ -56,11 +50,6 @@ def any_of(literals: Iterable[str]) -> str:
     return f"(?:{'|'.join(map(re.escape, literals)) or '(?!)'})"
 
 
-def contains_any(text: Column, literals: Iterable[str]) -> Column:
-    """Whether any of the literals occurs in the text, found by byte search."""
-    return reduce(operator.or_, (text.contains(literal) for literal in literals))
-
-
 def mentions_term(lower_text: Column, term: Column) -> Column:
     """Whether a lower-cased text holds the term, in any case, with no letter or digit beside it."""
     # A lower-cased term cannot hold the \E that would end its own quoting.

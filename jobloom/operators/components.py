@@ -5,11 +5,12 @@ it is seen to reach. A fixed share of the nodes goes per step, so chains of leng
 log(n) steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.skew import salted_join
@@ -22,14 +23,15 @@ _ENDS = ("a", "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges (``a``, ``b``) with the ``root`` that its whole component shares."""
+    """Each ``node`` of the edges (``a``, ``b``), with a ``root`` that names its component."""
     merges = []
     edges = materialize(_simple(edges))
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+    while (chunks := math.ceil(edges.count() / EDGES_PER_CHUNK)) > 1:
+        merges.append(materialize(_merge_targets(edges.coalesce(chunks), seed=len(merges))))
         edges = materialize(_contracted(edges, merges[-1]))
 
-    roots = merges.pop()
+    # What is left of the graph fits one chunk, in which every node sees its whole component.
+    roots = materialize(_merge_targets(edges.coalesce(1), seed=len(merges)))
     for merge in reversed(merges):
         later = roots.select(F.col("node").alias("root"), F.col("root").alias("final"))
         followed = salted_join(merge, later, ["root"], identity=["node"])
@@ -44,7 +46,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     return (
@@ -86,7 +88,8 @@ def _best_reachable(edges: pa.Table) -> pa.RecordBatch:
 
     best = np.arange(len(priority))
     while (best[left] != best[right]).any():
-        np.minimum.at(best, np.maximum(best[left], best[right]), np.minimum(best[left], best[right]))
+        lower, higher = np.sort([best[left], best[right]], axis=0)
+        np.minimum.at(best, higher, lower)
         while (best[best] != best).any():
             best = best[best]
     nodes = ends.dictionary.take(by_priority)

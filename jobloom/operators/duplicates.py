@@ -166,7 +166,8 @@ def duplicate_clusters(postings: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.coalesce(F.min("leader"), "id").alias("node"), F.collect_set("leader").alias("all"))
     )
-    roots = connected_components(leaders.select(F.col("node").alias("a"), F.explode("all").alias("b")))
+    edges = leaders.select(F.col("node").alias("a"), F.explode("all").alias("b"))
+    roots = connected_components(edges)
 
     nodes = leaders.groupBy("node").agg(F.count("*").alias("size")).join(roots, "node", "left")
     clusters = with_group_facts(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.basic import month_of, struct_of
 from jobloom.functions.postings import is_hydrated, title_key
+from jobloom.operators.shaping import stack
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%.
 HLL_BITS = 14
@@ -33,13 +34,16 @@ def market_cardinalities(postings: DataFrame) -> DataFrame:
         F.count("*").alias("postings"),
         *(F.hll_sketch_agg(hashed, HLL_BITS).alias(name) for name, hashed in hashes.items()),
     )
+    # This keeps 'all' in the result when there are no postings.
+    no_month = postings.sparkSession.range(1, numPartitions=1).toDF("postings")
     periods = F.explode(F.array_compact(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
     estimates = (
         struct_of(measure=name, estimate=F.hll_sketch_estimate(F.hll_union_agg(name)))
         for name in measures
     )
     return (
-        months.withColumn("period", periods)
+        stack([months, no_month])
+        .withColumn("period", periods)
         .groupBy("period")
         .agg(F.sum("postings").alias("postings"), F.array(*estimates).alias("estimates"))
         .select("period", "postings", F.inline("estimates"))

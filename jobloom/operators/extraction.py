@@ -24,7 +24,7 @@ from jobloom.operators.inference import Model
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.replies import check_replies
 from jobloom.operators.shaping import stack, with_membership
-from jobloom.operators.skew import salted_join, with_group_facts
+from jobloom.operators.skew import matching, salted_join, sized_join, with_group_facts
 from jobloom.sources.lookups import Roles
 from jobloom.sources.schemas import RECORD_FIELDS
 from jobloom.sources.scratch import materialize
@@ -50,6 +50,16 @@ def batch_numbers(queue: DataFrame, records: DataFrame, batch_size: int) -> Data
     return running_totals(work, position, ["scraped_at", "id"]).select("id", batch_no)
 
 
+def relevant_to(
+    batch: DataFrame, postings: DataFrame, records: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The postings and records that can matter to a batch, found without shuffling the rest."""
+    wanted = batch.select(fingerprint().alias("content_hash")).distinct()
+    hashes = postings.select("id", "content_hash")
+    twins = materialize(sized_join(hashes, materialize(wanted), ["content_hash"], "left_semi"))
+    return twins, matching(records, twins.select("id").union(batch.select("id")))
+
+
 def content_donors(postings: DataFrame, records: DataFrame) -> DataFrame:
     """Per stored hash with a record: that ``fingerprint``, a ``donor_id`` and its ``record``."""
     hashes = postings.select("id", content_key().alias("fingerprint")).dropna()
@@ -166,7 +176,7 @@ def replay_dead_letters(
 def recovered_records(
     postings: DataFrame, records: DataFrame, dead_letters: DataFrame, roles: Roles
 ) -> DataFrame:
-    """The ``id`` and record fields for each dead letter that ``replay_dead_letters`` can recover."""
+    """The ``id`` and record fields of each dead letter whose verdict is 'recoverable'."""
     return (
         check_replies(dead_letters.join(records, "id", "left_anti"))
         .where(F.col("cause").isNull())

@@ -17,6 +17,11 @@ from jobloom.operators.shaping import stack
 from jobloom.operators.skew import salted_join
 from jobloom.sources.scratch import materialize
 
+# Calls are slow however few bytes the prompts have, so tasks are sized by their number. That is
+# also the most that is asked for again when an executor is lost.
+PROMPTS_PER_TASK = 2_000
+MAX_TASKS = 200_000
+
 # Called once in each task. What it returns answers one prompt at a time, and may raise.
 ModelFactory = Callable[[], Callable[[str], str]]
 
@@ -90,8 +95,8 @@ def infer(
     """
     keyed = rows.withColumn("_digest", F.unhex(F.sha2(column, 256)))
     prompts = keyed.select("_digest", column).dropDuplicates(["_digest"])
-    # Calls are slow however few bytes the prompts have, so Spark must not merge these tasks.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(rows.count() // PROMPTS_PER_TASK, MAX_TASKS))
     reply = _reply_to(F.col(column), make_model, calls_per_task).alias("reply")
     replies = materialize(prompts.repartition(tasks, F.hash("_digest")).select("_digest", reply))
     return salted_join(keyed.drop(column), replies, ["_digest"]).drop("_digest")

@@ -19,9 +19,9 @@ def check_constraints(
 
     # Counting each id in all tables at once finds repeats and orphans with a single shuffle.
     ids = (
-        stack(rows.select(rows.id.alias("value"), F.lit(t).alias("t")) for t, rows in tables.items())
-        .groupBy("value")
-        .agg(*(F.count_if(F.col("t") == table).alias(table) for table in tables))
+        stack(rows.select("id", F.lit(table).alias("table")) for table, rows in tables.items())
+        .groupBy(F.col("id").alias("value"))
+        .agg(*(F.count_if(F.col("table") == table).alias(table) for table in tables))
     )
     id_rules = [rule for table in tables for rule in _key_rules(table, "id")]
     is_orphan = value.isNotNull() & (F.col("postings") == 0)

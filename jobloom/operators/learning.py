@@ -53,7 +53,8 @@ class TextClassifier:
     @classmethod
     def fit(cls, examples: DataFrame, method: Method) -> "TextClassifier":
         """Learn the text ``label``, which has a handful of values, from title and text."""
-        examples = materialize(_with_features(examples, method.features).select("label", "features"))
+        examples = _with_features(examples, method.features).select("label", "features")
+        examples = materialize(examples)
         classes = sorted(examples.agg(F.collect_set("label")).first()[0])
         if len(classes) < 2:
             return cls(classes)
@@ -89,15 +90,19 @@ class TextClassifier:
         return cls(saved["classes"], model)
 
 
-def split_adverts(postings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Hydrated postings with their ``label``, if any, and a ``split``: 'train', 'test' or 'new'.
+def adverts_to_learn_from(postings: DataFrame) -> DataFrame:
+    """The hydrated postings, of which about a fifth are ``held_out`` for testing.
 
-    The split goes by a hash of the text, so that copies of an advert never land on both sides.
+    That goes by a hash of the text, so that copies of an advert never land on both sides.
     """
-    held_out = text_hash().rlike("^[012]")
-    split = first_that_holds({"new": F.col("label").isNull(), "test": held_out}).otherwise("train")
-    adverts = postings.where(is_hydrated()).select("id", "title", "body_text")
-    return adverts.join(labels, "id", "left").withColumn("split", split)
+    held_out = text_hash().rlike("^[012]").alias("held_out")
+    return postings.where(is_hydrated()).select("id", "title", "body_text", held_out)
+
+
+def with_labels(adverts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``adverts`` with their ``label``, if any, and their ``split``: 'train', 'test' or 'new'."""
+    split = first_that_holds({"new": F.col("label").isNull(), "test": F.col("held_out")})
+    return adverts.join(labels, "id", "left").withColumn("split", split.otherwise("train"))
 
 
 def held_out_accuracy(scored: DataFrame) -> DataFrame:

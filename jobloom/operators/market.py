@@ -165,8 +165,9 @@ def _locations(limit: int = 15) -> Ranking:
 
 
 def _tiers(limit: int = 5) -> list[Ranking]:
+    seniority, skills = F.col("seniority"), F.col("skills")
     return [
-        Ranking(name, F.when(F.col("seniority") == tier, F.col("skills")), limit=limit, shares=False)
+        Ranking(name, F.when(seniority == tier, skills), limit=limit, shares=False)
         for name, tier in _TIER_REPORTS.items()
     ]
 

@@ -1,6 +1,6 @@
 """Summaries of the whole store: progress, data quality, and the figures of the dashboard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.basic import percent, struct_of
@@ -11,12 +11,6 @@ from jobloom.operators.shaping import listed, side_by_side, stack
 from jobloom.vocabulary import DONE, EXPERIENCE_BRACKETS, FAILED, STATUSES, UNKNOWN
 
 
-def without_texts(postings: DataFrame) -> DataFrame:
-    """All that reports need of the postings. Of a text, that is only whether there is one."""
-    marker = F.when(is_hydrated(), "text").otherwise(F.col("body_text")).alias("body_text")
-    return postings.select("title", "company", "location", "extraction_status", marker)
-
-
 def posting_counts(postings: DataFrame) -> DataFrame:
     """One row: postings in ``total``, ``hydrated``, and of each status."""
     return postings.agg(
@@ -39,19 +33,28 @@ def record_counts(records: DataFrame) -> DataFrame:
 
 
 def field_counts(postings: DataFrame) -> DataFrame:
-    """One row: the filled, 'Unknown' and distinct values of three fields of hydrated postings."""
+    """One row: postings in ``total``, and a profile of three fields of the ``hydrated`` ones.
+
+    The profile is the number of filled, 'Unknown' and distinct values. One scan gives it all.
+    """
     fields = {"company": F.col("company"), "location": F.col("location"), "title": title_key()}
-    values = F.array(*(struct_of(field=name, value=value) for name, value in fields.items()))
-    spellings = postings.where(is_hydrated()).select(F.inline(values)).dropna()
-    figures = []
+    entries = {
+        "total": F.lit(""),
+        "hydrated": F.when(is_hydrated(), ""),
+        **{name: F.when(is_hydrated(), value) for name, value in fields.items()},
+    }
+    values = F.array(*(struct_of(field=name, value=value) for name, value in entries.items()))
+
+    def rows_of(field: str) -> Column:
+        return F.when(F.col("field") == field, F.col("count"))
+
+    figures = {name: F.sum(rows_of(name)) for name in ("total", "hydrated")}
     for name in fields:
-        rows = F.when(F.col("field") == name, F.col("count"))
-        figures += [
-            F.zeroifnull(F.sum(rows)).alias(f"{name}_filled"),
-            F.zeroifnull(F.sum(F.when(F.col("value") == UNKNOWN, rows))).alias(f"{name}_unknown"),
-            F.count(rows).alias(f"{name}_distinct"),
-        ]
-    return spellings.groupBy("field", "value").count().agg(*figures)
+        figures[f"{name}_filled"] = F.sum(rows_of(name))
+        figures[f"{name}_unknown"] = F.sum(F.when(F.col("value") == UNKNOWN, rows_of(name)))
+        figures[f"{name}_distinct"] = F.count(rows_of(name))
+    spellings = postings.select(F.inline(values)).dropna().groupBy("field", "value").count()
+    return spellings.agg(*(figure.alias(name) for name, figure in figures.items())).fillna(0)
 
 
 def progress_snapshot(postings: DataFrame, records: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def progress_snapshot(postings: DataFrame, records: DataFrame) -> DataFrame:
 
 def data_quality_report(postings: DataFrame, records: DataFrame) -> DataFrame:
     """Coverage, unknown companies and places, title duplicates and the language requirement."""
-    n = side_by_side(posting_counts(postings), field_counts(postings), record_counts(records))
+    n = side_by_side(field_counts(postings), record_counts(records))
     sections = {
         "funnel": {
             "total": n.total,

@@ -1,7 +1,7 @@
 """Reading the fetch log: what became of each attempt, and what its page says.
 
 Pages are read where they are scanned. Repeated log rows are dropped afterwards, when the HTML is
-gone, so that it is never shuffled. Every operator gives one row per ``crawl_id`` and ``seq``.
+gone, so that it is never shuffled. Results have one row per ``crawl_id`` and ``seq``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -73,13 +73,14 @@ def read_pages(fetches: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Every attempt with its ``outcome`` and, if that is 'ok', all the fields of its page.
 
     ``reason`` says why a page that was answered is not used. Each page is parsed once.
+    Repeated rows are left in, as they make no difference to an address's first good page.
     """
     page = F.col("page")
     usable = _screened(fetches).withColumn("page", F.when(F.col("outcome") == "ok", page))
     read = with_computed(_with_location(usable, gazetteer), main=page_fields.main_content(page))
     bad_title = F.when(F.col("outcome") == "bad_title", F.col("outcome"))
-    return _per_fetch(
-        read,
+    return read.select(
+        *FETCH_LOG.key,
         "ts",
         "url",
         "outcome",

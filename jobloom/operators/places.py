@@ -47,7 +47,7 @@ def changed_places(mapping: DataFrame) -> DataFrame:
 
 
 def apply_place_map(postings: DataFrame, mapping: DataFrame) -> DataFrame:
-    """``postings`` with their locations mapped, their ``old_location``, and whether it ``changed``."""
+    """``postings`` with each location mapped, the ``old_location``, and whether it ``changed``."""
     changes = changed_places(mapping).select("location", "city")
     city = F.col("city")
     return (
@@ -111,7 +111,8 @@ def location_check(postings: DataFrame, limit: int = 15) -> DataFrame:
         percent(F.col("value"), total).alias("pct"),
     )
     commonest = Ranking("top", single("location", is_located("extracted")), limit=limit)
-    return stack([completeness, rank_labels(done, commonest)]).withColumnRenamed("report", "section")
+    sections = stack([completeness, rank_labels(done, commonest)])
+    return sections.withColumnRenamed("report", "section")
 
 
 def _spellings(postings: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def with_clean_text(postings: DataFrame) -> DataFrame:
 
 
 def with_excerpts(postings: DataFrame, max_chars: int = EXCERPT_CHARS) -> DataFrame:
-    """``postings`` with the ``excerpt`` that the model is shown, and whether it is ``truncated``."""
+    """``postings`` with the ``excerpt`` that the model sees, and whether it is ``truncated``."""
     text = F.col("clean_text")
     cut = {"excerpt": F.left(text, F.lit(max_chars)), "truncated": F.length(text) > max_chars}
     return with_clean_text(postings).withColumns(cut).drop("clean_text")
@@ -68,7 +68,7 @@ def system_prompt(roles: Roles) -> str:
 
 
 def user_prompt(excerpt: Column) -> Column:
-    request = f"Answer with one JSON object that has exactly these keys: {', '.join(RECORD_FIELDS)}."
+    request = f"Answer with one JSON object of exactly these keys: {', '.join(RECORD_FIELDS)}."
     return F.concat(F.lit(ADVERT_START), excerpt, F.lit(ADVERT_END + request))
 
 

@@ -1,25 +1,26 @@
 """Adverts that an employer posted again with small edits.
 
 MinHash puts similar texts of one employer into a common bucket. A repost needs only one earlier
-match, so each text is compared with the few earliest members of its buckets. That settles even
-a huge family of near copies in linear time. Texts that sit further back in a crowded bucket and
-are still unmatched get an exact search of that bucket by prefix filtering (Xiao, Wang, Lin and
-Yu, "Efficient similarity joins for near duplicate detection", 2008), which disregards the
-boilerplate that made it crowded. Every pair that is reported was measured on the whole texts.
+match, so only the few earliest members of a bucket are compared with each other, and those
+behind them with the very first. That settles even a huge family of near copies in linear time.
+Texts at the back that are still unmatched get an exact search of their bucket by prefix
+filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection",
+2008), which disregards the boilerplate that made it crowded. Every pair that is reported was
+measured on the whole texts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.postings import discovery_order, is_hydrated, is_known, text_digest
-from jobloom.functions.similarity import jaccard, minhash_buckets, shingles
+from jobloom.functions.similarity import jaccard, minhash_bands, shingles
 from jobloom.operators.shaping import stack, with_computed
-from jobloom.operators.skew import salted_join, with_group_facts
+from jobloom.operators.skew import salted_join, sized_join, with_group_facts
 from jobloom.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.8
-# A bucket with more members than this is crowded.
-FRONT_SEATS = 6
+# So many of a bucket's earliest members are all compared. With that many, it counts as crowded.
+FRONT_SEATS = 8
 
 _PAIR = ("id", "repost_of")
 
@@ -30,39 +31,39 @@ def find_edited_reposts(postings: DataFrame) -> DataFrame:
     No row is false. A repost right at the threshold is missed with a probability of 1.2%.
     """
     adverts = materialize(_distinct_adverts(postings))
-    members = adverts.select(discovery_order().alias("member"), F.explode("buckets").alias("bucket"))
+    members = adverts.withColumn("band", F.explode("bands")).select(
+        discovery_order().alias("member"), F.xxhash64("company", "band").alias("bucket")
+    )
     fronts = materialize(_bucket_fronts(members))
-    crowded = fronts.where(F.size("front") > FRONT_SEATS)
-    in_front = fronts.select("bucket", "front", F.explode("front").alias("member"))
-    if crowded.isEmpty():
-        return _verified(_pairs_with_front(in_front), adverts)
+    crowded = fronts.where(F.size("front") == FRONT_SEATS).select(
+        "bucket", F.array_min("front").alias("earlier"), F.array_max("front").alias("last_in_front")
+    )
+    in_front = fronts.withColumn("member", F.explode("front"))
+    in_front = in_front.select("member", F.explode("front").alias("earlier"))
+    in_crowds = materialize(sized_join(members, crowded, ["bucket"], "inner", ["member"]))
 
-    in_crowds = materialize(salted_join(members, crowded, ["bucket"], "inner", ["member"]))
-    found = materialize(_verified(_pairs_with_front(stack([in_front, in_crowds])), adverts))
+    found = materialize(_verified(stack([in_front, in_crowds]), adverts))
     unmatched = (
-        in_crowds.where(F.col("member") > F.array_max("front"))
+        in_crowds.where(F.col("member") > F.col("last_in_front"))
         .select("bucket", "member.id")
         .join(found, "id", "left_anti")
     )
     unmatched = materialize(unmatched)
     if unmatched.isEmpty():
         return found
-    return stack([found, _verified(_pairs_by_rare_shingles(unmatched, in_crowds, adverts), adverts)])
+    last_candidates = _pairs_by_rare_shingles(unmatched, in_crowds, adverts)
+    return stack([found, _verified(last_candidates, adverts)])
 
 
 def _distinct_adverts(postings: DataFrame) -> DataFrame:
-    """The earliest posting of each text of each known company, with its MinHash ``buckets``."""
+    """The earliest posting of each text of each known company, with its MinHash ``bands``."""
     earliest = F.min(F.struct("scraped_at", "id", "body_text")).alias("earliest")
-    # Hashing the company into each shingle keeps the buckets of different employers apart.
-    hashes = F.transform(shingles(F.col("body_text")), lambda s: F.xxhash64("company", s))
     return (
         postings.where(is_hydrated() & is_known("company"))
         .groupBy("company", text_digest())
         .agg(earliest)
         .select("company", "earliest.*")
-        .transform(with_computed, hashes=hashes)
-        .withColumn("buckets", minhash_buckets(F.col("hashes")))
-        .drop("hashes")
+        .withColumn("bands", minhash_bands(F.col("body_text")))
     )
 
 
@@ -71,24 +72,20 @@ def _bucket_fronts(members: DataFrame) -> DataFrame:
     seat = F.row_number().over(Window.partitionBy("bucket").orderBy("member"))
     return (
         members.withColumn("seat", seat)
-        .where(F.col("seat") <= FRONT_SEATS + 1)
+        .where(F.col("seat") <= FRONT_SEATS)
         .groupBy("bucket")
         .agg(F.collect_list("member").alias("front"))
         .where(F.size("front") > 1)
     )
 
 
-def _pairs_with_front(members: DataFrame) -> DataFrame:
-    pairs = members.select("member", F.explode("front").alias("earlier"))
-    return _distinct_pairs(pairs)
-
-
 def _pairs_by_rare_shingles(
     unmatched: DataFrame, in_crowds: DataFrame, adverts: DataFrame
 ) -> DataFrame:
     """All earlier members of a crowded bucket that can be similar to one of its unmatched texts."""
+    open_buckets = unmatched.select("bucket").distinct()
     pool = (
-        salted_join(in_crowds, unmatched.select("bucket").distinct(), ["bucket"], "semi", ["member"])
+        salted_join(in_crowds, open_buckets, ["bucket"], "left_semi", ["member"])
         .select("bucket", "member", "member.id")
         .join(unmatched.withColumn("searches", F.lit(True)), ["bucket", "id"], "left")
     )
@@ -106,7 +103,7 @@ def _pairs_by_rare_shingles(
         meeting(searched, searching.where("in_core")),
         meeting(searched.where("in_core"), searching.where("not in_core")),
     ]
-    return _distinct_pairs(stack(either_is_shorter))
+    return stack(either_is_shorter)
 
 
 def _rarest_shingles(adverts: DataFrame) -> DataFrame:
@@ -131,24 +128,22 @@ def _rarest_shingles(adverts: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.where(F.col("earlier") < F.col("member"))
-    return ordered.select("member.id", F.col("earlier.id").alias("repost_of")).distinct()
-
-
-def _verified(pairs: DataFrame, adverts: DataFrame) -> DataFrame:
-    """The most similar partner of each text, among the pairs that really are similar."""
-    later = adverts.select("id", "company", "body_text")
-    earlier = later.toDF("repost_of", "earlier_company", "earlier_text")
-    pairs = materialize(salted_join(materialize(pairs), later, ["id"], "inner", _PAIR))
-    best = F.max(F.struct("similarity", "repost_of")).alias("best")
+def _verified(candidates: DataFrame, adverts: DataFrame) -> DataFrame:
+    """The most similar partner of each ``member``, among the ``earlier`` ones that are similar."""
+    ordered = candidates.where(F.col("earlier") < F.col("member"))
+    pairs = materialize(ordered.select("member.id", "earlier.id").toDF(*_PAIR).distinct())
+    # Either text of a pair may be in very many pairs, so both are fetched by one salted join.
+    sides = pairs.withColumn("side", F.explode(F.array(*_PAIR)))
+    texts = adverts.select(F.col("id").alias("side"), "company", "body_text")
+    similarity = jaccard(shingles(F.col("one")), shingles(F.col("other")))
     return (
-        salted_join(pairs, earlier, ["repost_of"], "inner", _PAIR)
-        .where(F.col("company") == F.col("earlier_company"))
-        .transform(with_computed, a=shingles(F.col("body_text")), b=shingles(F.col("earlier_text")))
-        .transform(with_computed, similarity=jaccard(F.col("a"), F.col("b")))
+        salted_join(sides, texts, ["side"], "inner", _PAIR)
+        .groupBy(*_PAIR, "company")
+        .agg(F.min("body_text").alias("one"), F.max("body_text").alias("other"))
+        .where(F.col("one") != F.col("other"))
+        .transform(with_computed, similarity=similarity)
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .groupBy("id", "company")
-        .agg(best)
+        .agg(F.max(F.struct("similarity", "repost_of")).alias("best"))
         .select("id", "company", "best.repost_of", "best.similarity")
     )

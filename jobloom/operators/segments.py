@@ -14,7 +14,9 @@ SEGMENTS = 15
 AXES = 1024
 
 
-def cluster_skill_profiles(records: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
+def cluster_skill_profiles(
+    records: DataFrame, segments: int = SEGMENTS, seed: int = 1
+) -> DataFrame:
     """The ``id``, ``terms`` and k-means ``segment``, from 1, of each record that has terms."""
     terms = with_computed(records, terms=term_set("skills", "frameworks_tools"))
     profiles = materialize(terms.where(F.size("terms") > 0).select("id", "terms"))
@@ -26,7 +28,8 @@ def cluster_skill_profiles(records: DataFrame, segments: int = SEGMENTS, seed: i
     encoder = CountVectorizerModel.from_vocabulary(axes, "terms", "features", binary=True)
     vectors = encoder.transform(profiles)
     model = KMeans(k=segments, maxIter=10, seed=seed).fit(vectors)
-    return model.transform(vectors).select("id", "terms", (F.col("prediction") + 1).alias("segment"))
+    segment = (F.col("prediction") + 1).alias("segment")
+    return model.transform(vectors).select("id", "terms", segment)
 
 
 def describe_segments(assigned: DataFrame, limit: int = 5) -> DataFrame:

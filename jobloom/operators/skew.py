@@ -55,6 +55,14 @@ def sized_join(
     return salted_join(rows, table, key, how, identity)
 
 
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table whose unique key, the column of ``keys``, is among them.
+
+    A small batch thus costs a scan of the table, but no shuffle of it.
+    """
+    return table.join(broadcast_if_small(keys), keys.columns, "left_semi")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """``table``, marked for broadcast if it measures small. For joins on a unique key."""
     return F.broadcast(table) if is_small(table) else table

@@ -1,20 +1,13 @@
 """Jobs that publish reports. Each edition replaces the one before it."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators import market, overview
-from jobloom.sources.schemas import POSTINGS, RECORDS
+from jobloom.plans.inputs import postings_without_texts
+from jobloom.sources.schemas import RECORDS
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store
 
-REPORTS = {
-    "data_quality": overview.data_quality_report,
-    "market": market.market_reports,
-    "dashboard": overview.dashboard_dataset,
-}
-
 
 def analytics_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish the quality report, the dashboard data and the market reports; return the last."""
@@ -28,7 +21,8 @@ def data_quality_report(
 ) -> DataFrame:
     """Publish coverage, unknown companies and places, duplicates and the language requirement."""
     store = Store(spark, data_dir, store_dir)
-    analytics_phase(store, ["data_quality"])
+    report = overview.data_quality_report(postings_without_texts(store), store.read(RECORDS))
+    store.commit(reports={"data_quality": report})
     return store.report("data_quality")
 
 
@@ -37,11 +31,20 @@ def dashboard_dataset(
 ) -> DataFrame:
     """Publish every figure of the market dashboard as one table."""
     store = Store(spark, data_dir, store_dir)
-    analytics_phase(store, ["dashboard"])
+    report = overview.dashboard_dataset(postings_without_texts(store), store.read(RECORDS))
+    store.commit(reports={"dashboard": report})
     return store.report("dashboard")
 
 
-def analytics_phase(store: Store, names: Iterable[str] = tuple(REPORTS)) -> None:
-    """Publish the named reports together, from one state of the tables and one scan of the texts."""
-    postings, records = materialize(overview.without_texts(store.read(POSTINGS))), store.read(RECORDS)
-    store.commit(reports={name: REPORTS[name](postings, records) for name in names})
+def analytics_phase(store: Store) -> None:
+    """Publish the three reports together, from one state of the tables and one scan of texts."""
+    needed = ("title", "company", "location", "body_text", "extraction_status")
+    postings = materialize(postings_without_texts(store).select(*needed))
+    records = store.read(RECORDS)
+    store.commit(
+        reports={
+            "data_quality": overview.data_quality_report(postings, records),
+            "market": market.market_reports(postings, records),
+            "dashboard": overview.dashboard_dataset(postings, records),
+        }
+    )

@@ -73,7 +73,8 @@ def hydrate_pages(spark: SparkSession, data_dir: str, store_dir: str | None = No
     Writes the reports ``parsed_pages``, which is returned, and ``rejected_pages`` with reasons.
     """
     store = Store(spark, data_dir, store_dir)
-    read = materialize(pages.read_pages(fetches(store).where(was_answered()), gazetteer(store)))
+    read = pages.read_pages(fetches(store).where(was_answered()), gazetteer(store))
+    read = materialize(read.dropDuplicates(list(FETCH_LOG.key)))
     good = F.col("outcome") == "ok"
     store.commit(
         reports={
@@ -89,7 +90,8 @@ def failure_streaks(
 ) -> DataFrame:
     """Find the runs of failed fetches in each crawl, and flag those that suggest a block."""
     outcomes = pages.classify_fetches(fetches(Store(spark, data_dir)))
-    return crawl_health.failure_streaks(materialize(crawl_health.streak_events(outcomes)), threshold)
+    events = materialize(crawl_health.streak_events(outcomes))
+    return crawl_health.failure_streaks(events, threshold)
 
 
 def crawl_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,14 @@ from jobloom.operators.prompts import system_prompt
 from jobloom.operators.shaping import stack, with_membership
 from jobloom.operators.updates import restated_postings, with_status
 from jobloom.plans import DEFAULT_RUN_TIME, inputs
+from jobloom.sources.files import Location
 from jobloom.sources.language_models import ChatServer, KeywordReader
 from jobloom.sources.lookups import Roles
 from jobloom.sources.schemas import DEAD_LETTERS, PAGE_FIELDS, POSTINGS, RECORDS, STORED_TABLES
-from jobloom.sources.scratch import materialize
+from jobloom.sources.scratch import materialize, scratch_dir
 from jobloom.sources.snapshots import back_up
 from jobloom.sources.store import Changes, Store
-from jobloom.sources.tables import empty
+from jobloom.sources.tables import empty, scan
 from jobloom.vocabulary import DONE, FAILED, PENDING
 
 MODEL_URL_SETTING = "spark.jobloom.model.url"
@@ -112,9 +113,8 @@ def resume_extraction(
     Returns the final state of every posting, which is that of an uninterrupted run.
     """
     store = Store(spark, data_dir, store_dir)
-    if batch_size is None:
-        batch_size = max(math.ceil(pending_extractions(store.read(POSTINGS)).count() / 2), 1)
-    extract_phase(store, model, now, batch_size, max_batches=1)
+    first_batch = batch_size or math.ceil(pending_extractions(store.read(POSTINGS)).count() / 2)
+    extract_phase(store, model, now, first_batch or 1, max_batches=1)
 
     restarted = Store(spark, data_dir, store.root)
     extract_phase(restarted, model, now, batch_size)
@@ -156,7 +156,7 @@ def retry_failed(
 def extraction_run_summary(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Count what a run on the recorded replies would achieve, and its model calls. Writes nothing."""
+    """Count the outcomes and model calls of a run on the recorded replies, without storing it."""
     store = Store(spark, data_dir, store_dir)
     postings, model = store.read(POSTINGS), inputs.recorded_model(store)
     queue = pending_extractions(postings)
@@ -219,15 +219,22 @@ def extract_phase(
     a stop loses at most one batch of model calls. ``max_batches`` leaves the rest for a later run.
     ``require_body`` leaves shells in the queue.
     """
+    if any(limit is not None and limit < 1 for limit in (batch_size, max_batches)):
+        raise ValueError("batch_size and max_batches must be at least 1.")
     model, roles = model or inputs.recorded_model(store), inputs.roles(store)
     queue = pending_extractions(store.read(POSTINGS), require_body)
-    done = []
-    for batch in islice(_batches(queue, store.read(RECORDS), batch_size), max_batches):
-        outcomes = extraction.extract(batch, store.read(POSTINGS), store.read(RECORDS), model, roles)
-        outcomes = materialize(outcomes)
-        store.commit(upsert=extraction_changes(queue, outcomes, now))
-        done.append(outcomes.select(*OUTCOME_COLUMNS))
-    return stack(done)
+
+    def run(batch: DataFrame, postings: DataFrame, records: DataFrame) -> DataFrame:
+        outcomes = materialize(extraction.extract(batch, postings, records, model, roles))
+        store.commit(upsert=extraction_changes(batch, outcomes, now))
+        return outcomes.select(*OUTCOME_COLUMNS)
+
+    if batch_size is None:
+        return run(queue, store.read(POSTINGS), store.read(RECORDS))
+    return stack(
+        run(batch, *extraction.relevant_to(batch, store.read(POSTINGS), store.read(RECORDS)))
+        for batch in islice(_batches(queue, store.read(RECORDS), batch_size), max_batches)
+    )
 
 
 def extraction_changes(queue: DataFrame, outcomes: DataFrame, now: datetime) -> Changes:
@@ -239,10 +246,12 @@ def extraction_changes(queue: DataFrame, outcomes: DataFrame, now: datetime) ->
     }
 
 
-def _batches(queue: DataFrame, records: DataFrame, size: int | None) -> Iterator[DataFrame]:
-    if size is None:
-        yield queue
-        return
-    numbers = materialize(extraction.batch_numbers(queue, records, size))
-    for number in range(1, (numbers.agg(F.max("batch_no")).first()[0] or 1) + 1):
-        yield queue.join(numbers.where(F.col("batch_no") == number), "id", "left_semi")
+def _batches(queue: DataFrame, records: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The queue in batches. It is written out once, so that each batch reads only its own rows."""
+    spark = queue.sparkSession
+    numbered = queue.join(extraction.batch_numbers(queue, records, size), "id")
+    folder = scratch_dir(spark, "queue")
+    numbered.hint("rebalance", "batch_no").write.partitionBy("batch_no").parquet(folder)
+    count = sum(name.startswith("batch_no=") for name in Location(spark, folder).children())
+    for paths in [[f"{folder}/batch_no={number + 1}"] for number in range(count)] or [[]]:
+        yield scan(spark, POSTINGS.schema, paths)

@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from jobloom.functions.postings import text_marker
 from jobloom.operators.discovery import links_by_page
 from jobloom.operators.inference import RecordedModel
 from jobloom.sources.lookups import Gazetteer, Roles
-from jobloom.sources.schemas import FETCH_LOG, LISTING_PAGES, MODEL_REPLIES, PLACE_NAMES, ROLE_NAMES
+from jobloom.sources.schemas import (
+    FETCH_LOG,
+    LISTING_PAGES,
+    MODEL_REPLIES,
+    PLACE_NAMES,
+    POSTINGS,
+    ROLE_NAMES,
+)
 from jobloom.sources.store import Store
 from jobloom.sources.tables import spread
 
@@ -18,8 +26,12 @@ def roles(store: Store) -> Roles:
     return Roles.load(store.feed(ROLE_NAMES))
 
 
+def postings_without_texts(store: Store) -> DataFrame:
+    return store.read(POSTINGS, body_text=text_marker())
+
+
 def linked_pages(store: Store) -> DataFrame:
-    return links_by_page(store.feed(LISTING_PAGES))
+    return links_by_page(spread(store.feed(LISTING_PAGES), *LISTING_PAGES.key))
 
 
 def fetches(store: Store) -> DataFrame:
@@ -27,7 +39,7 @@ def fetches(store: Store) -> DataFrame:
 
 
 def replies(store: Store) -> DataFrame:
-    return spread(store.feed(MODEL_REPLIES), "id")
+    return spread(store.feed(MODEL_REPLIES), *MODEL_REPLIES.key)
 
 
 def recorded_model(store: Store) -> RecordedModel:

@@ -22,16 +22,25 @@ from jobloom.vocabulary import SENIORITY_TIERS
 
 
 def learn_roles(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn to assign standard roles from advert text, and predict one for every advert."""
     store = Store(spark, data_dir, store_dir)
     labels = _record_labels(store, "standardized_role", roles(store).names)
-    return _learn(store, "roles", labels, learning.for_many_classes(), model_dir).drop("probability")
+    scored = _learn(store, "roles", labels, learning.for_many_classes(), model_dir)
+    return scored.drop("probability")
 
 
 def learn_seniority(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn seniority from advert text, also for the adverts that the model left unknown."""
     store = Store(spark, data_dir, store_dir)
@@ -41,7 +50,11 @@ def learn_seniority(
 
 
 def learn_finnish_requirement(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn from human verdicts how likely each advert is to require Finnish."""
     store = Store(spark, data_dir, store_dir)
@@ -74,15 +87,15 @@ def _learn(
     store: Store, name: str, labels: DataFrame, method: Method, model_dir: str | None
 ) -> DataFrame:
     """Fit, save, score and report. ``probability`` is that of the class 'true'."""
-    adverts = learning.split_adverts(spread(store.read(POSTINGS), "id"), labels)
-    classifier = TextClassifier.fit(adverts.where(F.col("split") == "train"), method)
+    adverts = learning.adverts_to_learn_from(spread(store.read(POSTINGS), "id"))
+    classifier = TextClassifier.fit(adverts.where(~F.col("held_out")).join(labels, "id"), method)
     model_dir = model_dir or f"{store.root}/models/{name}-{uuid.uuid4().hex[:12]}"
     classifier.save(store.spark, model_dir)
 
     chance = F.zeroifnull(F.try_element_at("chances", F.lit("true")))
     probability = F.when(F.col("predicted").isNotNull(), chance).alias("probability")
-    scored = classifier.score(adverts).select("id", "split", "label", "predicted", probability)
-    scored = materialize(scored)
+    scored = learning.with_labels(classifier.score(adverts), labels)
+    scored = materialize(scored.select("id", "split", "label", "predicted", probability))
     accuracy = learning.held_out_accuracy(scored).withColumn("model_dir", F.lit(model_dir))
     store.commit(reports={f"{name}_accuracy": accuracy})
     return scored

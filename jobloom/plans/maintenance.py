@@ -94,7 +94,7 @@ def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """
     store = Store(spark, data_dir, store_dir)
     tables = {table: store.read(table) for table in STORED_TABLES}
-    by_status = (tables[POSTINGS].where(test) for test in (has_status(PENDING), ~has_status(PENDING)))
+    by_status = map(tables[POSTINGS].where, (has_status(PENDING), ~has_status(PENDING)))
     store.commit(replace={**tables, POSTINGS: stack(by_status)})
     return _describe(store)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators import estimates, model_checks, overview
+from jobloom.plans.inputs import postings_without_texts
 from jobloom.sources.schemas import POSTINGS, RECORDS, REVIEW_LABELS
 from jobloom.sources.store import Store
 from jobloom.sources.tables import spread
@@ -19,7 +20,7 @@ def progress_snapshot(
 def crawl_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Sum up a scrape: hydrated, failed and waiting postings, and the leading roles and skills."""
     store = Store(spark, data_dir, store_dir)
-    return overview.crawl_summary(store.read(POSTINGS), store.read(RECORDS))
+    return overview.crawl_summary(postings_without_texts(store), store.read(RECORDS))
 
 
 def approx_market_cardinalities(

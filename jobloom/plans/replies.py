@@ -60,7 +60,7 @@ def validate_replies(spark: SparkSession, data_dir: str, store_dir: str | None =
     Rejected replies go, with their text, into the report ``rejected_replies``.
     """
     store = Store(spark, data_dir, store_dir)
-    checked = replies.verdicts(inputs.replies(store)).dropDuplicates(["id", "reply_id"])
+    checked = replies.verdicts(inputs.replies(store)).dropDuplicates(["reply_id"])
     checked = materialize(checked)
     valid = F.col("cause").isNull()
     store.commit(reports={"rejected_replies": checked.where(~valid)})
@@ -71,7 +71,7 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn valid replies into records with standard roles, allowed categories and tidy lists."""
     store = Store(spark, data_dir)
     records = replies.normalize_records(inputs.replies(store), inputs.roles(store))
-    return records.drop("replied_at").dropDuplicates(["id", "reply_id"])
+    return records.drop("replied_at").dropDuplicates(["reply_id"])
 
 
 def override_seniority(
@@ -125,6 +125,7 @@ def _queue(store: Store) -> DataFrame:
 def _merge(store: Store, table: Table, delivery: DataFrame, status: str) -> DataFrame:
     """Publish the delivered rows together with the new status of their postings."""
     before, delivery = store.read(table), materialize(delivery)
-    postings = updates.restated_postings(store.read(POSTINGS), updates.with_status(delivery, status))
+    statuses = updates.with_status(delivery, status)
+    postings = updates.restated_postings(store.read(POSTINGS), statuses)
     store.commit(upsert={table: delivery, POSTINGS: postings})
     return updates.merge_report(store.read(table), before, delivery, store.read(POSTINGS))

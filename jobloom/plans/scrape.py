@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators import discovery, hydration, overview
 from jobloom.operators.shaping import with_membership
-from jobloom.plans.inputs import fetches, gazetteer, linked_pages
+from jobloom.plans.inputs import fetches, gazetteer, linked_pages, postings_without_texts
 from jobloom.sources.schemas import PAGE_FIELDS, POSTINGS, RECORDS
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store
@@ -59,7 +59,7 @@ def scrape_phase(store: Store) -> DataFrame:
     """Run the three steps of a scrape, each as a commit of its own. Returns the new shells."""
     discovered = _discover(store)
     _hydrate(store)
-    summary = overview.crawl_summary(store.read(POSTINGS), store.read(RECORDS))
+    summary = overview.crawl_summary(postings_without_texts(store), store.read(RECORDS))
     store.commit(reports={"crawl_summary": summary})
     return discovered
 

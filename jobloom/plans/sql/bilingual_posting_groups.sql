@@ -1,5 +1,6 @@
 -- Jobs of one company and title in both languages.
-SELECT company, title_key, count(*) FILTER (is_english) AS english, count(*) FILTER (NOT is_english) AS other,
+SELECT company, title_key, count(*) FILTER (is_english) AS english,
+       count(*) FILTER (NOT is_english) AS other,
        count(*) FILTER (is_english AND finnish_language_required) AS english_required,
        count(*) FILTER (NOT is_english AND finnish_language_required) AS other_required,
        count(DISTINCT finnish_language_required) = 2 AS conflict

@@ -14,6 +14,7 @@ WITH counts AS (
     SELECT 'status', extraction_status, count(*), 100, -count(*) FROM raw_postings GROUP BY 2
 )
 SELECT dimension,
-       row_number() OVER (PARTITION BY dimension ORDER BY place NULLS LAST, label NULLS LAST)::INTEGER AS rank,
+       row_number() OVER (
+           PARTITION BY dimension ORDER BY place NULLS LAST, label NULLS LAST)::INTEGER AS rank,
        label, n, ((200 * scale * n + total) // (2 * total))::DOUBLE / scale AS pct
 FROM (SELECT *, sum(n) OVER (PARTITION BY dimension) AS total FROM counts)

@@ -10,7 +10,8 @@ WITH labels AS (
 ),
 counts AS (
     SELECT panel, label, count(*) AS n,
-           if(panel = 'experience', list_position(['0-2', '2-5', '5-10', '10+'], label), -count(*)) AS place
+           if(panel = 'experience', list_position(['0-2', '2-5', '5-10', '10+'], label), -count(*))
+               AS place
     FROM labels
     WHERE label IS NOT NULL OR panel = 'seniority'
     GROUP BY panel, label
@@ -21,13 +22,16 @@ postings AS (
     FROM raw_postings
 ),
 records AS (
-    SELECT count(*) FILTER (is_english) AS english, count(is_english) AS known FROM structured_insights
+    SELECT count(*) FILTER (is_english) AS english, count(is_english) AS known
+    FROM structured_insights
 )
 SELECT panel,
-       row_number() OVER (PARTITION BY panel ORDER BY place NULLS LAST, label NULLS LAST)::INTEGER AS rank,
+       row_number() OVER (PARTITION BY panel ORDER BY place NULLS LAST, label NULLS LAST)::INTEGER
+           AS rank,
        label, n::DOUBLE AS value
 FROM counts
-QUALIFY CASE WHEN panel IN ('skills', 'tools') THEN rank <= 15 WHEN panel = 'locations' THEN rank <= 10 ELSE true END
+QUALIFY CASE WHEN panel IN ('skills', 'tools') THEN rank <= 15
+    WHEN panel = 'locations' THEN rank <= 10 ELSE true END
 UNION ALL
 SELECT 'kpi', rank, label, value
 FROM postings, records, LATERAL (VALUES

@@ -2,7 +2,8 @@
 WITH postings AS (SELECT count(*) AS total FROM raw_postings),
 texts AS (
     SELECT count(*) AS hydrated,
-           count(*) FILTER (company = 'Unknown') AS no_company, count(DISTINCT company) AS companies,
+           count(*) FILTER (company = 'Unknown') AS no_company,
+           count(DISTINCT company) AS companies,
            count(*) FILTER (location = 'Unknown') AS no_place, count(DISTINCT location) AS places,
            count(title_key) AS titled, count(DISTINCT title_key) AS titles
     FROM ({{_hydrated_postings}})

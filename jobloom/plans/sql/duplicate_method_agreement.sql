@@ -6,6 +6,7 @@ WITH flagged AS (
 )
 SELECT same_content, same_title, count(id) AS n,
        100 * count(id) / greatest((SELECT count(*) FROM flagged), 1) AS pct
-FROM (VALUES (false, false), (false, true), (true, false), (true, true)) AS cells(same_content, same_title)
+FROM (VALUES (false, false), (false, true), (true, false), (true, true))
+    AS cells(same_content, same_title)
 LEFT JOIN flagged USING (same_content, same_title)
 GROUP BY same_content, same_title

@@ -2,7 +2,8 @@
 WITH done AS (SELECT location FROM raw_postings WHERE extraction_status = 'done'),
 counts AS (
     SELECT count(*) AS total, count(*) - count(location) AS absent,
-           count(*) FILTER (location = '') AS blank, count(*) FILTER (location = 'Pending') AS waiting,
+           count(*) FILTER (location = '') AS blank,
+           count(*) FILTER (location = 'Pending') AS waiting,
            count(*) FILTER (location NOT IN ('', 'Pending')) AS good
     FROM done
 )
@@ -12,7 +13,8 @@ FROM counts, LATERAL (VALUES
     (5, 'invalid', absent + blank + waiting), (6, 'valid', good)
 ) AS figures(rank, label, n)
 UNION ALL
-SELECT 'top', row_number() OVER (ORDER BY count(*) DESC, location)::INTEGER AS rank, location, count(*),
+SELECT 'top', row_number() OVER (ORDER BY count(*) DESC, location)::INTEGER AS rank, location,
+       count(*),
        100 * count(*) / (SELECT good FROM counts)
 FROM done
 WHERE location NOT IN ('', 'Pending')

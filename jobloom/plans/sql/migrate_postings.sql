@@ -1,6 +1,7 @@
 -- The postings table after the acceptable legacy rows have joined it.
 WITH legacy AS (
-    SELECT DISTINCT * REPLACE (coalesce(extraction_status, 'pending') AS extraction_status) FROM legacy_postings
+    SELECT DISTINCT * REPLACE (coalesce(extraction_status, 'pending') AS extraction_status)
+    FROM legacy_postings
 )
 SELECT *, 'current' AS origin FROM raw_postings
 UNION ALL BY NAME

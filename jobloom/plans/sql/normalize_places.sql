@@ -1,7 +1,9 @@
 -- The canonical city of each distinct location.
 WITH names AS (
-    SELECT map_from_entries(list((lower(place_name), official_name)) FILTER (place_kind = 'city')) AS cities,
-           map_from_entries(list((place_name, official_name)) FILTER (place_kind = 'alias')) AS aliases,
+    SELECT map_from_entries(list((lower(place_name), official_name)) FILTER (place_kind = 'city'))
+               AS cities,
+           map_from_entries(list((place_name, official_name)) FILTER (place_kind = 'alias'))
+               AS aliases,
            list(lower(place_name)) FILTER (place_kind = 'foreign') AS abroad
     FROM place_names
 ),
@@ -21,7 +23,8 @@ without_street AS (
     FROM shortened, names
 ),
 listed AS (
-    SELECT *, list_transform(string_split(place, ','), lambda entry: trim(entry, {{_white_space}})) AS entries
+    SELECT *, list_transform(string_split(place, ','), lambda entry: trim(entry, {{_white_space}}))
+               AS entries
     FROM without_street
 )
 SELECT location, coalesce(

@@ -10,7 +10,8 @@ options AS (
            (SELECT min(p.id) FROM raw_postings p JOIN structured_insights r ON r.id = p.id
             WHERE p.content_hash = q.fingerprint AND p.id <> q.id) AS stored_donor,
            (SELECT first(e.id ORDER BY e.scraped_at, e.id) FROM queue e
-            WHERE e.content_hash = q.fingerprint AND (e.scraped_at, e.id) < (q.scraped_at, q.id)) AS earlier_twin
+            WHERE e.content_hash = q.fingerprint AND (e.scraped_at, e.id) < (q.scraped_at, q.id))
+                AS earlier_twin
     FROM queue q
 )
 SELECT id, fingerprint,

@@ -7,9 +7,15 @@ terms AS (
     WHERE term IS NOT NULL
     QUALIFY 100 * count(*) OVER (PARTITION BY term) >= total
 ),
-twos AS (SELECT id, [a.term, b.term] AS bundle FROM terms a JOIN terms b USING (id) WHERE a.term < b.term),
-threes AS (SELECT id, bundle || [term] AS bundle FROM twos JOIN terms USING (id) WHERE bundle[2] < term),
-fours AS (SELECT id, bundle || [term] AS bundle FROM threes JOIN terms USING (id) WHERE bundle[3] < term),
+twos AS (
+    SELECT id, [a.term, b.term] AS bundle FROM terms a JOIN terms b USING (id) WHERE a.term < b.term
+),
+threes AS (
+    SELECT id, bundle || [term] AS bundle FROM twos JOIN terms USING (id) WHERE bundle[2] < term
+),
+fours AS (
+    SELECT id, bundle || [term] AS bundle FROM threes JOIN terms USING (id) WHERE bundle[3] < term
+),
 counts AS (
     SELECT bundle, count(*) AS n
     FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours)

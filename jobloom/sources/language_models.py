@@ -6,6 +6,7 @@ Each is a picklable object that answers one prompt when it is called.
 import json
 import re
 import urllib.request
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from jobloom.sources.lookups import Roles
@@ -60,9 +61,10 @@ class KeywordReader:
     roles: Roles
 
     def __call__(self, prompt: str) -> str:
-        def spot(names, fallback: str) -> str:
-            found = (n for n in names if re.search(rf"(?i)(?<!\w){re.escape(n)}(?!\w)", prompt))
-            return next(found, fallback)
+        words = _spaced_words(prompt)
+
+        def spot(names: Iterable[str], fallback: str) -> str:
+            return next((name for name in names if _spaced_words(name) in words), fallback)
 
         answer = {
             "standardized_role": spot([*self.roles.names, *self.roles.aliases], OTHER_ROLE),
@@ -70,7 +72,7 @@ class KeywordReader:
             "skills": [],
             "frameworks_tools": [],
             "is_english": len(re.findall("[äö]", prompt)) * 100 < len(prompt),
-            "finnish_language_required": "fluent finnish" in prompt.lower(),
+            "finnish_language_required": " fluent finnish " in words,
             "years_experience_required": spot(EXPERIENCE_BRACKETS, NOT_SPECIFIED),
             "remote_work_available": spot(WORK_ARRANGEMENTS, NOT_SPECIFIED),
         }
@@ -84,3 +86,7 @@ class LengthProbe:
         if not prompt or "<" in prompt:
             raise ValueError("The input is empty or may hold markup.")
         return f' {{"chars":{len(prompt)}}}\n'
+
+
+def _spaced_words(text: str) -> str:
+    return re.sub(r"[^\w+-]+", " ", f" {text.lower()} ")

@@ -10,9 +10,10 @@ import json
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.sources.files import Location
@@ -36,12 +37,16 @@ class Store:
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir)
-        self.root = str(root or scratch_dir(spark, "store")).rstrip("/")
+        self._root = root
         self._manifest = {"version": 0, "tables": {}, "reports": {}, "batches": {}}
         names = Location(spark, f"{self.root}/manifests").children() if root else []
         if versions := [int(name[:-5]) for name in names if name.endswith(".json")]:
             self._manifest = json.loads(self._manifest_file(max(versions)).read_text())
 
+    @cached_property
+    def root(self) -> str:
+        return str(self._root or scratch_dir(self.spark, "store")).rstrip("/")
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -54,13 +59,18 @@ class Store:
     def has(self, table: Table) -> bool:
         return any(self._folders(table).values())
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later commits do not affect the returned DataFrame."""
+    def read(self, table: Table, **stand_ins: Column) -> DataFrame:
+        """The table as it is now. Later commits do not affect the returned DataFrame.
+
+        ``stand_ins`` replace heavy columns at the scan, ahead of any shuffle for the patches.
+        """
         folders = self._folders(table)
         base = scan(self.spark, table.schema, folders["base"])
+        if stand_ins:
+            base = base.withColumns(stand_ins)
         if not folders["patches"]:
             return base
-        patches = self._patches(table)
+        patches = self._patches(table).withColumns(stand_ins)
         untouched = base.join(patches, list(table.key), "left_anti")
         patched = patches if len(folders["patches"]) == 1 else _newest(patches, table)
         return untouched.select(table.columns).union(patched.select(table.columns))
@@ -151,5 +161,5 @@ class Store:
 
 
 def _newest(patches: DataFrame, table: Table) -> DataFrame:
-    newest = F.max_by(F.struct(*patches.columns), "_version").alias("row")
-    return patches.groupBy(*table.key).agg(newest).select("row.*")
+    values = (column for column in patches.columns if column not in table.key)
+    return patches.groupBy(*table.key).agg(*(F.max_by(v, "_version").alias(v) for v in values))

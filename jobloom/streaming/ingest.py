@@ -14,17 +14,17 @@ from jobloom.operators.hydration import first_good_page, page_values
 from jobloom.operators.inference import Model
 from jobloom.operators.pages import read_pages
 from jobloom.operators.shaping import stack
-from jobloom.operators.skew import broadcast_if_small
+from jobloom.operators.skew import broadcast_if_small, matching
 from jobloom.plans import DEFAULT_RUN_TIME, inputs
 from jobloom.plans.extraction import extraction_changes
 from jobloom.sources.schemas import FETCH_LOG, LISTING_PAGES, PAGE_FIELDS, POSTINGS, RECORDS, Table
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store
-from jobloom.streaming.runner import ONCE, Pace, Stream
+from jobloom.streaming.runner import ONCE, Pace, Stream, spread_batch
 from jobloom.vocabulary import PENDING
 
 # The postings that ``stream_discover`` added, whose time of discovery a late page may still move.
-DISCOVERED = Table("discovered_postings", "id string")
+DISCOVERED = Table("discovered_postings", "url string", key=("url",))
 # The addresses that ``stream_ingest`` has seen, with the fetch that their text came from, if any.
 INGESTED = Table(
     "ingested_urls",
@@ -44,14 +44,14 @@ def stream_discover(
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "discover", pace)
 
-    def added() -> DataFrame:
-        return store.read(POSTINGS).join(store.read(DISCOVERED), "id", "left_semi")
-
     def register(pages: DataFrame, commit: Callable) -> None:
-        sightings = materialize(discovery.first_sightings(discovery.links_by_page(pages)))
-        shells = materialize(discovery.new_shells(sightings, store.read(POSTINGS)))
+        linked = discovery.links_by_page(spread_batch(pages, *LISTING_PAGES.key))
+        sightings, postings = materialize(discovery.first_sightings(linked)), store.read(POSTINGS)
+        keys = broadcast_if_small(sightings.select("url", F.md5("url").alias("id")))
+        by_url, by_id = (postings.join(keys, key, "left_semi") for key in ("url", "id"))
+        shells = materialize(discovery.new_shells(sightings, stack([by_url, by_id])))
         seen_earlier = (
-            added()
+            by_url.join(store.read(DISCOVERED).join(keys, "url", "left_semi"), "url", "left_semi")
             .join(sightings, "url")
             .where(F.col("fetched_at") < F.col("scraped_at"))
             .withColumn("scraped_at", F.col("fetched_at"))
@@ -59,7 +59,8 @@ def stream_discover(
         commit(upsert={POSTINGS: stack([shells, seen_earlier])}, append={DISCOVERED: shells})
 
     stream.apply_batches(stream.read(LISTING_PAGES), register)
-    return added().select("id", "url", "scraped_at", "extraction_status")
+    added = store.read(POSTINGS).join(store.read(DISCOVERED), "url", "left_semi")
+    return added.select("id", "url", "scraped_at", "extraction_status")
 
 
 def stream_ingest(
@@ -75,7 +76,7 @@ def stream_ingest(
     gazetteer = inputs.gazetteer(store)
 
     def ingest(fetches: DataFrame, commit: Callable) -> None:
-        arrivals = read_pages(fetches, gazetteer).groupBy("url")
+        arrivals = read_pages(spread_batch(fetches, *FETCH_LOG.key), gazetteer).groupBy("url")
         arrivals = arrivals.agg(F.min("ts").alias("first_ts"), first_good_page().alias("page"))
         merged = _merge_fetches(materialize(arrivals), store.read(POSTINGS), store.read(INGESTED))
         merged = materialize(merged)
@@ -109,16 +110,16 @@ def stream_extract(
     model, roles = model or inputs.recorded_model(store), inputs.roles(store)
 
     def extract(arrived: DataFrame, commit: Callable) -> None:
-        queue = arrived.dropDuplicates(["id"]).join(store.read(OUTCOMES), "id", "left_anti")
-        queue = materialize(queue)
-        outcomes = extraction.extract(queue, store.read(POSTINGS), store.read(RECORDS), model, roles)
-        outcomes = materialize(outcomes)
+        handled = matching(store.read(OUTCOMES), arrived.select("id"))
+        queue = materialize(arrived.dropDuplicates(["id"]).join(handled, "id", "left_anti"))
+        postings, records = extraction.relevant_to(queue, store.read(POSTINGS), store.read(RECORDS))
+        outcomes = materialize(extraction.extract(queue, postings, records, model, roles))
         commit(upsert=extraction_changes(queue, outcomes, now), append={OUTCOMES: outcomes})
 
     stream.apply_batches(extraction.pending_extractions(stream.read(POSTINGS)), extract)
-    outcomes, records = store.read(OUTCOMES), store.read(RECORDS).withColumnRenamed("id", "made_for")
+    records = store.read(RECORDS).withColumnRenamed("id", "made_for")
     made_here = (F.col("id") == F.col("made_for")) & F.col("outcome").isin("copied", "inferred")
-    return outcomes.join(records, made_here, "left").select(*extraction.OUTCOME_COLUMNS)
+    return store.read(OUTCOMES).join(records, made_here, "left").select(*extraction.OUTCOME_COLUMNS)
 
 
 def _merge_fetches(arrivals: DataFrame, postings: DataFrame, ingested: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.basic import struct_of
 from jobloom.functions.postings import has_status
-from jobloom.functions.records import term_tally
 from jobloom.operators import crawl_health
 from jobloom.operators.pages import classify_fetches
 from jobloom.operators.shaping import stack
@@ -16,7 +15,7 @@ from jobloom.operators.updates import is_valid_change
 from jobloom.sources.schemas import FETCH_LOG, POSTINGS, RECORDS, STATUS_CHANGES, Table
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store
-from jobloom.streaming.runner import ONCE, Pace, Stream
+from jobloom.streaming.runner import ONCE, Pace, Stream, spread_batch
 from jobloom.vocabulary import STATUSES
 
 STATUS_COUNTS = Table(
@@ -61,7 +60,9 @@ def stream_progress(
     start = materialize(start)
 
     def current(moves: DataFrame) -> DataFrame:
-        counts = start.join(moves, "extraction_status", "left").fillna(0)
+        # A join might leave partitions of the moves unread, and so their state uncommitted.
+        sums = (F.sum(name).alias(name) for name in ("stored", "entered", "departed"))
+        counts = stack([start, moves]).groupBy("extraction_status").agg(*sums).fillna(0)
         return counts.withColumn("n", F.col("stored") + F.col("entered") - F.col("departed"))
 
     def publish(moves: DataFrame, _: int) -> None:
@@ -106,7 +107,8 @@ def stream_block_alerts(
     stream = Stream(store, "block_alerts", pace)
 
     def revise(fetches: DataFrame, commit: Callable) -> None:
-        arrived = materialize(crawl_health.streak_events(classify_fetches(fetches)))
+        outcomes = classify_fetches(spread_batch(fetches, *FETCH_LOG.key))
+        arrived = materialize(crawl_health.streak_events(outcomes))
         events, standing = arrived, store.read(BLOCK_ALERTS)
         if store.has(STREAK_EVENTS):
             events, standing = _reopen(arrived, store.read(STREAK_EVENTS), standing)
@@ -134,17 +136,20 @@ def _status_moves(changes: DataFrame) -> DataFrame:
 
 
 def _term_demand(records: DataFrame) -> DataFrame:
-    lists = F.array(
-        struct_of(kind="skill", terms=F.col("skills")),
-        struct_of(kind="tool", terms=F.col("frameworks_tools")),
-    )
+    # Each list is counted as it is, for its mentions, and without repeats, for its record.
+    lists = [
+        struct_of(kind=kind, distinct=distinct, terms=terms)
+        for kind, column in {"skill": "skills", "tool": "frameworks_tools"}.items()
+        for distinct, terms in {False: F.col(column), True: F.array_distinct(column)}.items()
+    ]
     return (
-        records.select("extracted_at", F.inline(lists))
-        .select("extracted_at", "kind", F.inline(term_tally(F.col("terms"))))
+        records.select("extracted_at", F.inline(F.array(*lists)))
+        .withColumn("term", F.explode("terms"))
+        .where(F.col("term").isNotNull())
         .groupBy("kind", "term")
         .agg(
-            F.sum("n").alias("mentions"),
-            F.count("*").alias("records"),
+            F.count_if(~F.col("distinct")).alias("mentions"),
+            F.count_if("distinct").alias("records"),
             F.min("extracted_at").alias("first_seen"),
             F.max("extracted_at").alias("last_seen"),
         )

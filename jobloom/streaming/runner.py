@@ -78,6 +78,12 @@ class Stream:
         return self.store.read(table)
 
 
+def spread_batch(batch: DataFrame, *key: str) -> DataFrame:
+    """Let every core share costly per-row work on a batch of only a few files."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores, *key) if 2 * batch.rdd.getNumPartitions() <= cores else batch
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open, while a starting stream copies them."""

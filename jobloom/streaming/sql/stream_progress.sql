@@ -1,5 +1,7 @@
 -- The stored number of postings of each status, and the changes on top of it.
-WITH changes AS (SELECT DISTINCT * FROM status_changes WHERE new_status IN ('pending', 'done', 'failed'))
+WITH changes AS (
+    SELECT DISTINCT * FROM status_changes WHERE new_status IN ('pending', 'done', 'failed')
+)
 SELECT *, stored + entered - departed AS n
 FROM (
     SELECT status AS extraction_status,

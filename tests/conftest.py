@@ -9,6 +9,8 @@ from jobloom.session import build_session
 from tests.support.awkward_board import awkward_tables
 from tests.support.tables import write_tables
 
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
@@ -19,9 +21,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # The tables are tiny, so the time goes into compiling and loading classes.
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with summer time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Europe/Helsinki",
     }
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", JVM_OPTIONS)
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

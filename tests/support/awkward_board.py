@@ -51,15 +51,15 @@ TITLES = [
     *"Data Engineer|DATA ENGINEER|\tdata engineer\xa0|Lead|Senior Team Lead| |unknown".split("|"),
     *"Sr. Tester|Sr Tester|International Sales|PROJEKTIPÄÄLLIKKÖ|\U0001f332 Ranger|ｚ".split("|"),
 ]
-TERMS = [None, "", " ", "SQL", "sql", "SQL ", "C", "C++", "Java", "English", 'q"\\', "Äly", "Unknown"]
+TERMS = [None, "", " ", *"SQL|sql|SQL |C|C++|Java|English".split("|"), 'q"\\', "Äly", "Unknown"]
 TEXT_PARTS = [
     *"We use JavaScript and C++.|SQL, äly and more|size < 9|a<b|pay > 3|R&D|&lt;i&gt;".split("|"),
     *"<b>bold</b>|<BR/>|<!-- a > b -->|<script>go('<p>')</script>|<a title='x > y'>".split("|"),
     *"&amp;lt;|&#228;&#xF6;&auml;|&nbsp;|\n\t|\U0001f332|&apos;&hellip;|<?pi?>|$1".split("|"),
 ]
 PAGE_PARTS = [
-    *(f"<{tag}>" for tag in "h1 H1 h2 h4 label div DIV p p span b main article section br".split()),
-    *(f"</{tag}>" for tag in "h1 h2 h4 label div div p p SPAN b main article section br em".split()),
+    *(f"<{t}>" for t in "h1 H1 h2 h4 label div DIV p p span b main article section br".split()),
+    *(f"</{t}>" for t in "h1 h2 h4 label div div p p SPAN b main article section br em".split()),
     *"Toiminimi|Työpaikan SIJAINTI|Y-tunnus|1234567-8|12-3 (old)|Unknown|Developer|404".split("|"),
     *"Acme Oy - Helsinki|Beta &amp; Co Oy hires|X Oy|Y\xa0Ltd Oyj|Gamma GmbH|A -Oulu".split("|"),
     *"Espoo|Porvoo|Hel|sinki|Oulu, Finland|!|\n|\n| |&nbsp;|&lt;p&gt;|1 < 2|\U0001f332".split("|"),
@@ -161,10 +161,14 @@ def awkward_tables(seed: int = 7, size: int = 240) -> dict[schemas.Table, list[d
         schemas.RECORDS: [_record(rng, name) for name in rng.sample(ids, size // 3)],
         schemas.DEAD_LETTERS: dead_letters,
         schemas.LISTING_PAGES: feed([_listing(rng, n, urls) for n in range(size // 6)]),
-        schemas.FETCH_LOG: feed([_fetch(rng, n, often_the_same(urls[::2])) for n in range(size * 3)]),
+        schemas.FETCH_LOG: feed(
+            [_fetch(rng, n, often_the_same(urls[::2])) for n in range(size * 3)]
+        ),
         schemas.MODEL_REPLIES: feed(replies),
         schemas.STATUS_CHANGES: feed(changes),
-        schemas.LEGACY_POSTINGS: feed([_legacy_posting(rng, n, postings) for n in range(size // 2)]),
+        schemas.LEGACY_POSTINGS: feed(
+            [_legacy_posting(rng, n, postings) for n in range(size // 2)]
+        ),
         schemas.LEGACY_RECORDS: feed([_legacy_record(rng, ids[:60]) for _ in range(size)]),
         schemas.REVIEW_LABELS: reviews,
         schemas.PLACE_NAMES: PLACES,
@@ -174,7 +178,8 @@ def awkward_tables(seed: int = 7, size: int = 240) -> dict[schemas.Table, list[d
 
 def _posting(rng: random.Random, url: str) -> dict:
     own_text = " ".join(random.Random(rng.randrange(70)).choices(TEXT_PARTS, k=4))
-    text = rng.choices([own_text, "The common text.", "long " * 500, "", None, " "], [12, 6, 1, 3, 1, 1])[0]
+    texts = [own_text, "The common text.", "long " * 500, "", None, " "]
+    text = rng.choices(texts, [12, 6, 1, 3, 1, 1])[0]
     hashes = [md5(text) if text else None, None, "", md5("stale")]
     return {
         "id": md5(url),
@@ -185,7 +190,7 @@ def _posting(rng: random.Random, url: str) -> dict:
         "body_text": text,
         "content_hash": rng.choices(hashes, [12, 2, 1, 1])[0],
         # Finnish clocks skip half past three on the last day of March.
-        "scraped_at": datetime(2024, 3, 31, 3, 30) + timedelta(days=rng.choice([-70, 0, 1, 40, 200])),
+        "scraped_at": datetime(2024, 3, 31, 3, 30) + timedelta(rng.choice([-70, 0, 1, 40, 200])),
         "extraction_status": rng.choice(["pending", "pending", "done", "done", "failed"]),
     }
 

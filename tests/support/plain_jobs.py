@@ -60,7 +60,8 @@ def discover(folder: str, postings: list[dict]) -> list[dict]:
             if known.isdisjoint((url, md5(url))):
                 known.add(url)
                 shell = {"id": md5(url), "url": url, "body_text": "", "page_id": page["page_id"]}
-                shells.append(shell | {"scraped_at": page["fetched_at"], "extraction_status": "pending"})
+                shell |= {"scraped_at": page["fetched_at"], "extraction_status": "pending"}
+                shells.append(shell)
     return shells
 
 
@@ -175,9 +176,9 @@ def apply_outcomes(outcomes, postings, records, dead_letters, now) -> list[list[
     statuses = {row["id"]: {"extraction_status": row["extraction_status"]} for row in outcomes}
     done = [{**row, "extracted_at": now} for row in outcomes if row["extraction_status"] == "done"]
     failed = [row for row in outcomes if row["outcome"] == "failed"]
-    letters = dead_letters + [{**row, "error_message": row["cause"], "failed_at": now} for row in failed]
+    letters = [{**row, "error_message": row["cause"], "failed_at": now} for row in failed]
     return [
         [{**row, **statuses.get(row["id"], {})} for row in postings],
         records + done,
-        list({row["id"]: row for row in letters}.values()),
+        list({row["id"]: row for row in dead_letters + letters}.values()),
     ]

@@ -88,7 +88,8 @@ def read_page(html: str | None, scan_order: list[str]) -> dict:
     root = parse(html)
     blocks = [block.text() for block in root.find("p", "div", "span")]
     title = next((h1.text() for h1 in root.find("h1")), "Unknown")
-    content = [d for d in root.find("div") if "content" in (d.attributes.get("class") or "").lower()]
+    classes = {div: div.attributes.get("class") or "" for div in root.find("div")}
+    content = [div for div, css_class in classes.items() if "content" in css_class.lower()]
     container = [*root.find("main"), *root.find("article"), *content, root][0]
     trade_name = _labelled(root, "toiminimi", "h2", "h3", "h4", "label")
     place_text = (_labelled(root, "sijainti", "h2", "h3", "h4") or "")[:200] or None

@@ -57,7 +57,7 @@ def test_clusters_are_the_connected_postings(spark, data_dir):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_clusters_follow_long_chains_through_a_hot_group(spark, monkeypatch):
-    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 1)
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 20)
     chains = [
         posting(md5(f"{chain}{n}"), f"{chain}{n // 2}", company=chain, title=str((n + 1) // 2))
         for chain in "ab"
@@ -77,8 +77,7 @@ def test_nearly_all_reposts_are_found_and_none_is_false(spark, sample_dir):
 @pytest.mark.parametrize("one_bucket", [False, True])
 def test_reposts_among_boilerplate_near_copies_and_odd_rows(spark, monkeypatch, one_bucket):
     if one_bucket:
-        everything = F.array(F.xxhash64("company"))
-        monkeypatch.setattr(reposts, "minhash_buckets", lambda _: everything)
+        monkeypatch.setattr(reposts, "minhash_bands", lambda _: F.lit([0]))
     rng = random.Random(2)
 
     def prose(length: int) -> str:

@@ -73,7 +73,8 @@ def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark):
         postings = frame(spark, POSTINGS, [posting(name, "text") for name in order])
         records = frame(spark, RECORDS, [record(name) for name in order])
         reviews = frame(spark, REVIEW_LABELS, [])
-        return {r["id"] for r in dicts(model_checks.review_sample(postings, records, reviews, 400, seed))}
+        sample = model_checks.review_sample(postings, records, reviews, 400, seed)
+        return {row["id"] for row in dicts(sample)}
 
     first = draw(names, seed=1)
     assert first == draw(names[::-1], seed=1)

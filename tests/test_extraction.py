@@ -69,7 +69,9 @@ def test_runs_of_one_small_batch_reach_the_same_tables(spark, awkward_dir, store
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     outcomes, tables = one_by_one(awkward_dir, given_tables(awkward_dir))
     for work_left in range(sum(row["outcome"] != "skipped" for row in outcomes), 0, -30):
-        done = extraction.extract_insights(spark, awkward_dir, store_dir, batch_size=30, max_batches=1)
+        done = extraction.extract_insights(
+            spark, awkward_dir, store_dir, batch_size=30, max_batches=1
+        )
         assert done.where("outcome != 'skipped'").count() == min(work_left, 30)
     assert_tables(Store(spark, awkward_dir, store_dir), tables)
 
@@ -169,7 +171,8 @@ def test_a_live_model_is_called_only_for_texts_without_a_record(spark, tmp_path)
 
 def test_a_trial_of_the_live_path_follows_the_plan(spark, awkward_dir):
     outcome = {"skip": "skipped", "copy": "copied", "wait": "copied", "infer": "inferred"}
-    plan = {row["id"]: outcome[row["action"]] for row in run_statement("plan_extraction", awkward_dir)}
+    actions = run_statement("plan_extraction", awkward_dir)
+    plan = {row["id"]: outcome[row["action"]] for row in actions}
     assert column(extraction.extract_with_live_model(spark, awkward_dir), "outcome") == plan
 
 
@@ -181,7 +184,9 @@ def test_no_stand_in_ever_writes_to_a_real_store(spark, awkward_dir, store_dir):
 def test_dead_letters_that_pass_today_become_records(spark, tmp_path, store_dir):
     texts = {"good": answer(), "bad": "No.", "resolved": answer(), "orphan": answer()}
     tables = {
-        POSTINGS: [posting(n, title="Trainee", extraction_status="failed") for n in list(texts)[:3]],
+        POSTINGS: [
+            posting(name, title="Trainee", extraction_status="failed") for name in list(texts)[:3]
+        ],
         RECORDS: [record("resolved")],
         DEAD_LETTERS: [{"id": name, "raw_output": text} for name, text in texts.items()],
         ROLE_NAMES: ROLES,
@@ -225,5 +230,6 @@ def test_full_run_keeps_finished_phases_and_goes_on_phase_by_phase(spark, awkwar
 
 
 def test_full_run_creates_absent_tables(spark, empty_dir, store_dir):
-    assert_rows(full_run(spark, empty_dir, store_dir), run_statement("dashboard_dataset", empty_dir))
+    dashboard = full_run(spark, empty_dir, store_dir)
+    assert_rows(dashboard, run_statement("dashboard_dataset", empty_dir))
     assert all(map(Store(spark, empty_dir, store_dir).has, STORED_TABLES))

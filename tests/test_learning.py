@@ -43,7 +43,7 @@ def test_held_out_accuracy_beats_guessing(spark, data_root, store_dir, job, name
 def test_a_saved_classifier_scores_like_the_fitted_one(spark, awkward_dir, tmp_path):
     folder = str(tmp_path / "model")
     fitted = learning.learn_seniority(spark, awkward_dir, model_dir=folder)
-    adverts = frame(spark, POSTINGS, [row for row in load(awkward_dir, POSTINGS) if row["body_text"]])
+    adverts = frame(spark, POSTINGS, load(awkward_dir, POSTINGS)).where("body_text != ''")
     loaded = TextClassifier.load(spark, folder).score(adverts)
     assert column(loaded, "predicted") == column(fitted, "predicted")
 

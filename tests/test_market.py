@@ -30,7 +30,8 @@ def test_skills_are_a_share_of_the_records_that_have_a_list(five_records):
 
 def test_pairs_are_a_share_of_all_records(five_records):
     pairs = skills.skill_cooccurrence(five_records, min_count=1)
-    assert sorted(pairs.collect()) == [(1, "AWS", "Python", 3, 60.0), (2, "English", "Python", 1, 20.0)]
+    expected = [(1, "AWS", "Python", 3, 60.0), (2, "English", "Python", 1, 20.0)]
+    assert sorted(pairs.collect()) == expected
     once_each = skills.skill_cooccurrence(five_records, min_count=2, distinct_terms=True)
     assert once_each.collect() == [(1, "AWS", "Python", 2, 40.0)]
 
@@ -63,7 +64,8 @@ def test_pruning_never_changes_a_result(
 
 
 def test_learning_order_is_that_of_a_plain_greedy_search(spark, data_dir):
-    needs = [set(row["skills"] or []) - {None, *SPOKEN_LANGUAGES} for row in load(data_dir, RECORDS)]
+    ignored = {None, *SPOKEN_LANGUAGES}
+    needs = [set(row["skills"] or []) - ignored for row in load(data_dir, RECORDS)]
     needs = [need for need in needs if need]
     demand = Counter(skill for need in needs for skill in need)
     expected, known = [], set()

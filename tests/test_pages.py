@@ -87,7 +87,7 @@ def test_links_equal_those_of_a_tree(spark, data_dir):
 
 def test_clean_text_equals_that_of_a_tree(spark, data_dir):
     texts = {row["id"]: plain_pages.clean(row["body_text"]) for row in load(data_dir, POSTINGS)}
-    expected = [{"id": key, "clean_text": text, "n_chars": len(text)} for key, text in texts.items()]
+    expected = [{"id": i, "clean_text": text, "n_chars": len(text)} for i, text in texts.items()]
     assert_rows(replies.clean_text(spark, data_dir), expected)
 
 
@@ -172,7 +172,8 @@ def test_both_spellings_of_white_space_agree(spark):
 
 def test_hostile_markup_is_read_to_its_end_in_good_time(spark, gazetteer):
     # Made up to provoke backtracking and deep recursion.
-    fillers = ["<p>x", "</i>", "a line\n", " ", "<a b='c' ", "<!", "< ", "&", "<h2>Sijainti</h2><p></p>"]
+    fillers = ["<p>x", "</i>", "a line\n", " ", "<a b='c' ", "<!", "< ", "&"]
+    fillers.append("<h2>Sijainti</h2><p></p>")
     texts = [filler * 20_000 for filler in fillers] + ["<a " + "b='c' " * 20_000]
     ending = "><b>Y-tunnus</b><i>1-2</i><a href=/tyopaikat/v/1>"
     htmls = [page(content=text + ending) + text for text in texts]
@@ -184,5 +185,6 @@ def test_hostile_markup_is_read_to_its_end_in_good_time(spark, gazetteer):
     assert {row["registry_id"] for row in dicts(pages.read_pages(log, gazetteer))} == {"1-2"}
     linked = discovery.links_by_page(frame(spark, LISTING_PAGES, listings))
     assert {len(row["urls"]) for row in dicts(linked)} == {1}
-    assert all("Y-tunnus 1-2" in row["clean_text"] for row in dicts(prompts.with_clean_text(stored)))
+    cleaned = dicts(prompts.with_clean_text(stored))
+    assert all("Y-tunnus 1-2" in row["clean_text"] for row in cleaned)
     assert time.monotonic() - started < 60

@@ -59,7 +59,8 @@ def test_corrupted_replies_get_the_cause_that_pythons_parser_gives(spark):
     ]
     texts = ODD_REPLIES + tricky + [corrupt(rng.choice(GOOD_REPLIES)) for _ in range(6000)]
     rows = [{"raw_output": text, "cause": plain_jobs.cause_of(text)} for text in texts]
-    assert_rows(check_replies(frame(spark, MODEL_REPLIES, rows)).select("raw_output", "cause"), rows)
+    checked = check_replies(frame(spark, MODEL_REPLIES, rows))
+    assert_rows(checked.select("raw_output", "cause"), rows)
 
 
 def test_rejected_replies_are_quarantined_with_their_text(spark, awkward_dir, store_dir):
@@ -89,7 +90,8 @@ def test_prompts_hold_the_excerpt_and_the_rules(spark, data_dir):
     (rules,) = {row["system_prompt"] for row in prompts}
     roles = [row for row in load(data_dir, ROLE_NAMES) if row["role_kind"] == "role"]
     assert all(row["role_name"] in rules and (row["role_hint"] or "") in rules for row in roles)
-    assert all(value in rules for value in SENIORITY_TIERS + EXPERIENCE_BRACKETS + WORK_ARRANGEMENTS)
+    allowed = SENIORITY_TIERS + EXPERIENCE_BRACKETS + WORK_ARRANGEMENTS
+    assert all(value in rules for value in allowed)
 
 
 def test_a_failing_call_costs_only_its_own_reply(spark, data_dir):
@@ -102,7 +104,8 @@ def test_a_failing_call_costs_only_its_own_reply(spark, data_dir):
 
 
 def test_stored_replies_are_not_asked_for_again(spark, tmp_path, store_dir):
-    folder = write_tables(tmp_path / "data", {POSTINGS: [posting("a", "fine"), posting("b", "1 < 2")]})
+    postings = [posting("a", "fine"), posting("b", "1 < 2")]
+    folder = write_tables(tmp_path / "data", {POSTINGS: postings})
     replies.infer_batch(spark, folder, store_dir)
     again = replies.infer_batch(spark, folder, store_dir, make_model=lambda: str.upper)
     assert column(again, "reply") == {"a": '{"chars":4}', "b": "1 < 2"}

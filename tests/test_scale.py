@@ -69,10 +69,10 @@ def test_running_totals_carry_across_the_slices_of_a_hot_group(lopsided):
     expected = []
     for hot in (True, False):
         ids = [n for n in reversed(range(20_000)) if (n % 10 > 0) == hot]
-        sums = list(accumulate(ids))
-        expected += [{"id": n, "sum": s, "sum_total": sums[-1]} for n, s in zip(ids, sums, strict=True)]
+        sums, total = zip(ids, accumulate(ids), strict=True), sum(ids)
+        expected += [{"id": n, "sum": so_far, "sum_total": total} for n, so_far in sums]
     assert_rows(summed.select("id", "sum", "sum_total"), expected)
-    assert busiest_share(summed) < 0.9
+    assert busiest_share(summed) < 0.35
 
 
 @pytest.mark.parametrize(
@@ -129,4 +129,5 @@ def test_pages_and_texts_are_parsed_once_and_never_shuffled(spark, sample_dir, m
     "name", sorted(set(JOBS) - set(STATEMENTS) - {"back_up_store", "restore_snapshot", "full_run"})
 )
 def test_jobs_without_a_statement_cope_without_any_table(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).count() == {"extraction_run_summary": 1, "compact_store": 3}.get(name, 0)
+    fixed_rows = {"approx_market_cardinalities": 4, "compact_store": 3, "extraction_run_summary": 1}
+    assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

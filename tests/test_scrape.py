@@ -76,7 +76,7 @@ def test_only_retries_that_ran_out_before_a_good_page_fail_a_posting(spark, tmp_
     assert sorted(result.collect()) == [("First", "failed"), ("Only", "pending")]
 
 
-def test_scrape_continues_after_a_stop_between_its_steps(spark, awkward_dir, store_dir, monkeypatch):
+def test_scrape_continues_after_a_stop_midway(spark, awkward_dir, store_dir, monkeypatch):
     after = plain_jobs.scrape(awkward_dir, load(awkward_dir, POSTINGS))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(hydration, "hydrate_shells", lambda *_: 1 / 0)

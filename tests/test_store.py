@@ -139,7 +139,7 @@ def test_a_reset_changes_only_statuses_and_only_once(spark, awkward_dir, store_d
         (places.remap_places_scoped, "location"),
     ],
 )
-def test_an_update_is_stored_and_touches_no_other_column(spark, awkward_dir, store_dir, job, changed):
+def test_an_update_is_stored_in_its_column_only(spark, awkward_dir, store_dir, job, changed):
     values = column(job(spark, awkward_dir, store_dir), changed)
     stored = load(awkward_dir, POSTINGS)
     expected = [{**row, changed: values.get(row["id"], row[changed])} for row in stored]
@@ -156,7 +156,8 @@ def test_invalid_status_changes_are_listed(spark, awkward_dir, store_dir):
 
 def test_remapping_reports_what_it_did(spark, awkward_dir, store_dir):
     places.remap_places(spark, awkward_dir, store_dir)
-    store, mapping = Store(spark, awkward_dir, store_dir), run_statement("normalize_places", awkward_dir)
+    store = Store(spark, awkward_dir, store_dir)
+    mapping = run_statement("normalize_places", awkward_dir)
     changes = [row for row in mapping if row["city"] != row["location"]]
     assert_rows(store.report("changed_places").drop("postings"), changes)
     per_city = store.report("postings_per_city").drop("is_unknown")

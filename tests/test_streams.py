@@ -64,8 +64,8 @@ def alerts(folder: str) -> list[dict]:
 
 
 def routed(folder: str) -> list[dict]:
-    tallies = {}
-    for reply in sorted(load_distinct(folder, MODEL_REPLIES), key=itemgetter("replied_at", "reply_id")):
+    tallies, replies = {}, load_distinct(folder, MODEL_REPLIES)
+    for reply in sorted(replies, key=itemgetter("replied_at", "reply_id")):
         cause = plain_jobs.cause_of(reply["raw_output"])
         tally = tallies.setdefault(reply["id"], {"id": reply["id"], "accepted": 0, "rejected": 0})
         tally["rejected" if cause else "accepted"] += 1
@@ -88,6 +88,7 @@ each_stream = pytest.mark.parametrize(
 
 
 @each_stream
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_whole_feed_at_once(spark, sample_dir, job, feed, expected):
     assert_rows(job(spark, sample_dir), expected(sample_dir))
 
