@@ -28,19 +28,23 @@ def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     return choice
 
 
+def constant(value: Sequence | Mapping, data_type: str) -> Column:
+    """A nested literal. It is passed as one JSON text, which Spark folds into a constant."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def constant_list(texts: Sequence[str]) -> Column:
-    """An array literal. It is passed as one JSON text, which Spark folds into a constant."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+    return constant(texts, "array<string>")
 
 
 def look_up(mapping: Mapping[str, str], key: Column) -> Column:
     """The value for ``key`` in a small constant mapping, else null."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(mapping)), "map<string,string>"), key)
+    return F.try_element_at(constant(mapping, "map<string,string>"), key)
 
 
 def struct_of(**fields: Column | str | int | None) -> Column:
     """A struct of named columns and constants. Unlike in ``F.struct``, a text is a constant."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
 def is_true(flag: Column) -> Column:

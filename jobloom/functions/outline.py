@@ -21,6 +21,8 @@ from jobloom.functions.markup import MARKUP, TAG_NAME, attribute_pattern
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+# Scripts and styles are matched whole, content and end tag included.
+_CHILDLESS = VOID_ELEMENTS | {"script", "style"}
 
 _MARKUP = re.compile(f"(?ais)<({MARKUP})")
 _TAG = re.compile(f"(?ais)(/?)({TAG_NAME})(.*)>")
@@ -68,7 +70,7 @@ def outline(page: Column, until: str | None = None) -> Column:
 def _read_tag(markup: str) -> tuple[str | None, bool, str | None]:
     """The name of a tag, whether it is an end tag, and its class. Other markup has no name."""
     tag = _TAG.match(markup)
-    if not tag or tag[2].lower() in ("script", "style"):
+    if not tag:
         return None, False, None
     css_class = _CLASS.match(tag[3])
     return tag[2].lower(), bool(tag[1]), css_class and unescape(css_class[1])
@@ -97,7 +99,7 @@ def _outline(html: str, until: str | None, read_tag: Callable, decode: Callable)
         elif tag:
             if just_closed is not None:
                 next_siblings[just_closed] = len(tags)
-            just_closed = len(tags) if tag in VOID_ELEMENTS else None
+            just_closed = len(tags) if tag in _CHILDLESS else None
             if just_closed is None:
                 stack.append(len(tags))
                 open_count[tag] += 1

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import or_empty, strip, unless
+from jobloom.functions.text import digest, or_empty, strip, unless
 from jobloom.vocabulary import FAVOURITE_SUFFIX, PLACEHOLDERS, UNKNOWN
 
 
@@ -52,8 +52,7 @@ def fingerprint() -> Column:
 
 
 def text_digest() -> Column:
-    """32 bytes that stand for the exact text, so that grouping by it does not shuffle texts."""
-    return F.unhex(F.sha2("body_text", 256))
+    return digest(F.col("body_text"))
 
 
 def folded_title() -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.basic import first_that_holds, look_up, struct_of
+from jobloom.functions.basic import first_that_holds, let, look_up, struct_of
 from jobloom.functions.text import any_of, strip
 from jobloom.sources.lookups import Roles
 from jobloom.vocabulary import (
@@ -66,7 +66,19 @@ def term_set(*columns: str) -> Column:
 
 def term_tally(terms: Column) -> Column:
     """Each distinct non-null ``term`` of a list with the number ``n`` of its mentions there."""
-    return F.transform(
-        F.array_compact(F.array_distinct(terms)),
-        lambda term: struct_of(term=term, n=F.size(terms) - F.size(F.array_remove(terms, term))),
-    )
+
+    def runs(ordered: Column) -> Column:
+        ends = F.transform(
+            ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i + 1)
+        )
+        return let(
+            F.array_compact(ends),
+            lambda ends: F.transform(
+                ends,
+                lambda end, i: struct_of(
+                    term=ordered[end - 1], n=end.cast("bigint") - F.zeroifnull(F.get(ends, i - 1))
+                ),
+            ),
+        )
+
+    return let(F.sort_array(F.array_compact(terms)), runs)

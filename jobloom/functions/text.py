@@ -35,6 +35,11 @@ def squeeze(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, f"{SPACE}++", " "))
 
 
+def digest(text: Column) -> Column:
+    """32 bytes that stand for the exact text, so that grouping by it does not shuffle texts."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def title_case(text: Column) -> Column:
     """Each run of letters capitalised. ``F.initcap`` alone misses those after a hyphen."""
     runs = F.split(text, r"(?<=\P{L})(?=\p{L})")

@@ -13,6 +13,7 @@ from jobloom.functions.postings import (
     is_known,
     title_key,
 )
+from jobloom.functions.text import digest
 from jobloom.operators.components import connected_components
 from jobloom.operators.market import top_skills
 from jobloom.operators.skew import salted_join, with_group_facts
@@ -25,7 +26,7 @@ POLICIES = ("first_seen", "prefer_finnish")
 def title_duplicates(postings: DataFrame) -> DataFrame:
     """Hydrated postings that repeat a title, each with the first of its group by title and id."""
     titled = postings.where(is_hydrated()).select("id", "title", title_key().alias("key"))
-    original = F.min(F.struct("title", "id")).id.alias("duplicate_of")
+    original = F.when(F.count("*") > 1, F.min(F.struct("title", "id")).id).alias("duplicate_of")
     grouped = with_group_facts(materialize(titled), ["key"], original)
     return grouped.where(F.col("id") != F.col("duplicate_of")).drop("key")
 
@@ -149,17 +150,14 @@ def duplicate_clusters(postings: DataFrame) -> DataFrame:
     company and title. Each such group is stood in for by its smallest id, and only those ids
     form a graph, so a group of a million copies is one node.
     """
-    links = F.array(
-        F.array(F.lit("text"), content_key()),
-        F.array(F.lit("address"), canonical_url(F.col("url"))),
-        F.array(
-            F.lit("job"),
-            F.when(is_known("company") & is_known("title"), F.col("company")),
-            folded_title(),
-        ),
-    )
-    members = postings.select("id", F.explode(links).alias("link"))
-    members = members.where(F.col("link")[1].isNotNull())
+    job = F.concat_ws(":", F.length("company"), "company", folded_title())
+    links = {
+        "text": content_key(),
+        "address": canonical_url(F.col("url")),
+        "job": F.when(is_known("company") & is_known("title"), job),
+    }
+    keys = F.array(*(digest(F.concat(F.lit(kind), value)) for kind, value in links.items()))
+    members = postings.select("id", F.explode(keys).alias("link")).dropna()
     leader = F.when(F.count("*") > 1, F.min("id")).alias("leader")
     leaders = materialize(
         with_group_facts(members, ["link"], leader)

@@ -10,11 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.text import digest
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.prompts import EXCERPT_CHARS, user_prompt, with_excerpts
 from jobloom.operators.replies import check_replies, latest_replies
 from jobloom.operators.shaping import stack
-from jobloom.operators.skew import salted_join
+from jobloom.operators.skew import salted_join, sized_join
 from jobloom.sources.scratch import materialize
 
 # Calls are slow however few bytes the prompts have, so tasks are sized by their number. That is
@@ -39,12 +40,17 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class RecordedModel:
-    """Calls nothing: the latest recorded reply about a posting stands in for the model's."""
+    """Calls nothing: the latest recorded reply about a posting stands in for the model's.
+
+    Looking a reply up is free, so that of a twin is fetched at once and used if its turn comes.
+    """
 
     recording: DataFrame
 
     def replies(self, candidates: DataFrame, postings: DataFrame) -> DataFrame:
-        return latest_replies(self.recording).select("id", "raw_output")
+        asked = candidates.select("id")
+        about = sized_join(self.recording, asked, ["id"], "left_semi", identity=["reply_id"])
+        return latest_replies(about).select("id", "raw_output")
 
 
 @dataclass(frozen=True)
@@ -93,7 +99,7 @@ def infer(
     The replies are materialized, so using the result never calls the model again. ``rows``
     need an ``id`` and are read more than once.
     """
-    keyed = rows.withColumn("_digest", F.unhex(F.sha2(column, 256)))
+    keyed = rows.withColumn("_digest", digest(F.col(column)))
     prompts = keyed.select("_digest", column).dropDuplicates(["_digest"])
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, min(rows.count() // PROMPTS_PER_TASK, MAX_TASKS))

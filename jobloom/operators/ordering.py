@@ -49,6 +49,6 @@ def running_totals(
     )
     sums = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
     # Hashing the slice numbers would give some tasks several slices and others none.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(sliced.rdd.getNumPartitions(), 1)
     sliced, carried = (side.repartitionById(tasks, _SLICE) for side in (sliced, carried))
     return sliced.join(carried, [*within, _SLICE]).withColumns(sums).drop(_SLICE)

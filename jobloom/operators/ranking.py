@@ -1,14 +1,23 @@
 """Counting labels and ranking them, the shape of most reports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.functions.basic import constant_list, percent, struct_of
+from jobloom.functions.basic import constant, percent, struct_of
 from jobloom.operators.shaping import stack
 
+_RULE_TYPES = {
+    "limit": "int",
+    "order": "array<string>",
+    "ignore": "array<string>",
+    "count_null": "boolean",
+    "shares": "boolean",
+    "decimals": "int",
+}
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -23,8 +32,10 @@ class Ranking:
     limit: int | None = None
     # Labels to list first, in this order, instead of going by count.
     order: Sequence[str] = ()
+    # Labels to leave out. Null is left out too, unless it is to count.
     ignore: Sequence[str] = ()
     count_null: bool = False
+    # Whether to give percentages, and to how many decimals if they are to be rounded.
     shares: bool = True
     decimals: int | None = None
 
@@ -52,61 +63,53 @@ def top(rows: DataFrame, limit: int, *order_by: str | Column) -> DataFrame:
 
 
 def _tally(rows: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
-    entries = []
+    """The count ``n`` of each report's labels, and of its base."""
+    entries, one = [], F.array(F.lit(""))
     for ranking in rankings:
         base = ranking.labels.isNotNull() if ranking.base is None else ranking.base
         entries += [
             struct_of(report=ranking.name, is_base=False, labels=ranking.labels),
-            struct_of(report=ranking.name, is_base=True, labels=F.when(base, F.array(F.lit("")))),
+            struct_of(report=ranking.name, is_base=True, labels=F.when(base, one)),
         ]
     return (
         rows.select(F.inline(F.array(*entries)))
         .select("report", "is_base", F.explode("labels").alias("label"))
-        .where(F.col("is_base") | _per_report(rankings, _is_counted))
         .groupBy("report", "is_base", "label")
         .agg(F.count("*").alias("n"))
     )
 
 
 def _ranked(tally: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
-    # Each report's base sorts first, at rank 0, from where its labels can read it.
+    label, n, is_base, place = map(F.col, ("label", "n", "is_base", "place"))
+    rules = _rules(rankings)
+    is_counted = F.coalesce(~F.array_contains(rules.ignore, label), rules.count_null)
+    priority = F.zeroifnull(F.array_position(F.reverse(rules.order), label))
+    # Each report's base sorts first, ahead of rank 1, from where its labels can read it.
     in_order = (
         Window.partitionBy("report")
-        .orderBy(F.desc("is_base"), "position", F.asc_nulls_last("label"))
+        .orderBy(is_base.desc(), F.desc("priority"), label.asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = tally.withColumn("position", _per_report(rankings, _position)).withColumns(
-        {"place": F.row_number().over(in_order), "base": F.first("n").over(in_order)}
+    ranked = (
+        tally.where(is_base | is_counted)
+        .withColumn("priority", F.when(F.size(rules.order) > 0, priority).otherwise(n))
+        .withColumns({"place": F.row_number().over(in_order), "base": F.first(n).over(in_order)})
     )
-    rank = F.col("place") - 1
     if rankings[0].limit is not None:
         # A constant bound lets each task drop its long tail before the shuffle.
-        ranked = ranked.where(F.col("place") <= max(r.limit for r in rankings) + 1)
-        ranked = ranked.where(rank <= _per_report(rankings, lambda r: F.lit(r.limit)))
-    pct = _per_report(rankings, _share).alias("pct")
-    return ranked.where(~F.col("is_base")).select("report", rank.alias("rank"), "label", "n", pct)
-
-
-def _is_counted(ranking: Ranking) -> Column:
-    label = F.col("label")
-    return F.when(label.isNull(), ranking.count_null).otherwise(~label.isin(list(ranking.ignore)))
-
+        bound = max(ranking.limit for ranking in rankings)
+        ranked = ranked.where((place <= bound + 1) & (place <= rules.limit + 1))
 
-def _share(ranking: Ranking) -> Column:
-    if not ranking.shares:
-        return F.lit(None).cast("double")
-    return percent(F.col("n"), F.col("base"), ranking.decimals)
-
-
-def _position(ranking: Ranking) -> Column:
-    if not ranking.order:
-        return -F.col("n")
-    return -F.zeroifnull(F.array_position(constant_list(ranking.order[::-1]), F.col("label")))
+    shares = (
+        F.when(rules.decimals.eqNullSafe(decimals), percent(n, F.col("base"), decimals))
+        for decimals in dict.fromkeys(ranking.decimals for ranking in rankings)
+    )
+    pct = F.when(rules.shares, F.coalesce(*shares)).alias("pct")
+    return ranked.where(~is_base).select("report", (place - 1).alias("rank"), label, n, pct)
 
 
-def _per_report(rankings: Sequence[Ranking], rule: Callable[[Ranking], Column]) -> Column:
-    *others, last = rankings
-    choice = rule(last)
-    for ranking in others:
-        choice = F.when(F.col("report") == ranking.name, rule(ranking)).otherwise(choice)
-    return choice
+def _rules(rankings: Sequence[Ranking]) -> Column:
+    """The settings of the row's ``report``, as a struct."""
+    rules = {r.name: {name: getattr(r, name) for name in _RULE_TYPES} for r in rankings}
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in _RULE_TYPES.items())
+    return constant(rules, f"map<string, struct<{fields}>>")[F.col("report")]

@@ -22,11 +22,12 @@ def with_group_facts(
 ) -> DataFrame:
     """``rows`` with aggregates of their group, like a window that no group can overwhelm.
 
-    The facts are null where the key is.
+    The facts are null where the key is. Groups whose facts are all null are not sent back.
     """
     salted = _salted(rows, identity)
     groups = salted.groupBy(*key).agg(F.collect_set(_SALT).alias(_SALT), *facts)
-    return _join_by_salt(salted, groups, key, "left")
+    with_facts = groups.dropna("all", subset=groups.columns[-len(facts) :])
+    return _join_by_salt(salted, with_facts, key, "left")
 
 
 def salted_join(

@@ -25,7 +25,7 @@ from jobloom.vocabulary import SPOKEN_LANGUAGES
 # The longest list of surviving terms that is inlined into a plan. Beyond it, none is ruled out.
 MAX_INLINED_TERMS = 5_000
 # How many leading skills the search for the top pairs tries first.
-FIRST_GUESS_SKILLS = 64
+FIRST_GUESS_SKILLS = 256
 
 
 def skill_cooccurrence(
@@ -33,25 +33,25 @@ def skill_cooccurrence(
 ) -> DataFrame:
     """The commonest pairs of skills within one list. Repeats multiply, unless ``distinct_terms``.
 
-    No pair counts more than the reach of either skill, so the pairs among the leading skills
-    set a bar. Only if other skills reach that bar too are the pairs counted again with them.
+    The pairs among the leading skills set a bar. Call the sum of a skill's squared mentions its
+    weight. By Cauchy-Schwarz, a pair that reaches the bar has weights whose product is at least
+    the bar squared. Only if that leaves other skills in the race are their pairs counted, and
+    only those with a skill whose own weight reaches the bar.
     """
-    skills = F.col("skills")
-    lists = records.select((F.array_distinct(skills) if distinct_terms else skills).alias("skills"))
-    most_repeats = F.size(skills) - F.size(F.array_distinct(skills)) + 1
-    total, reach = _leading_terms(lists, skills, most_repeats, min_count)
-
-    def best_pairs(among: Sequence[str]) -> DataFrame:
-        pairs = _pair_counts(lists.select(_only(skills, among).alias("skills")))
-        common = pairs.where(F.col("n") >= min_count)
+    skills = F.array_distinct("skills") if distinct_terms else F.col("skills")
+    tallies = records.select(F.inline(term_tally(skills)))
+    total, weights = _leading_terms(records, tallies.withColumn("n", F.col("n") * F.col("n")))
+
+    def best_pairs(among: Sequence[str], anchors: Sequence[str] | None = None) -> DataFrame:
+        common = _pair_counts(records, _only(skills, among), anchors).where(F.col("n") >= min_count)
         return top(common, limit, F.desc("n"), "skill_a", "skill_b")
 
-    best = materialize(best_pairs(list(reach)[:FIRST_GUESS_SKILLS]))
+    best = materialize(best_pairs(list(weights)[:FIRST_GUESS_SKILLS]))
     last = best.where(F.col("rank") == limit).first()
-    bar = last.n if last else min_count
-    contenders = [skill for skill, n in reach.items() if n >= bar]
+    bar, heaviest = last.n if last else min_count, max(weights.values(), default=0)
+    contenders = [skill for skill, weight in weights.items() if weight * heaviest >= bar * bar]
     if len(contenders) > FIRST_GUESS_SKILLS:
-        best = best_pairs(contenders)
+        best = best_pairs(contenders, [skill for skill in contenders if weights[skill] >= bar])
     return best.withColumn("pct", percent(F.col("n"), F.lit(total)))
 
 
@@ -61,10 +61,10 @@ def frequent_skill_pairs(records: DataFrame, min_share: float = 0.01) -> DataFra
     Only skills that are that common themselves are paired, so the long tail is never built.
     """
     skills = term_set("skills")
-    total, counts = _leading_terms(records, skills)
+    total, counts = _leading_terms(records, _each_once(records, skills))
     needed = _at_least(min_share, total)
     common = [skill for skill, n in counts.items() if n >= needed]
-    pairs = _pair_counts(records.select(_only(skills, common).alias("skills")))
+    pairs = _pair_counts(records, _only(skills, common))
     return pairs.where(F.col("n") >= needed).select(
         "skill_a",
         "skill_b",
@@ -82,7 +82,7 @@ def skill_bundles(
     FP-growth has no bound on the size, so a common long list would make it enumerate all subsets.
     """
     terms = term_set("skills", "frameworks_tools")
-    total, counts = _leading_terms(records, terms, min_count=min_count)
+    total, counts = _leading_terms(records, _each_once(records, terms))
     needed = max(min_count, _at_least(min_share, total))
     common = [term for term, n in counts.items() if n >= needed]
     baskets = records.groupBy(_only(terms, common).alias("rest")).agg(F.count("*").alias("records"))
@@ -155,46 +155,57 @@ def skill_learning_order(
     )
 
 
-def _leading_terms(
-    rows: DataFrame, terms: Column, weight: Column | int = 1, min_count: int = 1
-) -> tuple[int, dict[str, int]]:
-    """The number of rows, and the summed weights of the heaviest terms, heaviest first.
+def _each_once(records: DataFrame, terms: Column) -> DataFrame:
+    return records.select(F.explode(terms).alias("term"), F.lit(1).alias("n"))
+
+
+def _leading_terms(records: DataFrame, weights: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of records, and the sums of ``n`` for the leading ``term``s, largest first.
 
     There is one term more than can be inlined, so that a caller notices if it needs more.
     """
-    mentions = rows.select(F.lit(weight).alias("weight"), F.explode(terms).alias("term")).dropna()
-    # The rows are counted in the same job, under a null term that sorts first.
-    sums = stack([mentions, rows.select(F.lit(1).alias("weight"))]).groupBy("term")
-    is_total = F.col("term").isNull()
+    # The records are counted in the same job, under a null term that sorts first.
     leading = dict(
-        sums.agg(F.sum("weight").alias("n"))
-        .where(is_total | (F.col("n") >= min_count))
-        .orderBy(is_total.desc(), F.desc("n"), "term")
+        stack([weights, records.select(F.lit(1).alias("n"))])
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.col("term").isNotNull(), F.desc("n"), "term")
         .take(MAX_INLINED_TERMS + 2)
     )
     return leading.pop(None, 0), leading
 
 
+def _is_among(term: Column, kept: Sequence[str] | None) -> Column:
+    return term.isNotNull() if kept is None or len(kept) > MAX_INLINED_TERMS else term.isin(kept)
+
+
 def _only(terms: Column, kept: Sequence[str]) -> Column:
-    if len(kept) > MAX_INLINED_TERMS:
-        return F.array_compact(terms)
-    return F.filter(terms, lambda term: term.isin(kept))
+    return F.filter(terms, lambda term: _is_among(term, kept))
 
 
 def _at_least(share: float, total: int) -> int:
     return math.ceil(Fraction(str(share)) * total)
 
 
-def _pair_counts(lists: DataFrame) -> DataFrame:
-    """For ``skill_a`` before ``skill_b``, the sum over all lists of their mentions multiplied."""
-    tally = F.col("tally")
+def _pair_counts(
+    records: DataFrame, skills: Column, anchors: Sequence[str] | None = None
+) -> DataFrame:
+    """For ``skill_a`` before ``skill_b``, the sum over all lists of their mentions multiplied.
+
+    With ``anchors``, only the pairs that hold one of them are formed.
+    """
+    a, b, tally = F.col("a"), F.col("b"), F.col("tally")
+    # A pair of two anchors comes up twice, and is taken in its sorted order.
     return (
-        with_computed(lists, tally=term_tally(F.col("skills")))
+        with_computed(records, tally=term_tally(skills))
         .select(tally, F.explode(tally).alias("a"))
-        .select("a", F.explode(tally).alias("b"))
-        .where(F.col("a.term") < F.col("b.term"))
-        .groupBy(F.col("a.term").alias("skill_a"), F.col("b.term").alias("skill_b"))
-        .agg(F.sum(F.col("a.n").cast("bigint") * F.col("b.n")).alias("n"))
+        .where(_is_among(a.term, anchors))
+        .select(a, F.explode(tally).alias("b"))
+        .where((a.term < b.term) | ~_is_among(b.term, anchors))
+        .groupBy(
+            F.least(a.term, b.term).alias("skill_a"), F.greatest(a.term, b.term).alias("skill_b")
+        )
+        .agg(F.sum(a.n * b.n).alias("n"))
     )
 
 

@@ -69,7 +69,7 @@ def parse(html: str | None) -> Node:
     builder.feed(html or "")
     builder.close()
     for hidden in builder.root.find("script", "style"):
-        hidden.parent.children.remove(hidden)
+        hidden.children.clear()
     return builder.root
 
 

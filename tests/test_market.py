@@ -57,12 +57,20 @@ def test_pruning_never_changes_a_result(
     monkeypatch.setattr(skills, "MAX_INLINED_TERMS", inlined_terms)
     rng = random.Random(4)
     lists = [[f"loner {n % 4}"] for n in range(600)] + [["rare", "rarer"] * 9]
+    lists += [["once"] + ["echo"] * 90]
     lists += [rng.choices("abcdefghijkl", k=6) + [f"tail {n}"] for n in range(200)]
     rows = [record(str(n), skills=items) for n, items in enumerate(lists)]
     expected = run_statement(statement, empty_dir, structured_insights=rows)
     assert_rows(operator(frame(spark, RECORDS, rows)), expected)
 
 
+def test_a_runaway_list_is_not_paired_with_itself(spark):
+    runaway = [f"tail {n:05d}" for n in range(20_000)] + ["SQL"] * 300
+    records = frame(spark, RECORDS, [record(str(n), skills=runaway) for n in range(5)])
+    pairs = skills.skill_cooccurrence(records, limit=2).drop("pct")
+    assert sorted(pairs.collect()) == [(n + 1, "SQL", f"tail 0000{n}", 1500) for n in range(2)]
+
+
 def test_learning_order_is_that_of_a_plain_greedy_search(spark, data_dir):
     ignored = {None, *SPOKEN_LANGUAGES}
     needs = [set(row["skills"] or []) - ignored for row in load(data_dir, RECORDS)]
