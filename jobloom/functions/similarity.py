@@ -1,4 +1,8 @@
-"""How alike two texts are, by the three-word sequences (shingles) that they share."""
+"""How alike two texts are, by the three-word sequences (shingles) that they share.
+
+A shingle is held as a 64-bit hash. Two adverts of a thousand words have a false match among
+theirs about once in 10**13 comparisons.
+"""
 
 import numpy as np
 import pandas as pd
@@ -7,8 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.basic import let, struct_of
-from jobloom.functions.text import squeeze
+from jobloom.functions.basic import let
 
 # Texts of similarity s agree in some band with probability 1 - (1 - s**8)**24. That is 98.8% at
 # 0.8, 99.95% at 0.85, and 0.2% at 0.3.
@@ -16,52 +19,52 @@ BANDS = 24
 HASHES_PER_BAND = 8
 
 
-def shingles(text: Column) -> Column:
-    """The distinct three-word sequences of the whole text, in lower case."""
-    word_and_next_two = F.lit("(?=([^ ]++ [^ ]++ [^ ]++))[^ ]++ |(?s).+")
-    found = F.regexp_extract_all(squeeze(F.lower(text)), word_and_next_two, 1)
-    return F.array_except(found, F.array(F.lit("")))
+def shingle_sketch(text: Column) -> Column:
+    """A struct of all ``shingles`` of a non-null text and the ``bands`` of their MinHash.
 
+    Words are split at white space and compared in lower case. Under three words, both are empty.
+    """
 
-def jaccard(left: Column, right: Column) -> Column:
-    """What two sets share, over what is in either. Null for two empty sets."""
-    return let(
-        struct_of(a=left, b=right),
-        lambda sets: let(
-            F.size(F.array_intersect(sets.a, sets.b)),
-            lambda shared: F.try_divide(shared, F.size(sets.a) + F.size(sets.b) - shared),
-        ),
-    )
-
-
-def minhash_bands(text: Column) -> Column:
-    """A hash for each band of a non-null text's MinHash signature. Without shingles, none."""
-
-    @F.arrow_udf("array<bigint>")
-    def band_hashes(texts: pa.Array) -> pa.Array:
-        items, sizes = _shingle_hashes(texts)
-        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-        # Multiplying by an odd number permutes the hashes.
-        odd = np.random.PCG64(0).random_raw((BANDS, HASHES_PER_BAND)) | np.uint64(1)
-        bands = np.zeros((BANDS, len(starts)), np.uint64)
-        for band, multipliers in zip(bands, odd, strict=True):
-            for multiplier in multipliers:
-                smallest = np.minimum.reduceat(items * multiplier.astype(np.uint32), starts)
-                band += smallest.astype(np.uint64) * multiplier
-        offsets = np.concatenate([[0], np.cumsum(sizes > 0) * BANDS]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, bands.T.ravel().view(np.int64))
+    @F.arrow_udf("struct<shingles: array<bigint>, bands: array<bigint>>")
+    def sketch_texts(texts: pa.Array) -> pa.Array:
+        shingles, sizes = _shingles(texts)
+        lists = _as_lists(shingles, sizes), _as_lists(_bands(shingles, sizes), (sizes > 0) * BANDS)
+        return pa.StructArray.from_arrays(lists, ["shingles", "bands"])
 
     # Declared so to keep Spark from running it once more for each filter on its result.
-    return band_hashes.asNondeterministic()(text)
+    return sketch_texts.asNondeterministic()(F.lower(text))
+
+
+def jaccard(left: Column, right: Column) -> Column:
+    """What two non-empty sets share, over what is in either."""
+    in_both = F.size(F.array_intersect(left, right))
+    return let(in_both, lambda shared: shared / (F.size(left) + F.size(right) - shared))
 
 
-def _shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of all shingles, text after text, and how many each text has."""
-    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, text after text, and how many each text has."""
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     words, owners = split.flatten().dictionary_encode(), split.value_parent_indices().to_numpy()
-    vocabulary = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False))
+    vocabulary = pd.util.hash_array(words.dictionary.to_numpy(False), categorize=False)
     hashes = vocabulary[words.indices.to_numpy()]
     triples = pd.util.hash_array(hashes[:-2] * 9 + hashes[1:-1] * 3 + hashes[2:])
     within_one_text = owners[:-2] == owners[2:]
-    sizes = np.bincount(owners[2:][within_one_text], minlength=len(texts))
-    return triples[within_one_text].astype(np.uint32), sizes
+    return triples[within_one_text], np.bincount(owners[2:][within_one_text], minlength=len(texts))
+
+
+def _bands(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The hash of each band, text after text, for the texts that have shingles."""
+    items, starts = shingles.astype(np.uint32), (np.cumsum(sizes) - sizes)[sizes > 0]
+    # Multiplying by an odd number permutes the hashes.
+    odd = np.random.PCG64(0).random_raw((BANDS, HASHES_PER_BAND)) | np.uint64(1)
+    bands = np.zeros((BANDS, len(starts)), np.uint64)
+    for band, multipliers in zip(bands, odd, strict=True):
+        for multiplier in multipliers:
+            smallest = np.minimum.reduceat(items * multiplier.astype(np.uint32), starts)
+            band += smallest.astype(np.uint64) * multiplier
+    return bands.T.ravel()
+
+
+def _as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values.view(np.int64))

@@ -5,15 +5,19 @@ match, so only the few earliest members of a bucket are compared with each other
 behind them with the very first. That settles even a huge family of near copies in linear time.
 Texts at the back that are still unmatched get an exact search of their bucket by prefix
 filtering (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection",
-2008), which disregards the boilerplate that made it crowded. Every pair that is reported was
-measured on the whole texts.
+2008), which disregards the boilerplate that made it crowded and stops at the first match. Every
+pair that is reported was measured on the whole texts.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.functions.basic import struct_of
 from jobloom.functions.postings import discovery_order, is_hydrated, is_known, text_digest
-from jobloom.functions.similarity import jaccard, minhash_bands, shingles
+from jobloom.functions.similarity import jaccard, shingle_sketch
+from jobloom.operators.ordering import running_totals
 from jobloom.operators.shaping import stack, with_computed
 from jobloom.operators.skew import salted_join, sized_join, with_group_facts
 from jobloom.sources.scratch import materialize
@@ -21,8 +25,11 @@ from jobloom.sources.scratch import materialize
 MIN_SIMILARITY = 0.8
 # So many of a bucket's earliest members are all compared. With that many, it counts as crowded.
 FRONT_SEATS = 8
+FIRST_WAVE_SEATS = 2
+WAVE_GROWTH = 4
 
 _PAIR = ("id", "repost_of")
+_LIST = ("bucket", "shingle", "in_core")
 
 
 def find_edited_reposts(postings: DataFrame) -> DataFrame:
@@ -49,21 +56,20 @@ def find_edited_reposts(postings: DataFrame) -> DataFrame:
         .join(found, "id", "left_anti")
     )
     unmatched = materialize(unmatched)
-    if unmatched.isEmpty():
-        return found
-    last_candidates = _pairs_by_rare_shingles(unmatched, in_crowds, adverts)
-    return stack([found, _verified(last_candidates, adverts)])
+    return stack([found, *_search_crowds(unmatched, in_crowds, adverts)])
 
 
 def _distinct_adverts(postings: DataFrame) -> DataFrame:
-    """The earliest posting of each text of each known company, with its MinHash ``bands``."""
+    """The earliest posting of each text of each known company, as ``shingles`` and ``bands``."""
     earliest = F.min(F.struct("scraped_at", "id", "body_text")).alias("earliest")
     return (
         postings.where(is_hydrated() & is_known("company"))
         .groupBy("company", text_digest())
         .agg(earliest)
         .select("company", "earliest.*")
-        .withColumn("bands", minhash_bands(F.col("body_text")))
+        .withColumn("sketch", shingle_sketch(F.col("body_text")))
+        .withColumn("shingles", F.array_distinct("sketch.shingles"))
+        .select("id", "company", "scraped_at", "shingles", "sketch.bands")
     )
 
 
@@ -79,31 +85,52 @@ def _bucket_fronts(members: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_rare_shingles(
+def _search_crowds(
+    unmatched: DataFrame, in_crowds: DataFrame, adverts: DataFrame
+) -> Iterator[DataFrame]:
+    """Go through all possible partners of the unmatched texts in ever wider waves.
+
+    A text leaves the search once it has a match, or has seen everyone ahead of it in its lists.
+    """
+    if unmatched.isEmpty():
+        return
+    lists, searching = _partner_lists(unmatched, in_crowds, adverts)
+    start, stop = 0, FIRST_WAVE_SEATS
+    while not searching.isEmpty():
+        wave = lists.where(F.col("seat").between(start + 1, stop))
+        found = materialize(_verified(salted_join(searching, wave, _LIST, "inner"), adverts))
+        yield found
+        searching = materialize(searching.where(F.col("ahead") > stop).join(found, "id", "anti"))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _partner_lists(
     unmatched: DataFrame, in_crowds: DataFrame, adverts: DataFrame
-) -> DataFrame:
-    """All earlier members of a crowded bucket that can be similar to one of its unmatched texts."""
+) -> tuple[DataFrame, DataFrame]:
+    """Lists of who holds a rare shingle in a bucket, and the lists each unmatched text must read.
+
+    A text with the shingle ``in_core`` reads the list of all its holders. Any other reads the
+    shorter list of those that have it in their core.
+    """
     open_buckets = unmatched.select("bucket").distinct()
-    pool = (
+    pool = materialize(
         salted_join(in_crowds, open_buckets, ["bucket"], "left_semi", ["member"])
         .select("bucket", "member", "member.id")
         .join(unmatched.withColumn("searches", F.lit(True)), ["bucket", "id"], "left")
     )
-    pool = materialize(pool)
-    prefixes = _rarest_shingles(adverts.join(pool, "id", "left_semi"))
-    entries = materialize(pool.join(prefixes, "id"))
-    searching = entries.where("searches").select("bucket", "shingle", "in_core", "member")
-    searched = entries.select("bucket", "shingle", "in_core", F.col("member").alias("earlier"))
-
-    def meeting(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = salted_join(left, right, ["bucket", "shingle"], "inner", ["earlier"])
-        return joined.select("member", "earlier")
-
-    either_is_shorter = [
-        meeting(searched, searching.where("in_core")),
-        meeting(searched.where("in_core"), searching.where("not in_core")),
-    ]
-    return stack(either_is_shorter)
+    entries = pool.join(_rarest_shingles(adverts.join(pool, "id", "left_semi")), "id")
+    in_core, seat, core_seat = F.col("in_core"), F.col("seat"), F.col("core_seat")
+    seats = {"seat": F.lit(1), "core_seat": in_core.cast("int")}
+    seated = materialize(running_totals(entries, seats, ["member"], ["bucket", "shingle"]))
+
+    listings = F.array(
+        struct_of(in_core=True, seat=seat),
+        struct_of(in_core=False, seat=F.when(in_core, core_seat)),
+    )
+    lists = seated.select("bucket", "shingle", F.col("member").alias("earlier"), F.inline(listings))
+    searching = seated.withColumn("ahead", F.when(in_core, seat - 1).otherwise(core_seat))
+    searching = searching.where(F.col("searches") & (F.col("ahead") > 0))
+    return lists, materialize(searching.select(*_LIST, "member", "id", "ahead"))
 
 
 def _rarest_shingles(adverts: DataFrame) -> DataFrame:
@@ -111,19 +138,20 @@ def _rarest_shingles(adverts: DataFrame) -> DataFrame:
 
     In the shorter text of the two, that shared shingle is among the fewer ones ``in_core``.
     """
-    listed = with_computed(adverts, shingles=shingles(F.col("body_text")))
-    items = listed.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("s"))
-    items = materialize(items.select("id", "size", F.xxhash64("s").alias("shingle")))
-    rarest_first = Window.partitionBy("id").orderBy("texts", "shingle")
+    size, shingle = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    items = materialize(adverts).select("id", size, "shingles").select("id", "size", shingle)
+    # A shingle that no other text has takes up a place, but need not be listed.
+    shared_by = F.when(F.count("*") > 1, F.count("*")).alias("shared_by")
+    rarest_first = Window.partitionBy("id").orderBy(F.asc_nulls_first("shared_by"), "shingle")
 
     def within_prefix(overlap_share: float) -> Column:
         return F.col("position") <= F.ceil(F.col("size") * (1 - overlap_share)) + 1
 
     core_share = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)
     return (
-        with_group_facts(items, ["shingle"], F.count("*").alias("texts"))
+        with_group_facts(items, ["shingle"], shared_by)
         .withColumn("position", F.row_number().over(rarest_first))
-        .where(within_prefix(MIN_SIMILARITY))
+        .where(within_prefix(MIN_SIMILARITY) & F.col("shared_by").isNotNull())
         .select("id", "shingle", within_prefix(core_share).alias("in_core"))
     )
 
@@ -134,14 +162,14 @@ def _verified(candidates: DataFrame, adverts: DataFrame) -> DataFrame:
     pairs = materialize(ordered.select("member.id", "earlier.id").toDF(*_PAIR).distinct())
     # Either text of a pair may be in very many pairs, so both are fetched by one salted join.
     sides = pairs.withColumn("side", F.explode(F.array(*_PAIR)))
-    texts = adverts.select(F.col("id").alias("side"), "company", "body_text")
-    similarity = jaccard(shingles(F.col("one")), shingles(F.col("other")))
+    texts = adverts.select(F.col("id").alias("side"), "company", "shingles")
+    both = F.col("both")
     return (
         salted_join(sides, texts, ["side"], "inner", _PAIR)
         .groupBy(*_PAIR, "company")
-        .agg(F.min("body_text").alias("one"), F.max("body_text").alias("other"))
-        .where(F.col("one") != F.col("other"))
-        .transform(with_computed, similarity=similarity)
+        .agg(F.collect_list("shingles").alias("both"))
+        .where(F.size(both) == 2)
+        .transform(with_computed, similarity=jaccard(both[0], both[1]))
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .groupBy("id", "company")
         .agg(F.max(F.struct("similarity", "repost_of")).alias("best"))

@@ -87,13 +87,13 @@ def restore_snapshot(
 
 
 def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fold the upserts of earlier jobs into the three tables, so that reading is a plain scan.
+    """Rewrite every table with its appends and upserts folded in, so that reading is a plain scan.
 
     Pending postings are written apart from the others, which lets scans of the queue skip the
     rest. Returns a summary of the tables, whose content does not change.
     """
     store = Store(spark, data_dir, store_dir)
-    tables = {table: store.read(table) for table in STORED_TABLES}
+    tables = {table: store.read(table) for table in store.tables()}
     by_status = map(tables[POSTINGS].where, (has_status(PENDING), ~has_status(PENDING)))
     store.commit(replace={**tables, POSTINGS: stack(by_status)})
     return _describe(store)

@@ -39,9 +39,8 @@ class Store:
         self.data_dir = str(data_dir)
         self._root = root
         self._manifest = {"version": 0, "tables": {}, "reports": {}, "batches": {}}
-        names = Location(spark, f"{self.root}/manifests").children() if root else []
-        if versions := [int(name[:-5]) for name in names if name.endswith(".json")]:
-            self._manifest = json.loads(self._manifest_file(max(versions)).read_text())
+        if root:
+            self.refresh()
 
     @cached_property
     def root(self) -> str:
@@ -52,12 +51,26 @@ class Store:
         """The number of commits so far."""
         return self._manifest["version"]
 
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed since the store was opened."""
+        if self.version and not self._manifest_file(self.version + 1).exists():
+            return
+        names = Location(self.spark, f"{self.root}/manifests").children()
+        if versions := [int(name[:-5]) for name in names if name.endswith(".json")]:
+            self._manifest = json.loads(self._manifest_file(max(versions)).read_text())
+
+    def tables(self) -> list[Table]:
+        """The three stored tables, and all others that jobs have written here."""
+        written = self._manifest["tables"].items()
+        others = (Table(name, entry["schema"], tuple(entry["key"])) for name, entry in written)
+        return list({table.name: table for table in (*others, *STORED_TABLES)}.values())
+
     def feed(self, table: Table) -> DataFrame:
         """An input table of the data folder."""
         return read_table(self.spark, self.data_dir, table)
 
     def has(self, table: Table) -> bool:
-        return any(self._folders(table).values())
+        return any(self._folders(table)[kind] for kind in ("base", "patches"))
 
     def read(self, table: Table, **stand_ins: Column) -> DataFrame:
         """The table as it is now. Later commits do not affect the returned DataFrame.
@@ -107,7 +120,7 @@ class Store:
             writes[folder] = rows
             return folder
 
-        def entry(table: Table) -> dict[str, list[str]]:
+        def entry(table: Table) -> dict:
             if table.name not in manifest["tables"]:
                 manifest["tables"][table.name] = self._folders(table)
             return manifest["tables"][table.name]
@@ -136,11 +149,11 @@ class Store:
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/manifests/{version:08d}.json")
 
-    def _folders(self, table: Table) -> dict[str, list[str]]:
+    def _folders(self, table: Table) -> dict:
         if table.name in self._manifest["tables"]:
             return self._manifest["tables"][table.name]
         found = table_paths(self.spark, self.data_dir, table) if table in STORED_TABLES else []
-        return {"base": found, "patches": []}
+        return {"schema": table.schema, "key": table.key, "base": found, "patches": []}
 
     def _patches(self, table: Table) -> DataFrame:
         return scan(self.spark, f"{table.schema}, _version bigint", self._folders(table)["patches"])

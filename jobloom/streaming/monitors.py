@@ -66,6 +66,7 @@ def stream_progress(
         return counts.withColumn("n", F.col("stored") + F.col("entered") - F.col("departed"))
 
     def publish(moves: DataFrame, _: int) -> None:
+        store.refresh()
         store.commit(replace={STATUS_COUNTS: current(moves)})
 
     moves = _status_moves(stream.read(STATUS_CHANGES))

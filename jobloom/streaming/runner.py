@@ -63,6 +63,7 @@ class Stream:
         """
 
         def once(batch: DataFrame, number: int) -> None:
+            self.store.refresh()
             if number > self.store.last_batch(self.name):
                 apply(batch, partial(self.store.commit, batch=(self.name, number)))
 
@@ -72,6 +73,7 @@ class Stream:
         """Upsert the changed groups of a streaming aggregate, which is safe to do twice."""
 
         def publish(changed: DataFrame, _: int) -> None:
+            self.store.refresh()
             self.store.commit(upsert={table: changed})
 
         self.run(aggregate.writeStream.outputMode("update").foreachBatch(publish))

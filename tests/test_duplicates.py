@@ -5,7 +5,6 @@ from collections import defaultdict
 from operator import itemgetter
 
 import pytest
-from pyspark.sql import functions as F
 
 from jobloom.operators import components, duplicates, reposts
 from jobloom.plans.duplicates import duplicate_clusters, find_edited_reposts
@@ -77,7 +76,8 @@ def test_nearly_all_reposts_are_found_and_none_is_false(spark, sample_dir):
 @pytest.mark.parametrize("one_bucket", [False, True])
 def test_reposts_among_boilerplate_near_copies_and_odd_rows(spark, monkeypatch, one_bucket):
     if one_bucket:
-        monkeypatch.setattr(reposts, "minhash_bands", lambda _: F.lit([0]))
+        monkeypatch.setattr("jobloom.functions.similarity.BANDS", 1)
+        monkeypatch.setattr("jobloom.functions.similarity.HASHES_PER_BAND", 0)
     rng = random.Random(2)
 
     def prose(length: int) -> str:
@@ -87,8 +87,13 @@ def test_reposts_among_boilerplate_near_copies_and_odd_rows(spark, monkeypatch,
     own = [f"{boilerplate} {prose(rng.randrange(12, 30))}" for _ in range(120)]
     edited = [f"{text.upper()}\xa0{prose(rng.randrange(20))}" for text in own[60:90]]
     shortened = [text.rsplit(" ", 3)[0] for text in own[90:]]
+    spotted = [
+        " ".join(prose(1) if place in changed else word for place, word in enumerate(words))
+        for words in [prose(100).split()]
+        for changed in (rng.sample(range(100), rng.choice([2, 3])) for _ in range(30))
+    ]
     odd = [None, "", " ", "two words", "TWO words", "just three words", "Just\tthree words", own[0]]
-    texts = own + edited + shortened + [f"{family} {n}" for n in range(100)] + odd
+    texts = own + edited + shortened + spotted + [f"{family} {n}" for n in range(100)] + odd
     postings = [posting(md5(str(n)), text, n // 2, company="Acme") for n, text in enumerate(texts)]
     postings += [posting(f"of {name}", family, 999, company=name) for name in ("Other", *MISSING)]
     found = dicts(reposts.find_edited_reposts(frame(spark, POSTINGS, postings)))

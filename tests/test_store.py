@@ -73,12 +73,16 @@ def test_a_half_written_commit_is_never_seen(spark, awkward_dir, store_dir):
         assert_rows(view.read(RECORDS), load(awkward_dir, RECORDS))
 
 
-def test_a_writer_that_is_behind_is_refused(spark, empty_dir, store_dir):
+def test_a_writer_that_is_behind_is_refused_until_it_catches_up(spark, empty_dir, store_dir):
     first, second = Store(spark, empty_dir, store_dir), Store(spark, empty_dir, store_dir)
     first.commit(append={POSTINGS: frame(spark, POSTINGS, [posting("first")])})
     with pytest.raises(FileExistsError):
         second.commit(append={POSTINGS: frame(spark, POSTINGS, [posting("second")])})
     assert_rows(Store(spark, empty_dir, store_dir).read(POSTINGS), [posting("first")])
+    second.refresh()
+    second.commit()
+    first.refresh()
+    assert first.version == 2
 
 
 def test_the_latest_upsert_wins_through_merging_and_compaction(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobloom.plans import DEFAULT_RUN_TIME
+from jobloom.plans.maintenance import compact_store
 from jobloom.sources.schemas import (
     FETCH_LOG,
     LISTING_PAGES,
@@ -123,6 +124,7 @@ def test_late_rows_lengthen_and_withdraw_alerts(spark, tmp_path, store_dir):
     denied = [fetch(seq, None, 403) for seq in (1, 2, 3, 20, 40, 60)]
     assert alerts_after(*denied, fetch(4, page())) == [(1, 3, 3), (20, 60, 3)]
     assert alerts_after(fetch(10, page("404")), denied[-1]) == [(1, 3, 3), (10, 40, 4)]
+    compact_store(spark, folder, store_dir)
     assert alerts_after(fetch(30, page())) == [(1, 3, 3)]
 
 
