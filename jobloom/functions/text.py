@@ -32,7 +32,8 @@ def unless(text: Column, *unwanted: str) -> Column:
 
 def squeeze(text: Column) -> Column:
     """The trimmed text with each run of white space as one space."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}++", " "))
+    # A single plain space, by far the commonest run, is not matched and so costs no replacement.
+    return F.trim(F.regexp_replace(text, f"{SPACE}(?:{SPACE}++|(?<! ))", " "))
 
 
 def digest(text: Column) -> Column:

@@ -59,6 +59,8 @@ class TextClassifier:
         if len(classes) < 2:
             return cls(classes)
         index = F.array_position(constant_list(classes), F.col("label")) - 1.0
+        # Every task passes on dense sums for each class, so there is only one task per core.
+        examples = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
         return cls(classes, method.estimator.fit(examples.withColumn("label", index)))
 
     def score(self, adverts: DataFrame) -> DataFrame:

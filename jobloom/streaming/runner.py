@@ -89,9 +89,13 @@ def spread_batch(batch: DataFrame, *key: str) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open, while a starting stream copies them."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults, context = dict(_STATE_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never merged, and 200 databases are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
