@@ -5,6 +5,7 @@ what they matched, which keeps broken pages from taking quadratic time or overfl
 """
 
 import html
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -62,21 +63,30 @@ def decode_entities(text: Column) -> Column:
     """The text with HTML entities decoded once. Only texts that may have one leave the JVM."""
 
     @F.arrow_udf("string")
-    def unescape(texts: pa.Array) -> pa.Array:
-        return pa.array([item and html.unescape(item) for item in texts.to_pylist()], texts.type)
+    def unescape_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([item and unescape(item) for item in texts.to_pylist()], texts.type)
 
-    return F.coalesce(unescape(F.when(_may_hold_entity(text), text)), text)
+    encoded = F.when(_may_hold_entity(text), F.make_valid_utf8(text))
+    return F.coalesce(unescape_texts(encoded), text)
 
 
 def decode_entities_in_list(texts: Column) -> Column:
     """``decode_entities`` for each item of a list."""
 
     @F.arrow_udf("array<string>")
-    def unescape_all(lists: pa.Array) -> pa.Array:
-        decoded = [items and list(map(html.unescape, items)) for items in lists.to_pylist()]
+    def unescape_lists(lists: pa.Array) -> pa.Array:
+        decoded = [items and list(map(unescape, items)) for items in lists.to_pylist()]
         return pa.array(decoded, lists.type)
 
-    return F.coalesce(unescape_all(F.when(F.exists(texts, _may_hold_entity), texts)), texts)
+    return F.coalesce(unescape_lists(F.when(F.exists(texts, _may_hold_entity), texts)), texts)
+
+
+def unescape(text: str) -> str:
+    """``html.unescape``, except that a number of thousands of digits does not fail the task."""
+    try:
+        return html.unescape(text)
+    except ValueError:
+        return html.unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
 def _may_hold_entity(text: Column) -> Column:

@@ -8,14 +8,13 @@ import re
 from collections import defaultdict
 from collections.abc import Callable
 from functools import cache
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from jobloom.functions.markup import MARKUP, TAG_NAME, attribute_pattern
+from jobloom.functions.markup import MARKUP, TAG_NAME, attribute_pattern, unescape
 
 # The HTML elements that have no content and no end tag.
 VOID_ELEMENTS = frozenset(
@@ -64,7 +63,7 @@ def outline(page: Column, until: str | None = None) -> Column:
         return pa.array(found, _OUTLINE)
 
     # Declared so to keep Spark from running it once more for each filter on its result.
-    return outline_pages.asNondeterministic()(page)
+    return outline_pages.asNondeterministic()(F.make_valid_utf8(page))
 
 
 def _read_tag(markup: str) -> tuple[str | None, bool, str | None]:

@@ -46,7 +46,7 @@ def title_case(text: Column) -> Column:
     runs = F.split(text, r"(?<=\P{L})(?=\p{L})")
     capitalised = F.transform(
         runs,
-        lambda run: F.concat(F.initcap(F.left(run, F.lit(1))), F.substr(F.lower(run), F.lit(2))),
+        lambda run: F.concat(F.initcap(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2)))),
     )
     return F.array_join(capitalised, "")
 

@@ -103,7 +103,8 @@ def extract(
     Postings that have a record, or can copy a stored one, are settled before the model is asked.
     """
     donors = content_donors(postings, records).drop("donor_id")
-    planned = materialize(salted_join(_entries(queue, records), donors, ["fingerprint"]))
+    entries = materialize(_entries(queue, records))
+    planned = materialize(salted_join(entries, donors, ["fingerprint"]))
     skip, has_donor = F.col("has_record"), F.col("record").isNotNull()
     settled = planned.where(skip | has_donor).select(
         "id",

@@ -104,6 +104,7 @@ def infer(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, min(rows.count() // PROMPTS_PER_TASK, MAX_TASKS))
     reply = _reply_to(F.col(column), make_model, calls_per_task).alias("reply")
+    # A shuffle on the digest itself would be merged with the one before, and its tasks coalesced.
     replies = materialize(prompts.repartition(tasks, F.hash("_digest")).select("_digest", reply))
     return salted_join(keyed.drop(column), replies, ["_digest"]).drop("_digest")
 

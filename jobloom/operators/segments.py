@@ -10,7 +10,8 @@ from jobloom.operators.shaping import with_computed
 from jobloom.sources.scratch import materialize
 
 SEGMENTS = 15
-# Rarer terms add the same to the distance from every centre, give or take, so they are no axis.
+# How many of the commonest terms span the space. A rarer one is about equally far from every
+# centre, so it would not change which is nearest.
 AXES = 1024
 
 

@@ -108,7 +108,7 @@ def skill_bundles(
 def skill_learning_order(
     records: DataFrame, steps: int = 10, ignore: Sequence[str] = SPOKEN_LANGUAGES
 ) -> DataFrame:
-    """Skills in the order of greedy learning: each completes the needs of the most more records."""
+    """Skills in the order of greedy learning: each is the last one missing in the most records."""
     needs = F.col("needs")
     profiles = (
         with_computed(records, needs=F.array_except(term_set("skills"), constant_list(ignore)))

@@ -1,5 +1,7 @@
 """Jobs that publish reports. Each edition replaces the one before it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators import market, overview
@@ -19,7 +21,11 @@ def analytics_run(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def data_quality_report(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Publish coverage, unknown companies and places, duplicates and the language requirement."""
+    """Publish the report ``data_quality``, to be read before trusting any market figure.
+
+    It shows how many postings got text and a record, how often company and place are unknown, how
+    many titles repeat, and how often Finnish is required.
+    """
     store = Store(spark, data_dir, store_dir)
     report = overview.data_quality_report(postings_without_texts(store), store.read(RECORDS))
     store.commit(reports={"data_quality": report})
@@ -29,7 +35,10 @@ def data_quality_report(
 def dashboard_dataset(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Publish every figure of the market dashboard as one table."""
+    """Publish the report ``dashboard``: the numbers behind each chart, and the headline figures.
+
+    A charting tool needs only to filter on ``panel`` and sort by ``rank``.
+    """
     store = Store(spark, data_dir, store_dir)
     report = overview.dashboard_dataset(postings_without_texts(store), store.read(RECORDS))
     store.commit(reports={"dashboard": report})
@@ -43,8 +52,8 @@ def analytics_phase(store: Store) -> None:
     records = store.read(RECORDS)
     store.commit(
         reports={
-            "data_quality": overview.data_quality_report(postings, records),
-            "market": market.market_reports(postings, records),
-            "dashboard": overview.dashboard_dataset(postings, records),
+            "data_quality": partial(overview.data_quality_report, postings, records),
+            "market": partial(market.market_reports, postings, records),
+            "dashboard": partial(overview.dashboard_dataset, postings, records),
         }
     )

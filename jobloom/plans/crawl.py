@@ -12,58 +12,91 @@ from jobloom.sources.store import Store
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every advert link on the listing pages as an absolute address."""
+    """Pull the advert links out of the listing pages, in the order in which they stand.
+
+    Links are made absolute, and one that a page repeats is listed each time.
+    """
     return discovery.extract_links(linked_pages(Store(spark, data_dir)))
 
 
 def discovery_progress(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Show how many links on each listing page were new, with a running total per crawl."""
+    """Tell when a crawl stops paying off, by counting the new addresses on each listing page.
+
+    An address is new only where it is first seen in any crawl, and only if it is not stored.
+    """
     store = Store(spark, data_dir, store_dir)
     return discovery.discovery_progress(linked_pages(store), store.read(POSTINGS))
 
 
 def flag_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot responses that look successful but are stubs or login walls."""
+    """Unmask silent blocks, where the board answers with status 200 but holds the advert back.
+
+    ``reason`` is 'too_short', 'no_markup' or 'login_wall'.
+    """
     return pages.flag_blocked_pages(fetches(Store(spark, data_dir)))
 
 
 def extract_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the job title of each page, and flag those of errors and placeholders."""
+    """Take the first heading of each answered page as its job title.
+
+    It is not ``valid`` if it is very short or reads like an error message or a placeholder.
+    """
     return pages.extract_titles(fetches(Store(spark, data_dir)))
 
 
 def classify_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what became of every logged fetch attempt."""
+    """Sort the fetch log into outcomes, on which hydration and the crawl reports build.
+
+    An answered page is 'ok', 'blocked' or 'bad_title'. Any other attempt is 'denied', 'retryable',
+    'exhausted', 'error' or 'other'.
+    """
     outcomes = pages.classify_fetches(fetches(Store(spark, data_dir)))
     return outcomes.select(*FETCH_LOG.key, "url", "outcome")
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each page to the text of its main container, and hash that text."""
+    """Separate the advert on each answered page from menus and footers, and hash its text.
+
+    ``container`` says which element held it: 'main', 'article', 'div', or else the whole 'page'.
+    """
     return pages.extract_main_text(fetches(Store(spark, data_dir)))
 
 
 def extract_labelled_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the values under the trade-name and location headings of each page."""
+    """Pick up the trade name and the workplace where a page states them under a heading.
+
+    Both are null on pages without such a heading.
+    """
     return pages.extract_labelled_fields(fetches(Store(spark, data_dir)))
 
 
 def extract_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the employer on each page."""
+    """Work out who is hiring on each answered page, or settle for 'Unknown'.
+
+    It tries a line like 'Name - City', then the trade name, then names with a legal form such as
+    Oy.
+    """
     store = Store(spark, data_dir)
     return pages.extract_company(fetches(store), gazetteer(store))
 
 
 def extract_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the workplace on each page, and the city that it lies in."""
+    """Work out in which city the job on each answered page lies.
+
+    ``source`` says whether the page stated it ('label'), only mentioned it ('scan'), or did
+    neither.
+    """
     store = Store(spark, data_dir)
     return pages.extract_location(fetches(store), gazetteer(store))
 
 
 def extract_registry_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the employer's business registry number from each page."""
+    """Pick up the business id (Y-tunnus) on each answered page, or '' if it has none.
+
+    Unlike a name, it identifies the employer beyond doubt.
+    """
     return pages.extract_registry_id(fetches(Store(spark, data_dir)))
 
 
@@ -88,12 +121,18 @@ def hydrate_pages(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def failure_streaks(
     spark: SparkSession, data_dir: str, *, threshold: int = crawl_health.BLOCK_THRESHOLD
 ) -> DataFrame:
-    """Find the runs of failed fetches in each crawl, and flag those that suggest a block."""
+    """Look back at when crawls were shut out, as their unbroken runs of failed fetches.
+
+    A run of ``threshold`` failures or more is a ``suspected_block``.
+    """
     outcomes = pages.classify_fetches(fetches(Store(spark, data_dir)))
     events = materialize(crawl_health.streak_events(outcomes))
     return crawl_health.failure_streaks(events, threshold)
 
 
 def crawl_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare crawls by the share of addresses they got, and by how often they were throttled."""
+    """Tell which crawls were paced well, by the share of addresses that they got a good page of.
+
+    ``throttled`` counts the attempts that the board turned away.
+    """
     return crawl_health.crawl_success_rates(pages.classify_fetches(fetches(Store(spark, data_dir))))

@@ -8,12 +8,19 @@ from jobloom.sources.store import Store
 
 
 def title_duplicates(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """List the postings that repeat the title of another, each with its original."""
+    """Measure repetition by title: each later posting points at the first with its title.
+
+    Case and outer white space are ignored, and so is the company, which makes this an upper bound.
+    """
     return duplicates.title_duplicates(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
 def dedupe_postings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Pick one posting per text and per title: the first seen, or one that requires Finnish."""
+    """Choose the posting that stands for each group of duplicates, in four ways.
+
+    Groups go by text or by title. The survivor is the earliest, or the earliest that requires
+    Finnish if there is one. Filter on ``dedup_key`` and ``policy`` to use one of the ways.
+    """
     store = Store(spark, data_dir, store_dir)
     return duplicates.dedupe_postings(store.read(POSTINGS), store.read(RECORDS))
 
@@ -21,7 +28,10 @@ def dedupe_postings(spark: SparkSession, data_dir: str, store_dir: str | None =
 def dedup_sensitivity(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Show how the share of jobs that require Finnish depends on the way of deduplicating."""
+    """Test whether the share of jobs that need Finnish is a fact or an effect of deduplication.
+
+    Gives that share for each way of ``dedupe_postings``, and with all duplicates left in.
+    """
     store = Store(spark, data_dir, store_dir)
     return duplicates.dedup_sensitivity(store.read(POSTINGS), store.read(RECORDS))
 
@@ -29,7 +39,10 @@ def dedup_sensitivity(
 def unique_skill_demand(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Rank skills with each advert text counted once, beside the figure that copies inflate."""
+    """Correct ``top_skills`` for copied records, by counting each advert text once.
+
+    The uncorrected figures stand beside the corrected ones, to show how much copies add.
+    """
     store = Store(spark, data_dir, store_dir)
     return duplicates.unique_skill_demand(store.read(POSTINGS), store.read(RECORDS))
 
@@ -37,14 +50,21 @@ def unique_skill_demand(
 def duplicate_method_agreement(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Cross the two notions of duplicate, equal text and equal title."""
+    """Explain why duplicate rates differ, by crossing shared text with shared title.
+
+    Extraction reuses records by text, while the quality report counts duplicates by title.
+    """
     return duplicates.duplicate_method_agreement(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
 def bilingual_posting_groups(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Find the jobs advertised in both languages, and whether they disagree about Finnish."""
+    """Pair up the English and Finnish versions of a job, by company and title.
+
+    A ``conflict`` means that the versions disagree on whether Finnish is required, so that the
+    choice of which to keep changes the statistics.
+    """
     store = Store(spark, data_dir, store_dir)
     return duplicates.bilingual_posting_groups(store.read(POSTINGS), store.read(RECORDS))
 
@@ -52,12 +72,19 @@ def bilingual_posting_groups(
 def duplicate_clusters(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Group the postings that are one job, following chains of copies and renamed reposts."""
+    """Give all postings of one job the same ``cluster_id``, however indirectly they are linked.
+
+    Postings are linked by equal text, by the add-to-favourites address, or by company and title.
+    """
     return duplicates.duplicate_clusters(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
 def find_edited_reposts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Find the adverts that were posted again with small edits, which equal hashes miss."""
+    """Catch the reposts that slip past content hashes because a few words were changed.
+
+    A repost has at least 80% of its three-word sequences in common with an earlier advert of the
+    same company, out of those in either.
+    """
     return reposts.find_edited_reposts(Store(spark, data_dir, store_dir).read(POSTINGS))

@@ -46,13 +46,20 @@ log = logging.getLogger(__name__)
 def extraction_queue(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, require_body: bool = False
 ) -> DataFrame:
-    """List the postings that wait for extraction, with all that a model is told about them."""
+    """List the postings that wait for extraction, with the fields read from their pages.
+
+    ``require_body`` leaves out shells, about which a model has nothing to go on.
+    """
     queue = pending_extractions(Store(spark, data_dir, store_dir).read(POSTINGS), require_body)
     return queue.select("id", "url", *PAGE_FIELDS)
 
 
 def plan_extraction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Before paying for the model, see which postings skip, copy, wait for a twin or infer."""
+    """Forecast the cost of extraction: only postings whose ``action`` is 'infer' need a call.
+
+    The others have a record ('skip'), can take a stored one ('copy'), or will take that of an
+    earlier twin ('wait').
+    """
     store = Store(spark, data_dir, store_dir)
     postings = store.read(POSTINGS)
     return extraction.plan_extraction(pending_extractions(postings), postings, store.read(RECORDS))
@@ -167,7 +174,11 @@ def extraction_run_summary(
 def replay_dead_letters(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Check the dead letters again, to see why they failed and which need no new model call."""
+    """Triage the dead letters by putting their stored replies through validation again.
+
+    Each is an 'orphan', 'resolved' since, 'recoverable' by ``recover_dead_letters``, or
+    'needs_model'. No table changes.
+    """
     store = Store(spark, data_dir, store_dir)
     return extraction.replay_dead_letters(*map(store.read, STORED_TABLES))
 

@@ -28,7 +28,10 @@ def learn_roles(
     *,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn to assign standard roles from advert text, and predict one for every advert."""
+    """Train a fast stand-in for the model's choice of role, and apply it to every advert.
+
+    It learns from the records that have a standard role.
+    """
     store = Store(spark, data_dir, store_dir)
     labels = _record_labels(store, "standardized_role", roles(store).names)
     scored = _learn(store, "roles", labels, learning.for_many_classes(), model_dir)
@@ -42,7 +45,10 @@ def learn_seniority(
     *,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn seniority from advert text, also for the adverts that the model left unknown."""
+    """Train a classifier of seniority, which also gives a tier where the model gave none.
+
+    It learns from the records that name one of the four tiers.
+    """
     store = Store(spark, data_dir, store_dir)
     labels = _record_labels(store, "seniority", SENIORITY_TIERS)
     scored = _learn(store, "seniority", labels, learning.for_few_classes(), model_dir)
@@ -56,7 +62,10 @@ def learn_finnish_requirement(
     *,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Learn from human verdicts how likely each advert is to require Finnish."""
+    """Estimate for every advert the probability that the job needs Finnish.
+
+    It learns from what people decided, and so does not inherit the bias of the model's flag.
+    """
     store = Store(spark, data_dir, store_dir)
     verdicts = human_verdicts(store.feed(REVIEW_LABELS))
     labels = verdicts.select("id", F.col("verdict").cast("string").alias("label"))
@@ -68,9 +77,9 @@ def learn_finnish_requirement(
 def cluster_skill_profiles(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Discover market segments from skills and tools, as a check on the fixed list of roles.
+    """Group records by their skills and tools, to see whether the standard roles fit the market.
 
-    The report ``skill_segments`` gives the size and the leading terms of each.
+    The report ``skill_segments`` gives the size and the leading terms of each of the 15 groups.
     """
     store = Store(spark, data_dir, store_dir)
     assigned = materialize(segments.cluster_skill_profiles(store.read(RECORDS)))

@@ -28,9 +28,10 @@ from jobloom.vocabulary import PENDING
 
 
 def reset_extraction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Wipe all records and dead letters and requeue every posting, keeping the scraped text.
+    """Start extraction over, as after a change of model or prompt. Scraped text is kept.
 
-    Returns, for each table, its rows before and after, and how many were changed or removed.
+    All postings become pending, and records and dead letters are emptied. Returns, for each table,
+    its rows before and after, and how many were changed or removed.
     """
     store = Store(spark, data_dir, store_dir)
     before = {table: store.read(table) for table in STORED_TABLES}
@@ -174,7 +175,10 @@ def export_insights(
 def check_constraints(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Find what would break the keys and statuses of the store if old backups were just loaded."""
+    """Vet old backups before a migration, as if they were poured into the stored tables.
+
+    Lists null and repeated keys, invalid statuses, and records or dead letters without a posting.
+    """
     store = Store(spark, data_dir, store_dir)
     return integrity.check_constraints(
         stack([store.read(POSTINGS), store.feed(LEGACY_POSTINGS)]),
@@ -186,7 +190,10 @@ def check_constraints(
 def audit_store_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Find the postings whose status, record, dead letter and content hash disagree."""
+    """Look for the traces of interrupted or manual work in the three tables.
+
+    Each row is a posting and a ``problem``, such as 'done_without_record' or 'stale_hash'.
+    """
     store = Store(spark, data_dir, store_dir)
     return integrity.audit_store_state(*map(store.read, STORED_TABLES))
 

@@ -9,52 +9,80 @@ from jobloom.sources.store import Store
 
 
 def top_skills(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rank the ten skills most in demand, leaving out spoken languages."""
+    """Answer the main question: which ten skills do adverts mention most?
+
+    Spoken languages are left out, since they have fields of their own. Every mention counts, and
+    ``pct`` is out of the records that have a list of skills.
+    """
     return market.top_skills(Store(spark, data_dir, store_dir).read(RECORDS))
 
 
 def top_tools(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rank the ten frameworks and tools most in demand."""
+    """Name the ten frameworks and tools that adverts mention most.
+
+    Every mention counts, and ``pct`` is out of the records that have a list of tools.
+    """
     return market.top_tools(Store(spark, data_dir, store_dir).read(RECORDS))
 
 
 def top_skills_by_seniority(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """List the five leading skills of each seniority tier."""
+    """Compare what is asked of juniors, mids, seniors and leads, by five skills for each.
+
+    Records of any other seniority are left out. Spoken languages count here.
+    """
     return market.top_skills_by_seniority(Store(spark, data_dir, store_dir).read(RECORDS))
 
 
 def skill_cooccurrence(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Rank the twenty pairs of skills that are most often asked for together."""
+    """Show which skills go together, as the twenty pairs that share a list most often.
+
+    A pair needs a count of five to appear, and ``pct`` is out of all records.
+    """
     return skills.skill_cooccurrence(Store(spark, data_dir, store_dir).read(RECORDS))
 
 
 def approx_frequent_skill_pairs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Find the pairs of skills in at least 1% of the records, without counting the rare pairs."""
+    """List every pair of skills that at least 1% of the records hold.
+
+    The cost is kept down by never forming rare pairs, not by sampling, so each ``estimate`` is in
+    fact the exact number of records.
+    """
     return skills.frequent_skill_pairs(Store(spark, data_dir, store_dir).read(RECORDS))
 
 
 def skill_bundles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Find the sets of two to four skills and tools that at least 1% of the records ask for."""
+    """Reveal whole stacks: sets of two to four skills and tools that are wanted together.
+
+    A set is listed if five records and 1% of all hold it. Its terms are sorted into ``term_1`` to
+    ``term_4``, with '' in the unused places.
+    """
     return skills.skill_bundles(Store(spark, data_dir, store_dir).read(RECORDS))
 
 
 def skill_learning_order(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Suggest ten skills to learn in turn, each opening the most further jobs."""
+    """Plan a course of study: ten skills, each the one that opens the most jobs next.
+
+    A job is open once all its skills but spoken languages are learnt. Each step gives the jobs that
+    it opens and the share that is open by then.
+    """
     return skills.skill_learning_order(Store(spark, data_dir, store_dir).read(RECORDS))
 
 
 def category_distributions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Divide demand by seniority, experience and work arrangement, and postings by status."""
+    """Profile the market by seniority, experience and remote work, and the queue by status.
+
+    Tiers and experience brackets come in their natural order, the other two by size.
+    """
     store = Store(spark, data_dir, store_dir)
     return market.category_distributions(store.read(POSTINGS), store.read(RECORDS))
 
@@ -62,14 +90,22 @@ def category_distributions(
 def geographic_distribution(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Rank the fifteen locations with the most postings."""
+    """Show where the jobs are, as the fifteen commonest locations.
+
+    Locations count as they are spelt, so run ``remap_places`` first to merge variants. ``pct`` is
+    out of all postings with a known location.
+    """
     return market.geographic_distribution(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
 def monthly_skill_trends(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Track each skill's share of the postings from month to month."""
+    """Show which skills are rising and falling, as their share of each month's records.
+
+    A record belongs to the month in which its posting was discovered. ``previous_pct`` is null if
+    the month before has no records at all.
+    """
     store = Store(spark, data_dir, store_dir)
     return market.monthly_skill_trends(store.read(POSTINGS), store.read(RECORDS))
 
@@ -77,13 +113,19 @@ def monthly_skill_trends(
 def employer_concentration(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Rank all employers by their distinct adverts, to see whether a few dominate."""
+    """Tell whether hiring rests on a few employers, by ranking them with a cumulative share.
+
+    Employers are measured by distinct advert texts, so posting one advert many times earns no rank.
+    """
     return market.employer_concentration(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
 def role_city_breakdown(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Break demand down by role and city, counting remote, junior and Finnish-speaking jobs."""
+    """Cross roles with cities, counting the remote, junior and Finnish-speaking jobs in each.
+
+    ``grain`` tells the cells from the subtotals, in which '*' stands for all roles or all cities.
+    """
     store = Store(spark, data_dir, store_dir)
     return market.role_city_breakdown(store.read(POSTINGS), store.read(RECORDS), gazetteer(store))

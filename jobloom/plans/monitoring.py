@@ -12,13 +12,19 @@ from jobloom.sources.tables import spread
 def progress_snapshot(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Show how far extraction has come."""
+    """Sum up the work queue in one row: postings by status, and records against done postings.
+
+    A ``coverage_pct`` other than 100 is a reason to run ``audit_store_state``.
+    """
     store = Store(spark, data_dir, store_dir)
     return overview.progress_snapshot(store.read(POSTINGS), store.read(RECORDS))
 
 
 def crawl_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Sum up a scrape: hydrated, failed and waiting postings, and the leading roles and skills."""
+    """Give a first look after a scrape: the state of the postings, and ten roles and skills.
+
+    Failed postings also count as hydrated or as shells, so those three do not add up to the total.
+    """
     store = Store(spark, data_dir, store_dir)
     return overview.crawl_summary(postings_without_texts(store), store.read(RECORDS))
 
@@ -26,14 +32,21 @@ def crawl_summary(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def approx_market_cardinalities(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct employers, locations, titles and texts, per month and overall."""
+    """Watch for broken parsing by the variety of employers, places, titles and texts.
+
+    Distinct values are estimated to about 1%, for each month of discovery and for 'all'.
+    """
     return estimates.market_cardinalities(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
 def approx_extraction_delay(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Estimate, per month, how long postings wait between discovery and extraction."""
+    """Tell whether extraction keeps up, by the seconds from discovery to record.
+
+    Each month of discovery gets its estimated median, 90th and 99th percentile, and its exact
+    maximum.
+    """
     store = Store(spark, data_dir, store_dir)
     return estimates.extraction_delays(store.read(POSTINGS), store.read(RECORDS))
 
@@ -41,7 +54,10 @@ def approx_extraction_delay(
 def skill_grounding_audit(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Expose the skills that the model guesses, by looking for each in its advert's text."""
+    """Catch the model making skills up, by searching each advert for the skills of its record.
+
+    A high ``ungrounded_pct`` marks a skill whose demand is overstated.
+    """
     store = Store(spark, data_dir, store_dir)
     postings = spread(store.read(POSTINGS), "id")
     return model_checks.skill_grounding_audit(postings, store.read(RECORDS))
@@ -50,7 +66,10 @@ def skill_grounding_audit(
 def review_sample(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, seed: int = 0
 ) -> DataFrame:
-    """Draw a stratified sample of unreviewed postings, for checking the language flag by hand."""
+    """Pick postings for people to check: 50 unreviewed ones per mix of the two language flags.
+
+    ``weight`` scales a verdict back up to its stratum. The same seed and data give the same sample.
+    """
     store = Store(spark, data_dir, store_dir)
     return model_checks.review_sample(
         store.read(POSTINGS), store.read(RECORDS), store.feed(REVIEW_LABELS), seed=seed
@@ -60,6 +79,9 @@ def review_sample(
 def language_flag_calibration(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Measure the model's Finnish-required flag against human verdicts."""
+    """Tell how far the Finnish-required flag can be trusted, going by what people decided.
+
+    Gives the confusion matrix, precision and recall for each language of the advert.
+    """
     store = Store(spark, data_dir, store_dir)
     return model_checks.language_flag_calibration(store.read(RECORDS), store.feed(REVIEW_LABELS))

@@ -12,7 +12,11 @@ _CHANGE_COLUMNS = ("id", "old_location", "location", "changed")
 
 
 def normalize_places(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Map each stored spelling of a location to one canonical city, or to 'Unknown'."""
+    """Look up the city behind every spelling of a location that is stored.
+
+    Addresses, lists and aliases come down to one name of the gazetteer; foreign places to
+    'Unknown'.
+    """
     return _place_map(Store(spark, data_dir, store_dir)).select("location", "city")
 
 
@@ -63,12 +67,19 @@ def remap_places_scoped(
 
 
 def location_check(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Check how complete the locations of done postings are, and list the commonest."""
+    """Tell how far reports by place can be trusted, by how many done postings have a location.
+
+    Section 'completeness' counts the ways to lack one, and 'top' the fifteen commonest that are
+    there.
+    """
     return places.location_check(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
 def location_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """List every spelling of a location among done postings with its count, and a grand total."""
+    """Lay out all spellings of locations on done postings by name, to spot variants by eye.
+
+    The row with ``is_total`` sums up the others.
+    """
     return places.location_totals(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 

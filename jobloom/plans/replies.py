@@ -20,14 +20,20 @@ INFERRED_REPLIES = Table("inferred_replies", "id string, reply string")
 
 
 def clean_text(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Strip leftover markup and irregular white space from the text of every posting."""
+    """Make the text of every posting plain, as the model is to read it.
+
+    Tags, comments and scripts go, entities are decoded, and white space becomes single spaces.
+    """
     postings = spread(Store(spark, data_dir, store_dir).read(POSTINGS), "id")
     cleaned = prompts.with_clean_text(postings)
     return cleaned.select("id", "clean_text", F.length("clean_text").alias("n_chars"))
 
 
 def build_prompts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build the prompts for pending postings from their text, the roles and the field rules."""
+    """Show exactly what a live model would be sent about each pending posting.
+
+    ``truncated`` marks the adverts that are longer than the model's excerpt.
+    """
     store = Store(spark, data_dir, store_dir)
     return prompts.build_prompts(_queue(store), inputs.roles(store))
 
@@ -55,9 +61,10 @@ def infer_batch(
 
 
 def validate_replies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Check every reply against the layout of a record, and name the cause of each rejection.
+    """Decide for each reply whether a record can be made of it, and if not, why.
 
-    Rejected replies go, with their text, into the report ``rejected_replies``.
+    The ``cause`` is 'no_reply', 'no_json', 'bad_json' or 'bad_schema'. Rejected replies go, with
+    their text, into the report ``rejected_replies``.
     """
     store = Store(spark, data_dir, store_dir)
     checked = replies.verdicts(inputs.replies(store)).dropDuplicates(["reply_id"])
@@ -68,7 +75,11 @@ def validate_replies(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn valid replies into records with standard roles, allowed categories and tidy lists."""
+    """Show the record that each valid reply stands for.
+
+    Models improvise, so roles are mapped to the standard ones, unknown categories get their
+    fallback, and lists are trimmed.
+    """
     store = Store(spark, data_dir)
     records = replies.normalize_records(inputs.replies(store), inputs.roles(store))
     return records.drop("replied_at").dropDuplicates(["reply_id"])
@@ -77,7 +88,10 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def override_seniority(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Show how keywords in job titles would correct the vague seniority of stored records."""
+    """Let job titles settle the seniority that the model left vague, without changing any table.
+
+    Titles often say 'trainee' or 'päällikkö' where the model answers 'Mid' or 'Unknown'.
+    """
     store = Store(spark, data_dir, store_dir)
     return replies.override_seniority(store.read(POSTINGS), store.read(RECORDS))
 

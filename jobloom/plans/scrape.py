@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.functions.postings import is_hydrated
 from jobloom.operators import discovery, hydration, overview
-from jobloom.operators.shaping import with_membership
+from jobloom.operators.shaping import stack
 from jobloom.plans.inputs import fetches, gazetteer, linked_pages, postings_without_texts
 from jobloom.sources.schemas import PAGE_FIELDS, POSTINGS, RECORDS
 from jobloom.sources.scratch import materialize
@@ -26,7 +27,8 @@ def hydrate_postings(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     Returns every posting that was a shell, as it is now, and whether it was ``filled``.
     """
-    shells = _hydrate(Store(spark, data_dir, store_dir))
+    store = Store(spark, data_dir, store_dir)
+    shells = _hydrate(store, store.read(POSTINGS))
     return shells.select("id", "filled", *PAGE_FIELDS, "scraped_at", "extraction_status")
 
 
@@ -36,32 +38,42 @@ def scrape_run(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     Returns the whole postings table, with the postings that this run discovered marked ``is_new``.
     """
     store = Store(spark, data_dir, store_dir)
-    discovered = scrape_phase(store)
-    postings = with_membership(store.read(POSTINGS), is_new=discovered)
+    untouched = store.read(POSTINGS).where(is_hydrated()).withColumn("is_new", F.lit(False))
+    postings = stack([untouched, scrape_phase(store)])
     return postings.select("id", "url", "is_new", *PAGE_FIELDS, "scraped_at", "extraction_status")
 
 
 def hydration_backlog(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Queue the postings that still lack text, oldest first, in fetch cycles of 500."""
+    """Hand the crawler its work: the address to fetch for every shell, oldest first.
+
+    ``cycle_no`` divides the queue into portions of 500.
+    """
     return hydration.hydration_backlog(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
 def canonicalize_urls(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Find the adverts that are stored twice because of their add-to-favourites link."""
+    """Trace the postings that exist only because an add-to-favourites link was followed.
+
+    ``twin_id`` is the posting of the advert's proper address, if that is stored too.
+    """
     return discovery.canonicalize_urls(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
 def scrape_phase(store: Store) -> DataFrame:
-    """Run the three steps of a scrape, each as a commit of its own. Returns the new shells."""
-    discovered = _discover(store)
-    _hydrate(store)
+    """Run the three steps of a scrape, each as a commit of its own.
+
+    Returns what became of all shells, stored or ``is_new``.
+    """
+    stored = store.read(POSTINGS).withColumn("is_new", F.lit(False))
+    discovered = _discover(store).withColumn("is_new", F.lit(True))
+    shells = _hydrate(store, stack([stored, discovered]))
     summary = overview.crawl_summary(postings_without_texts(store), store.read(RECORDS))
     store.commit(reports={"crawl_summary": summary})
-    return discovered
+    return shells
 
 
 def _discover(store: Store, canonicalize: bool = False) -> DataFrame:
@@ -71,8 +83,7 @@ def _discover(store: Store, canonicalize: bool = False) -> DataFrame:
     return shells
 
 
-def _hydrate(store: Store) -> DataFrame:
-    shells = hydration.hydrate_shells(store.read(POSTINGS), fetches(store), gazetteer(store))
-    shells = materialize(shells)
+def _hydrate(store: Store, postings: DataFrame) -> DataFrame:
+    shells = materialize(hydration.hydrate_shells(postings, fetches(store), gazetteer(store)))
     store.commit(upsert={POSTINGS: shells.where(F.col("filled") | F.col("gave_up"))})
     return shells

@@ -8,7 +8,7 @@ Nothing is overwritten or removed. A store takes one writer at a time.
 import copy
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -25,6 +25,8 @@ from jobloom.sources.tables import conform, read_table, scan, table_paths
 MAX_PATCHES = 16
 
 Changes = Mapping[Table, DataFrame]
+# A report that takes work to plan can be given as a function, to be called beside the others.
+Report = DataFrame | Callable[[], DataFrame]
 
 
 class Store:
@@ -102,7 +104,7 @@ class Store:
         replace: Changes | None = None,
         append: Changes | None = None,
         upsert: Changes | None = None,
-        reports: Mapping[str, DataFrame] | None = None,
+        reports: Mapping[str, Report] | None = None,
         batch: tuple[str, int] | None = None,
     ) -> None:
         """Write the changes, at most one per table, and publish them as the next version.
@@ -113,9 +115,9 @@ class Store:
         manifest = copy.deepcopy(self._manifest)
         version = manifest["version"] = self.version + 1
         root = Location(self.spark, self.root).absolute()
-        writes: dict[str, DataFrame] = {}
+        writes: dict[str, Report] = {}
 
-        def new_folder(name: str, rows: DataFrame) -> str:
+        def new_folder(name: str, rows: Report) -> str:
             folder = f"{root}/{name}/{version:08d}-{uuid.uuid4().hex[:12]}"
             writes[folder] = rows
             return folder
@@ -158,11 +160,12 @@ class Store:
     def _patches(self, table: Table) -> DataFrame:
         return scan(self.spark, f"{table.schema}, _version bigint", self._folders(table)["patches"])
 
-    def _write_all(self, writes: Mapping[str, DataFrame]) -> None:
+    def _write_all(self, writes: Mapping[str, Report]) -> None:
         """Submit the writes side by side, as they do not depend on each other."""
 
         def write(folder: str) -> None:
-            writes[folder].write.parquet(folder)
+            rows = writes[folder]
+            (rows() if callable(rows) else rows).write.parquet(folder)
 
         with ThreadPoolExecutor(max(len(writes), 1)) as pool:
             started = [

@@ -40,7 +40,11 @@ OUTCOMES = Table(
 def stream_discover(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = ONCE
 ) -> DataFrame:
-    """Register new advert addresses as listing pages land. Returns all shells added so far."""
+    """Do the work of ``discover_postings`` while the crawler is still running.
+
+    A shell is dated by the earliest page that links to it, even if that lands last. Returns all
+    shells that the stream has added.
+    """
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "discover", pace)
 
@@ -66,10 +70,11 @@ def stream_discover(
 def stream_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = ONCE
 ) -> DataFrame:
-    """Register and hydrate postings as fetched pages land. Returns those of all fetched addresses.
+    """Turn fetches into postings as they land, adding a posting for any address that has none.
 
     A posting takes its text from its earliest good fetch, even if that lands last. Postings that
-    had text before the stream met them never change, and neither does any status.
+    had text before the stream met them never change, and neither does any status. Returns the
+    postings of all fetched addresses.
     """
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "ingest", pace)

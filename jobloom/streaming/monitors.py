@@ -49,9 +49,9 @@ STREAK_EVENTS = Table(
 def stream_progress(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = ONCE
 ) -> DataFrame:
-    """Keep the numbers of pending, done and failed postings current as status changes arrive.
+    """Follow the work queue live in the table ``status_counts``, without scanning it again.
 
-    The changes are counted on top of the postings of the data folder.
+    Each status starts from the postings of the data folder, and each change counts once on top.
     """
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "progress", pace)
@@ -78,7 +78,10 @@ def stream_progress(
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = ONCE
 ) -> DataFrame:
-    """Watch, hour by hour, how many fetches get through, are silently blocked or are throttled."""
+    """Count the board's kinds of response per clock hour, in the table ``fetch_health``.
+
+    A rise in blocked or throttled fetches is the sign to slow the crawler down.
+    """
     stream = Stream(Store(spark, data_dir, store_dir), "fetch_health", pace)
     return stream.keep_current(FETCH_HEALTH, crawl_health.hourly_health(stream.read(FETCH_LOG)))
 
@@ -86,7 +89,10 @@ def stream_fetch_health(
 def stream_skill_demand(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = ONCE
 ) -> DataFrame:
-    """Keep the demand for every skill and tool current as records land."""
+    """Tally all skills and tools in the table ``term_demand`` while records land.
+
+    Each term has its mentions, its records, and when it was first and last extracted.
+    """
     stream = Stream(Store(spark, data_dir, store_dir), "skill_demand", pace)
     return stream.keep_current(TERM_DEMAND, _term_demand(stream.read(RECORDS)))
 

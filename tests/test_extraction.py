@@ -1,7 +1,9 @@
 """Extraction runs, against handling the postings one by one. All replies are made up."""
 
+import json
 import uuid
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -176,6 +178,20 @@ def test_a_trial_of_the_live_path_follows_the_plan(spark, awkward_dir):
     assert column(extraction.extract_with_live_model(spark, awkward_dir), "outcome") == plan
 
 
+def test_the_model_that_the_session_names_is_called_from_the_tasks(spark, tmp_path, request):
+    # A file with a made-up chat turn plays the server, since urllib opens file addresses too.
+    (tmp_path / "chat").mkdir()
+    completion = {"choices": [{"message": {"content": answer(skills=["Served"])}}]}
+    (tmp_path / "chat" / "completions").write_text(json.dumps(completion))
+    settings = {extraction.MODEL_URL_SETTING: tmp_path.as_uri(), extraction.MODEL_NAME_SETTING: "m"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+        request.addfinalizer(partial(spark.conf.unset, key))
+
+    folder = write_tables(tmp_path / "data", {POSTINGS: [posting("a", "text")]})
+    assert column(extraction.extract_with_live_model(spark, folder), "skills") == {"a": ["Served"]}
+
+
 def test_no_stand_in_ever_writes_to_a_real_store(spark, awkward_dir, store_dir):
     with pytest.raises(ValueError, match=extraction.MODEL_URL_SETTING):
         extraction.extract_with_live_model(spark, awkward_dir, store_dir)

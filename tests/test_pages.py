@@ -154,6 +154,7 @@ def test_places(spark, gazetteer):
         "Remote, Oulu": ("Oulu", "Remote"),
         "\xa0etelä-pohjanmaa": ("Etelä-Pohjanmaa", "Etelä-Pohjanmaa"),
         "Finland": ("Unknown", "Finland"),
+        "İZMIR": ("Unknown", "İzmir"),
         ", Espoo": ("Espoo", None),
         "Pending": ("Unknown", None),
         None: ("Unknown", None),
@@ -170,6 +171,16 @@ def test_both_spellings_of_white_space_agree(spark):
     assert spark.range(1).select(matched).first()[0] == WHITE_SPACE
 
 
+def test_invalid_bytes_and_absurd_entities_fail_no_task(spark):
+    # Deliberately corrupted for the test: Latin-1 passed off as UTF-8, and endless numbers.
+    raw = b"<h1>p\xe4 &#" + b"9" * 5000 + b"; &#" + b"0" * 5000 + b"228;</h1>"
+    broken, expected = F.lit(raw).cast("string"), "p\ufffd \ufffd ä"
+    log = frame(spark, FETCH_LOG, [fetch(1)]).withColumn("html", broken)
+    assert pages.extract_titles(log).first().title == expected
+    stored = frame(spark, POSTINGS, [posting("a")]).withColumn("body_text", broken)
+    assert prompts.with_clean_text(stored).select("clean_text").first()[0] == expected
+
+
 def test_hostile_markup_is_read_to_its_end_in_good_time(spark, gazetteer):
     # Made up to provoke backtracking and deep recursion.
     fillers = ["<p>x", "</i>", "a line\n", " ", "<a b='c' ", "<!", "< ", "&"]

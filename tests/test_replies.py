@@ -51,6 +51,8 @@ def test_corrupted_replies_get_the_cause_that_pythons_parser_gives(spark):
         answer(is_english="1.0"),
         answer(notes=float("nan")),
         answer(skills=[None]),
+        answer(skills=['a "b"'] * 20_000),
+        '{"skills": ' + "[" * 5000 + "}",
         answer(skills=[["SQL"]]),
         answer(tools=[]).replace('["Spark"]', '{"a": 1, "a": 2}'),
         answer().replace("seniority", "Seniority"),

@@ -32,6 +32,7 @@ from tests.support.tables import (
     load,
     load_distinct,
     posting,
+    record,
     write_tables,
 )
 
@@ -200,6 +201,12 @@ def test_exported_lists_read_back_unchanged(spark, data_dir):
         assert json.loads(row["tools_json"] or "null") == row["frameworks_tools"]
 
 
+def test_a_very_long_list_survives_the_export(spark, tmp_path):
+    records = [record("long", skills=['"\\' * 20_000, None, *map(str, range(20_000))])]
+    exported = maintenance.export_insights(spark, write_tables(tmp_path, {RECORDS: records}))
+    assert_rows(exported.select("id", "skills"), records)
+
+
 def test_an_export_never_replaces_a_folder(spark, awkward_dir, tmp_path):
     with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
         maintenance.export_insights(spark, awkward_dir, export_dir=str(tmp_path))
