@@ -1,5 +1,7 @@
 """Each job that has a statement in SQL returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobloom.catalog import jobs
@@ -10,12 +12,17 @@ JOBS = jobs()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir), run_statement(name, data_dir)
-    assert result.columns == list(expected[0])
-    assert_rows(result, expected)
-
+def test_job_equals_its_statement(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare_on(folder: str) -> None:
+        result, expected = JOBS[name](spark, folder), run_statement(name, folder)
+        assert folder == empty_dir or result.columns == list(expected[0])
+        assert_rows(result, expected)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement_without_any_table(spark, empty_dir, name):
-    assert_rows(JOBS[name](spark, empty_dir), run_statement(name, empty_dir))
+    # On tables this small, a job mostly waits for its plans, so the three runs share the time.
+    with ThreadPoolExecutor() as pool:
+        on_sample = pool.submit(compare_on, sample_dir)
+        on_odd_rows = pool.submit(compare_on, awkward_dir)
+        on_no_tables = pool.submit(compare_on, empty_dir)
+    on_sample.result()
+    on_odd_rows.result()
+    on_no_tables.result()
