@@ -24,7 +24,7 @@ from jobloom.operators.inference import Model
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.replies import check_replies
 from jobloom.operators.shaping import stack, with_membership
-from jobloom.operators.skew import matching, salted_join, sized_join, with_group_facts
+from jobloom.operators.skew import narrowed_to, salted_join, with_group_facts
 from jobloom.sources.lookups import Roles
 from jobloom.sources.schemas import RECORD_FIELDS
 from jobloom.sources.scratch import materialize
@@ -53,11 +53,10 @@ def batch_numbers(queue: DataFrame, records: DataFrame, batch_size: int) -> Data
 def relevant_to(
     batch: DataFrame, postings: DataFrame, records: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The postings and records that can matter to a batch, found without shuffling the rest."""
-    wanted = batch.select(fingerprint().alias("content_hash")).distinct()
-    hashes = postings.select("id", "content_hash")
-    twins = materialize(sized_join(hashes, materialize(wanted), ["content_hash"], "left_semi"))
-    return twins, matching(records, twins.select("id").union(batch.select("id")))
+    """The postings and records that can matter to a small batch, so that no others are shuffled."""
+    wanted = batch.select(fingerprint().alias("content_hash"))
+    twins = materialize(narrowed_to(postings.select("id", "content_hash"), wanted))
+    return twins, narrowed_to(records, twins.select("id").union(batch.select("id")))
 
 
 def content_donors(postings: DataFrame, records: DataFrame) -> DataFrame:

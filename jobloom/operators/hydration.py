@@ -8,9 +8,9 @@ from jobloom.functions.fetches import fetch_order
 from jobloom.functions.postings import canonical_url, is_shell
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.pages import read_pages
-from jobloom.operators.skew import sized_join
+from jobloom.operators.skew import narrowed_to
 from jobloom.sources.lookups import Gazetteer
-from jobloom.sources.schemas import FETCH_LOG, PAGE_FIELDS
+from jobloom.sources.schemas import PAGE_FIELDS
 from jobloom.sources.scratch import materialize
 from jobloom.vocabulary import FAILED
 
@@ -21,12 +21,11 @@ def hydrate_shells(postings: DataFrame, fetches: DataFrame, gazetteer: Gazetteer
     """Every shell as it stands after its fetches, with whether it was ``filled`` or ``gave_up``.
 
     The first good page fills it. It fails if the retries ran out before there was a good page.
-    Fetches of other addresses are set aside unparsed.
+    With few shells, the fetches of other addresses are set aside unparsed.
     """
     shells = postings.where(is_shell()).withColumn("fetch_url", canonical_url(F.col("url")))
     shells = materialize(shells)
-    addresses = shells.select(F.col("fetch_url").alias("url"))
-    wanted = sized_join(fetches, addresses, ["url"], "left_semi", identity=FETCH_LOG.key)
+    wanted = narrowed_to(fetches, shells.select(F.col("fetch_url").alias("url")))
 
     outcome = F.col("outcome")
     first_outcome = F.min_by(outcome, fetch_order())

@@ -15,7 +15,7 @@ from jobloom.operators.ordering import running_totals
 from jobloom.operators.prompts import EXCERPT_CHARS, user_prompt, with_excerpts
 from jobloom.operators.replies import check_replies, latest_replies
 from jobloom.operators.shaping import stack
-from jobloom.operators.skew import salted_join, sized_join
+from jobloom.operators.skew import narrowed_to, salted_join
 from jobloom.sources.scratch import materialize
 
 # Calls are slow however few bytes the prompts have, so tasks are sized by their number. That is
@@ -48,8 +48,7 @@ class RecordedModel:
     recording: DataFrame
 
     def replies(self, candidates: DataFrame, postings: DataFrame) -> DataFrame:
-        asked = candidates.select("id")
-        about = sized_join(self.recording, asked, ["id"], "left_semi", identity=["reply_id"])
+        about = narrowed_to(self.recording, candidates.select("id"))
         return latest_replies(about).select("id", "raw_output")
 
 

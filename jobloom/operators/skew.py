@@ -56,12 +56,12 @@ def sized_join(
     return salted_join(rows, table, key, how, identity)
 
 
-def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table whose unique key, the column of ``keys``, is among them.
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of a large table that match ``keys``, found without any shuffle.
 
-    A small batch thus costs a scan of the table, but no shuffle of it.
+    If the keys measure small, all other rows are dropped at the scan. Otherwise all rows stay.
     """
-    return table.join(broadcast_if_small(keys), keys.columns, "left_semi")
+    return table.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else table
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

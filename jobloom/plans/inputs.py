@@ -31,15 +31,15 @@ def postings_without_texts(store: Store) -> DataFrame:
 
 
 def linked_pages(store: Store) -> DataFrame:
-    return links_by_page(spread(store.feed(LISTING_PAGES), *LISTING_PAGES.key))
+    return links_by_page(spread(store.feed(LISTING_PAGES)))
 
 
 def fetches(store: Store) -> DataFrame:
-    return spread(store.feed(FETCH_LOG), *FETCH_LOG.key)
+    return spread(store.feed(FETCH_LOG))
 
 
 def replies(store: Store) -> DataFrame:
-    return spread(store.feed(MODEL_REPLIES), *MODEL_REPLIES.key)
+    return spread(store.feed(MODEL_REPLIES))
 
 
 def recorded_model(store: Store) -> RecordedModel:

@@ -96,7 +96,7 @@ def _learn(
     store: Store, name: str, labels: DataFrame, method: Method, model_dir: str | None
 ) -> DataFrame:
     """Fit, save, score and report. ``probability`` is that of the class 'true'."""
-    adverts = learning.adverts_to_learn_from(spread(store.read(POSTINGS), "id"))
+    adverts = learning.adverts_to_learn_from(spread(store.read(POSTINGS)))
     classifier = TextClassifier.fit(adverts.where(~F.col("held_out")).join(labels, "id"), method)
     model_dir = model_dir or f"{store.root}/models/{name}-{uuid.uuid4().hex[:12]}"
     classifier.save(store.spark, model_dir)

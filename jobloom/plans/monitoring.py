@@ -59,7 +59,7 @@ def skill_grounding_audit(
     A high ``ungrounded_pct`` marks a skill whose demand is overstated.
     """
     store = Store(spark, data_dir, store_dir)
-    postings = spread(store.read(POSTINGS), "id")
+    postings = spread(store.read(POSTINGS))
     return model_checks.skill_grounding_audit(postings, store.read(RECORDS))
 
 

@@ -24,7 +24,7 @@ def clean_text(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
     Tags, comments and scripts go, entities are decoded, and white space becomes single spaces.
     """
-    postings = spread(Store(spark, data_dir, store_dir).read(POSTINGS), "id")
+    postings = spread(Store(spark, data_dir, store_dir).read(POSTINGS))
     cleaned = prompts.with_clean_text(postings)
     return cleaned.select("id", "clean_text", F.length("clean_text").alias("n_chars"))
 
@@ -133,7 +133,7 @@ def upsert_failures(
 
 
 def _queue(store: Store) -> DataFrame:
-    return pending_extractions(spread(store.read(POSTINGS), "id"))
+    return pending_extractions(spread(store.read(POSTINGS)))
 
 
 def _merge(store: Store, table: Table, delivery: DataFrame, status: str) -> DataFrame:

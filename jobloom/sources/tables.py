@@ -67,7 +67,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.to(empty(rows.sparkSession, table.schema).schema)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Let every core share costly per-row work on an input that is too small to be split.
 
     Larger inputs already scan in parallel and are returned as they are, without a shuffle.
@@ -78,4 +78,4 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     if not 0 < len(files) < cores:
         return rows
     size = sum(Location(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores, *key) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -14,7 +14,7 @@ from jobloom.operators.hydration import first_good_page, page_values
 from jobloom.operators.inference import Model
 from jobloom.operators.pages import read_pages
 from jobloom.operators.shaping import stack
-from jobloom.operators.skew import broadcast_if_small, matching
+from jobloom.operators.skew import broadcast_if_small, narrowed_to
 from jobloom.plans import DEFAULT_RUN_TIME, inputs
 from jobloom.plans.extraction import extraction_changes
 from jobloom.sources.schemas import FETCH_LOG, LISTING_PAGES, PAGE_FIELDS, POSTINGS, RECORDS, Table
@@ -24,7 +24,7 @@ from jobloom.streaming.runner import ONCE, Pace, Stream, spread_batch
 from jobloom.vocabulary import PENDING
 
 # The postings that ``stream_discover`` added, whose time of discovery a late page may still move.
-DISCOVERED = Table("discovered_postings", "url string", key=("url",))
+DISCOVERED = Table("discovered_postings", "url string, scraped_at timestamp_ntz", key=("url",))
 # The addresses that ``stream_ingest`` has seen, with the fetch that their text came from, if any.
 INGESTED = Table(
     "ingested_urls",
@@ -49,18 +49,15 @@ def stream_discover(
     stream = Stream(store, "discover", pace)
 
     def register(pages: DataFrame, commit: Callable) -> None:
-        linked = discovery.links_by_page(spread_batch(pages, *LISTING_PAGES.key))
+        linked = discovery.links_by_page(spread_batch(pages))
         sightings, postings = materialize(discovery.first_sightings(linked)), store.read(POSTINGS)
-        keys = broadcast_if_small(sightings.select("url", F.md5("url").alias("id")))
-        by_url, by_id = (postings.join(keys, key, "left_semi") for key in ("url", "id"))
-        shells = materialize(discovery.new_shells(sightings, stack([by_url, by_id])))
-        seen_earlier = (
-            by_url.join(store.read(DISCOVERED).join(keys, "url", "left_semi"), "url", "left_semi")
-            .join(sightings, "url")
-            .where(F.col("fetched_at") < F.col("scraped_at"))
-            .withColumn("scraped_at", F.col("fetched_at"))
-        )
-        commit(upsert={POSTINGS: stack([shells, seen_earlier])}, append={DISCOVERED: shells})
+        urls, ids = sightings.select("url"), sightings.select(F.md5("url").alias("id"))
+        rivals = stack([narrowed_to(postings, urls), narrowed_to(postings, ids)])
+        changed = discovery.new_shells(sightings, rivals)
+        if store.has(DISCOVERED):
+            changed = stack([changed, _redated(postings, store.read(DISCOVERED), sightings)])
+        changed = materialize(changed)
+        commit(upsert={POSTINGS: changed, DISCOVERED: changed})
 
     stream.apply_batches(stream.read(LISTING_PAGES), register)
     added = store.read(POSTINGS).join(store.read(DISCOVERED), "url", "left_semi")
@@ -81,7 +78,7 @@ def stream_ingest(
     gazetteer = inputs.gazetteer(store)
 
     def ingest(fetches: DataFrame, commit: Callable) -> None:
-        arrivals = read_pages(spread_batch(fetches, *FETCH_LOG.key), gazetteer).groupBy("url")
+        arrivals = read_pages(spread_batch(fetches), gazetteer).groupBy("url")
         arrivals = arrivals.agg(F.min("ts").alias("first_ts"), first_good_page().alias("page"))
         merged = _merge_fetches(materialize(arrivals), store.read(POSTINGS), store.read(INGESTED))
         merged = materialize(merged)
@@ -115,7 +112,7 @@ def stream_extract(
     model, roles = model or inputs.recorded_model(store), inputs.roles(store)
 
     def extract(arrived: DataFrame, commit: Callable) -> None:
-        handled = matching(store.read(OUTCOMES), arrived.select("id"))
+        handled = narrowed_to(store.read(OUTCOMES), arrived.select("id"))
         queue = materialize(arrived.dropDuplicates(["id"]).join(handled, "id", "left_anti"))
         postings, records = extraction.relevant_to(queue, store.read(POSTINGS), store.read(RECORDS))
         outcomes = materialize(extraction.extract(queue, postings, records, model, roles))
@@ -127,12 +124,23 @@ def stream_extract(
     return store.read(OUTCOMES).join(records, made_here, "left").select(*extraction.OUTCOME_COLUMNS)
 
 
+def _redated(postings: DataFrame, discovered: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The discovered postings that a late page shows to be older, with their earlier time."""
+    earlier = materialize(
+        narrowed_to(discovered, sightings.select("url"))
+        .join(sightings, "url")
+        .where(F.col("fetched_at") < F.col("scraped_at"))
+        .select("url", F.col("fetched_at").alias("scraped_at"))
+    )
+    return postings.drop("scraped_at").join(broadcast_if_small(earlier), "url")
+
+
 def _merge_fetches(arrivals: DataFrame, postings: DataFrame, ingested: DataFrame) -> DataFrame:
     """The posting of each arriving address after the batch, with the ``source`` of its text."""
-    addresses = broadcast_if_small(arrivals.select("url"))
+    addresses = arrivals.select("url")
     source = F.when(F.col("ts").isNotNull(), fetch_order()).alias("source")
-    history = ingested.join(addresses, "url", "left_semi").select("url", "is_new", source)
-    known = arrivals.join(postings.join(addresses, "url", "left_semi"), "url", "left")
+    history = narrowed_to(ingested, addresses).select("url", "is_new", source)
+    known = arrivals.join(narrowed_to(postings, addresses), "url", "left")
 
     is_new, page = is_true(F.col("is_new")) | F.col("id").isNull(), F.col("page")
     may_fill = F.coalesce(page.fetch < F.col("source"), is_shell())

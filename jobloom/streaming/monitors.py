@@ -114,7 +114,7 @@ def stream_block_alerts(
     stream = Stream(store, "block_alerts", pace)
 
     def revise(fetches: DataFrame, commit: Callable) -> None:
-        outcomes = classify_fetches(spread_batch(fetches, *FETCH_LOG.key))
+        outcomes = classify_fetches(spread_batch(fetches))
         arrived = materialize(crawl_health.streak_events(outcomes))
         events, standing = arrived, store.read(BLOCK_ALERTS)
         if store.has(STREAK_EVENTS):

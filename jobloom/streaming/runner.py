@@ -80,10 +80,10 @@ class Stream:
         return self.store.read(table)
 
 
-def spread_batch(batch: DataFrame, *key: str) -> DataFrame:
+def spread_batch(batch: DataFrame) -> DataFrame:
     """Let every core share costly per-row work on a batch of only a few files."""
     cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores, *key) if 2 * batch.rdd.getNumPartitions() <= cores else batch
+    return batch.repartition(cores) if 2 * batch.rdd.getNumPartitions() <= cores else batch
 
 
 @contextmanager

@@ -63,6 +63,13 @@ def test_a_table_is_broadcast_only_when_it_measures_small(spark, lopsided, monke
     assert busiest_share(joined) < 0.35
 
 
+def test_narrowing_gives_way_when_the_keys_are_too_many(spark, lopsided, monkeypatch):
+    keys = spark.range(10, 30).toDF("key")
+    assert_rows(skew.narrowed_to(lopsided, keys), [{"id": n, "key": n} for n in (10, 20)])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    assert skew.narrowed_to(lopsided, keys) is lopsided
+
+
 def test_running_totals_carry_across_the_slices_of_a_hot_group(lopsided):
     rows = lopsided.withColumn("hot", F.col("id") % 10 > 0)
     summed = running_totals(rows, {"sum": F.col("id")}, [F.desc("id")], ["hot"])

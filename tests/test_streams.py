@@ -90,7 +90,8 @@ each_stream = pytest.mark.parametrize(
 
 @each_stream
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_whole_feed_at_once(spark, sample_dir, job, feed, expected):
+def test_a_whole_feed_at_once(spark, sample_dir, monkeypatch, job, feed, expected):
+    monkeypatch.setattr("jobloom.operators.skew.MAX_BROADCAST_BYTES", 0)
     assert_rows(job(spark, sample_dir), expected(sample_dir))
 
 
