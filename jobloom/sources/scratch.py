@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,3 +30,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, for plans that read them twice or must not see them change."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that readers scan only the columns they need.
+
+    The shuffle files that led to the table are released as soon as it is complete.
+    """
+    spark = rows.sparkSession
+    folder = scratch_dir(spark, label)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
