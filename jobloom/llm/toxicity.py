@@ -25,10 +25,10 @@ from jobloom.sources.scratch import scratch_table
 MAX_LABELLED_ROWS = 20_000
 MAX_TERMS = 2_000
 STEM_BYTES = 6
-# Each multiplication of the toxic terms in a text by this factor makes it one grade more severe.
-TERMS_PER_GRADE = 5
-TOP_GRADE = 3
+# Where labels are only verdicts, so many uses of abusive terms make a text grade 2 and grade 3.
+USES_FOR_HIGHER_GRADES = (5, 25)
 
+_ABUSE_SHARE = 0.85
 _L1_PENALTY = 0.5
 _FILTER_BITS = 20
 
@@ -69,7 +69,7 @@ def fit_severity(
     """Fit on the texts of ``docs`` that ``labels`` give a ``grade``, by ``doc_id``. 0 is harmless.
 
     With ``refine``, the labels only say whether a text is toxic. The toxic ones are then graded 1
-    to 3, by how often they use the terms that a first fit on the verdicts finds toxic.
+    to 3, by how often they use terms that harmless texts hardly ever have.
 
     Labels with a null or without a document are ignored. A document or text that is labelled
     twice counts once, with its highest grade. With fewer than two grades in the sample, the model
@@ -83,13 +83,7 @@ def fit_severity(
 
     terms = _telling_terms(sample, max_terms)
     counts, grades = _collect_counts(sample, terms)
-    model = _fit(terms, counts, grades)
-    if not refine or len(model.grades) < 2:
-        return model
-    is_toxic_term = np.isin(terms, model.terms[model.weights >= 1])
-    uses = np.bincount(counts.rows, counts.values * is_toxic_term[counts.columns], len(grades))
-    steps = np.searchsorted(TERMS_PER_GRADE ** np.arange(1, TOP_GRADE), uses, "right")
-    return _fit(terms, counts, np.where(grades > 0, 1 + steps, 0))
+    return _fit(terms, counts, _graded(counts, grades > 0) if refine else grades)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
@@ -177,6 +171,13 @@ def _collect_counts(sample: DataFrame, terms: np.ndarray) -> tuple[_Counts, np.n
     return _Counts(*(part.to_numpy() for part in parts)), table["grade"].to_numpy()
 
 
+def _graded(counts: _Counts, is_toxic: np.ndarray) -> np.ndarray:
+    in_toxic = np.bincount(counts.columns, is_toxic[counts.rows])
+    is_abuse = in_toxic >= _ABUSE_SHARE * (np.bincount(counts.columns) + 1)
+    uses = np.bincount(counts.rows, counts.values * is_abuse[counts.columns], len(is_toxic))
+    return np.where(is_toxic, 1 + np.searchsorted(USES_FOR_HIGHER_GRADES, uses, "right"), 0)
+
+
 def _fit(terms: np.ndarray, counts: _Counts, labels: np.ndarray) -> SeverityModel:
     """Maximum likelihood under an L1 penalty.
 

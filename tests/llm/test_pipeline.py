@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from jobloom.llm.blocks import arrow_schema
 from jobloom.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from tests.llm.support import documents, in_order, made_up_words, tuples
+from tests.llm.support import in_order, made_up_words, tuples
 
 
 @pytest.fixture(scope="module")
