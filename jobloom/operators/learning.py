@@ -17,6 +17,9 @@ from jobloom.functions.text import or_empty
 from jobloom.sources.files import Location
 from jobloom.sources.scratch import materialize
 
+# MLlib wants a number of iterations. With this one, it is the tolerance that ends a fit.
+UNTIL_CONVERGED = 2**31 - 1
+
 _WORD = r"[\p{L}\p{N}][\p{L}\p{N}+#-]*"
 
 
@@ -40,7 +43,8 @@ def for_few_classes() -> Method:
 
 def for_probabilities() -> Method:
     """Sparse logistic regression, as naive Bayes is far too sure of itself."""
-    return Method(LogisticRegression(maxIter=15, regParam=0.03, elasticNetParam=0.7), 1 << 14)
+    penalty = {"regParam": 0.03, "elasticNetParam": 0.7}
+    return Method(LogisticRegression(maxIter=UNTIL_CONVERGED, tol=1e-3, **penalty), 1 << 14)
 
 
 @dataclass(frozen=True)

@@ -1,34 +1,37 @@
 """Market segments, learnt from the skills and tools that postings ask for."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.records import term_set
+from jobloom.operators.learning import UNTIL_CONVERGED
 from jobloom.operators.shaping import with_computed
 from jobloom.sources.scratch import materialize
 
 SEGMENTS = 15
-# How many of the commonest terms span the space. A rarer one is about equally far from every
-# centre, so it would not change which is nearest.
-AXES = 1024
+# Every term is hashed to one of so many features.
+FEATURES = 1 << 14
+# The fit ends when no centre moves further than this. One term is a distance of 1.
+TOLERANCE = 0.02
+
+
+def skill_vectors(records: DataFrame, features: int = FEATURES) -> DataFrame:
+    """The ``id`` and ``terms`` of each record that has any, with all of them as ``features``."""
+    terms = with_computed(records, terms=term_set("skills", "frameworks_tools"))
+    hashing = HashingTF(numFeatures=features, binary=True, inputCol="terms", outputCol="features")
+    return hashing.transform(terms.where(F.size("terms") > 0).select("id", "terms"))
 
 
 def cluster_skill_profiles(
-    records: DataFrame, segments: int = SEGMENTS, seed: int = 1
+    records: DataFrame, segments: int = SEGMENTS, seed: int = 1, features: int = FEATURES
 ) -> DataFrame:
     """The ``id``, ``terms`` and k-means ``segment``, from 1, of each record that has terms."""
-    terms = with_computed(records, terms=term_set("skills", "frameworks_tools"))
-    profiles = materialize(terms.where(F.size("terms") > 0).select("id", "terms"))
-    counts = profiles.select(F.explode("terms").alias("term")).groupBy("term").count()
-    axes = [row.term for row in counts.orderBy(F.desc("count"), "term").take(AXES)]
-    if not axes:
-        return profiles.withColumn("segment", F.lit(1))
-
-    encoder = CountVectorizerModel.from_vocabulary(axes, "terms", "features", binary=True)
-    vectors = encoder.transform(profiles)
-    model = KMeans(k=segments, maxIter=10, seed=seed).fit(vectors)
+    vectors = materialize(skill_vectors(records, features))
+    if vectors.isEmpty():
+        return vectors.select("id", "terms", F.lit(1).alias("segment"))
+    model = KMeans(k=segments, maxIter=UNTIL_CONVERGED, tol=TOLERANCE, seed=seed).fit(vectors)
     segment = (F.col("prediction") + 1).alias("segment")
     return model.transform(vectors).select("id", "terms", segment)
 

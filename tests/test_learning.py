@@ -1,14 +1,27 @@
 """Classifiers beat guessing on held-out adverts, and segments explain the terms of records."""
 
 from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pytest
 
 from jobloom.operators.learning import TextClassifier
+from jobloom.operators.segments import skill_vectors
 from jobloom.plans import learning
-from jobloom.sources.schemas import POSTINGS, RECORDS, REVIEW_LABELS
+from jobloom.sources.schemas import POSTINGS, RECORDS, REVIEW_LABELS, ROLE_NAMES
 from jobloom.sources.store import Store
-from tests.support.tables import at, column, dicts, frame, load, md5, posting, write_tables
+from tests.support.tables import at, column, dicts, frame, load, md5, posting, record, write_tables
+
+
+def source_labels(folder: str, name: str) -> dict:
+    if name == "finnish":
+        reviews = sorted(load(folder, REVIEW_LABELS), key=itemgetter("reviewed_at", "review_id"))
+        verdicts = map(itemgetter("id", "finnish_required"), reviews)
+        return {name: verdict for name, verdict in verdicts if verdict is not None}
+    roles = {row["role_name"] for row in load(folder, ROLE_NAMES) if row["role_kind"] == "role"}
+    tiers = {"Junior", "Mid", "Senior", "Lead"}
+    field, allowed = ("standardized_role", roles) if name == "roles" else ("seniority", tiers)
+    return {row["id"]: row[field] for row in load(folder, RECORDS) if row[field] in allowed}
 
 
 @pytest.mark.parametrize(
@@ -24,7 +37,9 @@ def test_held_out_accuracy_beats_guessing(spark, data_root, store_dir, job, name
     adverts = {row["id"]: row for row in load(folder, POSTINGS) if row["body_text"]}
     scored, predictions = dicts(job(spark, folder, store_dir)), {}
     assert sorted(row["id"] for row in scored) == sorted(adverts)
+    labels = source_labels(folder, name)
     for row in scored:
+        assert row["label"] == labels.get(row["id"])
         title, text = adverts[row["id"]]["title"], adverts[row["id"]]["body_text"]
         side = "test" if md5(text)[0] in "012" else "train"
         assert row["split"] == ("new" if row["label"] is None else side)
@@ -56,6 +71,14 @@ def test_learning_from_one_class_or_none(spark, tmp_path, verdict, probability):
     assert scored.select("probability", "predicted").collect() == [(probability, verdict)] * 2
 
 
+def test_the_rarest_of_many_terms_is_a_feature(spark):
+    common = [f"term {n}" for n in range(3000)]
+    lists = {"a": common, "b": common, "c": ["seen once"]}
+    rows = [record(name, skills=terms, frameworks_tools=[]) for name, terms in lists.items()]
+    vectors = {row.id: row.features for row in skill_vectors(frame(spark, RECORDS, rows)).collect()}
+    assert vectors["c"].numNonzeros() == 1 and vectors["a"].numNonzeros() > 2600
+
+
 def squared_distances(profiles: list[frozenset]) -> float:
     counts = Counter(term for profile in profiles for term in profile)
     return sum(n - n * n / len(profiles) for n in counts.values())
