@@ -33,10 +33,11 @@ def is_one_object(span: Column) -> Column:
     """Whether a span that starts with '{' is exactly one well-formed object.
 
     It is put in a list ahead of a mark, which comes second only if the span holds nothing else.
+    The mark is the span's own hash, which the span cannot contain.
     """
-    wrapped = F.concat(F.lit("["), span, F.lit(f',{{"{_END_MARK}":true}}]'))
-    marks = F.from_json(wrapped, f"array<struct<{_END_MARK}:boolean>>", _OPTIONS)[_END_MARK]
-    return is_true(F.get(marks, 1))
+    wrapped = F.concat(F.lit("["), span, F.lit(f',{{"{_END_MARK}":"'), F.md5(span), F.lit('"}]'))
+    marks = F.from_json(wrapped, f"array<struct<{_END_MARK}:string>>", _OPTIONS)[_END_MARK]
+    return is_true(F.slice(marks, 2, 2) == F.array(F.md5(span)))
 
 
 def members(span: Column, keys: Sequence[str]) -> Column:
