@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -9,11 +10,22 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from jobloom.catalog import jobs
+from jobloom.operators.duplicates import DEDUP_KEYS, POLICIES
+from jobloom.operators.market import Limits
 from jobloom.plans.extraction import MODEL_URL_SETTING, served_model
 from jobloom.plans.full import PHASES
 from jobloom.session import build_session
 from jobloom.sources.store import Store
 from jobloom.streaming.runner import Pace
+from jobloom.vocabulary import Board
+
+
+def _from_json(kind: type) -> Callable[[str], object]:
+    def json_object(text: str) -> object:
+        return kind(**json.loads(text))
+
+    return json_object
+
 
 # The options that go straight to the job's parameter of the same name.
 _JOB_OPTIONS = {
@@ -22,19 +34,27 @@ _JOB_OPTIONS = {
     "now": {"type": datetime.fromisoformat, "help": "the time to write (default: the current)"},
     "batch_size": {"type": int, "help": "commit after this many postings"},
     "max_batches": {"type": int, "help": "stop after this many batches"},
-    "backup": {"action": argparse.BooleanOptionalAction, "help": "copy the tables first"},
+    "backup": {"action": argparse.BooleanOptionalAction, "help": "save the tables first"},
     "require_body": {"action": "store_true", "help": "do not send shells to the model"},
     "canonicalize": {"action": "store_true", "help": "treat favourite links as their advert"},
     "threshold": {"type": int, "help": "failures in a row that suggest a block"},
     "seed": {"type": int, "help": "seed of a random sample"},
+    "limit": {"type": int, "help": "length of a top list"},
+    "min_count": {"type": int, "help": "count that a pair of skills needs"},
+    "limits": {"type": _from_json(Limits), "help": 'lengths of the reports, as {"skills": 25}'},
+    "board": {"type": _from_json(Board), "help": 'facts of the board, as {"site": "https://..."}'},
+    "dedup_key": {"choices": DEDUP_KEYS, "help": "what makes postings duplicates"},
+    "policy": {"choices": POLICIES, "help": "which of the duplicates stays"},
     "run_id": {"help": "name of a snapshot"},
+    "to_run_id": {"help": "name of the snapshot to compare it with"},
     "export_dir": {"help": "new folder for an export"},
+    "tokenizer_dir": {"help": "folder of tokenizer files"},
     "model_dir": {"help": "new folder for a fitted classifier"},
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    catalog = jobs()
+def main(argv: Sequence[str] | None = None, catalog: dict[str, Callable] | None = None) -> None:
+    catalog = catalog or jobs()
     parser = _parser(catalog)
     args = parser.parse_args(argv)
     job = catalog[args.job]
@@ -53,8 +73,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     if "now" in signature.parameters:
         options.setdefault("now", datetime.now())
-    if "model" in signature.parameters and spark.conf.get(MODEL_URL_SETTING, None):
-        options["model"] = served_model(Store(spark, args.data_dir))
+    for name in {"model", "make_model"}.intersection(signature.parameters):
+        if spark.conf.get(MODEL_URL_SETTING, None):
+            model = served_model(Store(spark, args.data_dir))
+            options[name] = model if name == "model" else model.make_model
 
     result = job(spark, args.data_dir, **options)
     if args.output:
@@ -71,7 +93,8 @@ def _parser(catalog: dict[str, Callable]) -> argparse.ArgumentParser:
         epilog="jobs:\n" + "\n".join(summaries).replace("%(", "%%("),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", nargs="?", default="full_run", choices=catalog, metavar="job")
+    optional = {"nargs": "?", "default": "full_run"} if "full_run" in catalog else {}
+    parser.add_argument("job", choices=catalog, metavar="job", **optional)
     parser.add_argument("--data-dir", required=True, help="folder of the feeds and lookup lists")
     for name, settings in _JOB_OPTIONS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", default=None, **settings)

@@ -1,5 +1,7 @@
 """Judgements on one attempt to fetch an advert's page."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,19 +50,19 @@ def blocked_reason(html: Column) -> Column:
     )
 
 
-def is_valid_title(title: Column) -> Column:
+def is_valid_title(title: Column, bad_words: Sequence[str] = BAD_TITLE_WORDS) -> Column:
     """Whether a trimmed title names a job rather than an error or a placeholder."""
-    return (F.length(title) >= MIN_TITLE_CHARS) & ~F.lower(title).rlike(any_of(BAD_TITLE_WORDS))
+    return (F.length(title) >= MIN_TITLE_CHARS) & ~F.lower(title).rlike(any_of(bad_words))
 
 
-def fetch_outcome(reason: Column, title: Column) -> Column:
+def fetch_outcome(reason: Column, has_valid_title: Column) -> Column:
     """What became of an attempt, given its page's ``blocked_reason`` and title."""
     status = F.col("http_status")
     may_retry = status.isNull() | status.isin(*RETRYABLE_STATUSES)
     return first_that_holds(
         {
             "blocked": was_answered() & reason.isNotNull(),
-            "bad_title": was_answered() & ~is_valid_title(title),
+            "bad_title": was_answered() & ~has_valid_title,
             "ok": was_answered(),
             "denied": status == DENIED_STATUS,
             "exhausted": may_retry & (F.col("attempt") >= MAX_ATTEMPTS),

@@ -51,7 +51,8 @@ def outline(page: Column, until: str | None = None) -> Column:
     - ``tags``, ``classes``, ``next_siblings``: for each element, in document order
     - ``starts``, ``stops``: for each element, the range of the pieces inside it
 
-    A caller that needs only the first element called ``until`` saves pairing what follows it.
+    A caller that needs only the first element called ``until`` saves decoding and pairing what
+    follows it, and gets no ``text``.
     """
 
     @F.arrow_udf(from_arrow_type(_OUTLINE))
@@ -78,7 +79,8 @@ def _read_tag(markup: str) -> tuple[str | None, bool, str | None]:
 def _outline(html: str, until: str | None, read_tag: Callable, decode: Callable) -> tuple:
     closed, bracket, never_closed = html.rpartition(">")
     parts = _MARKUP.split(closed + bracket + never_closed.replace("<", "&lt;")) + [""]
-    texts = [decode(text) if "&" in text else text for text in parts[::2]]
+    texts = (decode(text) if "&" in text else text for text in parts[::2])
+    whole_text = None if until else "".join(texts := list(texts))
 
     pieces, holders, tags, classes, starts, stops, next_siblings = [], [], [], [], [], [], []
     stack, open_count, just_closed = [None], defaultdict(int), None
@@ -109,4 +111,4 @@ def _outline(html: str, until: str | None, read_tag: Callable, decode: Callable)
             next_siblings.append(None)
     for position in stack[1:]:
         stops[position] = len(pieces)
-    return "".join(texts), pieces, holders, tags, classes, starts, stops, next_siblings
+    return whole_text, pieces, holders, tags, classes, starts, stops, next_siblings

@@ -1,5 +1,7 @@
 """From the free text of a location to the name of one city."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,8 +10,6 @@ from jobloom.functions.text import SPACE, strip, title_case, unless
 from jobloom.sources.lookups import Gazetteer
 from jobloom.vocabulary import PLACEHOLDERS, UNKNOWN
 
-# Endings that are dropped, in this order: the country, and a second office.
-_ENDINGS = ("Finland", rf"ja{SPACE}*Kajaani\.?")
 # A postal code, or a house number followed by a street name.
 _ADDRESS = rf"(?iU)\d{{5}}|\d{SPACE}+\w+{SPACE}+(?:str|katu|tie)"
 _NORDIC_LETTERS = "ÄÖÅäöå"
@@ -45,8 +45,9 @@ def canonical_city(location: Column, gazetteer: Gazetteer) -> Column:
         )
 
     text = strip(location)
-    for ending in _ENDINGS:
-        text = F.regexp_replace(text, rf"(?iu),?{SPACE}*{ending}{SPACE}*\z", "")
+    for ending in gazetteer.endings:
+        words = f"{SPACE}*".join(re.escape(word).replace(".", ".?") for word in ending.split())
+        text = F.regexp_replace(text, rf"(?iu),?{SPACE}*{words}{SPACE}*\z", "")
     return let(F.transform(F.split(let(text, without_street), ","), strip), choose)
 
 

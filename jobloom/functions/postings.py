@@ -17,11 +17,6 @@ def is_shell() -> Column:
     return ~is_hydrated()
 
 
-def text_marker() -> Column:
-    """Stands in for the text where it only matters whether it is null, empty or there."""
-    return F.when(is_hydrated(), "text").otherwise(F.col("body_text"))
-
-
 def has_status(status: str) -> Column:
     return F.col("extraction_status") == status
 

@@ -1,11 +1,11 @@
 """Bringing what the model says about an advert into the vocabulary of the records table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.basic import first_that_holds, let, look_up, struct_of
+from jobloom.functions.basic import let, look_up, struct_of
 from jobloom.functions.text import any_of, strip
 from jobloom.sources.lookups import Roles
 from jobloom.vocabulary import (
@@ -51,11 +51,13 @@ def normalized_record(answer: Column, roles: Roles) -> Column:
     )
 
 
-def seniority_by_title(seniority: Column, title: Column) -> Column:
+def seniority_by_title(
+    seniority: Column, title: Column, keywords: Mapping[str, Sequence[str]] = SENIORITY_KEYWORDS
+) -> Column:
     """The tier that the title gives away, where the model named none or settled for 'Mid'."""
-    hits = {tier: F.lower(title).rlike(any_of(words)) for tier, words in SENIORITY_KEYWORDS.items()}
-    stated = F.when(seniority.isin(*SENIORITY_KEYWORDS), seniority)
-    return F.coalesce(stated, first_that_holds(hits), seniority)
+    hits = (F.when(F.lower(title).rlike(any_of(words)), tier) for tier, words in keywords.items())
+    stated = F.when(seniority.isin(*SENIORITY_TIERS) & (seniority != "Mid"), seniority)
+    return F.coalesce(stated, *hits, seniority)
 
 
 def term_set(*columns: str) -> Column:

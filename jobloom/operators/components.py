@@ -39,6 +39,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def smallest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for each node from 0, the smallest one that the edges connect it to."""
+    best = np.arange(nodes)
+    while (best[left] != best[right]).any():
+        ends = best[left], best[right]
+        np.minimum.at(best, np.maximum(*ends), np.minimum(*ends))
+        while (best[best] != best).any():
+            best = best[best]
+    return best
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without direction, loops and repeats."""
     ordered = edges.select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b"))
@@ -85,12 +96,6 @@ def _best_reachable(edges: pa.Table) -> pa.RecordBatch:
     priority[codes] = np.concatenate([edges["a_priority"], edges["b_priority"]])
     by_priority = np.argsort(priority)
     left, right = np.argsort(by_priority)[codes].reshape(2, -1)
-
-    best = np.arange(len(priority))
-    while (best[left] != best[right]).any():
-        lower, higher = np.sort([best[left], best[right]], axis=0)
-        np.minimum.at(best, higher, lower)
-        while (best[best] != best).any():
-            best = best[best]
+    best = smallest_reachable(len(priority), left, right)
     nodes = ends.dictionary.take(by_priority)
     return pa.record_batch({"node": nodes, "root": nodes.take(best)})

@@ -1,7 +1,5 @@
 """From listing pages to the addresses of adverts, and from new addresses to shell postings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,26 +10,24 @@ from jobloom.functions.text import any_of
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.shaping import with_computed
 from jobloom.sources.scratch import materialize
-from jobloom.vocabulary import ADVERT_PATHS, PENDING, SITE
+from jobloom.vocabulary import PENDING, Board
 
 
-def links_by_page(
-    listing_pages: DataFrame, site: str = SITE, paths: Sequence[str] = ADVERT_PATHS
-) -> DataFrame:
-    """Each answered page, once, with the absolute ``urls`` of its advert links in order."""
+def page_links(listing_pages: DataFrame, board: Board = Board()) -> DataFrame:
+    """Each answered page with the absolute ``urls`` of its advert links in order."""
     decoded = (
         listing_pages.where(was_answered())
         .transform(with_computed, written=link_targets(F.col("html")))
         .transform(with_computed, hrefs=decode_entities_in_list(F.col("written")))
     )
-    adverts = F.filter("hrefs", lambda href: href.rlike(rf"\A{any_of(paths)}"))
-    urls = F.transform(adverts, lambda href: F.concat(F.lit(site), href)).alias("urls")
-    pages = decoded.select("page_id", "crawl_id", "page_no", "fetched_at", urls)
-    return pages.dropDuplicates(["page_id"])
+    adverts = F.filter("hrefs", lambda href: href.rlike(rf"\A{any_of(board.advert_paths)}"))
+    urls = F.transform(adverts, lambda href: F.concat(F.lit(board.site), href)).alias("urls")
+    return decoded.select("page_id", "crawl_id", "page_no", "fetched_at", urls)
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
-    """One row per link of ``links_by_page``, numbered from 1 on each page."""
+    """One row per link of ``page_links``, numbered from 1 on each page."""
+    pages = pages.dropDuplicates(["page_id"])
     links = pages.select("page_id", F.posexplode("urls").alias("position", "url"))
     return links.select("page_id", (F.col("position") + 1).alias("link_no"), "url")
 
@@ -66,8 +62,8 @@ def new_shells(sightings: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def discovery_progress(pages: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per page of ``links_by_page``: its new and known links, and its crawl's new ones so far."""
-    pages = materialize(pages)
+    """Per page of ``page_links``: its new and known links, and its crawl's new ones so far."""
+    pages = materialize(pages.dropDuplicates(["page_id"]))
     new_per_page = unseen_urls(first_sightings(pages), postings).groupBy("page_id").count()
     counted = (
         pages.withColumn("links", F.size("urls").cast("bigint"))

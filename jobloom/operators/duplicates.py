@@ -16,6 +16,7 @@ from jobloom.functions.postings import (
 from jobloom.functions.text import digest
 from jobloom.operators.components import connected_components
 from jobloom.operators.market import top_skills
+from jobloom.operators.shaping import with_membership
 from jobloom.operators.skew import salted_join, with_group_facts
 from jobloom.sources.scratch import materialize
 
@@ -37,6 +38,21 @@ def dedupe_postings(postings: DataFrame, records: DataFrame) -> DataFrame:
     return _survivors(postings, records).select("dedup_key", F.inline(survivors), "group_size")
 
 
+def redundant_postings(
+    postings: DataFrame, records: DataFrame, dedup_key: str, policy: str
+) -> DataFrame:
+    """Each ``id`` that does not survive under one key and policy, with its ``survivor_id``."""
+    if dedup_key not in DEDUP_KEYS or policy not in POLICIES:
+        raise ValueError(f"Choose a key of {DEDUP_KEYS} and a policy of {POLICIES}.")
+    keyed = _dedup_keys(postings).select("id", "scraped_at", dedup_key).dropna(subset=dedup_key)
+    is_preferred = F.col("finnish_language_required") & F.lit(policy == "prefer_finnish")
+    members = materialize(with_membership(keyed, preferred=records.where(is_preferred)))
+    first = F.min(F.struct(~F.col("preferred"), "scraped_at", "id")).id
+    survivor_id = F.when(F.count("*") > 1, first).alias("survivor_id")
+    grouped = with_group_facts(members, [dedup_key], survivor_id)
+    return grouped.where(F.col("id") != F.col("survivor_id")).select("id", "survivor_id")
+
+
 def dedup_sensitivity(postings: DataFrame, records: DataFrame) -> DataFrame:
     """The share of jobs that require Finnish under each way to deduplicate, and under none."""
 

@@ -24,10 +24,10 @@ from jobloom.operators.inference import Model
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.replies import check_replies
 from jobloom.operators.shaping import stack, with_membership
-from jobloom.operators.skew import narrowed_to, salted_join, with_group_facts
+from jobloom.operators.skew import salted_join, with_group_facts
 from jobloom.sources.lookups import Roles
 from jobloom.sources.schemas import RECORD_FIELDS
-from jobloom.sources.scratch import materialize
+from jobloom.sources.scratch import materialize, scratch_table
 from jobloom.vocabulary import DONE, FAILED, PENDING
 
 OUTCOME_COLUMNS = ("id", "outcome", "cause", "extraction_status", *RECORD_FIELDS)
@@ -50,25 +50,26 @@ def batch_numbers(queue: DataFrame, records: DataFrame, batch_size: int) -> Data
     return running_totals(work, position, ["scraped_at", "id"]).select("id", batch_no)
 
 
-def relevant_to(
-    batch: DataFrame, postings: DataFrame, records: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The postings and records that can matter to a small batch, so that no others are shuffled."""
-    wanted = batch.select(fingerprint().alias("content_hash"))
-    twins = materialize(narrowed_to(postings.select("id", "content_hash"), wanted))
-    return twins, narrowed_to(records, twins.select("id").union(batch.select("id")))
+def older_half(queue: DataFrame) -> DataFrame:
+    """The first half of the queue in discovery order, rounded up."""
+    order = ["scraped_at", "id"]
+    numbered = running_totals(queue.select(order), {"position": F.lit(1)}, order)
+    first = numbered.where(2 * F.col("position") <= F.col("position_total") + 1)
+    last = materialize(first.agg(F.max(discovery_order())))
+    return queue.where(discovery_order() <= last.scalar())
 
 
-def content_donors(postings: DataFrame, records: DataFrame) -> DataFrame:
-    """Per stored hash with a record: that ``fingerprint``, a ``donor_id`` and its ``record``."""
-    hashes = postings.select("id", content_key().alias("fingerprint")).dropna()
+def content_donors(wanted: DataFrame, postings: DataFrame, records: DataFrame) -> DataFrame:
+    """For each wanted ``fingerprint``, the smallest id that stores it and has a record, if any.
+
+    Only ids and hashes are read. The records of these ``donor_id``s can then be fetched alone.
+    """
     return (
-        hashes.join(records, "id")
+        postings.select("id", content_key().alias("fingerprint"))
+        .join(wanted.select("fingerprint"), "fingerprint", "left_semi")
+        .join(records.select("id"), "id", "left_semi")
         .groupBy("fingerprint")
-        .agg(
-            F.min("id").alias("donor_id"),
-            F.min_by(F.struct(*RECORD_FIELDS), "id").alias("record"),
-        )
+        .agg(F.min("id").alias("donor_id"))
     )
 
 
@@ -79,7 +80,7 @@ def plan_extraction(queue: DataFrame, postings: DataFrame, records: DataFrame) -
     sources = (
         entries.groupBy("fingerprint")
         .agg(first_pending)
-        .join(content_donors(postings, records).drop("record"), "fingerprint", "left")
+        .join(content_donors(entries, postings, records), "fingerprint", "left")
     )
     action = first_that_holds(
         {
@@ -101,21 +102,22 @@ def extract(
 
     Postings that have a record, or can copy a stored one, are settled before the model is asked.
     """
-    donors = content_donors(postings, records).drop("donor_id")
-    entries = materialize(_entries(queue, records))
-    planned = materialize(salted_join(entries, donors, ["fingerprint"]))
-    skip, has_donor = F.col("has_record"), F.col("record").isNotNull()
-    settled = planned.where(skip | has_donor).select(
-        "id",
-        F.when(skip, "skipped").otherwise("copied").alias("outcome"),
-        F.when(~skip, F.col("record")).alias("record"),
+    # As tables, both have a size that Spark knows. With a short queue no stored record is shuffled,
+    # and with a long one adaptive execution splits the hot fingerprints.
+    entries = scratch_table(_entries(queue, records), "queue")
+    waiting = entries.where(~F.col("has_record")).drop("has_record")
+    donors = scratch_table(content_donors(waiting, postings, records), "donors")
+    donated = records.join(donors, F.col("id") == F.col("donor_id")).select(
+        "fingerprint", F.lit("copied").alias("outcome"), F.struct(*RECORD_FIELDS).alias("record")
     )
-    candidates = planned.where(~skip & ~has_donor).drop("has_record", "record")
+    skipped = entries.where("has_record").select("id", F.lit("skipped").alias("outcome"))
+    copied = waiting.select("id", "fingerprint").join(donated, "fingerprint").drop("fingerprint")
+    candidates = waiting.join(donors, "fingerprint", "left_anti")
     answered = candidates.join(model.replies(candidates, queue), "id", "left")
 
     outcome = F.col("outcome")
     status = first_that_holds({PENDING: outcome == "skipped", FAILED: outcome == "failed"})
-    return stack([settled, _settle_in_turn(answered, roles)]).select(
+    return stack([skipped, copied, _settle_in_turn(answered, roles)]).select(
         "id",
         "outcome",
         "cause",
@@ -141,19 +143,21 @@ def new_dead_letters(checked: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def run_summary(outcomes: DataFrame) -> DataFrame:
-    """One row that counts the outcomes, and the postings for which the model was asked."""
+def run_summary(outcomes: DataFrame, **tables: DataFrame) -> DataFrame:
+    """One row that counts the outcomes, the calls of the model, and the rows of named tables."""
 
     def count(*kinds: str) -> Column:
         return F.count_if(F.col("outcome").isin(*kinds))
 
-    return outcomes.agg(
-        F.count("*").alias("processed"),
+    others = (rows.select(F.lit(name).alias("outcome")) for name, rows in tables.items())
+    return stack([outcomes.select("outcome"), *others]).agg(
+        count("inferred", "copied", "failed", "skipped").alias("processed"),
         count("inferred", "copied").alias("successful"),
         count("copied").alias("deduped"),
         count("failed").alias("failed"),
         count("skipped").alias("skipped"),
         count("inferred", "failed").alias("model_calls"),
+        *(count(name).alias(name) for name in tables),
     )
 
 
@@ -188,7 +192,8 @@ def recovered_records(
 
 def _record_of_answer(roles: Roles) -> Column:
     record = normalized_record(F.col("answer"), roles)
-    return record.withField("seniority", seniority_by_title(record.seniority, F.col("title")))
+    seniority = seniority_by_title(record.seniority, F.col("title"), roles.title_keywords)
+    return record.withField("seniority", seniority)
 
 
 def _entries(queue: DataFrame, records: DataFrame) -> DataFrame:

@@ -8,29 +8,29 @@ from jobloom.functions.fetches import fetch_order
 from jobloom.functions.postings import canonical_url, is_shell
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.pages import read_pages
-from jobloom.operators.skew import narrowed_to
 from jobloom.sources.lookups import Gazetteer
 from jobloom.sources.schemas import PAGE_FIELDS
 from jobloom.sources.scratch import materialize
-from jobloom.vocabulary import FAILED
+from jobloom.vocabulary import FAILED, Board
 
 FETCHES_PER_CYCLE = 500
 
 
-def hydrate_shells(postings: DataFrame, fetches: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+def hydrate_shells(
+    postings: DataFrame, fetches: DataFrame, gazetteer: Gazetteer, board: Board = Board()
+) -> DataFrame:
     """Every shell as it stands after its fetches, with whether it was ``filled`` or ``gave_up``.
 
     The first good page fills it. It fails if the retries ran out before there was a good page.
-    With few shells, the fetches of other addresses are set aside unparsed.
+    The fetches of other addresses are set aside unparsed.
     """
     shells = postings.where(is_shell()).withColumn("fetch_url", canonical_url(F.col("url")))
-    shells = materialize(shells)
-    wanted = narrowed_to(fetches, shells.select(F.col("fetch_url").alias("url")))
+    wanted = fetches.join(shells.select(F.col("fetch_url").alias("url")), "url", "left_semi")
 
     outcome = F.col("outcome")
     first_outcome = F.min_by(outcome, fetch_order())
     results = (
-        read_pages(wanted, gazetteer)
+        read_pages(wanted, gazetteer, board)
         .where(outcome.isin("ok", "exhausted"))
         .groupBy(F.col("url").alias("fetch_url"))
         .agg(first_good_page().alias("page"), first_outcome.alias("first_outcome"))

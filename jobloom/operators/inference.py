@@ -3,25 +3,34 @@
 import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobloom.functions.text import digest
 from jobloom.operators.ordering import running_totals
-from jobloom.operators.prompts import EXCERPT_CHARS, user_prompt, with_excerpts
-from jobloom.operators.replies import check_replies, latest_replies
+from jobloom.operators.prompts import user_prompt, with_excerpts
+from jobloom.operators.replies import check_replies, latest_replies, seems_valid
 from jobloom.operators.shaping import stack
-from jobloom.operators.skew import narrowed_to, salted_join
+from jobloom.operators.skew import salted_join
 from jobloom.sources.scratch import materialize
 
 # Calls are slow however few bytes the prompts have, so tasks are sized by their number. That is
 # also the most that is asked for again when an executor is lost.
 PROMPTS_PER_TASK = 2_000
 MAX_TASKS = 200_000
+WAVE_GROWTH = 64
+
+_ASKED = pa.schema(
+    {"id": "string", "fingerprint": "string", "donates": "bool", "raw_output": "string"}
+)
 
 # Called once in each task. What it returns answers one prompt at a time, and may raise.
 ModelFactory = Callable[[], Callable[[str], str]]
@@ -48,22 +57,22 @@ class RecordedModel:
     recording: DataFrame
 
     def replies(self, candidates: DataFrame, postings: DataFrame) -> DataFrame:
-        about = narrowed_to(self.recording, candidates.select("id"))
+        about = self.recording.join(candidates.select("id"), "id", "left_semi")
         return latest_replies(about).select("id", "raw_output")
 
 
 @dataclass(frozen=True)
 class LiveModel:
-    """Calls a model from the executors, once for each text that has no record yet.
+    """Calls a model from the executors, about the whole cleaned text unless ``max_chars`` is set.
 
-    The first wave asks about the first posting of each fingerprint. Only where that fails does
-    a next wave ask about the twin after it. Waves double in width, so a text that a million
-    postings share and that always fails costs twenty waves of one call each.
+    The first wave asks about the first posting of each fingerprint. Only where that fails do the
+    twins follow, one call after the other until one succeeds. Waves grow in width, so the texts of
+    a large group are not sent to a task unless its calls keep failing.
     """
 
     make_model: ModelFactory
     calls_per_task: int = 1
-    max_chars: int = EXCERPT_CHARS
+    max_chars: int | None = None
 
     def replies(self, candidates: DataFrame, postings: DataFrame) -> DataFrame:
         donates = F.col("donates").cast("int")
@@ -79,15 +88,41 @@ class LiveModel:
 
         waves = []
         while not waves or not waiting.isEmpty():
-            due = F.col("turn") < 2 ** len(waves)
-            asked = infer(waiting.where(due), "prompt", self.make_model, self.calls_per_task)
-            wave = materialize(check_replies(asked.withColumnRenamed("reply", "raw_output")))
+            # Nobody in the first wave waits for anybody, so each is a line of its own.
+            due = waiting.where(F.col("turn") < WAVE_GROWTH ** len(waves))
+            due = due.withColumn("line", F.col("fingerprint" if waves else "id"))
+            wave = materialize(check_replies(self._ask_in_turn(due)))
             waves.append(wave.select("id", "raw_output"))
             solved = wave.where(F.col("donates") & F.col("cause").isNull()).select("fingerprint")
-            unsolved = salted_join(waiting.where(~due), solved.distinct(), ["fingerprint"], "anti")
-            waiting = materialize(unsolved)
+            unsolved = salted_join(waiting, solved.distinct(), ["fingerprint"], "anti")
+            waiting = materialize(unsolved.join(wave, "id", "left_anti"))
         return stack(waves)
 
+    def _ask_in_turn(self, due: DataFrame) -> DataFrame:
+        """The ``raw_output`` for each ``line`` of twins, up to a donor's that seems valid."""
+
+        def ask_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with _calling(self.make_model, self.calls_per_task) as (ask, each):
+
+                def work_off(line: list[dict]) -> list[dict]:
+                    for calls, row in enumerate(line, start=1):
+                        row["raw_output"] = ask(row["prompt"])
+                        if row["donates"] and seems_valid(row["raw_output"]):
+                            solved.add(row["line"])
+                            return line[:calls]
+                    return line
+
+                solved = set()
+                for batch in batches:
+                    lines = groupby(batch.to_pylist(), itemgetter("line"))
+                    unsolved = [list(rows) for line, rows in lines if line not in solved]
+                    asked = [row for rows in each(work_off, unsolved) for row in rows]
+                    yield pa.RecordBatch.from_pylist(asked, _ASKED)
+
+        lined_up = due.repartition(_tasks_for(due), "line")
+        lined_up = lined_up.sortWithinPartitions("line", "turn", "donates")
+        return lined_up.mapInArrow(ask_lines, from_arrow_schema(_ASKED))
+
 
 def infer(
     rows: DataFrame, column: str, make_model: ModelFactory, calls_per_task: int = 1
@@ -100,32 +135,41 @@ def infer(
     """
     keyed = rows.withColumn("_digest", digest(F.col(column)))
     prompts = keyed.select("_digest", column).dropDuplicates(["_digest"])
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, min(rows.count() // PROMPTS_PER_TASK, MAX_TASKS))
+    tasks = _tasks_for(rows)
     reply = _reply_to(F.col(column), make_model, calls_per_task).alias("reply")
     # A shuffle on the digest itself would be merged with the one before, and its tasks coalesced.
     replies = materialize(prompts.repartition(tasks, F.hash("_digest")).select("_digest", reply))
     return salted_join(keyed.drop(column), replies, ["_digest"]).drop("_digest")
 
 
+def _tasks_for(prompts: DataFrame) -> int:
+    cores = prompts.sparkSession.sparkContext.defaultParallelism
+    return max(cores, min(prompts.count() // PROMPTS_PER_TASK, MAX_TASKS))
+
+
+@contextmanager
+def _calling(make_model: ModelFactory, calls_per_task: int) -> Iterator[tuple[Callable, Callable]]:
+    """A function that asks the model and gives None on failure, and a ``map`` to run calls with."""
+    model, errors = make_model(), []
+
+    def ask(text: str) -> str | None:
+        try:
+            return model(text).strip().encode(errors="replace").decode()
+        except Exception as error:
+            errors.append(repr(error))
+            return None
+
+    with ThreadPoolExecutor(calls_per_task) as pool:
+        yield ask, pool.map if calls_per_task > 1 else map
+    if errors:
+        logging.getLogger(__name__).warning("%d model calls failed: %s", len(errors), errors[0])
+
+
 def _reply_to(prompt: Column, make_model: ModelFactory, calls_per_task: int) -> Column:
     @F.arrow_udf("string")
     def ask_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = make_model()
-        errors = []
-
-        def ask(text: str) -> str | None:
-            try:
-                return model(text).strip().encode(errors="replace").decode()
-            except Exception as error:
-                errors.append(repr(error))
-                return None
-
-        with ThreadPoolExecutor(calls_per_task) as pool:
-            each = pool.map if calls_per_task > 1 else map
+        with _calling(make_model, calls_per_task) as (ask, each):
             for prompts in batches:
                 yield pa.array(each(ask, prompts.to_pylist()), prompts.type)
-        if errors:
-            logging.getLogger(__name__).warning("%d model calls failed: %s", len(errors), errors[0])
 
     return ask_model.asNondeterministic()(prompt)

@@ -1,19 +1,20 @@
 """What the market asks for: skills, tools, places, tiers, employers, and how they change."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.basic import look_up, month_of, percent
 from jobloom.functions.places import canonical_city
 from jobloom.functions.postings import is_hydrated, is_known, text_digest
 from jobloom.functions.records import term_set
+from jobloom.operators.fields import TIER_FIELDS, count_fields
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.places import is_located
-from jobloom.operators.ranking import Ranking, rank_labels, single
+from jobloom.operators.ranking import Ranking, rank_labels
 from jobloom.operators.shaping import stack, with_computed
-from jobloom.operators.skills import skill_cooccurrence
 from jobloom.sources.lookups import Gazetteer
 from jobloom.sources.scratch import materialize
 from jobloom.vocabulary import (
@@ -24,53 +25,76 @@ from jobloom.vocabulary import (
     UNKNOWN,
 )
 
-_TIER_REPORTS = {f"skills_{tier.lower()}": tier for tier in SENIORITY_TIERS}
+MARKET_FIELDS = (
+    *("skills", "tools", "market_location", "seniority", "experience", "remote", "status"),
+    *TIER_FIELDS,
+)
+
+_CATEGORIES = (
+    Ranking("seniority", "seniority", order=SENIORITY_TIERS, count_null=True, decimals=2),
+    Ranking("experience", "experience", order=(*EXPERIENCE_BRACKETS, NOT_SPECIFIED), decimals=1),
+    Ranking("remote", "remote", decimals=1),
+    Ranking("status", "status", decimals=2),
+)
+
+
+@dataclass(frozen=True)
+class Limits:
+    """How long each of the market reports is, and the count that a pair needs to be listed."""
+
+    skills: int = 10
+    tools: int = 10
+    locations: int = 15
+    skills_per_tier: int = 5
+    pairs: int = 20
+    min_pair_count: int = 5
 
 
 def top_skills(
     records: DataFrame,
-    limit: int = 10,
+    limit: int = Limits.skills,
     ignore: Sequence[str] = SPOKEN_LANGUAGES,
     distinct_terms: bool = False,
 ) -> DataFrame:
     """The most mentioned skills, as a share of the records that have a list of them."""
-    return _one_report(records, _skills(limit, ignore, distinct_terms), "skill")
+    return _one_report("skill", _skills(limit, ignore, distinct_terms), records=records)
 
 
-def top_tools(records: DataFrame, limit: int = 10, distinct_terms: bool = False) -> DataFrame:
+def top_tools(
+    records: DataFrame, limit: int = Limits.tools, distinct_terms: bool = False
+) -> DataFrame:
     """The most mentioned frameworks and tools, as a share of the records that have a list."""
-    return _one_report(records, _tools(limit, distinct_terms), "tool")
+    return _one_report("tool", _tools(limit, distinct_terms), records=records)
 
 
-def geographic_distribution(postings: DataFrame, limit: int = 15) -> DataFrame:
+def geographic_distribution(postings: DataFrame, limit: int = Limits.locations) -> DataFrame:
     """The locations with the most postings, as stored, as a share of all with a known one."""
-    return _one_report(postings.where(is_located("market")), _locations(limit), "location")
+    return _one_report("location", _locations(limit), postings=postings.where(is_located("market")))
 
 
-def top_skills_by_seniority(records: DataFrame, limit: int = 5) -> DataFrame:
+def top_skills_by_seniority(records: DataFrame, limit: int = Limits.skills_per_tier) -> DataFrame:
     """The most mentioned skills of each tier."""
-    ranked = rank_labels(records, *_tiers(limit))
-    tier = look_up(_TIER_REPORTS, F.col("report")).alias("seniority")
+    ranked = rank_labels(count_fields(TIER_FIELDS, records=records), *_tiers(limit))
+    tier = look_up(TIER_FIELDS, F.col("report")).alias("seniority")
     return ranked.select(tier, "rank", F.col("label").alias("skill"), "n")
 
 
 def category_distributions(postings: DataFrame, records: DataFrame) -> DataFrame:
     """Records by seniority, experience and work arrangement, and postings by status."""
-    ranked = stack([rank_labels(records, *_categories()), rank_labels(postings, _statuses())])
-    return ranked.withColumnRenamed("report", "dimension")
+    counts = count_fields((ranking.field for ranking in _CATEGORIES), postings, records)
+    return rank_labels(counts, *_CATEGORIES).withColumnRenamed("report", "dimension")
 
 
-def market_reports(postings: DataFrame, records: DataFrame) -> DataFrame:
-    """All of the above and the top pairs of skills, as one table by ``report`` and ``rank``."""
-    pairs = skill_cooccurrence(records).withColumn("report", F.lit("pairs"))
-    return stack(
-        [
-            rank_labels(records, _skills(), _tools(), *_tiers(), *_categories()),
-            rank_labels(postings.where(is_located("market")), _locations()),
-            rank_labels(postings, _statuses()),
-            pairs.withColumnsRenamed({"skill_a": "label", "skill_b": "detail"}),
-        ]
-    ).select("report", "rank", "label", "detail", "n", "pct")
+def market_reports(counts: DataFrame, pairs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """All of the above and the top ``pairs`` of skills, as one table by ``report`` and ``rank``.
+
+    ``counts`` is a tally of at least the ``MARKET_FIELDS``.
+    """
+    lists = _skills(limits.skills), _tools(limits.tools), _locations(limits.locations)
+    ranked = rank_labels(counts, *lists, *_tiers(limits.skills_per_tier), *_CATEGORIES)
+    pairs = pairs.withColumnsRenamed({"skill_a": "label", "skill_b": "detail"})
+    reports = stack([ranked, pairs.withColumn("report", F.lit("pairs"))])
+    return reports.select("report", "rank", "label", "detail", "n", "pct")
 
 
 def monthly_skill_trends(postings: DataFrame, records: DataFrame) -> DataFrame:
@@ -142,45 +166,25 @@ def role_city_breakdown(postings: DataFrame, records: DataFrame, gazetteer: Gaze
     return cube.fillna("*").select(grain.alias("grain"), "role", "city", *measures)
 
 
-def _one_report(rows: DataFrame, ranking: Ranking, label: str) -> DataFrame:
-    return rank_labels(rows, ranking).select("rank", F.col("label").alias(label), "n", "pct")
-
-
-def _mentions(column: str, distinct: bool) -> Column:
-    return F.array_distinct(column) if distinct else F.col(column)
+def _one_report(label: str, ranking: Ranking, **table: DataFrame) -> DataFrame:
+    ranked = rank_labels(count_fields([ranking.field], **table), ranking)
+    return ranked.selectExpr("rank", f"label as {label}", "n", "pct")
 
 
 def _skills(
-    limit: int = 10, ignore: Sequence[str] = SPOKEN_LANGUAGES, distinct: bool = False
+    limit: int, ignore: Sequence[str] = SPOKEN_LANGUAGES, distinct: bool = False
 ) -> Ranking:
-    return Ranking("skills", _mentions("skills", distinct), limit=limit, ignore=ignore, decimals=2)
-
-
-def _tools(limit: int = 10, distinct: bool = False) -> Ranking:
-    return Ranking("tools", _mentions("frameworks_tools", distinct), limit=limit, decimals=2)
-
-
-def _locations(limit: int = 15) -> Ranking:
-    return Ranking("locations", single("location"), limit=limit, decimals=2)
+    field = "distinct_skills" if distinct else "skills"
+    return Ranking("skills", field, limit, ignore=ignore, decimals=2)
 
 
-def _tiers(limit: int = 5) -> list[Ranking]:
-    seniority, skills = F.col("seniority"), F.col("skills")
-    return [
-        Ranking(name, F.when(seniority == tier, skills), limit=limit, shares=False)
-        for name, tier in _TIER_REPORTS.items()
-    ]
+def _tools(limit: int, distinct: bool = False) -> Ranking:
+    return Ranking("tools", "distinct_tools" if distinct else "tools", limit, decimals=2)
 
 
-def _categories() -> list[Ranking]:
-    brackets = (*EXPERIENCE_BRACKETS, NOT_SPECIFIED)
-    seniority = F.array("seniority")
-    return [
-        Ranking("seniority", seniority, order=SENIORITY_TIERS, count_null=True, decimals=2),
-        Ranking("experience", single("years_experience_required"), order=brackets, decimals=1),
-        Ranking("remote", single("remote_work_available"), decimals=1),
-    ]
+def _locations(limit: int) -> Ranking:
+    return Ranking("locations", "market_location", limit, decimals=2)
 
 
-def _statuses() -> Ranking:
-    return Ranking("status", single("extraction_status"), decimals=2)
+def _tiers(limit: int) -> list[Ranking]:
+    return [Ranking(field, field, limit, shares=False) for field in TIER_FIELDS]

@@ -4,69 +4,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.basic import percent, struct_of
-from jobloom.functions.postings import has_status, is_hydrated, title_key
-from jobloom.operators.places import is_located
-from jobloom.operators.ranking import Ranking, rank_labels, single
-from jobloom.operators.shaping import listed, side_by_side, stack
-from jobloom.vocabulary import DONE, EXPERIENCE_BRACKETS, FAILED, STATUSES, UNKNOWN
-
-
-def posting_counts(postings: DataFrame) -> DataFrame:
-    """One row: postings in ``total``, ``hydrated``, and of each status."""
-    return postings.agg(
-        F.count("*").alias("total"),
-        F.count_if(is_hydrated()).alias("hydrated"),
-        *(F.count_if(has_status(status)).alias(status) for status in STATUSES),
-    )
-
-
-def record_counts(records: DataFrame) -> DataFrame:
-    """One row: all ``records``, by the advert's language, and by whether Finnish is required."""
-    english, required = F.col("is_english"), F.col("finnish_language_required")
-    return records.agg(
-        F.count("*").alias("records"),
-        F.count_if(english).alias("english"),
-        F.count_if(~english).alias("not_english"),
-        F.count_if(required).alias("required"),
-        F.count_if(~required).alias("not_required"),
-    )
-
-
-def field_counts(postings: DataFrame) -> DataFrame:
-    """One row: postings in ``total``, and a profile of three fields of the ``hydrated`` ones.
+from jobloom.operators.fields import count_fields
+from jobloom.operators.ranking import Ranking, rank_labels
+from jobloom.operators.shaping import listed, stack
+from jobloom.vocabulary import DONE, EXPERIENCE_BRACKETS, FAILED, PLACEHOLDERS, STATUSES, UNKNOWN
 
-    The profile is the number of filled, 'Unknown' and distinct values. One scan gives it all.
-    """
-    fields = {"company": F.col("company"), "location": F.col("location"), "title": title_key()}
-    entries = {
-        "total": F.lit(""),
-        "hydrated": F.when(is_hydrated(), ""),
-        **{name: F.when(is_hydrated(), value) for name, value in fields.items()},
-    }
-    values = F.array(*(struct_of(field=name, value=value) for name, value in entries.items()))
-
-    def rows_of(field: str) -> Column:
-        return F.when(F.col("field") == field, F.col("count"))
+_CHARTS = (
+    Ranking("skills", "skills", limit=15),
+    Ranking("tools", "tools", limit=15),
+    Ranking("locations", "location", limit=10, ignore=PLACEHOLDERS),
+    Ranking("seniority", "seniority", count_null=True),
+    Ranking("remote", "remote"),
+    Ranking("experience", "experience", order=EXPERIENCE_BRACKETS),
+)
 
-    figures = {name: F.sum(rows_of(name)) for name in ("total", "hydrated")}
-    for name in fields:
-        figures[f"{name}_filled"] = F.sum(rows_of(name))
-        figures[f"{name}_unknown"] = F.sum(F.when(F.col("value") == UNKNOWN, rows_of(name)))
-        figures[f"{name}_distinct"] = F.count(rows_of(name))
-    spellings = postings.select(F.inline(values)).dropna().groupBy("field", "value").count()
-    return spellings.agg(*(figure.alias(name) for name, figure in figures.items())).fillna(0)
+QUALITY_FIELDS = ("hydrated", "company", "location", "title", "finnish")
+DASHBOARD_FIELDS = ("hydrated", "status", "english", *(chart.field for chart in _CHARTS))
 
 
 def progress_snapshot(postings: DataFrame, records: DataFrame) -> DataFrame:
     """One row: postings by status, and the records as a share of those that are done."""
-    coverage = percent(F.col("records"), F.greatest(DONE, F.lit(1))).alias("coverage_pct")
-    counts = side_by_side(posting_counts(postings), record_counts(records))
-    return counts.select(*STATUSES, "total", "records", coverage)
+    n = _figures(
+        count_fields(["status", "english"], postings, records),
+        **{status: _count("status", status) for status in STATUSES},
+        total=_rows("status"),
+        records=_rows("english"),
+    )
+    return n.withColumn("coverage_pct", percent(n.records, F.greatest(DONE, F.lit(1))))
 
 
 def data_quality_report(postings: DataFrame, records: DataFrame) -> DataFrame:
     """Coverage, unknown companies and places, title duplicates and the language requirement."""
-    n = side_by_side(field_counts(postings), record_counts(records))
+    return quality_figures(count_fields(QUALITY_FIELDS, postings, records))
+
+
+def quality_figures(counts: DataFrame) -> DataFrame:
+    """``data_quality_report`` from a tally of at least the ``QUALITY_FIELDS``."""
+    profile = {}
+    for field in ("company", "location", "title"):
+        is_value = f"field = '{field}' and not is_base and label is not null"
+        profile[f"{field}_unknown"] = _count(field, UNKNOWN)
+        profile[f"{field}_filled"] = _sum_where(is_value)
+        profile[f"{field}_distinct"] = F.expr(f"count_if({is_value})")
+    n = _figures(
+        counts,
+        total=_rows("hydrated"),
+        hydrated=_count("hydrated", "true"),
+        records=_rows("finnish"),
+        required=_count("finnish", "true"),
+        not_required=_count("finnish", "false"),
+        **profile,
+    )
     sections = {
         "funnel": {
             "total": n.total,
@@ -96,7 +84,7 @@ def data_quality_report(postings: DataFrame, records: DataFrame) -> DataFrame:
         },
     }
     rows = (
-        struct_of(section=section, metric=metric, value=value.cast("double"))
+        struct_of(section=section, metric=metric, value=value)
         for section, metrics in sections.items()
         for metric, value in metrics.items()
     )
@@ -105,52 +93,68 @@ def data_quality_report(postings: DataFrame, records: DataFrame) -> DataFrame:
 
 def dashboard_dataset(postings: DataFrame, records: DataFrame) -> DataFrame:
     """Every figure of the market dashboard, by ``panel`` and ``rank``."""
-    n = side_by_side(posting_counts(postings), record_counts(records))
+    return dashboard_figures(count_fields(DASHBOARD_FIELDS, postings, records))
+
+
+def dashboard_figures(counts: DataFrame) -> DataFrame:
+    """``dashboard_dataset`` from a tally of at least the ``DASHBOARD_FIELDS``."""
+    n = _figures(
+        counts,
+        total=_rows("hydrated"),
+        done=_count("status", DONE),
+        failed=_count("status", FAILED),
+        english=_count("english", "true"),
+        not_english=_count("english", "false"),
+    )
     headline = {
         "total": n.total,
-        "done": n[DONE],
-        "failed": n[FAILED],
-        "done_pct": percent(n[DONE], n.total),
+        "done": n.done,
+        "failed": n.failed,
+        "done_pct": percent(n.done, n.total),
         "english": n.english,
         "not_english": n.not_english,
         "english_pct": percent(n.english, n.english + n.not_english),
     }
-    of_records = rank_labels(
-        records,
-        Ranking("skills", F.col("skills"), limit=15),
-        Ranking("tools", F.col("frameworks_tools"), limit=15),
-        Ranking("seniority", F.array("seniority"), count_null=True),
-        Ranking("remote", single("remote_work_available")),
-        Ranking("experience", single("years_experience_required"), order=EXPERIENCE_BRACKETS),
-    )
-    located = postings.where(is_located("dashboard"))
-    of_postings = rank_labels(located, Ranking("locations", single("location"), limit=10))
-    charts = stack([of_records, of_postings]).select(
-        F.col("report").alias("panel"), "rank", "label", F.col("n").cast("double").alias("value")
+    charts = rank_labels(counts, *_CHARTS).selectExpr(
+        "report as panel", "rank", "label", "double(n) as value"
     )
     return stack([charts, listed(n, headline).withColumn("panel", F.lit("kpi"))])
 
 
 def crawl_summary(postings: DataFrame, records: DataFrame, limit: int = 10) -> DataFrame:
     """How many postings are hydrated, failed or still shells, and the leading roles and skills."""
-    n = posting_counts(postings)
-    figures = {
-        "total": n.total,
-        "hydrated": n.hydrated,
-        "failed": n[FAILED],
-        "shells": n.total - n.hydrated,
-    }
-    states = listed(n, figures, "total").select(
+    counts = count_fields(["hydrated", "status", "role", "skills_of_any"], postings, records)
+    n = _figures(
+        counts,
+        total=_rows("hydrated"),
+        hydrated=_count("hydrated", "true"),
+        failed=_count("status", FAILED),
+        shells=_count("hydrated", "false"),
+    )
+    states = listed(n, {name: n[name] for name in n.columns}, "total").select(
         F.lit("postings").alias("report"),
         "rank",
         "label",
         F.col("value").alias("n"),
         percent(F.col("value"), F.col("total")).alias("pct"),
     )
-    every_record = F.lit(True)
-    leaders = rank_labels(
-        records,
-        Ranking("roles", single("standardized_role"), every_record, limit, ignore=[UNKNOWN]),
-        Ranking("skills", F.col("skills"), every_record, limit),
-    )
+    roles = Ranking("roles", "role", limit, ignore=[UNKNOWN])
+    leaders = rank_labels(counts, roles, Ranking("skills", "skills_of_any", limit))
     return stack([states, leaders]).withColumnRenamed("report", "section")
+
+
+def _figures(counts: DataFrame, **figures: Column) -> DataFrame:
+    """One row of named aggregates over a tally."""
+    return counts.select(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def _rows(field: str) -> Column:
+    return _sum_where(f"field = '{field}' and is_base")
+
+
+def _count(field: str, label: str) -> Column:
+    return _sum_where(f"field = '{field}' and not is_base and label = '{label}'")
+
+
+def _sum_where(condition: str) -> Column:
+    return F.expr(f"zeroifnull(sum(n) filter (where {condition}))")

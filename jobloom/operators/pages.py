@@ -16,6 +16,7 @@ from jobloom.functions.text import or_empty
 from jobloom.operators.shaping import with_computed
 from jobloom.sources.lookups import Gazetteer
 from jobloom.sources.schemas import FETCH_LOG
+from jobloom.vocabulary import Board
 
 
 def flag_blocked_pages(fetches: DataFrame) -> DataFrame:
@@ -24,15 +25,16 @@ def flag_blocked_pages(fetches: DataFrame) -> DataFrame:
     return _per_fetch(judged, F.col("reason").isNotNull().alias("blocked"), "reason")
 
 
-def extract_titles(fetches: DataFrame) -> DataFrame:
+def extract_titles(fetches: DataFrame, board: Board = Board()) -> DataFrame:
     """The title of each answered fetch, and whether it names a job."""
     titled = _outlined(fetches, until="h1").withColumn("title", page_fields.title(F.col("page")))
-    return _per_fetch(titled, "title", is_valid_title(F.col("title")).alias("valid"))
+    valid = is_valid_title(F.col("title"), board.bad_title_words)
+    return _per_fetch(titled, "title", valid.alias("valid"))
 
 
-def classify_fetches(fetches: DataFrame) -> DataFrame:
+def classify_fetches(fetches: DataFrame, board: Board = Board()) -> DataFrame:
     """Every attempt with its ``ts``, ``url``, ``http_status`` and ``outcome``."""
-    return _per_fetch(_screened(fetches, until="h1"), "ts", "url", "http_status", "outcome")
+    return _per_fetch(_screened(fetches, board, until="h1"), "ts", "url", "http_status", "outcome")
 
 
 def extract_main_text(fetches: DataFrame) -> DataFrame:
@@ -69,14 +71,14 @@ def extract_registry_id(fetches: DataFrame) -> DataFrame:
     return _per_fetch(_outlined(fetches), registry_id.alias("registry_id"))
 
 
-def read_pages(fetches: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+def read_pages(fetches: DataFrame, gazetteer: Gazetteer, board: Board = Board()) -> DataFrame:
     """Every attempt with its ``outcome`` and, if that is 'ok', all the fields of its page.
 
     ``reason`` says why a page that was answered is not used. Each page is parsed once.
     Repeated rows are left in, as they make no difference to an address's first good page.
     """
     page = F.col("page")
-    usable = _screened(fetches).withColumn("page", F.when(F.col("outcome") == "ok", page))
+    usable = _screened(fetches, board).withColumn("page", F.when(F.col("outcome") == "ok", page))
     read = with_computed(_with_location(usable, gazetteer), main=page_fields.main_content(page))
     bad_title = F.when(F.col("outcome") == "bad_title", F.col("outcome"))
     return read.select(
@@ -98,14 +100,15 @@ def _outlined(fetches: DataFrame, until: str | None = None) -> DataFrame:
     return fetches.where(was_answered()).withColumn("page", outline(or_empty(F.col("html")), until))
 
 
-def _screened(fetches: DataFrame, until: str | None = None) -> DataFrame:
+def _screened(fetches: DataFrame, board: Board, until: str | None = None) -> DataFrame:
     """All attempts with their outcome. Only pages that were answered and not blocked are parsed."""
     html, reason = F.col("html"), F.col("reason")
+    has_valid_title = is_valid_title(F.col("title"), board.bad_title_words)
     return (
         with_computed(fetches, reason=F.when(was_answered(), blocked_reason(html)))
         .withColumn("page", outline(F.when(was_answered() & reason.isNull(), html), until))
         .withColumn("title", page_fields.title(F.col("page")))
-        .transform(with_computed, outcome=fetch_outcome(reason, F.col("title")))
+        .transform(with_computed, outcome=fetch_outcome(reason, has_valid_title))
     )
 
 

@@ -7,9 +7,8 @@ from jobloom.functions.basic import percent
 from jobloom.functions.places import canonical_city, tidy_place
 from jobloom.functions.postings import has_status, is_hydrated, is_known
 from jobloom.operators.ordering import running_totals
-from jobloom.operators.ranking import Ranking, rank_labels, single
+from jobloom.operators.ranking import Ranking, rank_labels, single, tally
 from jobloom.operators.shaping import listed, stack, with_computed
-from jobloom.operators.skew import sized_join
 from jobloom.sources.lookups import Gazetteer
 from jobloom.vocabulary import DONE, UNFILLED, UNKNOWN
 
@@ -47,11 +46,14 @@ def changed_places(mapping: DataFrame) -> DataFrame:
 
 
 def apply_place_map(postings: DataFrame, mapping: DataFrame) -> DataFrame:
-    """``postings`` with each location mapped, the ``old_location``, and whether it ``changed``."""
+    """``postings`` with each location mapped, the ``old_location``, and whether it ``changed``.
+
+    Spark broadcasts a small map. With a large one, adaptive execution splits the hot locations.
+    """
     changes = changed_places(mapping).select("location", "city")
     city = F.col("city")
     return (
-        sized_join(postings, changes, ["location"])
+        postings.join(changes, "location", "left")
         .withColumnRenamed("location", "old_location")
         .withColumns({"location": F.coalesce(city, "old_location"), "changed": city.isNotNull()})
         .select(*postings.columns, "old_location", "changed")
@@ -110,8 +112,8 @@ def location_check(postings: DataFrame, limit: int = 15) -> DataFrame:
         F.col("value").alias("n"),
         percent(F.col("value"), total).alias("pct"),
     )
-    commonest = Ranking("top", single("location", is_located("extracted")), limit=limit)
-    sections = stack([completeness, rank_labels(done, commonest)])
+    spellings = tally((done, {"location": single("location", is_located("extracted"))}))
+    sections = stack([completeness, rank_labels(spellings, Ranking("top", "location", limit))])
     return sections.withColumnRenamed("report", "section")
 
 

@@ -31,10 +31,14 @@ def with_clean_text(postings: DataFrame) -> DataFrame:
     return with_computed(bare, clean_text=squeeze(decode_entities(F.col("_bare")))).drop("_bare")
 
 
-def with_excerpts(postings: DataFrame, max_chars: int = EXCERPT_CHARS) -> DataFrame:
-    """``postings`` with the ``excerpt`` that the model sees, and whether it is ``truncated``."""
+def with_excerpts(postings: DataFrame, max_chars: int | None = EXCERPT_CHARS) -> DataFrame:
+    """``postings`` with the ``excerpt`` that the model sees, and whether it is ``truncated``.
+
+    Without ``max_chars`` the excerpt is the whole cleaned text.
+    """
     text = F.col("clean_text")
-    cut = {"excerpt": F.left(text, F.lit(max_chars)), "truncated": F.length(text) > max_chars}
+    excerpt = text if max_chars is None else F.left(text, F.lit(max_chars))
+    cut = {"excerpt": excerpt, "truncated": excerpt != text}
     return with_clean_text(postings).withColumns(cut).drop("clean_text")
 
 

@@ -1,7 +1,8 @@
 """Counting labels and ranking them, the shape of most reports."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,25 +10,18 @@ from pyspark.sql import functions as F
 from jobloom.functions.basic import constant, percent, struct_of
 from jobloom.operators.shaping import stack
 
-_RULE_TYPES = {
-    "limit": "int",
-    "order": "array<string>",
-    "ignore": "array<string>",
-    "count_null": "boolean",
-    "shares": "boolean",
-    "decimals": "int",
-}
+_RANKINGS_BY_FIELD = (
+    "map<string, array<struct<name: string, `limit`: int, `order`: array<string>, "
+    "ignore: array<string>, count_null: boolean, shares: boolean, decimals: int>>>"
+)
 
 
 @dataclass(frozen=True)
 class Ranking:
-    """One report: which labels to count, what they are a share of, and how to list them."""
+    """One report: which field of a tally it lists, and how."""
 
     name: str
-    # The labels that a row adds, as a list. Each item counts, repeats too.
-    labels: Column
-    # The rows that shares are taken of. By default, those whose list is not null.
-    base: Column | None = None
+    field: str
     # How many labels to keep. Leave it out only for a category with a handful of values.
     limit: int | None = None
     # Labels to list first, in this order, instead of going by count.
@@ -40,20 +34,39 @@ class Ranking:
     decimals: int | None = None
 
 
-def single(column: str, where: Column | None = None) -> Column:
-    """A column as a list of one label, on the rows that pass ``where`` or else are not null."""
-    return F.when(F.col(column).isNotNull() if where is None else where, F.array(column))
+def single(label: str | Column, where: Column | None = None) -> Column:
+    """A list of one label, on the rows that pass ``where`` or else on those that have one."""
+    return F.when(F.isnotnull(label) if where is None else where, F.array(label))
 
 
-def rank_labels(rows: DataFrame, *rankings: Ranking) -> DataFrame:
-    """The rankings as rows of ``report``, ``rank``, ``label``, ``n`` and ``pct``.
+def tally(*sources: tuple[DataFrame, Mapping[str, Column]]) -> DataFrame:
+    """The count ``n`` of each ``label`` of each ``field``, by a scan per source and a shuffle.
 
-    Ties go by label, null last. Rankings share their scans and shuffles, and each one's base is
-    counted along with its labels.
+    A source is rows and their fields, each a list of labels in which repeats count. The row with
+    ``is_base`` counts the lists that are not null, which shares are taken of.
+    """
+
+    def lists(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+        entries = (struct_of(field=name, labels=labels) for name, labels in fields.items())
+        return rows.select(F.inline(F.array(*entries)))
+
+    return (
+        stack(lists(*source) for source in sources)
+        .selectExpr("field", "posexplode(concat(array(''), labels)) as (position, label)")
+        .selectExpr("field", "position = 0 as is_base", "label")
+        .groupBy("field", "is_base", "label")
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def rank_labels(counts: DataFrame, *rankings: Ranking) -> DataFrame:
+    """The rankings of a tally, as rows of ``report``, ``rank``, ``label``, ``n`` and ``pct``.
+
+    Ties go by label, null last.
     """
     limited = [ranking for ranking in rankings if ranking.limit is not None]
     complete = [ranking for ranking in rankings if ranking.limit is None]
-    return stack(_ranked(_tally(rows, group), group) for group in (limited, complete) if group)
+    return stack(_ranked(counts, group) for group in (limited, complete) if group)
 
 
 def top(rows: DataFrame, limit: int, *order_by: str | Column) -> DataFrame:
@@ -62,54 +75,36 @@ def top(rows: DataFrame, limit: int, *order_by: str | Column) -> DataFrame:
     return rows.orderBy(*order_by).limit(limit).select(rank.alias("rank"), "*")
 
 
-def _tally(rows: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
-    """The count ``n`` of each report's labels, and of its base."""
-    entries, one = [], F.array(F.lit(""))
+def _ranked(counts: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
+    by_field = defaultdict(list)
     for ranking in rankings:
-        base = ranking.labels.isNotNull() if ranking.base is None else ranking.base
-        entries += [
-            struct_of(report=ranking.name, is_base=False, labels=ranking.labels),
-            struct_of(report=ranking.name, is_base=True, labels=F.when(base, one)),
-        ]
-    return (
-        rows.select(F.inline(F.array(*entries)))
-        .select("report", "is_base", F.explode("labels").alias("label"))
-        .groupBy("report", "is_base", "label")
-        .agg(F.count("*").alias("n"))
-    )
-
-
-def _ranked(tally: DataFrame, rankings: Sequence[Ranking]) -> DataFrame:
-    label, n, is_base, place = map(F.col, ("label", "n", "is_base", "place"))
-    rules = _rules(rankings)
-    is_counted = F.coalesce(~F.array_contains(rules.ignore, label), rules.count_null)
-    priority = F.zeroifnull(F.array_position(F.reverse(rules.order), label))
+        by_field[ranking.field].append(asdict(ranking))
     # Each report's base sorts first, ahead of rank 1, from where its labels can read it.
-    in_order = (
-        Window.partitionBy("report")
-        .orderBy(is_base.desc(), F.desc("priority"), label.asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_order = """(
+        partition by name
+        order by is_base desc, priority desc, label nulls last
+        rows unbounded preceding
+    )"""
+    priority = "if(size(`order`) > 0, zeroifnull(array_position(reverse(`order`), label)), n)"
     ranked = (
-        tally.where(is_base | is_counted)
-        .withColumn("priority", F.when(F.size(rules.order) > 0, priority).otherwise(n))
-        .withColumns({"place": F.row_number().over(in_order), "base": F.first(n).over(in_order)})
+        counts.select("*", F.inline(constant(by_field, _RANKINGS_BY_FIELD)[F.col("field")]))
+        .where("is_base or coalesce(not array_contains(ignore, label), count_null)")
+        .selectExpr("*", f"{priority} as priority")
+        .selectExpr(
+            "*", f"row_number() over {in_order} as place", f"first(n) over {in_order} as base"
+        )
     )
     if rankings[0].limit is not None:
         # A constant bound lets each task drop its long tail before the shuffle.
         bound = max(ranking.limit for ranking in rankings)
-        ranked = ranked.where((place <= bound + 1) & (place <= rules.limit + 1))
+        ranked = ranked.where(f"place <= {int(bound) + 1} and place <= `limit` + 1")
 
     shares = (
-        F.when(rules.decimals.eqNullSafe(decimals), percent(n, F.col("base"), decimals))
+        F.when(F.col("decimals").eqNullSafe(decimals), percent(F.col("n"), F.col("base"), decimals))
         for decimals in dict.fromkeys(ranking.decimals for ranking in rankings)
     )
-    pct = F.when(rules.shares, F.coalesce(*shares)).alias("pct")
-    return ranked.where(~is_base).select("report", (place - 1).alias("rank"), label, n, pct)
-
-
-def _rules(rankings: Sequence[Ranking]) -> Column:
-    """The settings of the row's ``report``, as a struct."""
-    rules = {r.name: {name: getattr(r, name) for name in _RULE_TYPES} for r in rankings}
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in _RULE_TYPES.items())
-    return constant(rules, f"map<string, struct<{fields}>>")[F.col("report")]
+    return (
+        ranked.where("not is_base")
+        .withColumn("pct", F.when(F.col("shares"), F.coalesce(*shares)))
+        .selectExpr("name as report", "place - 1 as rank", "label", "n", "pct")
+    )

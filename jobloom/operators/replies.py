@@ -1,5 +1,7 @@
 """From the free text that a model returns to a typed answer, or the cause of its rejection."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from jobloom.functions.text import or_empty, strip
 from jobloom.operators.shaping import latest_per, with_computed
 from jobloom.sources.lookups import Roles
 from jobloom.sources.schemas import RECORD_FIELDS
+from jobloom.vocabulary import Board
 
 # Other names that models give to the key frameworks_tools, in order of preference.
 TOOLS_ALIASES = ("tools_frameworks", "tools", "framework_tools", "frameworks")
 
+_FLAG_WORDS = strict_json.TRUE_WORDS + strict_json.FALSE_WORDS
 _READERS = {
     "skills": strict_json.as_strings,
     "frameworks_tools": strict_json.as_strings,
@@ -51,6 +55,26 @@ def check_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def seems_valid(reply: str | None) -> bool:
+    """Forecasts ``check_replies`` inside a task, to stop calling early. It decides no outcome."""
+    try:
+        given = json.loads(reply[reply.index("{") : reply.rindex("}") + 1]) if reply else {}
+    except (ValueError, RecursionError):
+        return False
+    tools = [given[key] for key in ("frameworks_tools", *TOOLS_ALIASES) if key in given]
+    given["frameworks_tools"] = tools[0] if tools else None
+
+    def fits(name: str) -> bool:
+        value, reader = given.get(name), _READERS.get(name)
+        if reader is strict_json.as_strings:
+            return isinstance(value, list) and all(isinstance(item, str) for item in value)
+        if reader is strict_json.as_flag:
+            return value in (0, 1) or str(value).lower() in _FLAG_WORDS
+        return isinstance(value, str)
+
+    return all(map(fits, RECORD_FIELDS))
+
+
 def verdicts(replies: DataFrame) -> DataFrame:
     """``replies`` with their ``cause``. Only rejected ones keep their text, to lighten shuffles."""
     rejected_text = F.when(F.col("cause").isNotNull(), F.col("raw_output"))
@@ -70,13 +94,16 @@ def normalize_records(replies: DataFrame, roles: Roles) -> DataFrame:
     return valid.withColumn("record", record).select(*kept, "record.*")
 
 
-def override_seniority(postings: DataFrame, records: DataFrame) -> DataFrame:
+def override_seniority(
+    postings: DataFrame, records: DataFrame, board: Board = Board()
+) -> DataFrame:
     """Each record's seniority before and after its posting's title has had its say."""
     old, new = F.col("old_seniority"), F.col("seniority")
+    by_title = seniority_by_title(old, F.col("title"), board.title_keywords)
     return (
         records.select("id", new.alias("old_seniority"))
         .join(postings.select("id", "title"), "id")
-        .select("id", old, seniority_by_title(old, F.col("title")).alias("seniority"))
+        .select("id", old, by_title.alias("seniority"))
         .withColumn("changed", ~new.eqNullSafe(old))
     )
 

@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 512
-MAX_BROADCAST_BYTES = 64 << 20
 
 _SALT = "_salt"
-_ROW_OVERHEAD_BYTES = 64
 
 
 def with_group_facts(
@@ -43,38 +41,6 @@ def salted_join(
     return _join_by_salt(salted, needed.join(table, list(key)), key, how)
 
 
-def sized_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: Sequence[str],
-    how: str = "left",
-    identity: Sequence[str] = ("id",),
-) -> DataFrame:
-    """``salted_join`` for wide rows, which are not shuffled at all if ``table`` measures small."""
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(key), how)
-    return salted_join(rows, table, key, how, identity)
-
-
-def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows of a large table that match ``keys``, found without any shuffle.
-
-    If the keys measure small, all other rows are dropped at the scan. Otherwise all rows stay.
-    """
-    return table.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else table
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """``table``, marked for broadcast if it measures small. For joins on a unique key."""
-    return F.broadcast(table) if is_small(table) else table
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether the rows fit a broadcast, by measuring them rather than by Spark's estimate."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
-
-
 def _salted(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*identity), F.lit(SALTS)).cast("int"))
 

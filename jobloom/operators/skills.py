@@ -10,7 +10,7 @@ from fractions import Fraction
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.basic import constant_list, percent
@@ -18,40 +18,32 @@ from jobloom.functions.records import term_set, term_tally
 from jobloom.functions.text import or_empty
 from jobloom.operators.ranking import top
 from jobloom.operators.shaping import stack, with_computed
-from jobloom.operators.skew import sized_join
-from jobloom.sources.scratch import materialize
+from jobloom.sources.scratch import materialize, scratch_table
 from jobloom.vocabulary import SPOKEN_LANGUAGES
 
-# The longest list of surviving terms that is inlined into a plan. Beyond it, none is ruled out.
-MAX_INLINED_TERMS = 5_000
-# How many leading skills the search for the top pairs tries first.
-FIRST_GUESS_SKILLS = 256
-
 
 def skill_cooccurrence(
     records: DataFrame, min_count: int = 5, limit: int = 20, distinct_terms: bool = False
 ) -> DataFrame:
     """The commonest pairs of skills within one list. Repeats multiply, unless ``distinct_terms``.
 
-    The pairs among the leading skills set a bar. Call the sum of a skill's squared mentions its
-    weight. By Cauchy-Schwarz, a pair that reaches the bar has weights whose product is at least
-    the bar squared. Only if that leaves other skills in the race are their pairs counted, and
-    only those with a skill whose own weight reaches the bar.
+    A first pass, linear in the lists, sets a bar that the last pair is sure to reach. It also sums
+    each skill's squared mentions to its weight. By Cauchy-Schwarz, a pair at the bar has weights
+    whose product is at least the bar squared. So only such skills are paired, and only with an
+    anchor, whose own weight reaches the bar.
     """
     skills = F.array_distinct("skills") if distinct_terms else F.col("skills")
-    tallies = records.select(F.inline(term_tally(skills)))
-    total, weights = _leading_terms(records, tallies.withColumn("n", F.col("n") * F.col("n")))
-
-    def best_pairs(among: Sequence[str], anchors: Sequence[str] | None = None) -> DataFrame:
-        common = _pair_counts(records, _only(skills, among), anchors).where(F.col("n") >= min_count)
-        return top(common, limit, F.desc("n"), "skill_a", "skill_b")
-
-    best = materialize(best_pairs(list(weights)[:FIRST_GUESS_SKILLS]))
-    last = best.where(F.col("rank") == limit).first()
-    bar, heaviest = last.n if last else min_count, max(weights.values(), default=0)
-    contenders = [skill for skill, weight in weights.items() if weight * heaviest >= bar * bar]
-    if len(contenders) > FIRST_GUESS_SKILLS:
-        best = best_pairs(contenders, [skill for skill in contenders if weights[skill] >= bar])
+    sums = materialize(_weights_and_floors(records, skills))
+    by_size = Window.partitionBy("kind").orderBy(F.desc("n"))
+    leading = sums.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= limit)
+    found = {(row.kind, row.place): row.n for row in leading.collect()}
+    total, heaviest = found.get(("records", 1), 0), found.get(("weight", 1), 1)
+    bar = max(found.get(("floor", limit), 0), min_count)
+
+    contenders = sums.where(f"kind = 'weight' and n >= {-(-bar * bar // heaviest)}")
+    anchors = contenders.select("term", (F.col("n") >= bar).alias("is_anchor"))
+    pairs = _pair_counts(_mentions_of(anchors, records, skills)).where(F.col("n") >= bar)
+    best = top(pairs, limit, F.desc("n"), "skill_a", "skill_b")
     return best.withColumn("pct", percent(F.col("n"), F.lit(total)))
 
 
@@ -61,10 +53,10 @@ def frequent_skill_pairs(records: DataFrame, min_share: float = 0.01) -> DataFra
     Only skills that are that common themselves are paired, so the long tail is never built.
     """
     skills = term_set("skills")
-    total, counts = _leading_terms(records, _each_once(records, skills))
+    total = records.count()
     needed = _at_least(min_share, total)
-    common = [skill for skill, n in counts.items() if n >= needed]
-    pairs = _pair_counts(records, _only(skills, common))
+    common = _common_terms(records, skills, needed).withColumn("is_anchor", F.lit(True))
+    pairs = _pair_counts(_mentions_of(common, records, skills))
     return pairs.where(F.col("n") >= needed).select(
         "skill_a",
         "skill_b",
@@ -82,11 +74,15 @@ def skill_bundles(
     FP-growth has no bound on the size, so a common long list would make it enumerate all subsets.
     """
     terms = term_set("skills", "frameworks_tools")
-    total, counts = _leading_terms(records, _each_once(records, terms))
+    total = records.count()
     needed = max(min_count, _at_least(min_share, total))
-    common = [term for term, n in counts.items() if n >= needed]
-    baskets = records.groupBy(_only(terms, common).alias("rest")).agg(F.count("*").alias("records"))
-    baskets = materialize(baskets)
+    baskets = materialize(
+        _mentions_of(_common_terms(records, terms, needed), records, terms)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("term")).alias("rest"))
+        .groupBy("rest")
+        .agg(F.count("*").alias("records"))
+    )
 
     partial = _extended(baskets.withColumn("bundle", constant_list([])))
     levels = []
@@ -95,9 +91,8 @@ def skill_bundles(
         counted = partial.groupBy("bundle").agg(F.sum("records").alias("n"))
         frequent = counted.where(F.col("n") >= needed)
         if size < max_size:
-            frequent = materialize(frequent)
-            keys = frequent.select("bundle")
-            partial = sized_join(partial, keys, ["bundle"], "left_semi", identity=["rest"])
+            frequent = scratch_table(frequent, "bundles")
+            partial = partial.join(frequent, "bundle", "left_semi")
         levels.append(frequent)
 
     places = (or_empty(F.get("bundle", i)).alias(f"term_{i + 1}") for i in range(max_size))
@@ -155,57 +150,70 @@ def skill_learning_order(
     )
 
 
-def _each_once(records: DataFrame, terms: Column) -> DataFrame:
-    return records.select(F.explode(terms).alias("term"), F.lit(1).alias("n"))
-
+def _weights_and_floors(records: DataFrame, skills: Column) -> DataFrame:
+    """Sums ``n`` by ``kind``: the 'records', each ``term``'s 'weight', and a 'floor' for pairs.
 
-def _leading_terms(records: DataFrame, weights: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of records, and the sums of ``n`` for the leading ``term``s, largest first.
-
-    There is one term more than can be inlined, so that a caller notices if it needs more.
+    Of each list, only the pairs with its most mentioned skill add to the floors.
     """
-    # The records are counted in the same job, under a null term that sorts first.
-    leading = dict(
-        stack([weights, records.select(F.lit(1).alias("n"))])
-        .groupBy("term")
+    entries = """concat(
+        array(named_struct('kind', 'records', 'term', '', 'other', '', 'n', 1L)),
+        transform(tally, t -> named_struct(
+            'kind', 'weight', 'term', t.term, 'other', '', 'n', t.n * t.n
+        )),
+        transform(filter(tally, t -> t.term != chief.term), t -> named_struct(
+            'kind', 'floor',
+            'term', least(t.term, chief.term),
+            'other', greatest(t.term, chief.term),
+            'n', t.n * chief.n
+        ))
+    )"""
+    chief = "array_max(transform(tally, t -> named_struct('n', t.n, 'term', t.term))) as chief"
+    return (
+        records.select(term_tally(F.coalesce(skills, F.array())).alias("tally"))
+        .selectExpr("tally", chief)
+        .selectExpr(f"inline({entries})")
+        .groupBy("kind", "term", "other")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.col("term").isNotNull(), F.desc("n"), "term")
-        .take(MAX_INLINED_TERMS + 2)
     )
-    return leading.pop(None, 0), leading
 
 
-def _is_among(term: Column, kept: Sequence[str] | None) -> Column:
-    return term.isNotNull() if kept is None or len(kept) > MAX_INLINED_TERMS else term.isin(kept)
+def _common_terms(records: DataFrame, terms: Column, needed: int) -> DataFrame:
+    counts = records.select(F.explode(terms).alias("term")).groupBy("term").count()
+    return scratch_table(counts.where(F.col("count") >= needed).drop("count"), "common-terms")
 
 
-def _only(terms: Column, kept: Sequence[str]) -> Column:
-    return F.filter(terms, lambda term: _is_among(term, kept))
+def _mentions_of(kept: DataFrame, records: DataFrame, terms: Column) -> DataFrame:
+    """A row of ``kept``, with the record's ``id``, for each mention of its ``term``."""
+    return records.select("id", F.explode(terms).alias("term")).join(kept, "term")
 
 
 def _at_least(share: float, total: int) -> int:
     return math.ceil(Fraction(str(share)) * total)
 
 
-def _pair_counts(
-    records: DataFrame, skills: Column, anchors: Sequence[str] | None = None
-) -> DataFrame:
-    """For ``skill_a`` before ``skill_b``, the sum over all lists of their mentions multiplied.
+def _pair_counts(mentions: DataFrame) -> DataFrame:
+    """For ``skill_a`` before ``skill_b``, the sum over all records of their mentions multiplied.
 
-    With ``anchors``, only the pairs that hold one of them are formed.
+    Only the pairs with a term that ``is_anchor`` are formed.
     """
-    a, b, tally = F.col("a"), F.col("b"), F.col("tally")
     # A pair of two anchors comes up twice, and is taken in its sorted order.
     return (
-        with_computed(records, tally=term_tally(skills))
-        .select(tally, F.explode(tally).alias("a"))
-        .where(_is_among(a.term, anchors))
-        .select(a, F.explode(tally).alias("b"))
-        .where((a.term < b.term) | ~_is_among(b.term, anchors))
-        .groupBy(
-            F.least(a.term, b.term).alias("skill_a"), F.greatest(a.term, b.term).alias("skill_b")
+        mentions.repartition("id")
+        .groupBy("id", "term", "is_anchor")
+        .count()
+        .groupBy("id")
+        .agg(F.expr("collect_list(struct(term, is_anchor, count)) as tally"))
+        .selectExpr("tally", "explode(tally) as a")
+        .where("a.is_anchor")
+        .selectExpr("a", "explode(tally) as b")
+        .where("a.term < b.term or not b.is_anchor")
+        .selectExpr(
+            "least(a.term, b.term) as skill_a",
+            "greatest(a.term, b.term) as skill_b",
+            "a.count * b.count as n",
         )
-        .agg(F.sum(a.n * b.n).alias("n"))
+        .groupBy("skill_a", "skill_b")
+        .agg(F.sum("n").alias("n"))
     )
 
 

@@ -1,15 +1,16 @@
 """The rows that change in the stored tables when statuses, records or failures are delivered."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.basic import first_that_holds, wall_time
+from jobloom.functions.basic import first_that_holds, struct_of, wall_time
+from jobloom.functions.text import digest
 from jobloom.operators.extraction import new_dead_letters
 from jobloom.operators.replies import latest_replies, normalize_records, verdicts
 from jobloom.operators.shaping import latest_per, with_membership
-from jobloom.operators.skew import broadcast_if_small
 from jobloom.sources.lookups import Roles
 from jobloom.sources.schemas import RECORD_FIELDS
 from jobloom.vocabulary import STATUSES
@@ -22,9 +23,9 @@ def with_status(rows: DataFrame, status: str) -> DataFrame:
 def restated_postings(postings: DataFrame, statuses: DataFrame) -> DataFrame:
     """The postings to which ``statuses`` give another ``extraction_status``, now with that one.
 
-    ``statuses`` have one row per ``id`` and are read twice. Unknown ids change nothing.
+    ``statuses`` have one row per ``id``. Unknown ids change nothing.
     """
-    new = broadcast_if_small(statuses.select("id", F.col("extraction_status").alias("new_status")))
+    new = statuses.select("id", F.col("extraction_status").alias("new_status"))
     changed = postings.join(new, "id").where(F.col("new_status") != F.col("extraction_status"))
     return changed.withColumn("extraction_status", F.col("new_status")).drop("new_status")
 
@@ -64,3 +65,22 @@ def merge_report(
     return known.join(postings.select("id", "extraction_status"), "id", "left").select(
         "id", action.otherwise("inserted").alias("action"), *merged.columns[1:], "extraction_status"
     )
+
+
+def row_changes(before: DataFrame, after: DataFrame, long_texts: Sequence[str] = ()) -> DataFrame:
+    """Each ``id`` that was 'added', 'removed' or 'changed', the last with its ``changed_columns``.
+
+    Null equals only null. The columns named in ``long_texts`` travel as digests.
+    """
+    names = sorted(set(before.columns) - {"id"})
+    values = struct_of(**{n: digest(F.col(n)) if n in long_texts else F.col(n) for n in names})
+    old, new = F.col("old"), F.col("new")
+    differing = F.array_compact(F.array(*(F.when(~old[n].eqNullSafe(new[n]), n) for n in names)))
+    change = first_that_holds({"added": old.isNull(), "removed": new.isNull()}).otherwise("changed")
+    changed_columns = F.when(change == "changed", differing).otherwise(F.array())
+    return (
+        before.select("id", values.alias("old"))
+        .join(after.select("id", values.alias("new")), "id", "full")
+        .where(~old.eqNullSafe(new))
+        .select("id", change.alias("change"), changed_columns.alias("changed_columns"))
+    )

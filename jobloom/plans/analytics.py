@@ -1,20 +1,27 @@
 """Jobs that publish reports. Each edition replaces the one before it."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.operators import market, overview
-from jobloom.plans.inputs import postings_without_texts
-from jobloom.sources.schemas import RECORDS
+from jobloom.operators import market, overview, skills
+from jobloom.operators.fields import count_fields
+from jobloom.operators.market import Limits
+from jobloom.sources.schemas import POSTINGS, RECORDS
 from jobloom.sources.scratch import materialize
-from jobloom.sources.store import Store
+from jobloom.sources.store import Store, run_together
 
 
-def analytics_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Publish the quality report, the dashboard data and the market reports; return the last."""
+def analytics_run(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, limits: Limits = Limits()
+) -> DataFrame:
+    """Publish the quality report, the dashboard data and the market reports; return the last.
+
+    ``limits`` sets the lengths of the market reports, and the count that a pair of skills needs.
+    """
     store = Store(spark, data_dir, store_dir)
-    analytics_phase(store)
+    analytics_phase(store, limits)
     return store.report("market")
 
 
@@ -27,7 +34,7 @@ def data_quality_report(
     many titles repeat, and how often Finnish is required.
     """
     store = Store(spark, data_dir, store_dir)
-    report = overview.data_quality_report(postings_without_texts(store), store.read(RECORDS))
+    report = overview.data_quality_report(store.read(POSTINGS), store.read(RECORDS))
     store.commit(reports={"data_quality": report})
     return store.report("data_quality")
 
@@ -40,20 +47,29 @@ def dashboard_dataset(
     A charting tool needs only to filter on ``panel`` and sort by ``rank``.
     """
     store = Store(spark, data_dir, store_dir)
-    report = overview.dashboard_dataset(postings_without_texts(store), store.read(RECORDS))
+    report = overview.dashboard_dataset(store.read(POSTINGS), store.read(RECORDS))
     store.commit(reports={"dashboard": report})
     return store.report("dashboard")
 
 
-def analytics_phase(store: Store) -> None:
-    """Publish the three reports together, from one state of the tables and one scan of texts."""
-    needed = ("title", "company", "location", "body_text", "extraction_status")
-    postings = materialize(postings_without_texts(store).select(*needed))
-    records = store.read(RECORDS)
+def analytics_phase(
+    store: Store, limits: Limits = Limits(), more_reports: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Publish the three reports together. All but the pairs of skills come from one tally."""
+    postings, records = store.read(POSTINGS), store.read(RECORDS)
+    fields = {*market.MARKET_FIELDS, *overview.QUALITY_FIELDS, *overview.DASHBOARD_FIELDS}
+    counts, pairs = run_together(
+        store.spark,
+        [
+            lambda: materialize(count_fields(fields, postings, records)),
+            partial(skills.skill_cooccurrence, records, limits.min_pair_count, limits.pairs),
+        ],
+    )
     store.commit(
         reports={
-            "data_quality": partial(overview.data_quality_report, postings, records),
-            "market": partial(market.market_reports, postings, records),
-            "dashboard": partial(overview.dashboard_dataset, postings, records),
+            "market": partial(market.market_reports, counts, pairs, limits),
+            "data_quality": partial(overview.quality_figures, counts),
+            "dashboard": partial(overview.dashboard_figures, counts),
+            **(more_reports or {}),
         }
     )

@@ -9,25 +9,26 @@ from jobloom.plans.inputs import fetches, gazetteer, linked_pages
 from jobloom.sources.schemas import FETCH_LOG, POSTINGS
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store
+from jobloom.vocabulary import Board
 
 
-def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_links(spark: SparkSession, data_dir: str, *, board: Board = Board()) -> DataFrame:
     """Pull the advert links out of the listing pages, in the order in which they stand.
 
     Links are made absolute, and one that a page repeats is listed each time.
     """
-    return discovery.extract_links(linked_pages(Store(spark, data_dir)))
+    return discovery.extract_links(linked_pages(Store(spark, data_dir), board))
 
 
 def discovery_progress(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, board: Board = Board()
 ) -> DataFrame:
     """Tell when a crawl stops paying off, by counting the new addresses on each listing page.
 
     An address is new only where it is first seen in any crawl, and only if it is not stored.
     """
     store = Store(spark, data_dir, store_dir)
-    return discovery.discovery_progress(linked_pages(store), store.read(POSTINGS))
+    return discovery.discovery_progress(linked_pages(store, board), store.read(POSTINGS))
 
 
 def flag_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,21 +39,21 @@ def flag_blocked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.flag_blocked_pages(fetches(Store(spark, data_dir)))
 
 
-def extract_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_titles(spark: SparkSession, data_dir: str, *, board: Board = Board()) -> DataFrame:
     """Take the first heading of each answered page as its job title.
 
     It is not ``valid`` if it is very short or reads like an error message or a placeholder.
     """
-    return pages.extract_titles(fetches(Store(spark, data_dir)))
+    return pages.extract_titles(fetches(Store(spark, data_dir)), board)
 
 
-def classify_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_fetches(spark: SparkSession, data_dir: str, *, board: Board = Board()) -> DataFrame:
     """Sort the fetch log into outcomes, on which hydration and the crawl reports build.
 
     An answered page is 'ok', 'blocked' or 'bad_title'. Any other attempt is 'denied', 'retryable',
     'exhausted', 'error' or 'other'.
     """
-    outcomes = pages.classify_fetches(fetches(Store(spark, data_dir)))
+    outcomes = pages.classify_fetches(fetches(Store(spark, data_dir)), board)
     return outcomes.select(*FETCH_LOG.key, "url", "outcome")
 
 
@@ -82,14 +83,14 @@ def extract_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_company(fetches(store), gazetteer(store))
 
 
-def extract_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_location(spark: SparkSession, data_dir: str, *, board: Board = Board()) -> DataFrame:
     """Work out in which city the job on each answered page lies.
 
     ``source`` says whether the page stated it ('label'), only mentioned it ('scan'), or did
     neither.
     """
     store = Store(spark, data_dir)
-    return pages.extract_location(fetches(store), gazetteer(store))
+    return pages.extract_location(fetches(store), gazetteer(store, board))
 
 
 def extract_registry_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,39 +101,43 @@ def extract_registry_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_registry_id(fetches(Store(spark, data_dir)))
 
 
-def hydrate_pages(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def hydrate_pages(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, board: Board = Board()
+) -> DataFrame:
     """Parse every good page into the fields of a posting.
 
-    Writes the reports ``parsed_pages``, which is returned, and ``rejected_pages`` with reasons.
+    Writes the report ``parsed_pages``, in which the good ones have the ``outcome`` 'ok', and then
+    ``rejected_pages`` with the reasons of the others. Returns the good ones.
     """
     store = Store(spark, data_dir, store_dir)
-    read = pages.read_pages(fetches(store).where(was_answered()), gazetteer(store))
-    read = materialize(read.dropDuplicates(list(FETCH_LOG.key)))
-    good = F.col("outcome") == "ok"
-    store.commit(
-        reports={
-            "parsed_pages": read.where(good).drop("ts", "outcome", "reason"),
-            "rejected_pages": read.where(~good).select(*FETCH_LOG.key, "url", "reason", "title"),
-        }
-    )
-    return store.report("parsed_pages")
+    read = pages.read_pages(fetches(store).where(was_answered()), gazetteer(store, board), board)
+    store.commit(reports={"parsed_pages": read.drop("ts").distinct()})
+    parsed, good = store.report("parsed_pages"), F.col("outcome") == "ok"
+    rejected = parsed.where(~good).select(*FETCH_LOG.key, "url", "reason", "title")
+    store.commit(reports={"rejected_pages": rejected})
+    return parsed.where(good).drop("outcome", "reason")
 
 
 def failure_streaks(
-    spark: SparkSession, data_dir: str, *, threshold: int = crawl_health.BLOCK_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: int = crawl_health.BLOCK_THRESHOLD,
+    board: Board = Board(),
 ) -> DataFrame:
     """Look back at when crawls were shut out, as their unbroken runs of failed fetches.
 
     A run of ``threshold`` failures or more is a ``suspected_block``.
     """
-    outcomes = pages.classify_fetches(fetches(Store(spark, data_dir)))
+    outcomes = pages.classify_fetches(fetches(Store(spark, data_dir)), board)
     events = materialize(crawl_health.streak_events(outcomes))
     return crawl_health.failure_streaks(events, threshold)
 
 
-def crawl_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_success_rates(spark: SparkSession, data_dir: str, *, board: Board = Board()) -> DataFrame:
     """Tell which crawls were paced well, by the share of addresses that they got a good page of.
 
     ``throttled`` counts the attempts that the board turned away.
     """
-    return crawl_health.crawl_success_rates(pages.classify_fetches(fetches(Store(spark, data_dir))))
+    outcomes = pages.classify_fetches(fetches(Store(spark, data_dir)), board)
+    return crawl_health.crawl_success_rates(outcomes)

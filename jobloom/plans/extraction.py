@@ -3,8 +3,6 @@
 Unless a job is given a ``model``, the recorded replies of the data folder stand in for one.
 """
 
-import logging
-import math
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
@@ -18,30 +16,43 @@ from jobloom.operators import extraction
 from jobloom.operators.extraction import OUTCOME_COLUMNS, pending_extractions
 from jobloom.operators.inference import LiveModel, Model
 from jobloom.operators.prompts import system_prompt
-from jobloom.operators.shaping import stack, with_membership
+from jobloom.operators.shaping import with_membership
 from jobloom.operators.updates import restated_postings, with_status
 from jobloom.plans import DEFAULT_RUN_TIME, inputs
 from jobloom.sources.files import Location
-from jobloom.sources.language_models import ChatServer, KeywordReader
+from jobloom.sources.language_models import ChatServer
 from jobloom.sources.lookups import Roles
-from jobloom.sources.schemas import DEAD_LETTERS, PAGE_FIELDS, POSTINGS, RECORDS, STORED_TABLES
-from jobloom.sources.scratch import materialize, scratch_dir
+from jobloom.sources.schemas import (
+    DEAD_LETTERS,
+    PAGE_FIELDS,
+    POSTINGS,
+    RECORDS,
+    STORED_TABLES,
+    Table,
+)
+from jobloom.sources.scratch import scratch_dir, scratch_table
 from jobloom.sources.snapshots import back_up
-from jobloom.sources.store import Changes, Store
+from jobloom.sources.store import Store
 from jobloom.sources.tables import empty, scan
-from jobloom.vocabulary import DONE, FAILED, PENDING
+from jobloom.vocabulary import DONE, FAILED, PENDING, Board
 
 MODEL_URL_SETTING = "spark.jobloom.model.url"
 MODEL_NAME_SETTING = "spark.jobloom.model.name"
 MODEL_CALLS_SETTING = "spark.jobloom.model.callsPerTask"
 
+RUN_LOG = Table(
+    "extraction_runs",
+    "run_no int, job string, processed bigint, successful bigint, deduped bigint, failed bigint, "
+    "skipped bigint, model_calls bigint, pending_after bigint, records_after bigint, "
+    "dead_letters_after bigint",
+    key=("run_no",),
+)
+
 _RETRY_COLUMNS = (
     "id string, requeued boolean, outcome string, cause string, extraction_status string, "
     "standardized_role string, seniority string"
 )
 
-log = logging.getLogger(__name__)
-
 
 def extraction_queue(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, require_body: bool = False
@@ -75,13 +86,17 @@ def extract_insights(
     batch_size: int | None = None,
     max_batches: int | None = None,
     require_body: bool = False,
+    board: Board = Board(),
 ) -> DataFrame:
     """Give each pending posting a record or a dead letter, reusing the records of equal texts.
 
-    Returns each posting's outcome and record. See ``extract_phase`` for the options.
+    Returns each posting's outcome and record. ``require_body`` leaves shells in the queue. See
+    ``extract_phase`` for batches.
     """
     store = Store(spark, data_dir, store_dir)
-    return extract_phase(store, model, now, batch_size, max_batches, require_body)
+    queue = pending_extractions(store.read(POSTINGS), require_body)
+    job = "extract_insights"
+    return extract_phase(store, job, model, now, board, batch_size, max_batches, queue)
 
 
 def extract_with_live_model(
@@ -89,21 +104,19 @@ def extract_with_live_model(
     data_dir: str,
     store_dir: str | None = None,
     *,
+    model: LiveModel | None = None,
     now: datetime = DEFAULT_RUN_TIME,
     batch_size: int | None = None,
+    board: Board = Board(),
 ) -> DataFrame:
-    """Extract by cleaning, prompting and calling the model server once for each new text.
+    """Extract by cleaning, prompting and calling a language model once for each new text.
 
-    The session names the server in ``spark.jobloom.model.url`` and ``spark.jobloom.model.name``.
-    Without a server, only a trial run on a scratch store is allowed, and a keyword reader answers.
+    It is the given ``model``, or else the one that the session names in ``spark.jobloom.model.url``
+    and ``spark.jobloom.model.name``. Without either, the job refuses to run.
     """
     store = Store(spark, data_dir, store_dir)
-    if store_dir or spark.conf.get(MODEL_URL_SETTING, None):
-        model = served_model(store)
-    else:
-        log.warning("%s is not set: a keyword reader answers this trial run.", MODEL_URL_SETTING)
-        model = LiveModel(partial(KeywordReader, inputs.roles(store)))
-    return extract_phase(store, model, now, batch_size)
+    model = model or served_model(store)
+    return extract_phase(store, "extract_with_live_model", model, now, board, batch_size)
 
 
 def resume_extraction(
@@ -114,17 +127,18 @@ def resume_extraction(
     model: Model | None = None,
     now: datetime = DEFAULT_RUN_TIME,
     batch_size: int | None = None,
+    board: Board = Board(),
 ) -> DataFrame:
     """Extract one batch, by default the older half, then finish from the written tables alone.
 
     Returns the final state of every posting, which is that of an uninterrupted run.
     """
     store = Store(spark, data_dir, store_dir)
-    first_batch = batch_size or math.ceil(pending_extractions(store.read(POSTINGS)).count() / 2)
-    extract_phase(store, model, now, first_batch or 1, max_batches=1)
+    queue = None if batch_size else extraction.older_half(pending_extractions(store.read(POSTINGS)))
+    extract_phase(store, "resume_extraction", model, now, board, batch_size, 1, queue)
 
     restarted = Store(spark, data_dir, store.root)
-    extract_phase(restarted, model, now, batch_size)
+    extract_phase(restarted, "resume_extraction", model, now, board, batch_size)
     records = restarted.read(RECORDS).withColumn("has_record", F.lit(True))
     state = restarted.read(POSTINGS).join(records, "id", "left").fillna(False, ["has_record"])
     return with_membership(state, has_dead_letter=restarted.read(DEAD_LETTERS)).select(
@@ -140,24 +154,27 @@ def retry_failed(
     model: Model | None = None,
     now: datetime = DEFAULT_RUN_TIME,
     backup: bool = True,
+    board: Board = Board(),
 ) -> DataFrame:
     """Back up, requeue all failed postings, clear the dead letters and extract the whole queue.
 
-    Without any dead letter there is nothing to retry, and no table changes.
+    Without any dead letter there is nothing to retry, and only the run log changes.
     """
     store = Store(spark, data_dir, store_dir)
     if backup:
         back_up(store, now)
     dead_letters = store.read(DEAD_LETTERS)
     if dead_letters.isEmpty():
-        return empty(spark, _RETRY_COLUMNS)
+        nothing = empty(spark, _RETRY_COLUMNS)
+        _log_run(store, "retry_failed", nothing)
+        return nothing
     failed = store.read(POSTINGS).where(has_status(FAILED))
     store.commit(
         upsert={POSTINGS: with_status(failed, PENDING)},
         replace={DEAD_LETTERS: dead_letters.limit(0)},
     )
-    outcomes = with_membership(extract_phase(store, model, now), requeued=failed)
-    return outcomes.select(empty(spark, _RETRY_COLUMNS).columns)
+    outcomes = extract_phase(store, "retry_failed", model, now, board)
+    return with_membership(outcomes, requeued=failed).select(empty(spark, _RETRY_COLUMNS).columns)
 
 
 def extraction_run_summary(
@@ -171,6 +188,17 @@ def extraction_run_summary(
     return extraction.run_summary(outcomes)
 
 
+def extraction_run_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Show the extraction runs that have finished on the store, without starting one.
+
+    Each has its number, its job, the counts of its own outcomes, and the numbers of pending
+    postings, records and dead letters that it left.
+    """
+    return Store(spark, data_dir, store_dir).read(RUN_LOG)
+
+
 def replay_dead_letters(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -189,6 +217,7 @@ def recover_dead_letters(
     store_dir: str | None = None,
     *,
     now: datetime = DEFAULT_RUN_TIME,
+    board: Board = Board(),
 ) -> DataFrame:
     """Make records of the dead letters that pass today's validation, without any model call.
 
@@ -196,12 +225,14 @@ def recover_dead_letters(
     """
     store = Store(spark, data_dir, store_dir)
     postings, records, dead_letters = map(store.read, STORED_TABLES)
-    recovered = extraction.recovered_records(postings, records, dead_letters, inputs.roles(store))
-    recovered = materialize(with_status(recovered, DONE))
+    roles = inputs.roles(store, board)
+    recovered = extraction.recovered_records(postings, records, dead_letters, roles)
+    recovered = scratch_table(with_status(recovered, DONE), "recovered")
     new_records = extraction.new_records(recovered, now)
     store.commit(
-        upsert={POSTINGS: restated_postings(postings, recovered), RECORDS: new_records},
-        replace={DEAD_LETTERS: dead_letters.join(recovered, "id", "left_anti")},
+        upsert={POSTINGS: restated_postings(postings, recovered)},
+        append={RECORDS: new_records},
+        delete={DEAD_LETTERS: recovered},
     )
     return new_records
 
@@ -218,51 +249,71 @@ def served_model(store: Store) -> LiveModel:
 
 def extract_phase(
     store: Store,
+    job: str,
     model: Model | None = None,
     now: datetime = DEFAULT_RUN_TIME,
+    board: Board = Board(),
     batch_size: int | None = None,
     max_batches: int | None = None,
-    require_body: bool = False,
+    queue: DataFrame | None = None,
 ) -> DataFrame:
-    """Work off the queue and return the outcomes.
+    """Work off the ``queue``, by default all pending postings, log the run, and give the outcomes.
 
     With a ``batch_size`` the oldest postings go first and each batch is a commit of its own, so
     a stop loses at most one batch of model calls. ``max_batches`` leaves the rest for a later run.
-    ``require_body`` leaves shells in the queue.
     """
     if any(limit is not None and limit < 1 for limit in (batch_size, max_batches)):
         raise ValueError("batch_size and max_batches must be at least 1.")
-    model, roles = model or inputs.recorded_model(store), inputs.roles(store)
-    queue = pending_extractions(store.read(POSTINGS), require_body)
+    model, roles = model or inputs.recorded_model(store), inputs.roles(store, board)
+    queue = pending_extractions(store.read(POSTINGS)) if queue is None else queue
+    batches = [queue] if batch_size is None else _batches(store, queue, batch_size)
+
+    folder = scratch_dir(store.spark, "outcomes")
+    for number, batch in enumerate(islice(batches, max_batches)):
+        planned = extraction.extract(batch, store.read(POSTINGS), store.read(RECORDS), model, roles)
+        planned.write.parquet(f"{folder}/batch={number}")
+        reader = store.spark.read.schema(planned.schema)
+        store.commit(**extraction_changes(batch, reader.parquet(f"{folder}/batch={number}"), now))
+    outcomes = reader.parquet(folder).select(*OUTCOME_COLUMNS)
+    _log_run(store, job, outcomes)
+    return outcomes
+
+
+def extraction_changes(queue: DataFrame, outcomes: DataFrame, now: datetime) -> dict[str, dict]:
+    """What to ``append`` to and ``upsert`` into the three tables for queued postings' outcomes."""
+    return {
+        "append": {RECORDS: extraction.new_records(outcomes, now)},
+        "upsert": {
+            POSTINGS: restated_postings(pending_extractions(queue), outcomes),
+            DEAD_LETTERS: extraction.new_dead_letters(outcomes, now),
+        },
+    }
 
-    def run(batch: DataFrame, postings: DataFrame, records: DataFrame) -> DataFrame:
-        outcomes = materialize(extraction.extract(batch, postings, records, model, roles))
-        store.commit(upsert=extraction_changes(batch, outcomes, now))
-        return outcomes.select(*OUTCOME_COLUMNS)
 
-    if batch_size is None:
-        return run(queue, store.read(POSTINGS), store.read(RECORDS))
-    return stack(
-        run(batch, *extraction.relevant_to(batch, store.read(POSTINGS), store.read(RECORDS)))
-        for batch in islice(_batches(queue, store.read(RECORDS), batch_size), max_batches)
+def _log_run(store: Store, job: str, outcomes: DataFrame) -> None:
+    counts = extraction.run_summary(
+        outcomes,
+        pending_after=pending_extractions(store.read(POSTINGS)),
+        records_after=store.read(RECORDS),
+        dead_letters_after=store.read(DEAD_LETTERS),
+        earlier_runs=store.read(RUN_LOG),
     )
+    row = counts.withColumns({"run_no": (counts.earlier_runs + 1).cast("int"), "job": F.lit(job)})
+    store.commit(append={RUN_LOG: row})
 
 
-def extraction_changes(queue: DataFrame, outcomes: DataFrame, now: datetime) -> Changes:
-    """The rows to upsert into the three tables for the outcomes of queued postings."""
-    return {
-        POSTINGS: restated_postings(queue, outcomes),
-        RECORDS: extraction.new_records(outcomes, now),
-        DEAD_LETTERS: extraction.new_dead_letters(outcomes, now),
-    }
+def _batches(store: Store, queue: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The queue in batches, each of which reads and rewrites only files of its own.
 
-
-def _batches(queue: DataFrame, records: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The queue in batches. It is written out once, so that each batch reads only its own rows."""
-    spark = queue.sparkSession
-    numbered = queue.join(extraction.batch_numbers(queue, records, size), "id")
+    For that the queue is written out by batch once, and then stored again in that order.
+    """
+    spark = store.spark
+    numbered = queue.join(extraction.batch_numbers(queue, store.read(RECORDS), size), "id")
     folder = scratch_dir(spark, "queue")
     numbered.hint("rebalance", "batch_no").write.partitionBy("batch_no").parquet(folder)
     count = sum(name.startswith("batch_no=") for name in Location(spark, folder).children())
+    if count > 1:
+        in_order = scan(spark, POSTINGS.schema, [folder]).repartitionByRange("scraped_at", "id")
+        store.commit(upsert={POSTINGS: in_order})
     for paths in [[f"{folder}/batch_no={number + 1}"] for number in range(count)] or [[]]:
         yield scan(spark, POSTINGS.schema, paths)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators import overview
 from jobloom.operators.inference import Model
+from jobloom.operators.market import Limits
 from jobloom.plans import DEFAULT_RUN_TIME
 from jobloom.plans.analytics import analytics_phase
 from jobloom.plans.extraction import extract_phase
@@ -16,6 +17,7 @@ from jobloom.plans.scrape import scrape_phase
 from jobloom.sources.schemas import POSTINGS, RECORDS, STORED_TABLES
 from jobloom.sources.snapshots import back_up
 from jobloom.sources.store import Store
+from jobloom.vocabulary import Board
 
 PHASES = ("scrape", "extract", "analytics")
 
@@ -40,6 +42,8 @@ def full_run(
     now: datetime = DEFAULT_RUN_TIME,
     batch_size: int | None = None,
     backup: bool = True,
+    board: Board = Board(),
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Back up, then scrape, extract and report, or run only some of these ``phases``.
 
@@ -55,9 +59,9 @@ def full_run(
         store.commit(replace=absent)
 
     steps = {
-        "scrape": lambda: scrape_phase(store),
-        "extract": lambda: extract_phase(store, model, now, batch_size),
-        "analytics": lambda: analytics_phase(store),
+        "scrape": lambda: scrape_phase(store, board),
+        "extract": lambda: extract_phase(store, "full_run", model, now, board, batch_size),
+        "analytics": lambda: analytics_phase(store, limits),
     }
     for phase in sorted(set(phases), key=PHASES.index):
         started = time.monotonic()

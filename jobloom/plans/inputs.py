@@ -2,36 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from jobloom.functions.postings import text_marker
-from jobloom.operators.discovery import links_by_page
+from jobloom.operators.discovery import page_links
 from jobloom.operators.inference import RecordedModel
 from jobloom.sources.lookups import Gazetteer, Roles
-from jobloom.sources.schemas import (
-    FETCH_LOG,
-    LISTING_PAGES,
-    MODEL_REPLIES,
-    PLACE_NAMES,
-    POSTINGS,
-    ROLE_NAMES,
-)
+from jobloom.sources.schemas import FETCH_LOG, LISTING_PAGES, MODEL_REPLIES, PLACE_NAMES, ROLE_NAMES
 from jobloom.sources.store import Store
 from jobloom.sources.tables import spread
+from jobloom.vocabulary import Board
 
 
-def gazetteer(store: Store) -> Gazetteer:
-    return Gazetteer.load(store.feed(PLACE_NAMES))
+def gazetteer(store: Store, board: Board = Board()) -> Gazetteer:
+    return Gazetteer.load(store.feed(PLACE_NAMES), board)
 
 
-def roles(store: Store) -> Roles:
-    return Roles.load(store.feed(ROLE_NAMES))
+def roles(store: Store, board: Board = Board()) -> Roles:
+    return Roles.load(store.feed(ROLE_NAMES), board)
 
 
-def postings_without_texts(store: Store) -> DataFrame:
-    return store.read(POSTINGS, body_text=text_marker())
-
-
-def linked_pages(store: Store) -> DataFrame:
-    return links_by_page(spread(store.feed(LISTING_PAGES)))
+def linked_pages(store: Store, board: Board = Board()) -> DataFrame:
+    return page_links(spread(store.feed(LISTING_PAGES)), board)
 
 
 def fetches(store: Store) -> DataFrame:

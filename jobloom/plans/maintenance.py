@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.postings import content_key, has_status, is_hydrated, text_hash
 from jobloom.operators import integrity, migration, updates
+from jobloom.operators.duplicates import redundant_postings
+from jobloom.operators.market import Limits
 from jobloom.operators.shaping import side_by_side, stack
 from jobloom.plans import DEFAULT_RUN_TIME
+from jobloom.plans.analytics import analytics_phase
 from jobloom.sources.schemas import (
     DEAD_LETTERS,
     FLAT_RECORDS,
@@ -20,12 +23,14 @@ from jobloom.sources.schemas import (
     STORED_TABLES,
     Table,
 )
-from jobloom.sources.scratch import materialize, scratch_dir
-from jobloom.sources.snapshots import open_snapshot, run_name, save_snapshot
+from jobloom.sources.scratch import materialize, scratch_dir, scratch_table
+from jobloom.sources.snapshots import back_up, open_snapshot, run_name, save_snapshot
 from jobloom.sources.store import Changes, Store
 from jobloom.sources.tables import conform, scan
 from jobloom.vocabulary import PENDING
 
+_LONG_TEXTS = ("body_text", "raw_output")
+
 
 def reset_extraction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Start extraction over, as after a change of model or prompt. Scraped text is kept.
@@ -80,24 +85,60 @@ def back_up_store(
 def restore_snapshot(
     spark: SparkSession, data_dir: str, store_dir: str, *, run_id: str
 ) -> DataFrame:
-    """Make the three tables what they were in a snapshot, and return a summary of it."""
+    """Make the three tables what they were in a saved run, undoing all that happened since.
+
+    An unknown or incomplete run is refused. No saved run changes, and nothing is copied. Returns
+    all rows of the three tables as they are now, each with its ``table_name``.
+    """
     store = Store(spark, data_dir, store_dir)
-    snapshot = open_snapshot(store, run_id)
-    store.commit(replace={table: snapshot.read(table) for table in STORED_TABLES})
-    return describe_snapshot(store, run_id)
+    store.commit(tables_of=open_snapshot(store, run_id))
+    return stack(store.read(table).select(_table_name(table), "*") for table in STORED_TABLES)
 
 
-def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rewrite every table with its appends and upserts folded in, so that reading is a plain scan.
+def compare_snapshots(
+    spark: SparkSession, data_dir: str, store_dir: str, *, run_id: str, to_run_id: str
+) -> DataFrame:
+    """Show what happened to postings, records and dead letters from one saved run to another.
 
-    Pending postings are written apart from the others, which lets scans of the queue skip the
-    rest. Returns a summary of the tables, whose content does not change.
+    Each row that differs was 'added', 'removed' or 'changed', the last with its
+    ``changed_columns``. An unknown or incomplete run is refused.
     """
     store = Store(spark, data_dir, store_dir)
-    tables = {table: store.read(table) for table in store.tables()}
-    by_status = map(tables[POSTINGS].where, (has_status(PENDING), ~has_status(PENDING)))
-    store.commit(replace={**tables, POSTINGS: stack(by_status)})
-    return _describe(store)
+    before, after = open_snapshot(store, run_id), open_snapshot(store, to_run_id)
+
+    def changes(table: Table) -> DataFrame:
+        found = updates.row_changes(before.read(table), after.read(table), _LONG_TEXTS)
+        return found.select(_table_name(table), "*")
+
+    return stack(map(changes, STORED_TABLES))
+
+
+def purge_duplicates(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    dedup_key: str = "title",
+    policy: str = "prefer_finnish",
+    limits: Limits = Limits(),
+    now: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Back up, delete duplicate postings with their records and dead letters, and report anew.
+
+    The survivors are those of ``dedupe_postings`` under ``dedup_key`` and ``policy``. The reports
+    are those of ``analytics_run``, and ``deduplication`` beside them states that key and policy.
+    Returns each deleted row's ``table_name`` and ``id``, with the ``survivor_id`` of its group.
+    """
+    store = Store(spark, data_dir, store_dir)
+    before = {table: store.read(table) for table in STORED_TABLES}
+    redundant = redundant_postings(before[POSTINGS], before[RECORDS], dedup_key, policy)
+    redundant = scratch_table(redundant, "redundant")
+    back_up(store, now)
+    store.commit(delete=dict.fromkeys(STORED_TABLES, redundant))
+    choice = spark.sql("select :k as dedup_key, :p as policy", {"k": dedup_key, "p": policy})
+    analytics_phase(store, limits, {"deduplication": choice})
+    given = stack(rows.select(_table_name(table), "id") for table, rows in before.items())
+    return given.join(redundant, "id").select("table_name", "id", "survivor_id")
 
 
 def backfill_content_hashes(
@@ -121,7 +162,7 @@ def set_status(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     """
     store = Store(spark, data_dir, store_dir)
     postings, changes = store.read(POSTINGS), store.feed(STATUS_CHANGES)
-    final = materialize(updates.final_statuses(changes))
+    final = scratch_table(updates.final_statuses(changes), "statuses")
     store.commit(
         upsert={POSTINGS: updates.restated_postings(postings, final)},
         reports={"refused_status_changes": changes.where(~updates.is_valid_change()).distinct()},

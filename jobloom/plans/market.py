@@ -1,48 +1,67 @@
-"""Reports on what the market asks for. They change nothing."""
+"""Reports on what the market asks for. They change nothing.
+
+Where a job takes a ``limit``, the length that its description names is the default.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.operators import market, skills
+from jobloom.operators.market import Limits
 from jobloom.plans.inputs import gazetteer
 from jobloom.sources.schemas import POSTINGS, RECORDS
 from jobloom.sources.store import Store
+from jobloom.vocabulary import Board
 
 
-def top_skills(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def top_skills(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, limit: int = Limits.skills
+) -> DataFrame:
     """Answer the main question: which ten skills do adverts mention most?
 
     Spoken languages are left out, since they have fields of their own. Every mention counts, and
     ``pct`` is out of the records that have a list of skills.
     """
-    return market.top_skills(Store(spark, data_dir, store_dir).read(RECORDS))
+    return market.top_skills(Store(spark, data_dir, store_dir).read(RECORDS), limit)
 
 
-def top_tools(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def top_tools(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, limit: int = Limits.tools
+) -> DataFrame:
     """Name the ten frameworks and tools that adverts mention most.
 
     Every mention counts, and ``pct`` is out of the records that have a list of tools.
     """
-    return market.top_tools(Store(spark, data_dir, store_dir).read(RECORDS))
+    return market.top_tools(Store(spark, data_dir, store_dir).read(RECORDS), limit)
 
 
 def top_skills_by_seniority(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    limit: int = Limits.skills_per_tier,
 ) -> DataFrame:
     """Compare what is asked of juniors, mids, seniors and leads, by five skills for each.
 
     Records of any other seniority are left out. Spoken languages count here.
     """
-    return market.top_skills_by_seniority(Store(spark, data_dir, store_dir).read(RECORDS))
+    return market.top_skills_by_seniority(Store(spark, data_dir, store_dir).read(RECORDS), limit)
 
 
 def skill_cooccurrence(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    limit: int = Limits.pairs,
+    min_count: int = Limits.min_pair_count,
 ) -> DataFrame:
     """Show which skills go together, as the twenty pairs that share a list most often.
 
-    A pair needs a count of five to appear, and ``pct`` is out of all records.
+    A pair needs a count of ``min_count`` to appear, and ``pct`` is out of all records.
     """
-    return skills.skill_cooccurrence(Store(spark, data_dir, store_dir).read(RECORDS))
+    records = Store(spark, data_dir, store_dir).read(RECORDS)
+    return skills.skill_cooccurrence(records, min_count, limit)
 
 
 def approx_frequent_skill_pairs(
@@ -88,14 +107,18 @@ def category_distributions(
 
 
 def geographic_distribution(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    limit: int = Limits.locations,
 ) -> DataFrame:
     """Show where the jobs are, as the fifteen commonest locations.
 
     Locations count as they are spelt, so run ``remap_places`` first to merge variants. ``pct`` is
     out of all postings with a known location.
     """
-    return market.geographic_distribution(Store(spark, data_dir, store_dir).read(POSTINGS))
+    return market.geographic_distribution(Store(spark, data_dir, store_dir).read(POSTINGS), limit)
 
 
 def monthly_skill_trends(
@@ -121,11 +144,12 @@ def employer_concentration(
 
 
 def role_city_breakdown(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, board: Board = Board()
 ) -> DataFrame:
     """Cross roles with cities, counting the remote, junior and Finnish-speaking jobs in each.
 
     ``grain`` tells the cells from the subtotals, in which '*' stands for all roles or all cities.
     """
     store = Store(spark, data_dir, store_dir)
-    return market.role_city_breakdown(store.read(POSTINGS), store.read(RECORDS), gazetteer(store))
+    places = gazetteer(store, board)
+    return market.role_city_breakdown(store.read(POSTINGS), store.read(RECORDS), places)

@@ -5,19 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from jobloom.operators import places
 from jobloom.plans.inputs import gazetteer
 from jobloom.sources.schemas import POSTINGS
-from jobloom.sources.scratch import materialize
+from jobloom.sources.scratch import scratch_table
 from jobloom.sources.store import Store
+from jobloom.vocabulary import Board
 
 _CHANGE_COLUMNS = ("id", "old_location", "location", "changed")
 
 
-def normalize_places(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def normalize_places(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, board: Board = Board()
+) -> DataFrame:
     """Look up the city behind every spelling of a location that is stored.
 
     Addresses, lists and aliases come down to one name of the gazetteer; foreign places to
     'Unknown'.
     """
-    return _place_map(Store(spark, data_dir, store_dir)).select("location", "city")
+    return _place_map(Store(spark, data_dir, store_dir), board).select("location", "city")
 
 
 def tidy_places(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -26,19 +29,21 @@ def tidy_places(spark: SparkSession, data_dir: str, store_dir: str | None = None
 
 
 def normalization_audit(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, board: Board = Board()
 ) -> DataFrame:
     """Preview ``remap_places``: how many spellings and postings would fold into each city."""
-    return places.normalization_audit(_place_map(Store(spark, data_dir, store_dir)))
+    return places.normalization_audit(_place_map(Store(spark, data_dir, store_dir), board))
 
 
-def remap_places(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def remap_places(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, board: Board = Board()
+) -> DataFrame:
     """Rewrite every stored location to its canonical city, and return each posting's old and new.
 
     Also writes the reports ``changed_places`` and ``postings_per_city``.
     """
     store = Store(spark, data_dir, store_dir)
-    mapping = materialize(_place_map(store))
+    mapping = scratch_table(_place_map(store, board), "place-map")
     remapped = places.apply_place_map(store.read(POSTINGS), mapping)
     reports = {
         "changed_places": places.changed_places(mapping),
@@ -56,7 +61,7 @@ def remap_places_scoped(
     Also writes the reports ``changed_places`` and ``location_totals``.
     """
     store = Store(spark, data_dir, store_dir)
-    mapping = materialize(places.tidy_place_map(store.read(POSTINGS)))
+    mapping = scratch_table(places.tidy_place_map(store.read(POSTINGS)), "place-map")
     remapped = places.apply_place_map(store.read(POSTINGS), mapping)
     reports = {
         "changed_places": places.changed_places(mapping),
@@ -83,5 +88,5 @@ def location_totals(spark: SparkSession, data_dir: str, store_dir: str | None =
     return places.location_totals(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
-def _place_map(store: Store) -> DataFrame:
-    return places.place_map(store.read(POSTINGS), gazetteer(store))
+def _place_map(store: Store, board: Board) -> DataFrame:
+    return places.place_map(store.read(POSTINGS), gazetteer(store, board))

@@ -1,5 +1,7 @@
 """Jobs for the single steps around the model: what goes into it, and what comes out."""
 
+import hashlib
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +13,16 @@ from jobloom.operators.inference import ModelFactory, infer
 from jobloom.plans import DEFAULT_RUN_TIME, inputs
 from jobloom.sources.language_models import LengthProbe
 from jobloom.sources.schemas import DEAD_LETTERS, POSTINGS, RECORDS, Table
-from jobloom.sources.scratch import materialize
+from jobloom.sources.scratch import materialize, scratch_table
 from jobloom.sources.store import Store
 from jobloom.sources.tables import spread
-from jobloom.vocabulary import DONE, FAILED
+from jobloom.vocabulary import DONE, FAILED, Board
 
-INFERRED_REPLIES = Table("inferred_replies", "id string, reply string")
+INFERRED_REPLIES = Table(
+    "inferred_replies",
+    "id string, model string, prompt_digest string, reply string",
+    key=("id", "model"),
+)
 
 
 def clean_text(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -44,20 +50,25 @@ def infer_batch(
     store_dir: str | None = None,
     *,
     make_model: ModelFactory = LengthProbe,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Run a model over the excerpts of pending postings. A failing call costs only its own reply.
 
-    Replies are kept in the table ``inferred_replies``; a second run asks only where one is
-    missing. The default model is a probe that tells whether an excerpt is fit to be sent.
+    Replies are kept in the table ``inferred_replies``, and one is used again only for the same
+    excerpt and the same ``model_name``. That is by default derived from ``make_model`` if it is a
+    class, or a ``partial`` of one; any other model counts as a new one each time. The default
+    model is a probe that tells whether an excerpt is fit to be sent.
     """
     store = Store(spark, data_dir, store_dir)
-    answered = store.read(INFERRED_REPLIES).dropna()
-    excerpts = prompts.with_excerpts(_queue(store).join(answered, "id", "left_anti"))
-    inferred = infer(materialize(excerpts.select("id", "excerpt")), "excerpt", make_model)
-    store.commit(upsert={INFERRED_REPLIES: inferred})
-    pending = pending_extractions(store.read(POSTINGS))
-    stored = store.read(INFERRED_REPLIES).join(pending, "id", "left_semi")
-    return stored.withColumn("failed", F.col("reply").isNull())
+    key = ["id", "model", "prompt_digest"]
+    name = F.lit(model_name or _name_of(make_model))
+    excerpts = prompts.with_excerpts(_queue(store))
+    excerpts = excerpts.withColumns({"model": name, "prompt_digest": F.sha2("excerpt", 256)})
+    asked = scratch_table(excerpts.select(*key, "excerpt"), "excerpts")
+    unanswered = asked.join(store.read(INFERRED_REPLIES).dropna(), key, "left_anti")
+    store.commit(upsert={INFERRED_REPLIES: infer(unanswered, "excerpt", make_model)})
+    stored = store.read(INFERRED_REPLIES).join(asked, key, "left_semi")
+    return stored.select("id", "reply", F.col("reply").isNull().alias("failed"))
 
 
 def validate_replies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -86,14 +97,14 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def override_seniority(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, board: Board = Board()
 ) -> DataFrame:
     """Let job titles settle the seniority that the model left vague, without changing any table.
 
     Titles often say 'trainee' or 'päällikkö' where the model answers 'Mid' or 'Unknown'.
     """
     store = Store(spark, data_dir, store_dir)
-    return replies.override_seniority(store.read(POSTINGS), store.read(RECORDS))
+    return replies.override_seniority(store.read(POSTINGS), store.read(RECORDS), board)
 
 
 def upsert_insights(
@@ -132,13 +143,20 @@ def upsert_failures(
     return merged.select("id", "action", "raw_output", cause, "failed_at", "extraction_status")
 
 
+def _name_of(make_model: ModelFactory) -> str:
+    """A digest of how the model is made, unless that would not tell it from another."""
+    description = repr(make_model)
+    is_anonymous = " at 0x" in description or "<locals>" in description
+    return uuid.uuid4().hex if is_anonymous else hashlib.sha256(description.encode()).hexdigest()
+
+
 def _queue(store: Store) -> DataFrame:
     return pending_extractions(spread(store.read(POSTINGS)))
 
 
 def _merge(store: Store, table: Table, delivery: DataFrame, status: str) -> DataFrame:
     """Publish the delivered rows together with the new status of their postings."""
-    before, delivery = store.read(table), materialize(delivery)
+    before, delivery = store.read(table), scratch_table(delivery, "delivery")
     statuses = updates.with_status(delivery, status)
     postings = updates.restated_postings(store.read(POSTINGS), statuses)
     store.commit(upsert={table: delivery, POSTINGS: postings})

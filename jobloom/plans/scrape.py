@@ -3,43 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.postings import is_hydrated
 from jobloom.operators import discovery, hydration, overview
-from jobloom.operators.shaping import stack
-from jobloom.plans.inputs import fetches, gazetteer, linked_pages, postings_without_texts
+from jobloom.operators.shaping import with_membership
+from jobloom.plans.inputs import fetches, gazetteer, linked_pages
 from jobloom.sources.schemas import PAGE_FIELDS, POSTINGS, RECORDS
 from jobloom.sources.scratch import materialize
 from jobloom.sources.store import Store
+from jobloom.sources.tables import scan
+from jobloom.vocabulary import Board
 
 
 def discover_postings(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, canonicalize: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    canonicalize: bool = False,
+    board: Board = Board(),
 ) -> DataFrame:
     """Add a pending shell for each advert address that is not stored yet, and return those.
 
     With ``canonicalize``, an add-to-favourites link no longer makes a second posting.
     """
-    return _discover(Store(spark, data_dir, store_dir), canonicalize)
+    return _discover(Store(spark, data_dir, store_dir), board, canonicalize)
 
 
-def hydrate_postings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def hydrate_postings(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, board: Board = Board()
+) -> DataFrame:
     """Fill shells from their fetched pages, and fail those whose retries ran out.
 
     Returns every posting that was a shell, as it is now, and whether it was ``filled``.
     """
     store = Store(spark, data_dir, store_dir)
-    shells = _hydrate(store, store.read(POSTINGS))
+    shells = materialize(_hydrated_shells(store, board))
+    _store_shells(store, shells)
     return shells.select("id", "filled", *PAGE_FIELDS, "scraped_at", "extraction_status")
 
 
-def scrape_run(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def scrape_run(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, board: Board = Board()
+) -> DataFrame:
     """Discover, then hydrate, then write the ``crawl_summary`` report.
 
     Returns the whole postings table, with the postings that this run discovered marked ``is_new``.
     """
     store = Store(spark, data_dir, store_dir)
-    untouched = store.read(POSTINGS).where(is_hydrated()).withColumn("is_new", F.lit(False))
-    postings = stack([untouched, scrape_phase(store)])
+    discovered = scrape_phase(store, board)
+    postings = with_membership(store.read(POSTINGS), is_new=discovered)
     return postings.select("id", "url", "is_new", *PAGE_FIELDS, "scraped_at", "extraction_status")
 
 
@@ -63,27 +74,26 @@ def canonicalize_urls(
     return discovery.canonicalize_urls(Store(spark, data_dir, store_dir).read(POSTINGS))
 
 
-def scrape_phase(store: Store) -> DataFrame:
-    """Run the three steps of a scrape, each as a commit of its own.
-
-    Returns what became of all shells, stored or ``is_new``.
-    """
-    stored = store.read(POSTINGS).withColumn("is_new", F.lit(False))
-    discovered = _discover(store).withColumn("is_new", F.lit(True))
-    shells = _hydrate(store, stack([stored, discovered]))
-    summary = overview.crawl_summary(postings_without_texts(store), store.read(RECORDS))
+def scrape_phase(store: Store, board: Board = Board()) -> DataFrame:
+    """Run the three steps of a scrape, each as a commit of its own. Returns the new shells."""
+    discovered = _discover(store, board)
+    _store_shells(store, _hydrated_shells(store, board))
+    summary = overview.crawl_summary(store.read(POSTINGS), store.read(RECORDS))
     store.commit(reports={"crawl_summary": summary})
-    return shells
+    return discovered
+
+
+def _discover(store: Store, board: Board, canonicalize: bool = False) -> DataFrame:
+    sightings = discovery.first_sightings(linked_pages(store, board), canonicalize)
+    shells = discovery.new_shells(sightings, store.read(POSTINGS))
+    folder = store.commit(append={POSTINGS: shells})[POSTINGS]
+    return scan(store.spark, POSTINGS.schema, [folder]).select(shells.columns)
 
 
-def _discover(store: Store, canonicalize: bool = False) -> DataFrame:
-    sightings = discovery.first_sightings(linked_pages(store), canonicalize)
-    shells = materialize(discovery.new_shells(sightings, store.read(POSTINGS)))
-    store.commit(append={POSTINGS: shells})
-    return shells
+def _hydrated_shells(store: Store, board: Board) -> DataFrame:
+    places = gazetteer(store, board)
+    return hydration.hydrate_shells(store.read(POSTINGS), fetches(store), places, board)
 
 
-def _hydrate(store: Store, postings: DataFrame) -> DataFrame:
-    shells = materialize(hydration.hydrate_shells(postings, fetches(store), gazetteer(store)))
+def _store_shells(store: Store, shells: DataFrame) -> None:
     store.commit(upsert={POSTINGS: shells.where(F.col("filled") | F.col("gave_up"))})
-    return shells

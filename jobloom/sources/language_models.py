@@ -1,24 +1,12 @@
-"""Models for ``infer`` and ``LiveModel``: a client for a model server, and two for dry runs.
+"""Models for ``infer`` and ``LiveModel``: a client for a model server, and a probe of inputs.
 
 Each is a picklable object that answers one prompt when it is called.
 """
 
 import json
-import re
 import urllib.request
-from collections.abc import Iterable
 from dataclasses import dataclass
 
-from jobloom.sources.lookups import Roles
-from jobloom.vocabulary import (
-    EXPERIENCE_BRACKETS,
-    NOT_SPECIFIED,
-    OTHER_ROLE,
-    SENIORITY_TIERS,
-    UNKNOWN,
-    WORK_ARRANGEMENTS,
-)
-
 
 @dataclass(frozen=True)
 class ChatServer:
@@ -51,34 +39,6 @@ class ChatServer:
             return json.load(response)["choices"][0]["message"]["content"]
 
 
-@dataclass(frozen=True)
-class KeywordReader:
-    """Not a language model: it spots category names in the prompt, and never finds a skill.
-
-    It lets the live path be rehearsed, and its calls be counted, where no server is at hand.
-    """
-
-    roles: Roles
-
-    def __call__(self, prompt: str) -> str:
-        words = _spaced_words(prompt)
-
-        def spot(names: Iterable[str], fallback: str) -> str:
-            return next((name for name in names if _spaced_words(name) in words), fallback)
-
-        answer = {
-            "standardized_role": spot([*self.roles.names, *self.roles.aliases], OTHER_ROLE),
-            "seniority": spot(SENIORITY_TIERS, UNKNOWN),
-            "skills": [],
-            "frameworks_tools": [],
-            "is_english": len(re.findall("[äö]", prompt)) * 100 < len(prompt),
-            "finnish_language_required": " fluent finnish " in words,
-            "years_experience_required": spot(EXPERIENCE_BRACKETS, NOT_SPECIFIED),
-            "remote_work_available": spot(WORK_ARRANGEMENTS, NOT_SPECIFIED),
-        }
-        return json.dumps(answer)
-
-
 class LengthProbe:
     """Tells the length of each input, and fails on those that are empty or still hold a '<'."""
 
@@ -86,7 +46,3 @@ class LengthProbe:
         if not prompt or "<" in prompt:
             raise ValueError("The input is empty or may hold markup.")
         return f' {{"chars":{len(prompt)}}}\n'
-
-
-def _spaced_words(text: str) -> str:
-    return re.sub(r"[^\w+-]+", " ", f" {text.lower()} ")

@@ -1,9 +1,12 @@
 """The two hand-kept lists, of places and of roles, which become constants in expressions."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 
+from jobloom.vocabulary import PLACE_ENDINGS, SENIORITY_KEYWORDS, Board
+
 # The lists do not grow with the data. Anything longer is taken for the wrong table.
 MAX_ENTRIES = 20_000
 
@@ -16,9 +19,10 @@ class Gazetteer:
     aliases: dict[str, str] = field(default_factory=dict)
     foreign: tuple[str, ...] = ()
     scan_order: tuple[str, ...] = ()
+    endings: Sequence[str] = PLACE_ENDINGS
 
     @classmethod
-    def load(cls, place_names: DataFrame) -> "Gazetteer":
+    def load(cls, place_names: DataFrame, board: Board = Board()) -> "Gazetteer":
         places = _entries(place_names)
         scanned = sorted((p.scan_rank, p.place_name) for p in places if p.scan_rank is not None)
 
@@ -30,26 +34,29 @@ class Gazetteer:
             aliases={p.place_name: p.official_name for p in of_kind("alias")},
             foreign=tuple(p.place_name.lower() for p in of_kind("foreign")),
             scan_order=tuple(name for _, name in scanned),
+            endings=board.place_endings,
         )
 
 
 @dataclass(frozen=True)
 class Roles:
-    """The standard roles, each with its description for prompts, and their lower-case aliases."""
+    """The standard roles with their descriptions and aliases, and the title words of each tier."""
 
     hints: dict[str, str | None] = field(default_factory=dict)
     aliases: dict[str, str] = field(default_factory=dict)
+    title_keywords: Mapping[str, Sequence[str]] = field(default_factory=SENIORITY_KEYWORDS.copy)
 
     @property
     def names(self) -> list[str]:
         return list(self.hints)
 
     @classmethod
-    def load(cls, role_names: DataFrame) -> "Roles":
+    def load(cls, role_names: DataFrame, board: Board = Board()) -> "Roles":
         roles = _entries(role_names)
         return cls(
             hints={r.role_name: r.role_hint for r in roles if r.role_kind == "role"},
             aliases={r.role_name: r.standardized_role for r in roles if r.role_kind == "alias"},
+            title_keywords=board.title_keywords,
         )
 
 

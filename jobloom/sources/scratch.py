@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,16 +35,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet, so that readers scan only the columns they need.
+    """Like ``materialize``, but as Parquet: readers can prune it, and joins know its size."""
+    folder = scratch_dir(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    The shuffle files that led to the table are released as soon as it is complete.
-    """
-    spark = rows.sparkSession
-    folder = scratch_dir(spark, label)
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark frees the shuffle files of each query at its end, not at some later time."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder)
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,4 +1,4 @@
-"""Full copies of the stored tables under a run name.
+"""The stored tables as they once were, under a run name.
 
 Each snapshot is a store of its own, so any job can read it or carry on from it.
 """
@@ -39,10 +39,14 @@ def list_snapshots(store: Store) -> list[str]:
 
 
 def back_up(store: Store, now: datetime) -> str:
-    """Save the current state ahead of a job, unless an earlier try of that job already did."""
+    """Save the current state ahead of a job, unless an earlier try of that job already did.
+
+    The files of a store never change, so this only lists them and copies nothing.
+    """
     run_id = f"{run_name(now)}_v{store.version}"
-    if not _snapshot(store, run_id).version:
-        save_snapshot(store, run_id)
+    snapshot = _snapshot(store, run_id)
+    if not snapshot.version:
+        snapshot.commit(tables_of=store)
     return run_id
 
 

@@ -1,28 +1,30 @@
 """The tables and reports that jobs maintain, published together or not at all.
 
-A commit writes new Parquet folders and then one small manifest that lists the folders of each
-table. Readers go by the newest manifest, so they never see what an interrupted job left behind.
-Nothing is overwritten or removed. A store takes one writer at a time.
+A commit writes new Parquet folders and then one manifest that lists the folders and files of each
+table. Readers go by the newest manifest, so they never see what an interrupted job left behind,
+and every read is a plain scan. Nothing is overwritten or removed. A store takes one writer at a
+time.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from jobloom.sources.files import Location
 from jobloom.sources.schemas import STORED_TABLES, Table
 from jobloom.sources.scratch import scratch_dir
-from jobloom.sources.tables import conform, read_table, scan, table_paths
+from jobloom.sources.tables import conform, files_by_match, files_of, read_table, scan, table_paths
 
-# Upserts are kept as patches beside a table, and are merged into one when there are this many.
-MAX_PATCHES = 16
+# A folder's name ends in what it holds: a whole table, rows with new keys, upserted rows, or
+# unchanged rows that only moved because their neighbours changed.
+WHOLE, ADDED, CHANGED, MOVED = "whole", "added", "changed", "moved"
 
 Changes = Mapping[Table, DataFrame]
 # A report that takes work to plan can be given as a function, to be called beside the others.
@@ -32,8 +34,9 @@ Report = DataFrame | Callable[[], DataFrame]
 class Store:
     """The state under ``root``, which starts as the stored tables found in ``data_dir``.
 
-    Those are read in place and never changed. Without ``root``, the store gets a new folder in
-    the shared scratch space, so a job can be tried without touching anything.
+    The files that those have at the first commit are read in place and never changed. Without
+    ``root``, the store gets a new folder in the shared scratch space, so a job can be tried
+    without touching anything.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
@@ -59,123 +62,135 @@ class Store:
             return
         names = Location(self.spark, f"{self.root}/manifests").children()
         if versions := [int(name[:-5]) for name in names if name.endswith(".json")]:
-            self._manifest = json.loads(self._manifest_file(max(versions)).read_text())
-
-    def tables(self) -> list[Table]:
-        """The three stored tables, and all others that jobs have written here."""
-        written = self._manifest["tables"].items()
-        others = (Table(name, entry["schema"], tuple(entry["key"])) for name, entry in written)
-        return list({table.name: table for table in (*others, *STORED_TABLES)}.values())
+            self._manifest = self._manifest_of(max(versions))
 
     def feed(self, table: Table) -> DataFrame:
         """An input table of the data folder."""
         return read_table(self.spark, self.data_dir, table)
 
     def has(self, table: Table) -> bool:
-        return any(self._folders(table)[kind] for kind in ("base", "patches"))
+        return bool(self._paths(table))
 
-    def read(self, table: Table, **stand_ins: Column) -> DataFrame:
-        """The table as it is now. Later commits do not affect the returned DataFrame.
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is now. Later commits do not affect the returned DataFrame."""
+        return scan(self.spark, table.schema, self._paths(table))
 
-        ``stand_ins`` replace heavy columns at the scan, ahead of any shuffle for the patches.
-        """
-        folders = self._folders(table)
-        base = scan(self.spark, table.schema, folders["base"])
-        if stand_ins:
-            base = base.withColumns(stand_ins)
-        if not folders["patches"]:
-            return base
-        patches = self._patches(table).withColumns(stand_ins)
-        untouched = base.join(patches, list(table.key), "left_anti")
-        patched = patches if len(folders["patches"]) == 1 else _newest(patches, table)
-        return untouched.select(table.columns).union(patched.select(table.columns))
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``. Of files without any, only the key columns are read."""
+        files = files_by_match(self.read(table), keys)
+        rows = scan(self.spark, table.schema, files.some + files.all)
+        return rows.join(keys, keys.columns, "left_semi").select(table.columns)
 
     def report(self, name: str) -> DataFrame:
         """The latest edition of a report."""
-        return self.spark.read.parquet(self._manifest["reports"][name])
+        edition = self._manifest["reports"][name]
+        schema = StructType.fromJson(edition["schema"])
+        return self.spark.read.schema(schema).parquet(edition["path"])
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch that a stream committed, or -1."""
         return self._manifest["batches"].get(stream, -1)
 
+    def sort_files(self, table: Table, files: Sequence[str]) -> tuple[list[str], list[str]]:
+        """Of a table's files: those that were ever stored, and those that only landed as a feed.
+
+        The files of a commit that was interrupted are in neither list.
+        """
+        own = f"{Location(self.spark, self.root).absolute()}/{table.name}/"
+        commit_of = {f: f.split("/")[-2].rpartition("-")[0] for f in files if f.startswith(own)}
+        versions = {int(name.partition("-")[0]) for name in commit_of.values()}
+        finished = {self._manifest_of(v)["commit"] for v in versions if v <= self.version}
+        first = set(self._manifest_of(1)["origin"] if self.version else files_of(self.read(table)))
+        stored = [file for file in files if file in first or commit_of.get(file) in finished]
+        return stored, [file for file in files if file not in first and file not in commit_of]
+
     def commit(
         self,
         *,
         replace: Changes | None = None,
         append: Changes | None = None,
         upsert: Changes | None = None,
+        delete: Changes | None = None,
+        tables_of: "Store | None" = None,
         reports: Mapping[str, Report] | None = None,
         batch: tuple[str, int] | None = None,
-    ) -> None:
+    ) -> dict[Table, str]:
         """Write the changes, at most one per table, and publish them as the next version.
 
         Appended rows must have new keys. Upserted rows, one per key, replace whole rows or are
-        added; only they are written. ``batch`` records the stream and batch that they came from.
+        added. ``delete`` gives keys. Both rewrite only the files that hold one of their keys.
+        ``tables_of`` takes over the three stored tables of another store without copying them.
+        ``batch`` records the stream and batch that the changes came from. Returns the folder that
+        each table's given rows were written to.
         """
         manifest = copy.deepcopy(self._manifest)
         version = manifest["version"] = self.version + 1
+        name = manifest["commit"] = f"{version:08d}-{uuid.uuid4().hex[:12]}"
         root = Location(self.spark, self.root).absolute()
-        writes: dict[str, Report] = {}
-
-        def new_folder(name: str, rows: Report) -> str:
-            folder = f"{root}/{name}/{version:08d}-{uuid.uuid4().hex[:12]}"
-            writes[folder] = rows
-            return folder
-
-        def entry(table: Table) -> dict:
-            if table.name not in manifest["tables"]:
-                manifest["tables"][table.name] = self._folders(table)
-            return manifest["tables"][table.name]
-
+        paths, folders = manifest["tables"], {}
         for table in STORED_TABLES:
-            entry(table)
-        for table, rows in (replace or {}).items():
-            entry(table).update(base=[new_folder(table.name, conform(rows, table))], patches=[])
-        for table, rows in (append or {}).items():
-            entry(table)["base"].append(new_folder(table.name, conform(rows, table)))
-        for table, rows in (upsert or {}).items():
-            patch = conform(rows, table).withColumn("_version", F.lit(version).cast("bigint"))
-            if len(entry(table)["patches"]) >= MAX_PATCHES:
-                patch = _newest(self._patches(table).union(patch), table)
-                entry(table)["patches"].clear()
-            entry(table)["patches"].append(new_folder(table.name, patch))
-        for name, rows in (reports or {}).items():
-            manifest["reports"][name] = new_folder(f"reports/{name}", rows)
+            paths[table.name] = (tables_of or self)._pinned(table, f"{root}/{table.name}/{name}")
+        manifest["origin"] = [] if self.version else [p for own in paths.values() for p in own]
+
+        def add(table: Table, rows: DataFrame, kind: str) -> None:
+            folder = folders[table] = f"{root}/{table.name}/{name}-{kind}"
+            conform(rows, table).write.parquet(folder)
+            if kind == CHANGED and paths.get(table.name):
+                remove(table, scan(self.spark, table.schema, [folder]))
+            paths[table.name] = [folder] if kind == WHOLE else [*paths.get(table.name, ()), folder]
+
+        def remove(table: Table, rows: DataFrame) -> None:
+            keys = rows.select(*table.key)
+            files = files_by_match(scan(self.spark, table.schema, paths[table.name]), keys)
+            paths[table.name] = files.none
+            if files.some:
+                folder = f"{root}/{table.name}/{name}-{MOVED}"
+                touched = scan(self.spark, table.schema, files.some)
+                conform(touched.join(keys, keys.columns, "left_anti"), table).write.parquet(folder)
+                paths[table.name].append(folder)
+
+        def publish(report: str, rows: Report) -> None:
+            rows, folder = rows() if callable(rows) else rows, f"{root}/reports/{report}/{name}"
+            rows.write.parquet(folder)
+            manifest["reports"][report] = {"path": folder, "schema": rows.schema.jsonValue()}
+
         if batch:
             manifest["batches"].update([batch])
-
-        self._write_all(writes)
+        writes = [partial(remove, *item) for item in (delete or {}).items()]
+        writes += [partial(publish, *item) for item in (reports or {}).items()]
+        for kind, changes in {WHOLE: replace, ADDED: append, CHANGED: upsert}.items():
+            writes += [partial(add, *item, kind) for item in (changes or {}).items()]
+        run_together(self.spark, writes)
         self._manifest_file(version).create_text(json.dumps(manifest, indent=1))
         self._manifest = manifest
+        return folders
 
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/manifests/{version:08d}.json")
 
-    def _folders(self, table: Table) -> dict:
-        if table.name in self._manifest["tables"]:
-            return self._manifest["tables"][table.name]
-        found = table_paths(self.spark, self.data_dir, table) if table in STORED_TABLES else []
-        return {"schema": table.schema, "key": table.key, "base": found, "patches": []}
-
-    def _patches(self, table: Table) -> DataFrame:
-        return scan(self.spark, f"{table.schema}, _version bigint", self._folders(table)["patches"])
-
-    def _write_all(self, writes: Mapping[str, Report]) -> None:
-        """Submit the writes side by side, as they do not depend on each other."""
-
-        def write(folder: str) -> None:
-            rows = writes[folder]
-            (rows() if callable(rows) else rows).write.parquet(folder)
-
-        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-            started = [
-                pool.submit(inheritable_thread_target(self.spark)(write), folder)
-                for folder in writes
-            ]
-        for job in started:
-            job.result()
-
-
-def _newest(patches: DataFrame, table: Table) -> DataFrame:
-    values = (column for column in patches.columns if column not in table.key)
-    return patches.groupBy(*table.key).agg(*(F.max_by(v, "_version").alias(v) for v in values))
+    def _manifest_of(self, version: int) -> dict:
+        return json.loads(self._manifest_file(version).read_text())
+
+    def _paths(self, table: Table) -> list[str]:
+        if self.version or table not in STORED_TABLES:
+            return list(self._manifest["tables"].get(table.name, ()))
+        return table_paths(self.spark, self.data_dir, table)
+
+    def _pinned(self, table: Table, spare_folder: str) -> list[str]:
+        """The table's paths, in a form to which files that land in the data folder add nothing."""
+        paths = self._paths(table)
+        if self.version or not paths or not Location(self.spark, paths[0]).is_folder():
+            return paths
+        files = files_of(self.read(table))
+        if not any("=" in file.removeprefix(paths[0]) for file in files):
+            return files
+        # A column that exists only in the names of folders would be lost on single files.
+        self.read(table).select(table.columns).write.parquet(f"{spare_folder}-origin")
+        return [f"{spare_folder}-origin"]
+
+
+def run_together(spark: SparkSession, jobs: Sequence[Callable]) -> list:
+    """Run Spark jobs that do not depend on each other at the same time, and give their results."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -1,6 +1,8 @@
 """Typed scans of the Parquet tables in a data folder, as batches or as streams."""
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +55,52 @@ def stream_table(
         # A file stream refuses a single or absent file, but accepts a pattern that matches it.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
+    return stream_files(spark, table.schema, path, files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, schema: str, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files that match a pattern as a stream, oldest first."""
     # By default Spark would skip a late file that is a week older than the newest one.
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(pattern)
+
+
+def plain_path(uri: str) -> str:
+    """The address of a file as Spark reports it, spelt as ``Location.absolute`` would."""
+    return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    return sorted(map(plain_path, rows.inputFiles()))
+
+
+class MatchedFiles(NamedTuple):
+    """Files by how many of their rows match. Files without rows are left out."""
+
+    none: list[str]
+    some: list[str]
+    all: list[str]
+
+
+def files_by_match(scanned: DataFrame, keys: DataFrame) -> MatchedFiles:
+    """Where the rows of a scan lie that match ``keys``. Only one row per file is collected."""
+    files = MatchedFiles([], [], [])
+    if not scanned.inputFiles():
+        return files
+    matches = F.col("found").isNotNull()
+    per_file = (
+        scanned.select(*keys.columns, F.col("_metadata.file_path"))
+        .join(keys.withColumn("found", F.lit(True)), keys.columns, "left")
+        .groupBy("file_path")
+        .agg(F.bool_or(matches), F.bool_and(matches))
+    )
+    for path, any_row, every_row in sorted(per_file.collect()):
+        files[any_row + every_row].append(plain_path(path))
+    return files
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

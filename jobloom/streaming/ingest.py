@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.basic import is_true
 from jobloom.functions.fetches import fetch_order
-from jobloom.functions.postings import is_shell
+from jobloom.functions.postings import discovery_order, is_shell
 from jobloom.operators import discovery, extraction
+from jobloom.operators.extraction import pending_extractions
 from jobloom.operators.hydration import first_good_page, page_values
 from jobloom.operators.inference import Model
 from jobloom.operators.pages import read_pages
 from jobloom.operators.shaping import stack
-from jobloom.operators.skew import broadcast_if_small, narrowed_to
 from jobloom.plans import DEFAULT_RUN_TIME, inputs
 from jobloom.plans.extraction import extraction_changes
 from jobloom.sources.schemas import FETCH_LOG, LISTING_PAGES, PAGE_FIELDS, POSTINGS, RECORDS, Table
-from jobloom.sources.scratch import materialize
-from jobloom.sources.store import Store
+from jobloom.sources.scratch import materialize, scratch_table
+from jobloom.sources.store import ADDED, CHANGED, WHOLE, Store
 from jobloom.streaming.runner import ONCE, Pace, Stream, spread_batch
-from jobloom.vocabulary import PENDING
+from jobloom.vocabulary import PENDING, Board
 
 # The postings that ``stream_discover`` added, whose time of discovery a late page may still move.
 DISCOVERED = Table("discovered_postings", "url string, scraped_at timestamp_ntz", key=("url",))
@@ -31,14 +31,19 @@ INGESTED = Table(
     "url string, is_new boolean, ts timestamp_ntz, crawl_id bigint, seq bigint",
     key=("url",),
 )
-# What ``stream_extract`` decided for each posting that it has handled.
+# What ``stream_extract`` last decided for each posting that it has handled.
 OUTCOMES = Table(
     "extraction_outcomes", "id string, outcome string, cause string, extraction_status string"
 )
 
 
 def stream_discover(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = ONCE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    pace: Pace = ONCE,
+    board: Board = Board(),
 ) -> DataFrame:
     """Do the work of ``discover_postings`` while the crawler is still running.
 
@@ -49,13 +54,11 @@ def stream_discover(
     stream = Stream(store, "discover", pace)
 
     def register(pages: DataFrame, commit: Callable) -> None:
-        linked = discovery.links_by_page(spread_batch(pages))
-        sightings, postings = materialize(discovery.first_sightings(linked)), store.read(POSTINGS)
-        urls, ids = sightings.select("url"), sightings.select(F.md5("url").alias("id"))
-        rivals = stack([narrowed_to(postings, urls), narrowed_to(postings, ids)])
-        changed = discovery.new_shells(sightings, rivals)
+        linked = discovery.page_links(spread_batch(pages), board)
+        sightings = scratch_table(discovery.first_sightings(linked), "sightings")
+        changed = discovery.new_shells(sightings, store.read(POSTINGS))
         if store.has(DISCOVERED):
-            changed = stack([changed, _redated(postings, store.read(DISCOVERED), sightings)])
+            changed = stack([changed, _redated(store, sightings)])
         changed = materialize(changed)
         commit(upsert={POSTINGS: changed, DISCOVERED: changed})
 
@@ -65,23 +68,27 @@ def stream_discover(
 
 
 def stream_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pace: Pace = ONCE
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    pace: Pace = ONCE,
+    board: Board = Board(),
 ) -> DataFrame:
     """Turn fetches into postings as they land, adding a posting for any address that has none.
 
     A posting takes its text from its earliest good fetch, even if that lands last. Postings that
-    had text before the stream met them never change, and neither does any status. Returns the
-    postings of all fetched addresses.
+    had text before the stream met them never change, and neither does any status. An address whose
+    id another posting holds is not added. Returns the postings of all fetched addresses.
     """
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "ingest", pace)
-    gazetteer = inputs.gazetteer(store)
+    gazetteer = inputs.gazetteer(store, board)
 
     def ingest(fetches: DataFrame, commit: Callable) -> None:
-        arrivals = read_pages(spread_batch(fetches), gazetteer).groupBy("url")
+        arrivals = read_pages(spread_batch(fetches), gazetteer, board).groupBy("url")
         arrivals = arrivals.agg(F.min("ts").alias("first_ts"), first_good_page().alias("page"))
-        merged = _merge_fetches(materialize(arrivals), store.read(POSTINGS), store.read(INGESTED))
-        merged = materialize(merged)
+        merged = materialize(_merge_fetches(store, scratch_table(arrivals, "arrivals")))
         seen = merged.select("url", "is_new", "source.*")
         commit(upsert={POSTINGS: merged.where("is_touched"), INGESTED: seen})
 
@@ -101,49 +108,72 @@ def stream_extract(
     pace: Pace = ONCE,
     model: Model | None = None,
     now: datetime = DEFAULT_RUN_TIME,
+    board: Board = Board(),
 ) -> DataFrame:
     """Extract records as postings land, reusing those of any earlier batch for an equal text.
 
-    Returns the outcome of every posting handled so far. If postings land in discovery order,
-    these are the outcomes of ``extract_insights``. A posting that lands again is left alone.
+    It follows both the data folder and what other jobs write to the store. A posting is taken as
+    it is stored, and only its status changes; one that is not stored yet is added. A batch also
+    takes up all older pending postings, so twins have their turns in order however it is cut.
+    Returns the outcome of every posting handled so far.
     """
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "extract", pace)
-    model, roles = model or inputs.recorded_model(store), inputs.roles(store)
-
-    def extract(arrived: DataFrame, commit: Callable) -> None:
-        handled = narrowed_to(store.read(OUTCOMES), arrived.select("id"))
-        queue = materialize(arrived.dropDuplicates(["id"]).join(handled, "id", "left_anti"))
-        postings, records = extraction.relevant_to(queue, store.read(POSTINGS), store.read(RECORDS))
-        outcomes = materialize(extraction.extract(queue, postings, records, model, roles))
-        commit(upsert=extraction_changes(queue, outcomes, now), append={OUTCOMES: outcomes})
-
-    stream.apply_batches(extraction.pending_extractions(stream.read(POSTINGS)), extract)
+    model, roles = model or inputs.recorded_model(store), inputs.roles(store, board)
+
+    def extract(stored: DataFrame, landed: DataFrame, commit: Callable) -> None:
+        postings, records = store.read(POSTINGS), store.read(RECORDS)
+        new = landed.join(postings, "id", "left_anti").dropDuplicates(["id"])
+        new = scratch_table(new, "landed-postings")
+        postings = postings.unionByName(new)
+        newest = pending_extractions(stack([stored, landed])).agg(F.max(discovery_order())).scalar()
+        skipped = store.read(OUTCOMES).where(F.col("outcome") == "skipped")
+        queue = (
+            pending_extractions(postings)
+            .where(discovery_order() <= newest)
+            .join(skipped.join(records, "id", "left_semi"), "id", "left_anti")
+        )
+        # The stream also sees its own writes. They lead to no further ones.
+        if new.isEmpty() and queue.isEmpty():
+            return
+        outcomes = extraction.extract(queue, postings, records, model, roles)
+        outcomes = scratch_table(outcomes, "outcomes")
+        changes = extraction_changes(postings, outcomes, now)
+        upserts = changes["upsert"]
+        as_landed = new.join(outcomes.where(F.col("outcome") != "skipped"), "id", "left_anti")
+        upserts |= {POSTINGS: stack([upserts[POSTINGS], as_landed]), OUTCOMES: outcomes}
+        commit(**changes)
+
+    stream.follow(POSTINGS, (WHOLE, ADDED, CHANGED), extract)
     records = store.read(RECORDS).withColumnRenamed("id", "made_for")
     made_here = (F.col("id") == F.col("made_for")) & F.col("outcome").isin("copied", "inferred")
     return store.read(OUTCOMES).join(records, made_here, "left").select(*extraction.OUTCOME_COLUMNS)
 
 
-def _redated(postings: DataFrame, discovered: DataFrame, sightings: DataFrame) -> DataFrame:
+def _redated(store: Store, sightings: DataFrame) -> DataFrame:
     """The discovered postings that a late page shows to be older, with their earlier time."""
-    earlier = materialize(
-        narrowed_to(discovered, sightings.select("url"))
+    earlier = (
+        store.read(DISCOVERED)
         .join(sightings, "url")
         .where(F.col("fetched_at") < F.col("scraped_at"))
         .select("url", F.col("fetched_at").alias("scraped_at"))
     )
-    return postings.drop("scraped_at").join(broadcast_if_small(earlier), "url")
+    earlier = scratch_table(earlier, "redated")
+    return store.look_up(POSTINGS, earlier.select("url")).drop("scraped_at").join(earlier, "url")
 
 
-def _merge_fetches(arrivals: DataFrame, postings: DataFrame, ingested: DataFrame) -> DataFrame:
+def _merge_fetches(store: Store, arrivals: DataFrame) -> DataFrame:
     """The posting of each arriving address after the batch, with the ``source`` of its text."""
     addresses = arrivals.select("url")
     source = F.when(F.col("ts").isNotNull(), fetch_order()).alias("source")
-    history = narrowed_to(ingested, addresses).select("url", "is_new", source)
-    known = arrivals.join(narrowed_to(postings, addresses), "url", "left")
+    history = store.read(INGESTED).join(addresses, "url").select("url", "is_new", source)
+    stored = store.look_up(POSTINGS, addresses)
+    wanted_ids = discovery.unseen_urls(addresses, stored).withColumn("id", F.md5("url"))
+    clashing = wanted_ids.join(store.read(POSTINGS).select("id"), "id")
+    known = arrivals.join(clashing, "url", "left_anti").join(stored, "url", "left")
 
     is_new, page = is_true(F.col("is_new")) | F.col("id").isNull(), F.col("page")
-    may_fill = F.coalesce(page.fetch < F.col("source"), is_shell())
+    may_fill = F.coalesce(page.fetch < F.col("source"), is_shell()) | F.col("id").isNull()
     fills = page.isNotNull() & may_fill
     first_seen = F.when(is_new, F.least("first_ts", "scraped_at")).otherwise(F.col("scraped_at"))
     values = page_values(fills)
@@ -156,6 +186,6 @@ def _merge_fetches(arrivals: DataFrame, postings: DataFrame, ingested: DataFrame
             "extraction_status": F.coalesce("extraction_status", F.lit(PENDING)),
             "source": F.when(fills, page.fetch).otherwise(F.col("source")),
             "is_new": is_new,
-            "is_touched": is_new | fills,
+            "is_touched": fills | ~first_seen.eqNullSafe(F.col("scraped_at")),
         }
     )

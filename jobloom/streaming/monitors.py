@@ -2,21 +2,21 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.basic import struct_of
+from jobloom.functions.basic import is_true, struct_of
 from jobloom.functions.postings import has_status
 from jobloom.operators import crawl_health
 from jobloom.operators.pages import classify_fetches
 from jobloom.operators.shaping import stack
-from jobloom.operators.skew import sized_join
 from jobloom.operators.updates import is_valid_change
 from jobloom.sources.schemas import FETCH_LOG, POSTINGS, RECORDS, STATUS_CHANGES, Table
-from jobloom.sources.scratch import materialize
-from jobloom.sources.store import Store
+from jobloom.sources.scratch import materialize, scratch_table
+from jobloom.sources.store import ADDED, Store
+from jobloom.sources.tables import scan
 from jobloom.streaming.runner import ONCE, Pace, Stream, spread_batch
-from jobloom.vocabulary import STATUSES
+from jobloom.vocabulary import STATUSES, Board
 
 STATUS_COUNTS = Table(
     "status_counts",
@@ -44,6 +44,13 @@ BLOCK_ALERTS = Table(
 STREAK_EVENTS = Table(
     "streak_events", "crawl_id bigint, seq bigint, ts timestamp_ntz, outcome string", FETCH_LOG.key
 )
+# The parts of that history, each of 2 ** SPAN_BITS values of ``seq``, with their outer streak ends.
+SPAN_BITS = 16
+STREAK_SPANS = Table(
+    "streak_spans",
+    "crawl_id bigint, span bigint, first_end bigint, last_end bigint",
+    key=("crawl_id", "span"),
+)
 
 
 def stream_progress(
@@ -91,10 +98,19 @@ def stream_skill_demand(
 ) -> DataFrame:
     """Tally all skills and tools in the table ``term_demand`` while records land.
 
-    Each term has its mentions, its records, and when it was first and last extracted.
+    Each term has its mentions, its records, and when it was first and last extracted. It counts
+    the records of the data folder and those that jobs add to the store. A record that is later
+    replaced or removed is not taken back.
     """
-    stream = Stream(Store(spark, data_dir, store_dir), "skill_demand", pace)
-    return stream.keep_current(TERM_DEMAND, _term_demand(stream.read(RECORDS)))
+    store = Store(spark, data_dir, store_dir)
+
+    def add(stored: DataFrame, landed: DataFrame, commit: Callable) -> None:
+        more = scratch_table(_term_demand(stored.union(landed)), "demand")
+        so_far = store.read(TERM_DEMAND).join(more, list(TERM_DEMAND.key), "left_semi")
+        commit(upsert={TERM_DEMAND: _summed_demand(stack([so_far, more]))})
+
+    Stream(store, "skill_demand", pace).follow(RECORDS, [ADDED], add)
+    return store.read(TERM_DEMAND)
 
 
 def stream_block_alerts(
@@ -104,23 +120,39 @@ def stream_block_alerts(
     *,
     pace: Pace = ONCE,
     threshold: int = crawl_health.BLOCK_THRESHOLD,
+    board: Board = Board(),
 ) -> DataFrame:
     """Keep a table of the streaks of failed fetches that are long enough to suggest a block.
 
-    A late row takes its place in its crawl, and may lengthen, split or withdraw an alert. Only
-    the part of a crawl from the last streak end before the batch's earliest row is worked again.
+    A late row takes its place in its crawl, and may lengthen, split or withdraw an alert. The
+    attempts so far are kept by crawl and span of ``seq``. A batch reads only the spans from a
+    streak end before its rows to one after them, so its cost does not grow with the stream's age.
     """
     store = Store(spark, data_dir, store_dir)
     stream = Stream(store, "block_alerts", pace)
+    history = f"{store.root}/{STREAK_EVENTS.name}"
 
     def revise(fetches: DataFrame, commit: Callable) -> None:
-        outcomes = classify_fetches(spread_batch(fetches))
+        outcomes = classify_fetches(spread_batch(fetches), board)
         arrived = materialize(crawl_health.streak_events(outcomes))
-        events, standing = arrived, store.read(BLOCK_ALERTS)
-        if store.has(STREAK_EVENTS):
-            events, standing = _reopen(arrived, store.read(STREAK_EVENTS), standing)
-        alerts = stack([standing, crawl_health.block_alerts(events, threshold)])
-        commit(replace={BLOCK_ALERTS: alerts}, append={STREAK_EVENTS: arrived})
+        stretches = scratch_table(_stretches(arrived, store.read(STREAK_SPANS)), "stretches")
+        spans = store.read(STREAK_SPANS).join(stretches, "crawl_id")
+        spans = spans.where(F.col("span").between(_span("since"), _span("until")))
+        parts = spans.select(_part(F.col("span"))).collect()
+        folders = [f"{history}/part={part}" for (part,) in parts]
+        events = materialize(scan(spark, STREAK_EVENTS.schema, folders).union(arrived).distinct())
+
+        def within(seq: str) -> Column:
+            return (F.col(seq) >= F.col("since")) & (F.col(seq) < F.col("until"))
+
+        reopened = events.join(stretches, "crawl_id").where(within("seq")).select(events.columns)
+        alerts = store.read(BLOCK_ALERTS)
+        standing = alerts.join(stretches, "crawl_id", "left").where(~is_true(within("first_seq")))
+        # Attempts are facts, so it does no harm if a batch that runs again adds them twice.
+        by_part = arrived.withColumn("part", _part(_span("seq"))).repartition("part")
+        by_part.write.partitionBy("part").mode("append").parquet(history)
+        revised = stack([standing, crawl_health.block_alerts(reopened, threshold)])
+        commit(replace={BLOCK_ALERTS: revised}, upsert={STREAK_SPANS: _spans_of(events)})
 
     stream.apply_batches(stream.read(FETCH_LOG), revise)
     return store.read(BLOCK_ALERTS)
@@ -163,25 +195,35 @@ def _term_demand(records: DataFrame) -> DataFrame:
     )
 
 
-def _reopen(
-    arrived: DataFrame, history: DataFrame, alerts: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The events whose streaks the arrivals may alter, and the alerts that they cannot alter."""
+def _summed_demand(demand: DataFrame) -> DataFrame:
+    merges = {"mentions": F.sum, "records": F.sum, "first_seen": F.min, "last_seen": F.max}
+    return demand.groupBy(*TERM_DEMAND.key).agg(*(how(n).alias(n) for n, how in merges.items()))
+
+
+def _span(seq: str) -> Column:
+    return F.shiftright(seq, SPAN_BITS)
+
 
-    def per_crawl(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-        return sized_join(rows, facts, ["crawl_id"], how, identity=rows.columns)
+def _part(span: Column) -> Column:
+    return F.concat_ws("_", "crawl_id", span)
 
-    seq, since = F.col("seq"), F.col("since")
-    earliest = arrived.groupBy("crawl_id").agg(F.min(seq).alias("earliest"))
-    last_end = (
-        per_crawl(history.where(crawl_health.ends_streak()), earliest, "inner")
-        .where(seq < F.col("earliest"))
+
+def _spans_of(events: DataFrame) -> DataFrame:
+    end = F.when(crawl_health.ends_streak(), F.col("seq"))
+    spans = events.groupBy("crawl_id", _span("seq").alias("span"))
+    return spans.agg(F.min(end).alias("first_end"), F.max(end).alias("last_end"))
+
+
+def _stretches(arrived: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per crawl, from which ``seq`` and ``until`` before which the arrivals may alter streaks."""
+    reach = arrived.groupBy("crawl_id").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+    ends = spans.select("crawl_id", F.explode(F.array("first_end", "last_end")).alias("end"))
+    end = F.col("end")
+    return (
+        reach.join(ends, "crawl_id", "left")
         .groupBy("crawl_id")
-        .agg(F.max(seq).alias("since"))
-    )
-    reopened = materialize(earliest.join(last_end, "crawl_id", "left"))
-    tail = per_crawl(history, reopened, "inner").where(since.isNull() | (seq >= since))
-    standing = per_crawl(alerts, reopened, "left").where(
-        F.col("earliest").isNull() | (F.col("first_seq") < since)
+        .agg(
+            F.max(F.when(end < F.col("low"), end).otherwise(-(2**63))).alias("since"),
+            F.min(F.when(end > F.col("high"), end).otherwise(2**63 - 1)).alias("until"),
+        )
     )
-    return tail.select(arrived.columns).union(arrived).distinct(), standing.select(alerts.columns)

@@ -1,6 +1,6 @@
 """Starting a stream with its checkpoint in the store, and applying each batch exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobloom.sources.schemas import Table
 from jobloom.sources.store import Store
-from jobloom.sources.tables import stream_table
+from jobloom.sources.tables import plain_path, scan, stream_files, stream_table
 
 # State that never expires has to live on disk, and to be checkpointed by its changes only.
 _STATE_DEFAULTS = {
@@ -57,7 +57,7 @@ class Stream:
             query.stop()
 
     def apply_batches(self, rows: DataFrame, apply: Callable[[DataFrame, Callable], None]) -> None:
-        """Call ``apply(batch, commit)``, which commits once, for each batch of stateless ``rows``.
+        """Call ``apply(batch, commit)``, which may commit once, for each batch of ``rows``.
 
         The commit records the batch's number, so one that Spark repeats after a crash is skipped.
         """
@@ -69,6 +69,25 @@ class Stream:
 
         self.run(rows.writeStream.foreachBatch(once))
 
+    def follow(self, table: Table, kinds: Sequence[str], apply: Callable[..., None]) -> None:
+        """Stream a stored table from the data folder and from the store's folders of ``kinds``.
+
+        Calls ``apply(stored, landed, commit)`` for each batch, with the rows that were once
+        published in the store and those that have only landed. Rows of interrupted commits are
+        in neither.
+        """
+        spark = self.store.spark
+        pattern = f"{self.store.root}/{table.name}/*-{{{','.join(kinds)}}}"
+        written = stream_files(spark, table.schema, pattern, self.pace.files_per_batch)
+        fed, written = (rows.select("_metadata.file_path") for rows in (self.read(table), written))
+
+        def sort_out(batch: DataFrame, commit: Callable) -> None:
+            files = [plain_path(row.file_path) for row in batch.distinct().collect()]
+            stored, landed = self.store.sort_files(table, files)
+            apply(scan(spark, table.schema, stored), scan(spark, table.schema, landed), commit)
+
+        self.apply_batches(fed.union(written), sort_out)
+
     def keep_current(self, table: Table, aggregate: DataFrame) -> DataFrame:
         """Upsert the changed groups of a streaming aggregate, which is safe to do twice."""
 

@@ -1,5 +1,8 @@
 """The fixed words of the job board and of the records that are extracted from it."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 # Extraction statuses of a posting.
 PENDING = "pending"
 DONE = "done"
@@ -77,3 +80,18 @@ BAD_TITLE_WORDS = (
 SITE = "https://jobs.example"
 ADVERT_PATHS = ("/tyopaikat/tyo/", "/tyopaikat/v/")
 FAVOURITE_SUFFIX = "/lisaa_suosikkeihin"
+
+# Endings that are dropped from a location, in this order: the country, and a second office. Their
+# spaces and full stops are optional.
+PLACE_ENDINGS = ("Finland", "ja Kajaani.")
+
+
+@dataclass(frozen=True)
+class Board:
+    """What differs from one job board or country to the next. Jobs take it as ``board``."""
+
+    site: str = SITE
+    advert_paths: Sequence[str] = ADVERT_PATHS
+    bad_title_words: Sequence[str] = BAD_TITLE_WORDS
+    place_endings: Sequence[str] = PLACE_ENDINGS
+    title_keywords: Mapping[str, Sequence[str]] = field(default_factory=SENIORITY_KEYWORDS.copy)

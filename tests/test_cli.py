@@ -1,15 +1,17 @@
 """The command line runs any job, on the session that is already there."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from jobloom import cli
 from jobloom.catalog import jobs
-from jobloom.sources.schemas import DEAD_LETTERS
+from jobloom.plans.extraction import MODEL_NAME_SETTING, MODEL_URL_SETTING
+from jobloom.sources.schemas import DEAD_LETTERS, POSTINGS
 from jobloom.sources.store import Store
 from tests.support.duck import run_statement
-from tests.support.tables import assert_rows, dicts
+from tests.support.tables import assert_rows, dicts, posting, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +45,20 @@ def test_an_option_that_the_job_does_not_take_is_refused(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["top_tools", "--data-dir", awkward_dir, "--batch-size", "5"])
     assert "batch_size" in capsys.readouterr().err
+
+
+def test_the_named_model_answers_a_batch(spark, tmp_path, request, capsys):
+    # A file with a made-up chat turn plays the server, since urllib opens file addresses too.
+    (tmp_path / "chat").mkdir()
+    (tmp_path / "chat" / "completions").write_text('{"choices": [{"message": {"content": "Moi"}}]}')
+    for key, value in {MODEL_URL_SETTING: tmp_path.as_uri(), MODEL_NAME_SETTING: "m"}.items():
+        spark.conf.set(key, value)
+        request.addfinalizer(partial(spark.conf.unset, key))
+    folder = write_tables(tmp_path / "data", {POSTINGS: [posting("a", "text")]})
+    cli.main(["infer_batch", "--data-dir", folder])
+    assert "Moi" in capsys.readouterr().out
+
+
+def test_options_given_as_json_reach_the_job(awkward_dir, capsys):
+    cli.main(["extract_links", "--data-dir", awkward_dir, "--board", '{"site": "https://b.test"}'])
+    assert "https://b.test/" in capsys.readouterr().out

@@ -7,7 +7,6 @@ from functools import partial
 
 import pytest
 
-from jobloom.operators import skew
 from jobloom.operators.inference import LiveModel
 from jobloom.plans import DEFAULT_RUN_TIME, extraction
 from jobloom.plans.full import PHASES, PhaseFailed, full_run
@@ -65,10 +64,17 @@ def test_outcomes_and_tables_are_those_of_a_loop(spark, data_dir, store_dir):
     assert_rows(again, [row for row in outcomes if row["outcome"] == "skipped"])
     assert_tables(Store(spark, data_dir, store_dir), tables)
 
+    n = Counter(row["outcome"] for row in outcomes)
+    left = n["skipped"], len(tables[1]), len(tables[2])
+    counts = n["inferred"] + n["copied"], n["copied"], n["failed"], n["skipped"]
+    assert sorted(extraction.extraction_run_history(spark, data_dir, store_dir).collect()) == [
+        (1, "extract_insights", n.total(), *counts, n["inferred"] + n["failed"], *left),
+        (2, "extract_insights", n["skipped"], 0, 0, 0, n["skipped"], 0, *left),
+    ]
+
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_runs_of_one_small_batch_reach_the_same_tables(spark, awkward_dir, store_dir, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+def test_runs_of_one_small_batch_reach_the_same_tables(spark, awkward_dir, store_dir):
     outcomes, tables = one_by_one(awkward_dir, given_tables(awkward_dir))
     for work_left in range(sum(row["outcome"] != "skipped" for row in outcomes), 0, -30):
         done = extraction.extract_insights(
@@ -78,7 +84,7 @@ def test_runs_of_one_small_batch_reach_the_same_tables(spark, awkward_dir, store
     assert_tables(Store(spark, awkward_dir, store_dir), tables)
 
 
-def test_resuming_gives_the_state_of_an_uninterrupted_run(spark, sample_dir):
+def test_resuming_gives_the_state_of_an_uninterrupted_run(spark, sample_dir, store_dir):
     postings, records, dead_letters = one_by_one(sample_dir, given_tables(sample_dir))[1]
     recorded, dead = {row["id"]: row for row in records}, {row["id"] for row in dead_letters}
     expected = [
@@ -86,7 +92,10 @@ def test_resuming_gives_the_state_of_an_uninterrupted_run(spark, sample_dir):
         | {"has_record": row["id"] in recorded, "has_dead_letter": row["id"] in dead}
         for row in postings
     ]
-    assert_rows(extraction.resume_extraction(spark, sample_dir), expected)
+    assert_rows(extraction.resume_extraction(spark, sample_dir, store_dir), expected)
+    pending = sum(row["extraction_status"] == "pending" for row in load(sample_dir, POSTINGS))
+    log = extraction.extraction_run_history(spark, sample_dir, store_dir)
+    assert column(log, "processed", key="run_no")[1] == (pending + 1) // 2
 
 
 def test_the_summary_counts_the_outcomes(spark, data_dir):
@@ -118,7 +127,9 @@ def test_retry_without_dead_letters_does_nothing(spark, tmp_path, store_dir):
     postings = [posting("a", "text", extraction_status="failed"), posting("b", "text")]
     folder = write_tables(tmp_path / "data", {POSTINGS: postings})
     assert_rows(extraction.retry_failed(spark, folder, store_dir), [])
-    assert Store(spark, folder, store_dir).version == 0
+    assert_tables(Store(spark, folder, store_dir), [postings, [], []])
+    log = extraction.extraction_run_history(spark, folder, store_dir)
+    assert log.collect() == [(1, "retry_failed", 0, 0, 0, 0, 0, 0, 1, 0, 0)]
 
 
 def test_twins_take_turns_and_only_a_stored_hash_passes_a_record_on(spark, tmp_path):
@@ -168,14 +179,25 @@ def test_a_live_model_is_called_only_for_texts_without_a_record(spark, tmp_path)
         row["id"]: special.get(row["id"], "failed" if row["body_text"] == "hopeless" else "copied")
         for row in postings
     }
-    assert Counter(call.stem for call in calls.iterdir()) == {"easy": 1, "flaky": 2, "hopeless": 4}
+    assert Counter(call.stem for call in calls.iterdir()) == {"easy": 1, "flaky": 2, "hopeless": 8}
 
 
-def test_a_trial_of_the_live_path_follows_the_plan(spark, awkward_dir):
+def test_a_model_that_always_answers_well_follows_the_plan(spark, awkward_dir):
     outcome = {"skip": "skipped", "copy": "copied", "wait": "copied", "infer": "inferred"}
     actions = run_statement("plan_extraction", awkward_dir)
     plan = {row["id"]: outcome[row["action"]] for row in actions}
-    assert column(extraction.extract_with_live_model(spark, awkward_dir), "outcome") == plan
+    model = LiveModel(lambda reply=answer(): lambda _: reply)
+    outcomes = extraction.extract_with_live_model(spark, awkward_dir, model=model)
+    assert column(outcomes, "outcome") == plan
+
+
+def test_a_live_model_reads_the_whole_advert(spark, tmp_path):
+    def reply(prompt: str, form: str = answer(skills=["?"])) -> str:
+        return form.replace("?", "Zig" if "also Zig" in prompt else "none")
+
+    folder = write_tables(tmp_path, {POSTINGS: [posting("a", "word " * 5000 + "<b>also</b> Zig")]})
+    outcomes = extraction.extract_with_live_model(spark, folder, model=LiveModel(lambda: reply))
+    assert column(outcomes, "skills") == {"a": ["Zig"]}
 
 
 def test_the_model_that_the_session_names_is_called_from_the_tasks(spark, tmp_path, request):
@@ -192,9 +214,9 @@ def test_the_model_that_the_session_names_is_called_from_the_tasks(spark, tmp_pa
     assert column(extraction.extract_with_live_model(spark, folder), "skills") == {"a": ["Served"]}
 
 
-def test_no_stand_in_ever_writes_to_a_real_store(spark, awkward_dir, store_dir):
+def test_the_live_job_refuses_to_run_without_a_model(spark, awkward_dir):
     with pytest.raises(ValueError, match=extraction.MODEL_URL_SETTING):
-        extraction.extract_with_live_model(spark, awkward_dir, store_dir)
+        extraction.extract_with_live_model(spark, awkward_dir)
 
 
 def test_dead_letters_that_pass_today_become_records(spark, tmp_path, store_dir):

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +42,6 @@ def test_percentages_break_ties_upwards_and_survive_an_empty_base(spark):
     assert spark.range(1).select(*shares, percent(F.lit(1), F.col("id"))).first() == (1.01, 6.3, 0)
 
 
-@pytest.mark.parametrize("inlined_terms", [5, 5000])
 @pytest.mark.parametrize(
     ("operator", "statement"),
     [
@@ -50,11 +50,7 @@ def test_percentages_break_ties_upwards_and_survive_an_empty_base(spark):
         (skills.skill_bundles, "skill_bundles"),
     ],
 )
-def test_pruning_never_changes_a_result(
-    spark, empty_dir, monkeypatch, operator, statement, inlined_terms
-):
-    monkeypatch.setattr(skills, "FIRST_GUESS_SKILLS", 3)
-    monkeypatch.setattr(skills, "MAX_INLINED_TERMS", inlined_terms)
+def test_pruning_never_changes_a_result(spark, empty_dir, operator, statement):
     rng = random.Random(4)
     lists = [[f"loner {n % 4}"] for n in range(600)] + [["rare", "rarer"] * 9]
     lists += [["once"] + ["echo"] * 90]
@@ -71,6 +67,15 @@ def test_a_runaway_list_is_not_paired_with_itself(spark):
     assert sorted(pairs.collect()) == [(n + 1, "SQL", f"tail 0000{n}", 1500) for n in range(2)]
 
 
+def test_the_long_tail_is_left_out_however_many_terms_are_common(spark, monkeypatch):
+    lists = [[f"common {n // 2}", f"common {n // 2}b", f"rare {n}"] for n in range(6000)]
+    records = frame(spark, RECORDS, [record(str(n), skills=items) for n, items in enumerate(lists)])
+    monkeypatch.setattr(skills, "_pair_counts", Mock(wraps=skills._pair_counts))
+    assert skills.frequent_skill_pairs(records, min_share=0.0003).count() == 3000
+    (paired,) = skills._pair_counts.call_args.args
+    assert paired.count() == 12_000 and paired.where("term like 'rare%'").isEmpty()
+
+
 def test_learning_order_is_that_of_a_plain_greedy_search(spark, data_dir):
     ignored = {None, *SPOKEN_LANGUAGES}
     needs = [set(row["skills"] or []) - ignored for row in load(data_dir, RECORDS)]

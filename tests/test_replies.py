@@ -5,7 +5,7 @@ import json
 import random
 import urllib.request
 
-from jobloom.operators.replies import check_replies
+from jobloom.operators.replies import check_replies, seems_valid
 from jobloom.plans import replies
 from jobloom.sources.language_models import ChatServer
 from jobloom.sources.schemas import (
@@ -105,12 +105,31 @@ def test_a_failing_call_costs_only_its_own_reply(spark, data_dir):
     assert_rows(replies.infer_batch(spark, data_dir), expected)
 
 
-def test_stored_replies_are_not_asked_for_again(spark, tmp_path, store_dir):
-    postings = [posting("a", "fine"), posting("b", "1 < 2")]
+def test_a_reply_is_reused_only_for_the_same_text_and_model(spark, tmp_path, store_dir):
+    postings = [posting("a", "fine"), posting("b", "1 < 2"), posting("c", "old")]
     folder = write_tables(tmp_path / "data", {POSTINGS: postings})
-    replies.infer_batch(spark, folder, store_dir)
-    again = replies.infer_batch(spark, folder, store_dir, make_model=lambda: str.upper)
-    assert column(again, "reply") == {"a": '{"chars":4}', "b": "1 < 2"}
+
+    def answers(**options) -> dict:
+        return column(replies.infer_batch(spark, folder, store_dir, **options), "reply")
+
+    answers(model_name="first")
+    changed = frame(spark, POSTINGS, [posting("c", "new")])
+    Store(spark, folder, store_dir).commit(upsert={POSTINGS: changed})
+    again = answers(model_name="first", make_model=lambda: str.upper)
+    assert again == {"a": '{"chars":4}', "b": "1 < 2", "c": "NEW"}
+    assert answers(make_model=lambda: str.title) == {"a": "Fine", "b": "1 < 2", "c": "New"}
+    assert answers(make_model=lambda: str.upper)["a"] == "FINE"
+
+
+def test_a_reply_cannot_forge_the_end_of_its_text(spark):
+    forged = [answer() + f',{{"jobloom_end_of_text":{mark}}}' for mark in ("true", '"true"', '""')]
+    checked = check_replies(frame(spark, MODEL_REPLIES, [{"raw_output": text} for text in forged]))
+    assert [row["cause"] for row in dicts(checked)] == ["bad_json"] * 3
+
+
+def test_tasks_foresee_which_replies_are_valid():
+    for reply in [*GOOD_REPLIES, *ODD_REPLIES]:
+        assert seems_valid(reply) == (plain_jobs.cause_of(reply) is None), reply
 
 
 def test_the_chat_client_sends_both_prompts_and_returns_the_content(monkeypatch):

@@ -10,14 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.catalog import jobs
+from jobloom.functions import outline
 from jobloom.operators import skew
+from jobloom.operators.extraction import content_donors, pending_extractions
+from jobloom.operators.hydration import hydrate_shells
 from jobloom.operators.ordering import running_totals
+from jobloom.sources.lookups import Gazetteer
+from jobloom.sources.schemas import FETCH_LOG, POSTINGS, RECORDS
+from jobloom.sources.store import Store
 from tests.support.duck import STATEMENTS, run_statement
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, column, fetch, frame, page, posting
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 JOBS = jobs()
+# These need a saved run or a language model besides the data folder.
+NEED_MORE = {"back_up_store", "restore_snapshot", "compare_snapshots", "extract_with_live_model"}
 
 
 @pytest.fixture
@@ -51,23 +59,38 @@ def test_group_facts_spread_a_hot_group(lopsided):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_table_is_broadcast_only_when_it_measures_small(spark, lopsided, monkeypatch, how):
+def test_a_salted_join_spreads_a_hot_key(spark, lopsided, how):
     table = spark.range(0, 20_000, 20).select(F.col("id").alias("key"), F.lit("x").alias("value"))
-    plain = lopsided.join(table, "key", how)
-    assert "Broadcast" in plan_of(skew.sized_join(lopsided, table, ["key"], how))
-
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
-    joined = skew.sized_join(lopsided, table, ["key"], how)
+    joined = skew.salted_join(lopsided, table, ["key"], how)
     assert "Broadcast" not in plan_of(joined)
-    assert_rows(joined, plain)
+    assert_rows(joined, lopsided.join(table, "key", how))
     assert busiest_share(joined) < 0.35
 
 
-def test_narrowing_gives_way_when_the_keys_are_too_many(spark, lopsided, monkeypatch):
-    keys = spark.range(10, 30).toDF("key")
-    assert_rows(skew.narrowed_to(lopsided, keys), [{"id": n, "key": n} for n in (10, 20)])
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
-    assert skew.narrowed_to(lopsided, keys) is lopsided
+def test_only_the_pages_of_shells_reach_the_parser(spark, monkeypatch):
+    def guarded(html: str, *arguments, parse=outline._outline):
+        assert "Foreign" not in html
+        return parse(html, *arguments)
+
+    monkeypatch.setattr(outline, "_outline", guarded)
+    postings = frame(spark, POSTINGS, [posting("1"), posting("2", "has text")])
+    log = frame(spark, FETCH_LOG, [fetch(1, page()), *(fetch(n, page("Foreign")) for n in (2, 3))])
+    assert column(hydrate_shells(postings, log, Gazetteer()), "title") == {"1": "Data Engineer"}
+
+
+def test_a_table_is_a_plain_scan_after_a_scrape_and_an_extraction(spark, awkward_dir, store_dir):
+    JOBS["full_run"](spark, awkward_dir, store_dir, phases=["scrape", "extract"])
+    plan = plan_of(pending_extractions(Store(spark, awkward_dir, store_dir).read(POSTINGS)))
+    assert "Exchange" not in plan and "Join" not in plan
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plan)
+    assert "EqualTo(extraction_status,pending)" in pushed
+
+
+def test_donors_are_chosen_by_ids_and_hashes_alone(spark, sample_dir):
+    postings, records = map(Store(spark, sample_dir).read, (POSTINGS, RECORDS))
+    wanted = postings.select(F.col("content_hash").alias("fingerprint"))
+    read = re.findall(r"ReadSchema: (.*)", plan_of(content_donors(wanted, postings, records)))
+    assert set(re.findall(r"(\w+):", " ".join(read))) == {"id", "content_hash"}
 
 
 def test_running_totals_carry_across_the_slices_of_a_hot_group(lopsided):
@@ -95,8 +118,7 @@ def test_running_totals_carry_across_the_slices_of_a_hot_group(lopsided):
         "title_duplicates",
     ],
 )
-def test_results_hold_when_nothing_fits_a_broadcast(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+def test_results_hold_when_nothing_fits_a_broadcast(spark, awkward_dir, name):
     assert_rows(JOBS[name](spark, awkward_dir), run_statement(name, awkward_dir))
 
 
@@ -132,9 +154,7 @@ def test_pages_and_texts_are_parsed_once_and_never_shuffled(spark, sample_dir, m
     assert plan_of(result).count(") ArrowEvalPython") <= 1
 
 
-@pytest.mark.parametrize(
-    "name", sorted(set(JOBS) - set(STATEMENTS) - {"back_up_store", "restore_snapshot", "full_run"})
-)
+@pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATEMENTS) - NEED_MORE - {"full_run"}))
 def test_jobs_without_a_statement_cope_without_any_table(spark, empty_dir, name):
-    fixed_rows = {"approx_market_cardinalities": 4, "compact_store": 3, "extraction_run_summary": 1}
+    fixed_rows = {"approx_market_cardinalities": 4, "extraction_run_summary": 1}
     assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

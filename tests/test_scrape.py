@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from jobloom.operators import hydration, skew
+from jobloom.operators import hydration
 from jobloom.plans import crawl, scrape
 from jobloom.sources.schemas import FETCH_LOG, LISTING_PAGES, POSTINGS
 from jobloom.sources.store import Store
@@ -56,8 +56,7 @@ def test_hydration_fills_shells_and_then_changes_nothing(spark, data_dir, store_
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_hydration_when_the_shells_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+def test_hydration_when_the_shells_are_too_many_to_broadcast(spark, awkward_dir):
     after = plain_jobs.hydrate(awkward_dir, load(awkward_dir, POSTINGS))
     assert_rows(scrape.hydrate_postings(spark, awkward_dir), [r for r in after if "filled" in r])
 

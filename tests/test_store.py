@@ -9,7 +9,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from jobloom.plans import analytics, maintenance, places
-from jobloom.sources import store as store_module
 from jobloom.sources.schemas import (
     DEAD_LETTERS,
     LEGACY_POSTINGS,
@@ -19,13 +18,14 @@ from jobloom.sources.schemas import (
     STORED_TABLES,
 )
 from jobloom.sources.scratch import shared_dir
-from jobloom.sources.snapshots import list_snapshots, open_snapshot, save_snapshot
+from jobloom.sources.snapshots import back_up, list_snapshots, open_snapshot, save_snapshot
 from jobloom.sources.store import Store
 from jobloom.sources.tables import read_table, scan, table_path
 from jobloom.vocabulary import STATUSES
 from tests.support.duck import run_statement
 from tests.support.tables import (
     assert_rows,
+    at,
     column,
     dicts,
     frame,
@@ -86,21 +86,37 @@ def test_a_writer_that_is_behind_is_refused_until_it_catches_up(spark, empty_dir
     assert first.version == 2
 
 
-def test_the_latest_upsert_wins_through_merging_and_compaction(
-    spark, tmp_path, empty_dir, store_dir, monkeypatch
-):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    folder = write_tables(tmp_path / "data", {POSTINGS: [posting("a", "0"), posting("z", "0")]})
-    store, texts = Store(spark, folder, store_dir), {"a": "0", "z": "0"}
-    for text, names in {"1": "ab", "2": "bc", "3": "c", "4": "ad"}.items():
+def test_the_latest_upsert_wins_and_other_files_stay(spark, tmp_path):
+    folder = write_tables(tmp_path / "my data", {POSTINGS: [posting("a", "0"), posting("z", "0")]})
+    store, texts = Store(spark, folder, tmp_path / "my store"), {"a": "0", "y": "0", "z": "0"}
+    store.commit(append={POSTINGS: frame(spark, POSTINGS, [posting("y", "0")])})
+    for text, names in {"1": "ab", "2": "bc", "3": "c", "4": "ad", "5": ""}.items():
         store.commit(upsert={POSTINGS: frame(spark, POSTINGS, [posting(n, text) for n in names])})
         texts |= dict.fromkeys(names, text)
         assert_rows(store.read(POSTINGS), [posting(*item) for item in texts.items()])
 
-    maintenance.compact_store(spark, empty_dir, store_dir)
-    compacted = Store(spark, empty_dir, store_dir).read(POSTINGS)
-    assert column(compacted, "body_text") == texts
-    assert len({Path(file).parent for file in compacted.inputFiles()}) == 1
+    store.commit(delete={POSTINGS: frame(spark, POSTINGS, [posting("b"), posting("unknown")])})
+    assert set(column(store.read(POSTINGS), "body_text")) == set("acdyz")
+    found = store.look_up(POSTINGS, frame(spark, POSTINGS, [posting("y")]).select("url"))
+    assert_rows(found, [posting("y", "0")])
+    assert [Path(file).parent.name[:8] for file in found.inputFiles()] == ["00000001"]
+
+
+@pytest.mark.parametrize("partitioned_by", [[], ["extraction_status"]])
+def test_files_that_land_later_change_neither_store_nor_backup(
+    spark, tmp_path, store_dir, partitioned_by
+):
+    def land(name: str) -> None:
+        writer = frame(spark, POSTINGS, [posting(name)]).write.partitionBy(partitioned_by)
+        writer.mode("append").parquet(table_path(str(tmp_path), POSTINGS))
+
+    land("a")
+    store = Store(spark, tmp_path, store_dir)
+    run_id = back_up(store, at(0))
+    store.commit()
+    land("b")
+    for state in (store, open_snapshot(store, run_id)):
+        assert_rows(state.read(POSTINGS), [posting("a")])
 
 
 def test_a_snapshot_is_whole_final_and_restorable(spark, awkward_dir, store_dir):

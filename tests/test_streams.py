@@ -3,13 +3,13 @@
 import random
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobloom.plans import DEFAULT_RUN_TIME
-from jobloom.plans.maintenance import compact_store
 from jobloom.sources.schemas import (
     FETCH_LOG,
     LISTING_PAGES,
@@ -23,16 +23,20 @@ from jobloom.sources.schemas import (
 from jobloom.sources.store import Store
 from jobloom.sources.tables import table_path
 from jobloom.streaming import ingest, monitors, routing
+from jobloom.streaming.full import stream_full_run
 from jobloom.streaming.runner import Pace
 from tests.support import plain_jobs
 from tests.support.awkward_board import awkward_tables
 from tests.support.duck import run_statement
 from tests.support.tables import (
     assert_rows,
+    column,
     fetch,
     load,
     load_distinct,
+    md5,
     page,
+    posting,
     to_arrow,
     write_tables,
 )
@@ -90,8 +94,7 @@ each_stream = pytest.mark.parametrize(
 
 @each_stream
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_whole_feed_at_once(spark, sample_dir, monkeypatch, job, feed, expected):
-    monkeypatch.setattr("jobloom.operators.skew.MAX_BROADCAST_BYTES", 0)
+def test_a_whole_feed_at_once(spark, sample_dir, job, feed, expected):
     assert_rows(job(spark, sample_dir), expected(sample_dir))
 
 
@@ -125,10 +128,28 @@ def test_late_rows_lengthen_and_withdraw_alerts(spark, tmp_path, store_dir):
     denied = [fetch(seq, None, 403) for seq in (1, 2, 3, 20, 40, 60)]
     assert alerts_after(*denied, fetch(4, page())) == [(1, 3, 3), (20, 60, 3)]
     assert alerts_after(fetch(10, page("404")), denied[-1]) == [(1, 3, 3), (10, 40, 4)]
-    compact_store(spark, folder, store_dir)
     assert alerts_after(fetch(30, page())) == [(1, 3, 3)]
 
 
+def test_a_batch_of_alerts_reads_only_the_history_around_it(
+    spark, tmp_path, store_dir, monkeypatch
+):
+    monkeypatch.setattr(monitors, "SPAN_BITS", 3)
+    monkeypatch.setattr(monitors, "scan", Mock(wraps=monitors.scan))
+    folder = write_tables(tmp_path / "data", {})
+    log = [fetch(n, None, 403) if n % 20 else fetch(n, page()) for n in range(100) if n != 50]
+    land(folder, FETCH_LOG, log + [{**row, "crawl_id": 2} for row in log])
+    monitors.stream_block_alerts(spark, folder, store_dir, threshold=9)
+    land(folder, FETCH_LOG, [fetch(50, page())])
+    table = monitors.stream_block_alerts(spark, folder, store_dir, threshold=9)
+
+    read = monitors.scan.call_args.args[2]
+    assert sorted(Path(part).name for part in read) == ["part=1_5", "part=1_6", "part=1_7"]
+    failures = [column(table.where(f"crawl_id = {n}"), "failures", "first_seq") for n in (1, 2)]
+    whole = {1: 19, 21: 19, 61: 19, 81: 19}
+    assert failures == [whole | {41: 9, 51: 9}, whole | {41: 18}]
+
+
 def test_a_crash_before_the_commit_loses_nothing(spark, awkward_dir, store_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr("jobloom.sources.files.Location.create_text", lambda *_: 1 / 0)
@@ -156,3 +177,66 @@ def test_extraction_in_batches_of_which_one_lands_twice(spark, awkward_dir, tmp_
     tables = plain_jobs.apply_outcomes(outcomes, *given, DEFAULT_RUN_TIME)
     for table, expected in zip(STORED_TABLES, tables, strict=True):
         assert_rows(Store(spark, folder, store_dir).read(table), expected)
+
+
+def test_an_address_whose_id_is_taken_replaces_nothing(spark, tmp_path, store_dir):
+    stranger = posting(md5(fetch(1)["url"]), "its own text")
+    tables = {POSTINGS: [stranger], FETCH_LOG: [fetch(1, page())]}
+    folder = write_tables(tmp_path / "data", tables)
+    assert_rows(ingest.stream_ingest(spark, folder, store_dir), [])
+    assert_rows(Store(spark, folder, store_dir).read(POSTINGS), [stranger])
+
+
+def after_all_streams(folder: str, tables: list[list[dict]]) -> tuple[list[dict], list[list[dict]]]:
+    """The outcomes and the three tables when the folder's feeds are applied to ``tables``."""
+    postings = tables[0] + plain_jobs.discover(folder, tables[0])
+    by_id = {row["id"]: row for row in postings}
+    for row in plain_jobs.ingest(folder, postings):
+        if not (row["is_new"] and row["id"] in by_id):
+            by_id[row["id"]] = row
+    postings = list(by_id.values())
+    outcomes = plain_jobs.extract(folder, postings, tables[1])
+    return outcomes, plain_jobs.apply_outcomes(outcomes, postings, *tables[1:], DEFAULT_RUN_TIME)
+
+
+def assert_store(store: Store, tables: list[list[dict]]) -> None:
+    for table, expected in zip(STORED_TABLES, tables, strict=True):
+        assert_rows(store.read(table), expected)
+    demand = run_statement("stream_skill_demand", store.root, structured_insights=tables[1])
+    assert_rows(store.read(monitors.TERM_DEMAND), demand)
+
+
+def test_four_streams_hand_their_work_on_and_lose_no_text(spark, sample_dir, store_dir):
+    outcomes, tables = after_all_streams(sample_dir, [load(sample_dir, t) for t in STORED_TABLES])
+    records = {row["id"]: row for row in tables[1]}
+    decided = {r["id"]: {"outcome": r["outcome"], "cause": r.get("cause")} for r in outcomes}
+    expected = [records.get(row["id"], {}) | row | decided.get(row["id"], {}) for row in tables[0]]
+    assert_rows(stream_full_run(spark, sample_dir, store_dir), expected)
+    assert_store(Store(spark, sample_dir, store_dir), tables)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_four_streams_resume_after_a_crash_and_take_up_new_pages(
+    spark, awkward_dir, tmp_path, store_dir, monkeypatch
+):
+    board = awkward_tables()
+    feeds = {feed: board.pop(feed) for feed in (LISTING_PAGES, FETCH_LOG)}
+    folder = write_tables(tmp_path / "data", board)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("jobloom.sources.files.Location.create_text", lambda *_: 1 / 0)
+        stream_full_run(spark, folder, store_dir)
+    assert list(Path(store_dir).glob(f"{RECORDS.name}/*-added/*.parquet"))
+
+    stream_full_run(spark, folder, store_dir)
+    without_pages = write_tables(tmp_path / "before", board | dict.fromkeys(feeds, []))
+    tables = after_all_streams(without_pages, [load(awkward_dir, t) for t in STORED_TABLES])[1]
+    assert_store(Store(spark, folder, store_dir), tables)
+
+    for feed, rows in feeds.items():
+        land(folder, feed, rows[1::2])
+        land(folder, feed, rows[0::2])
+    stream_full_run(spark, folder, store_dir)
+    assert_store(Store(spark, folder, store_dir), after_all_streams(awkward_dir, tables)[1])
+    version = Store(spark, folder, store_dir).version
+    stream_full_run(spark, folder, store_dir)
+    assert Store(spark, folder, store_dir).version == version
