@@ -25,6 +25,8 @@ from jobloom.sources.scratch import scratch_table
 MAX_LABELLED_ROWS = 20_000
 MAX_TERMS = 2_000
 STEM_BYTES = 6
+# Keeping a toxic text is taken to do twice the harm of losing a harmless one.
+CUTOFF = 1 / 3
 # Where labels are only verdicts, so many uses of abusive terms make a text grade 2 and grade 3.
 USES_FOR_HIGHER_GRADES = (5, 25)
 
@@ -86,7 +88,7 @@ def fit_severity(
     return _fit(terms, counts, _graded(counts, grades > 0) if refine else grades)
 
 
-def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
+def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF) -> DataFrame:
     """``docs`` with the expected ``severity``, the likeliest ``grade``, ``p_toxic`` and ``toxic``.
 
     ``p_toxic`` is the probability of a grade above 0, and ``toxic`` says that it reaches
@@ -104,7 +106,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -
     return with_results(docs, whole_text("text"), schema, lambda: score)
 
 
-def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``score_severity`` does not call toxic."""
     wrapped = docs.select("text", F.struct("*").alias("row"))
     return score_severity(wrapped, model, cutoff).where("not toxic").select("row.*")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.jobs import toxicity_scores
 from jobloom.llm.tables import DOCUMENTS, LABELS
-from jobloom.llm.toxicity import drop_toxic, fit_severity, score_severity
+from jobloom.llm.toxicity import CUTOFF, drop_toxic, fit_severity, score_severity
 from jobloom.sources.tables import read_table
 from tests.llm.support import documents, frame, made_up_words, table_rows, tuples
 
@@ -71,12 +71,15 @@ def test_held_out_verdicts_of_the_sample_corpus(spark, data_root):
     is_held_out = F.pmod(F.xxhash64(F.left("text", F.lit(30))), F.lit(4)) == 0
     refined = fit_severity(docs.where(~is_held_out), labels, grade="toxic", refine=True)
     verdicts = labels.select("doc_id", F.col("toxic").alias("truth"))
-    scored = score_severity(docs.where(is_held_out).join(verdicts, "doc_id"), refined)
-    flagged = dict(scored.groupBy("truth").agg(F.avg(F.col("toxic").cast("int"))).collect())
-    assert flagged[1] > 0.9 and flagged[0] < 0.01 and refined.grades.tolist() == [0, 1, 2, 3]
+    held_out = docs.where(is_held_out).join(verdicts, "doc_id")
+    assert refined.grades.tolist() == [0, 1, 2, 3]
+    for scored in (score_severity(held_out, refined), score_severity(held_out, refined, 0.5)):
+        flagged = dict(scored.groupBy("truth").agg(F.avg(F.col("toxic").cast("int"))).collect())
+        assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
 def test_the_job_scores_every_document(spark, sample_dir):
     rows = toxicity_scores(spark, sample_dir).collect()
-    assert sorted((row.doc_id,) for row in rows) == sorted(table_rows(sample_dir, "documents", "doc_id"))
-    assert all(0 <= row.severity <= 3 and row.toxic == (row.p_toxic >= 0.5) for row in rows)
+    doc_ids = table_rows(sample_dir, "documents", "doc_id")
+    assert sorted((row.doc_id,) for row in rows) == sorted(doc_ids)
+    assert all(0 <= row.severity <= 3 and row.toxic == (row.p_toxic >= CUTOFF) for row in rows)
