@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.basic import struct_of
+from jobloom.functions.text import digest
 from jobloom.llm.blocks import BlockWork, whole_text, with_results
 from jobloom.llm.words import PARTED_BY_PUNCTUATION
+from jobloom.operators.shaping import stack
 from jobloom.sources.scratch import scratch_table
 
-# An automaton takes up to 600 bytes of a task's memory for each byte of benchmark text.
-BYTES_PER_AUTOMATON = 1 << 20
+# An automaton takes about a kilobyte of a task's memory for each byte of benchmark text.
+BYTES_PER_AUTOMATON = 1 << 19
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _PASSAGE = "struct<first_word: int, end_word: int, start: int, end: int>"
@@ -51,14 +53,9 @@ def find_contamination(
     id_type = benchmark.select("item_id").dtypes[0][1]
     schema = f"n_words bigint, passages array<{_PASSAGE}>, item_ids array<{id_type}>"
     parts = _benchmark_parts(benchmark, fields, bytes_per_automaton)
-    found = _scanned(docs, F.col("text"), next(parts), window, schema)
-    for items in parts:
-        earlier = scratch_table(found.select(F.struct("*").alias("row")), "contamination")
-        all_ids = F.array_sort(F.array_union("row.item_ids", "item_ids"))
-        all_passages = _joined(F.concat("row.passages", "passages"))
-        merged = F.col("row").withField("item_ids", all_ids).withField("passages", all_passages)
-        both = _scanned(earlier, F.col("row.text"), items, window, schema)
-        found = both.select(merged.alias("row")).select("row.*")
+    found = _scanned(docs, next(parts), window, schema)
+    if more := [_hits_by_text(_scanned(docs, items, window, schema)) for items in parts]:
+        found = _with_hits(found, stack(more))
 
     none = F.lit(0).cast("bigint")
     n_hit = F.aggregate("passages", none, lambda n, passage: n + _length(passage))
@@ -69,7 +66,8 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``find_contamination`` does not call contaminated."""
     wrapped = docs.select("text", F.struct("*").alias("row"))
-    return find_contamination(wrapped, benchmark, **options).where("not contaminated").select("row.*")
+    judged = find_contamination(wrapped, benchmark, **options)
+    return judged.where("not contaminated").select("row.*")
 
 
 def _benchmark_parts(benchmark: DataFrame, fields: Sequence[str], limit: int) -> Iterator[list]:
@@ -86,7 +84,7 @@ def _benchmark_parts(benchmark: DataFrame, fields: Sequence[str], limit: int) ->
     yield part
 
 
-def _scanned(rows: DataFrame, text: Column, items: list, window: int, schema: str) -> DataFrame:
+def _scanned(rows: DataFrame, items: list, window: int, schema: str) -> DataFrame:
     shared_items = rows.sparkSession.sparkContext.broadcast(items)
 
     def start() -> BlockWork:
@@ -98,7 +96,28 @@ def _scanned(rows: DataFrame, text: Column, items: list, window: int, schema: st
 
         return scan
 
-    return with_results(rows, whole_text(text), schema, start)
+    return with_results(rows, whole_text("text"), schema, start)
+
+
+def _hits_by_text(scanned: DataFrame) -> DataFrame:
+    hits = scanned.select(digest(F.col("text")).alias("digest"), "passages", "item_ids")
+    # Exploding, unlike a filter, does not make Spark scan the texts a second time.
+    rows = hits.select(F.inline(F.when(F.size("item_ids") > 0, F.array(F.struct("*")))))
+    return scratch_table(rows.distinct(), "benchmark-hits")
+
+
+def _with_hits(scanned: DataFrame, hits: DataFrame) -> DataFrame:
+    """Documents that were scanned for one part of a benchmark, with the hits of the others."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("passages", "item_ids"))
+    all_ids = F.array_sort(F.array_union("row.item_ids", "item_ids"))
+    all_passages = _joined(F.concat("row.passages", "passages"))
+    merged = F.col("row").withField("item_ids", all_ids).withField("passages", all_passages)
+    return (
+        scanned.select(digest(F.col("text")).alias("digest"), F.struct("*").alias("row"))
+        .join(scratch_table(hits.groupBy("digest").agg(*lists), "benchmark-hits"), "digest", "left")
+        .select(F.when(F.col("item_ids").isNull(), F.col("row")).otherwise(merged).alias("row"))
+        .select("row.*")
+    )
 
 
 def _words(text: bytes) -> list[bytes]:

@@ -47,7 +47,8 @@ def test_equals_a_plain_search_whole_or_in_parts(spark):
 
 
 def test_odd_documents_and_items(spark, odd_docs, odd_rows):
-    items = [(1, "X"), (1, "X"), (2, None), (3, "?!"), (None, "b"), (4, "über straße"), (5, "word7")]
+    items = [(1, "X"), (1, "X"), (2, None), (3, "?!"), (None, "b")]
+    items += [(4, "über straße"), (5, "word7")]
     found = find_contamination(odd_docs, benchmark_of(spark, items))
     assert tuples(found, *RESULTS) == plain_search(odd_rows, items, 13)
 
@@ -56,8 +57,10 @@ def test_passages_point_into_the_original_text(spark):
     text = "😀 Quiz:  WHAT is -- the  largest\nmoon? I say: Ganymède!  (Not Ganymèdes.)"
     item = ("q1", "What is the largest moon?", "Ganymède")
     benchmark = frame(spark, [item], "item_id string, question string, answer string")
-    row = find_contamination(documents(spark, [(1, text)]), benchmark, ["question", "answer"]).first()
-    assert [text[p.start : p.end] for p in row.passages] == ["WHAT is -- the  largest\nmoon", item[2]]
+    docs = documents(spark, [(1, text)])
+    row = find_contamination(docs, benchmark, ["question", "answer"]).first()
+    passages = [text[passage.start : passage.end] for passage in row.passages]
+    assert passages == ["WHAT is -- the  largest\nmoon", "Ganymède"]
     assert (row.n_hit, row.item_ids) == (6, ["q1"])
 
 
