@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.basic import struct_of
 from jobloom.llm.blocks import offsets_of, whole_text, with_results
 from jobloom.llm.fitting import minimize, sample_of
 from jobloom.llm.page_blocks import EDGE_KINDS, Block, leaf_blocks
@@ -83,10 +84,10 @@ def fit_block_chain(labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES) ->
     sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     described = with_results(sample, whole_text("html"), schema, lambda: describe)
 
-    def example(block, position):
-        is_article = F.array_contains("lines", block["text"]).alias("label")
-        features = F.array_join(F.array_sort(block["features"]), " ").alias("features")
-        return F.struct(position.alias("position"), is_article, block["edge"].alias("edge"), features)
+    def example(block: Column, position: Column) -> Column:
+        label = F.array_contains("lines", block["text"])
+        features = F.array_join(F.array_sort(block["features"]), " ")
+        return struct_of(position=position, label=label, edge=block["edge"], features=features)
 
     examples = (
         described.withColumn("lines", F.split("text", "\n"))

@@ -1,11 +1,12 @@
 """Cuts a page into the leaf blocks of its element tree, and describes each by its features."""
 
-import html
 import re
 from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
 
+from jobloom.functions.markup import unescape
+
 # The elements of HTML by how they affect blocks. Any other element is a container.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby "
@@ -114,7 +115,7 @@ def _walk(page: str) -> list[tuple[str, _Element, int]]:
     """Each block's text, the element that it lies in, and how much of it is inside links."""
     current, open_tags = _Element("body", None, frozenset()), Counter()
     first, *parts = _MARKUP.split(page)
-    found, pieces, linked, in_link = [], [html.unescape(first)], 0, False
+    found, pieces, linked, in_link = [], [unescape(first)], 0, False
     tokens = [*zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5], strict=True)]
     for closing, tag, attributes, text in [*tokens, ("/", "body", "", "")]:
         tag = tag and tag.lower()
@@ -136,7 +137,7 @@ def _walk(page: str) -> list[tuple[str, _Element, int]]:
                 current = _Element(tag, current, _inherited(current.features, tag, attributes))
                 open_tags[tag] += 1
         if text:
-            pieces.append(html.unescape(text))
+            pieces.append(unescape(text))
             linked += len(pieces[-1].strip()) if in_link else 0
     return found
 

@@ -51,6 +51,7 @@ def model(spark):
         ("<svg/>a<!-- never closed <p>b", ["a"]),
         ("a<script>never closed", ["a"]),
         ("a<p class='cut", ["a"]),
+        pytest.param(f"&#{'9' * 5000};", ["\ufffd"], id="endless number"),
     ],
 )
 def test_blocks_of_untidy_markup(page, texts):
@@ -63,18 +64,19 @@ def test_a_block_knows_its_ancestors():
     assert not {"in=main", "hint=comment"} & set(outside.features)
 
 
-def test_viterbi_finds_the_best_of_all_labellings():
-    draws = np.random.default_rng(1)
-    for length in [*range(8)] * 10:
-        evidence, transitions = draws.normal(size=length), draws.normal(size=(EDGE_KINDS, 2, 2))
-        blocks = [Block("", [str(i)], draws.integers(EDGE_KINDS)) for i in range(length)]
-        scores = {
-            labels: evidence @ labels
-            + sum(transitions[b.edge][pair] for b, pair in zip(blocks, pairwise((0, *labels)), strict=True))
-            for labels in product((0, 1), repeat=length)
-        }
-        chain = BlockChain({str(i): e for i, e in enumerate(evidence.tolist())}, transitions.tolist())
-        assert tuple(chain.decode(blocks)) == max(scores, key=scores.get)
+@pytest.mark.parametrize("seed", range(40))
+def test_viterbi_finds_the_best_of_all_labellings(seed):
+    draws, length = np.random.default_rng(seed), seed % 8
+    evidence, transitions = draws.normal(size=length), draws.normal(size=(EDGE_KINDS, 2, 2))
+    blocks = [Block("", [str(i)], draws.integers(EDGE_KINDS)) for i in range(length)]
+
+    def score(labels: tuple) -> float:
+        steps = zip(blocks, pairwise((0, *labels)), strict=True)
+        return evidence @ labels + sum(transitions[block.edge][pair] for block, pair in steps)
+
+    weights = {str(i): weight for i, weight in enumerate(evidence.tolist())}
+    best = max(product((0, 1), repeat=length), key=score)
+    assert tuple(BlockChain(weights, transitions.tolist()).decode(blocks)) == best
 
 
 def test_held_out_pages_come_out_exactly(spark, model):
@@ -95,7 +97,9 @@ def test_odd_pages(spark, model):
         (4, "<div>" * 50_000 + "</b></table>" * 50_000 + "<a " * 50_000, ""),
     ]
     found = extract_main_text(frame(spark, rows, LABELLED), model)
-    assert tuples(found, "page_id", "text", "n_chars") == in_order((i, t, len(t)) for i, _, t in rows)
+    assert tuples(found, "page_id", "text", "n_chars") == in_order(
+        (page_id, text, len(text)) for page_id, _, text in rows
+    )
 
 
 def test_no_pages(spark, model):
