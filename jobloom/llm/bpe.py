@@ -64,7 +64,8 @@ def decode(rows: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     Null ids give an empty text. Unknown ids and an incomplete last one are skipped. Bytes that
     make no character become U+FFFD.
     """
-    spellings = rows.sparkSession.sparkContext.broadcast(bytes_by_id(read_tokenizer(tokenizer_path)))
+    tokenizer = read_tokenizer(tokenizer_path)
+    spellings = rows.sparkSession.sparkContext.broadcast(bytes_by_id(tokenizer))
 
     def start() -> BlockWork:
         text_of = OffsetDecoder(spellings.value)

@@ -30,10 +30,13 @@ def similar_documents(
 
 
 def export_token_ids(
-    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    export_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the token ids of all documents, and give each one's place and checksum as read back."""
-    folder = folder or scratch_dir(spark, "token-ids")
+    folder = export_dir or scratch_dir(spark, "token-ids")
     tokenizer = tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)
     write_token_files(read_table(spark, data_dir, DOCUMENTS), folder, tokenizer)
     stored = read_token_files(spark, folder)
@@ -67,7 +70,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "severity", "grade", "p_toxic", "toxic")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode each document, and give its number of tokens and the digests of both."""
     tokenizer = tokenizer_file(BYTE_BPE_FILE, tokenizer_dir)
     return bpe.encode(read_table(spark, data_dir, DOCUMENTS), tokenizer, round_trip=True).select(
@@ -78,9 +83,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def archive_pages(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write all pages as WARC bundles, and describe each page's record as read back."""
-    folder = folder or scratch_dir(spark, "warc")
+    folder = export_dir or scratch_dir(spark, "warc")
     warc.write_bundles(read_table(spark, data_dir, PAGES), folder)
     return warc.describe_records(warc.read_bundles(spark, folder))
 

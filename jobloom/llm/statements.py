@@ -9,7 +9,8 @@ WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all({_LOWER_CASED}, '[^\x20\x09-\x0D]+') AS w FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 3, 1) + 1), lambda i: concat_ws(' ', w[i], w[i+1], w[i+2], w[i+3])
+        range(1, greatest(len(w) - 3, 1) + 1),
+        lambda i: concat_ws(' ', w[i], w[i+1], w[i+2], w[i+3])
     )) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS (

@@ -53,13 +53,14 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     checked = scratch_table(_checked(messages, tools), "chat-messages").withColumn(
         "chat", F.coalesce(F.col("conv_id").cast("string"), F.lit(""))
     )
+    all_problems = F.array_union("problems", F.coalesce("findings", F.array()))
     linked = checked.join(_link_findings(checked), "key", "left").select(
         "chat",
         "conv_id",
         "turn",
         "message",
         F.size("call_ids").alias("n_calls"),
-        F.array_sort(F.array_union("problems", F.coalesce("findings", F.array()))).alias("problems"),
+        F.array_sort(all_problems).alias("problems"),
         F.coalesce("after", _place(F.lit(-1))).alias("place"),
     )
     order = ["place.turn", "place.key", "place.rank"]

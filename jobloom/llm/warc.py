@@ -157,9 +157,8 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     large = records.where(F.length("payload") >= min_bytes).drop("payload")
     last = F.max(F.struct("page_id", "record_id", "url"))
     original = F.when(F.count("*") > 1, last).alias("original")
-    grouped = with_group_facts(
-        scratch_table(large, "payload-digests"), ["payload_digest"], original, identity=["record_id"]
-    )
+    digests = scratch_table(large, "payload-digests")
+    grouped = with_group_facts(digests, ["payload_digest"], original, identity=["record_id"])
     revisits = grouped.where(F.col("record_id") != F.col("original.record_id"))
     return revisits.select("record_id", "original").distinct()
 

@@ -39,7 +39,8 @@ CLASHING = (
 def frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     """The rows in three partitions, with extra columns whose names clash."""
     schema = arrow_schema(ddl)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(named, schema)
     extra = {name: F.array(F.lit(0.5)) for name in CLASHING if name not in schema.names}
     return spark.createDataFrame(table).withColumns(extra).repartition(3)
 

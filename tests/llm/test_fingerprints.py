@@ -25,7 +25,8 @@ def plain_tree(text: str | None) -> str:
 
 
 def versions(spark, pairs: list[tuple]):
-    texts = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id int, a string, b string")
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    texts = frame(spark, rows, "doc_id int, a string, b string")
     return texts.withColumns({name: fingerprint(F.col(name)) for name in "ab"})
 
 
@@ -33,7 +34,9 @@ def test_trees_of_odd_texts_need_no_python(spark, odd_rows):
     rows = [*odd_rows, (50, "\n".join(LINES))]
     trees = fingerprint_documents(documents(spark, rows))
     expected = [(doc_id, plain_tree(text)) for doc_id, text in rows]
-    assert tuples(trees, "doc_id", "fingerprint", "root") == in_order((*r, r[1][:32]) for r in expected)
+    assert tuples(trees, "doc_id", "fingerprint", "root") == in_order(
+        (doc_id, tree, tree[:32]) for doc_id, tree in expected
+    )
     assert "Python" not in plan_of(trees) and "Arrow" not in plan_of(trees)
 
 
@@ -44,7 +47,8 @@ def test_only_equal_texts_have_equal_roots(spark):
 
 
 def test_likeness_is_the_share_of_common_paragraphs(spark):
-    pairs = [("a\nb\nc\nd", "a\nb\nc\nx"), ("a\n\nb", "c\n\nd"), (None, ""), ("", "a"), ("a", "a\nb\nc")]
+    pairs = [("a\nb\nc\nd", "a\nb\nc\nx"), ("a\n\nb", "c\n\nd")]
+    pairs += [(None, ""), ("", "a"), ("a", "a\nb\nc")]
     shares = tuples(versions(spark, pairs), "doc_id", likeness(F.col("a"), F.col("b")))
     assert shares == list(enumerate([0.75, 0.0, 1.0, 0.0, 0.5]))
 
@@ -58,10 +62,12 @@ def test_differing_branches_locate_the_edits(spark):
     )
     before, after = (plain_tree(text).split(";")[1:] for text in (old, new))
     assert len(set(after) - set(before)) <= 6
-    assert all(after[row.section] not in before for row in edits.where("change = 'added'").collect())
+    added = edits.where("change = 'added'").collect()
+    assert all(after[row.section] not in before for row in added)
 
 
 def test_a_null_fingerprint_and_no_rows(spark):
     unknown = versions(spark, [("", "a\nb")]).withColumn("a", F.lit(None).cast("string"))
-    assert tuples(locate_edits(unknown, "a", "b"), "change", "paragraph") == [("added", 0), ("added", 1)]
+    edits = locate_edits(unknown, "a", "b")
+    assert tuples(edits, "change", "paragraph") == [("added", 0), ("added", 1)]
     assert locate_edits(versions(spark, []), "a", "b").collect() == []

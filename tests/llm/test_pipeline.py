@@ -14,7 +14,7 @@ from tests.llm.support import in_order, made_up_words, tuples
 
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory) -> tuple[str, dict]:
-    """A made-up corpus. Ids under 200 are clean, 200 to 259 toxic, and then come copies and leaks."""
+    """A made-up corpus. Ids under 200 are clean, 200 to 259 toxic, the rest copies and leaks."""
     draws, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
     texts = {n: " ".join(made_up_words(draws, 100)) for n in range(260)}
     texts |= {n: texts[n] + " zork, blart!" for n in range(200, 260)}
@@ -46,7 +46,8 @@ def test_a_stage_passes_odd_rows_on(spark, planted, odd_docs, name, stage):
         assert tuples(result, "lossless") == [(True,)] * odd_docs.count()
     else:
         assert result.dtypes == odd_docs.dtypes
-        assert tuples(result) == tuples(odd_docs.distinct() if name == "near_duplicates" else odd_docs)
+        expected = odd_docs.distinct() if name == "near_duplicates" else odd_docs
+        assert tuples(result) == tuples(expected)
 
 
 def test_no_tables(spark, empty_dir):

@@ -55,7 +55,9 @@ def test_one_value_costs_a_few_bytes_of_a_compact_code():
     assert sum(reads) < 500
 
 
-def test_odd_documents_read_back(spark, tmp_path, odd_docs, odd_rows, tokenizer_path, library_tokenizer):
+def test_odd_documents_read_back(
+    spark, tmp_path, odd_docs, odd_rows, tokenizer_path, library_tokenizer
+):
     folder = tmp_path / "token ids"
     write_token_files(odd_docs, folder, tokenizer_path, tokens_per_shard=10)
     # Made up for the test: what a lost executor might leave behind.
@@ -76,7 +78,9 @@ def test_no_documents(spark, tmp_path, tokenizer_path):
     assert read_token_files(spark, tmp_path).collect() == []
 
 
-def test_the_job_equals_the_library(spark, sample_dir, library_tokenizer, monkeypatch, as_on_a_cluster):
+def test_the_job_equals_the_library(
+    spark, sample_dir, library_tokenizer, monkeypatch, as_on_a_cluster
+):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 100_000)
     rows = table_rows(sample_dir, "documents", "doc_id", "text")
     assert tuples(export_token_ids(spark, sample_dir)) == in_order(

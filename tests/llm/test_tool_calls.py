@@ -9,7 +9,9 @@ from jobloom.llm import json_values
 from jobloom.llm.tool_calls import CALLS, format_chats, link_tool_calls
 from tests.llm.support import frame
 
-MESSAGES = f"conv_id bigint, turn int, role string, text string, tool_calls {CALLS}, tool_call_id string"
+MESSAGES = (
+    f"conv_id bigint, turn int, role string, text string, tool_calls {CALLS}, tool_call_id string"
+)
 TOOLS = {
     "add": {
         "type": "object",
@@ -103,7 +105,8 @@ def test_no_messages_and_a_schema_that_cannot_be_enforced(spark):
 @pytest.mark.parametrize(
     ("text", "spelling"),
     [
-        ("[333333333.33333329, 1E30, 4.50, 2e-3, 1e-27]", "[333333333.3333333,1e+30,4.5,0.002,1e-27]"),
+        ("[333333333.33333329, 1E30]", "[333333333.3333333,1e+30]"),
+        ("[4.50, 2e-3, 1e-27]", "[4.5,0.002,1e-27]"),
         ("[-0.0, 1e20, 1e21, 1e-6, 1.5e-7]", "[0,100000000000000000000,1e+21,0.000001,1.5e-7]"),
         (r'"€\u000F\u000a\/"', r'"€\u000f\n/"'),
         ('{"דּ": true, "😀": null, "1": {}}', '{"1":{},"😀":null,"דּ":true}'),
@@ -113,7 +116,9 @@ def test_canonical_spelling(text, spelling):
     assert json_values.canonical(json_values.parse(text)) == spelling
 
 
-@pytest.mark.parametrize("text", ["", "NaN", "1e999", '{"a":1,"a":2}', r'"\ud800"', "[" * 200 + "]" * 200])
+@pytest.mark.parametrize(
+    "text", ["", "NaN", "1e999", '{"a":1,"a":2}', r'"\ud800"', "[" * 200 + "]" * 200]
+)
 def test_what_has_no_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         json_values.parse(text)
@@ -125,8 +130,10 @@ def test_what_has_no_canonical_form_is_refused(text):
         (True, {"type": "integer", "enum": [1]}, ["$ type", "$ enum"]),
         (None, {"type": ["string", "null"], "minLength": 3}, []),
         ("ab", {"pattern": "^b", "maxLength": 2}, ["$ pattern"]),
-        ([1, "x", 1], {"uniqueItems": True, "items": {"const": 1}}, ["$ uniqueItems", "$[1] const"]),
-        ({"b": 1}, {"required": ["a"], "additionalProperties": False}, ["$.a required", "$.b not allowed"]),
+        ([1, "x", 1], {"uniqueItems": True}, ["$ uniqueItems"]),
+        ([1, "x", 1], {"items": {"const": 1}}, ["$[1] const"]),
+        ({"b": 1}, {"required": ["a"]}, ["$.a required"]),
+        ({"b": 1}, {"additionalProperties": False}, ["$.b not allowed"]),
         (2, {"oneOf": [{"type": "number"}, {"minimum": 2}], "anyOf": [False, {}]}, ["$ oneOf"]),
     ],
 )

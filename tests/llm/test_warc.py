@@ -1,7 +1,6 @@
 """Pages come back from their bundles unchanged, whole or one by one."""
 
 import hashlib
-import io
 import struct
 from datetime import UTC, datetime
 
@@ -60,7 +59,7 @@ def test_bundles_are_plain_zstandard_with_a_seek_table(spark, folder):
     assert len({row.bundle for row in index}) > 3 and max(row.frame for row in index) > 1
     for name in {row.bundle for row in index}:
         data = (folder / name).read_bytes()
-        whole = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data), read_across_frames=True).read()
+        whole = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read()
         frames, flags, magic = struct.unpack("<IBI", data[-9:])
         sizes = [size for _, size in struct.iter_unpack("<II", data[-9 - 8 * frames : -9])]
         assert (flags, magic, sum(sizes)) == (0, 0x8F92EAB1, len(whole))
