@@ -27,7 +27,7 @@ from jobloom.llm.packs import (
 from jobloom.llm.shingles import shingle_sets
 from jobloom.operators.components import connected_components
 from jobloom.operators.skew import salted_join, with_group_facts
-from jobloom.sources.scratch import scratch_table
+from jobloom.sources.scratch import releasing_shuffles, scratch_table
 
 
 def jaccard_join(
@@ -43,13 +43,15 @@ def jaccard_join(
     A null or blank text has no shingles and no links. Repeated rows are all returned, and link to
     each other. A null id is never the smallest. Other columns are ignored.
 
-    Equal sets are joined once. A group of g different near copies costs about (g / 256) ** 2 / 2
-    matrix products, spread over all tasks, since each of its links is counted.
+    Copies, and near copies that differ only in words of their own, are joined as one set. A group
+    of g sets that differ in more takes about (g / 256) ** 2 / 2 matrix products, spread over all
+    tasks, since each of its links is counted. Its pairs never become rows.
     """
     if words < 1 or not 50 < percent <= 100:
         raise ValueError("A shingle needs a word, and the similarity must be over 50 percent.")
-    sets = scratch_table(shingle_sets(docs, words, percent), "shingle-sets")
-    packs = scratch_table(pack_sets(sets, percent), "set-packs")
+    with releasing_shuffles(docs.sparkSession):
+        sets = scratch_table(shingle_sets(docs, words, percent), "shingle-sets")
+        packs = scratch_table(pack_sets(sets, percent), "set-packs")
     lists = scratch_table(index_entries(packs, percent, single_shingles), "inverted-lists")
     if boundary is None:
         boundary = cheapest_boundary(lists)
@@ -58,7 +60,8 @@ def jaccard_join(
     links = scratch_table(compare_packs(light.union(heavy), packs, percent), "set-links")
 
     members = sets.select("doc_id", "n_shingles", "set_id")
-    return salted_join(members, _classes(members, links), ["set_id"], identity=["doc_id"]).select(
+    classes = _linked_classes(sets, links, percent)
+    return salted_join(members, classes, ["set_id"], identity=["doc_id"]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -135,19 +138,22 @@ def _meetings(probes: DataFrame, entries: DataFrame, wanted: Column, percent: in
     )
 
 
-def _classes(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of each set, its own copies counted."""
+def _linked_classes(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """The ``component_id`` and ``n_links`` of the documents of each ``set_id``, if they link."""
     roots = connected_components(links.select("set_id", "leader").toDF("a", "b"))
     partners = links.groupBy("set_id").agg(F.sum("n_links").alias("partners"))
-    sets = (
-        members.where(F.col("set_id").isNotNull())
+    shared, size = F.col("n_shared"), F.col("n_shingles")
+    link_within = 100 * shared >= percent * (2 * size - shared)
+    classes = (
+        sets.where(F.col("set_id").isNotNull())
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id").alias("first_id"), F.count_if(link_within).alias("twins"))
         .join(partners, "set_id", "left")
+        .withColumn("n_links", F.greatest(F.col("twins") - 1, F.lit(0)) + F.zeroifnull("partners"))
+        .where(F.col("n_links") > 0)
         .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
     smallest = F.min("first_id").alias("component_id")
-    n_links = F.col("copies") - 1 + F.zeroifnull("partners")
-    grouped = with_group_facts(sets, ["root"], smallest, identity=["set_id"])
-    return grouped.select("set_id", "component_id", n_links.alias("n_links"))
+    grouped = with_group_facts(classes, ["root"], smallest, identity=["set_id"])
+    return grouped.select("set_id", "component_id", "n_links")

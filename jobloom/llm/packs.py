@@ -6,7 +6,8 @@ packed changes the cost of a join, never its result.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -15,14 +16,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.blocks import arrow_schema, runs_of
+from jobloom.llm.blocks import arrow_schema, offsets_of, runs_of
 from jobloom.llm.words import mixed
+from jobloom.operators.components import smallest_reachable
 
 MAX_SETS = 256
 MAX_CELLS = 1 << 24
 
 # Sets are packed together if their sketches agree in the first three hashes.
 _KINSHIP_BYTES = 3 * 8
+_TILE_BITS = 5
 _ROWS_AT_A_TIME = 128
 
 _PACKS = (
@@ -37,21 +40,20 @@ KeysOf = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class _Pack(NamedTuple):
-    """``members[s, i]`` says whether set s has ``shingles[i]``."""
-
-    set_ids: np.ndarray
     sizes: np.ndarray
     copies: np.ndarray
     shingles: np.ndarray
-    members: np.ndarray
+    bits: np.ndarray
 
     @classmethod
     def of(cls, row: dict) -> Self:
         shingles = np.frombuffer(row["shingles"], np.uint64)
         bits = np.frombuffer(row["bits"], np.uint8).reshape(len(row["sizes"]), -1)
-        members = np.unpackbits(bits, axis=1, count=len(shingles)).view(bool)
-        set_ids = np.array(row["set_ids"], object)
-        return cls(set_ids, np.array(row["sizes"]), np.array(row["copies"]), shingles, members)
+        return cls(np.array(row["sizes"]), np.array(row["copies"]), shingles, bits)
+
+    def members(self) -> np.ndarray:
+        """At ``[s, i]``, whether set s has ``shingles[i]``."""
+        return np.unpackbits(self.bits, axis=1, count=len(self.shingles)).view(bool)
 
 
 def pack_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -95,7 +97,7 @@ def index_entries(packs: DataFrame, percent: int, keys_of: KeysOf) -> DataFrame:
 
     def entries(row: dict) -> list[np.ndarray]:
         pack, found = _Pack.of(row), []
-        for size, has in zip(row["sizes"], pack.members, strict=True):
+        for size, has in zip(row["sizes"], pack.members(), strict=True):
             shared = pack.shingles[has]
             keys, last = keys_of(shared[: _prefix_length(size, len(shared), percent)])
             reach = len(shared) - np.maximum(last - 1, 0)
@@ -110,40 +112,67 @@ def index_entries(packs: DataFrame, percent: int, keys_of: KeysOf) -> DataFrame:
             np.maximum.reduceat(reach[order], firsts),
         ]
 
-    return _flat_map(packs, entries, _ENTRIES)
+    schema = arrow_schema(_ENTRIES)
+    return packs.mapInArrow(lambda batches: _joined(map(entries, _rows(batches)), schema), _ENTRIES)
 
 
 def compare_packs(candidates: DataFrame, packs: DataFrame, percent: int) -> DataFrame:
     """Measure the sets of each pair of packs (``low``, ``high``) against each other, exactly.
 
-    Gives a row per pair of packs and set that has links in it: the number of documents that it
-    links to there, and a ``leader``, which is one set for all that these links connect.
+    Pairs are worked in tiles of up to 32 by 32 packs, to each of which a pack is sent only once.
+    Gives a row per tile and set that has links in it: the number of documents of other sets that
+    it links to there, and a ``leader``, which is one set for all that these links connect.
     """
+    schema = arrow_schema(_LINKS)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = groupby(_rows(batches), itemgetter("tile"))
+        return _joined((_tile_links(list(rows), percent) for _, rows in tiles), schema)
+
+    tile = F.struct(*(F.shiftright(side, _TILE_BITS).alias(side) for side in ("low", "high")))
+    either = F.explode(F.array_distinct(F.array("low", "high")))
+    partners = F.collect_list(F.when(F.col("pack") == F.col("low"), F.col("high")))
+    return (
+        candidates.select("*", tile.alias("tile"), either.alias("pack"))
+        .groupBy("pack", "tile")
+        .agg(partners.alias("partners"))
+        .join(packs, "pack")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(compare, _LINKS)
+    )
 
-    def links(row: dict) -> list[np.ndarray]:
-        low, high = _Pack.of(row["low_pack"]), _Pack.of(row["high_pack"])
-        _, in_low, in_high = np.intersect1d(low.shingles, high.shingles, True, True)
-        # Sums of ones are exact in single precision only up to 2 ** 24.
-        real = np.float32 if len(in_low) < 1 << 24 else np.float64
-        common = low.members[:, in_low].astype(real) @ high.members[:, in_high].astype(real).T
-        overlap = common.astype(np.int64)
-        linked = 100 * overlap >= percent * (low.sizes[:, None] + high.sizes - overlap)
-
-        if row["low"] == row["high"]:
-            np.fill_diagonal(linked, True)
-            set_ids, leaders = low.set_ids, _leaders(linked)[0]
-            counts = linked @ low.copies - low.copies
+
+def _tile_links(rows: list[dict], percent: int) -> list[np.ndarray]:
+    packs = {row["pack"]: _Pack.of(row) for row in rows}
+    offsets = offsets_of([len(row["sizes"]) for row in rows])
+    numbers = {pack: np.arange(*span) for pack, span in zip(packs, pairwise(offsets), strict=True)}
+    counts, edges = np.zeros(offsets[-1], np.int64), []
+    for low, high in ((row["pack"], partner) for row in rows for partner in row["partners"]):
+        linked = _linked(packs[low], packs[high], percent)
+        if low == high:
+            np.fill_diagonal(linked, False)
         else:
-            set_ids = np.concatenate([low.set_ids, high.set_ids])
-            leaders = np.concatenate(_leaders(linked))
-            counts = np.concatenate([linked @ high.copies, low.copies @ linked])
-        found = counts > 0
-        return [set_ids[found], low.set_ids[leaders[found]], counts[found]]
+            counts[numbers[high]] += packs[low].copies @ linked
+        counts[numbers[low]] += linked @ packs[high].copies
+        row_leaders, column_leaders = _leaders(linked)
+        reached = linked.any(axis=0)
+        edges.append([numbers[low], numbers[low][row_leaders]])
+        edges.append([numbers[high][reached], numbers[low][column_leaders[reached]]])
+
+    leaders = smallest_reachable(len(counts), *np.concatenate(edges, axis=1))
+    set_ids = np.array([set_id for row in rows for set_id in row["set_ids"]], object)
+    found = counts > 0
+    return [set_ids[found], set_ids[leaders[found]], counts[found]]
+
 
-    for side in ("low", "high"):
-        contents = packs.select(F.col("pack").alias(side), F.struct("*").alias(f"{side}_pack"))
-        candidates = candidates.join(contents, side)
-    return _flat_map(candidates, links, _LINKS)
+def _linked(low: _Pack, high: _Pack, percent: int) -> np.ndarray:
+    _, in_low, in_high = np.intersect1d(low.shingles, high.shingles, True, return_indices=True)
+    # Sums of ones are exact in single precision only up to 2 ** 24.
+    real = np.float32 if len(in_low) < 1 << 24 else np.float64
+    rows, columns = low.members().take(in_low, axis=1), high.members().take(in_high, axis=1)
+    overlap = (rows.astype(real) @ columns.astype(real).T).astype(np.int64)
+    return (100 + percent) * overlap >= percent * low.sizes[:, None] + percent * high.sizes
 
 
 def _prefix_length(size: int, shared: int, percent: int) -> int:
@@ -198,16 +227,10 @@ def _packed(number: int, sets: list[dict], percent: int) -> dict:
     }
 
 
-def _flat_map(rows: DataFrame, work: Callable[[dict], list[np.ndarray]], ddl: str) -> DataFrame:
-    """The columns that ``work`` makes of each row, end to end."""
-    schema = arrow_schema(ddl)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in _in_turns(map(work, _rows(batches))):
-            columns = [np.concatenate(parts) for parts in zip(*results, strict=True)]
-            yield pa.record_batch(columns, schema=schema)
-
-    return rows.mapInArrow(run, ddl)
+def _joined(results: Iterator[list[np.ndarray]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches of the columns of several results, end to end."""
+    for turn in _in_turns(results):
+        yield pa.record_batch(list(map(np.concatenate, zip(*turn, strict=True))), schema=schema)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -47,16 +47,19 @@ _MESSAGES = (
     "bucket bigint, block bigint, tallies binary, levels binary, "
     "doc_ids array<bigint>, sizes array<bigint>"
 )
-_SETS = "doc_id bigint, n_shingles bigint, set_id string, sketch binary, shared binary"
+_SETS = (
+    "doc_id bigint, n_shingles bigint, n_shared bigint, set_id string, sketch binary, shared binary"
+)
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, and what a join needs of its set.
 
-    ``shared`` holds the shingles that some other row has, as 64-bit numbers that ascend from the
-    rarest to the commonest. ``set_id`` is equal exactly for equal sets. ``sketch`` starts alike
-    for sets that are much alike. All three are null if under ``percent`` of the set is shared,
-    since such a set is similar to no other.
+    ``shared`` holds the ``n_shared`` shingles that some other row has, as 64-bit numbers that
+    ascend from the rarest to the commonest. Sets with the same of those and the same size, such
+    as copies or filled-in forms, compare alike with all others and have one ``set_id``. ``sketch``
+    starts alike for sets that are much alike. All three are null if under ``percent`` of the set
+    is shared, since such a set is similar to no other.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -166,12 +169,10 @@ def _assemble(messages: pa.Table, percent: int, schema: pa.Schema) -> pa.Table:
 
     rows = []
     for doc_id, size, shared in zip(roster["doc_ids"], roster["sizes"], by_owner, strict=True):
-        row = {"doc_id": doc_id, "n_shingles": size}
+        row = {"doc_id": doc_id, "n_shingles": size, "n_shared": len(shared)}
         if size and 100 * len(shared) >= percent * size:
             shared.sort()
-            # A set with a shingle of its own equals no other set.
-            place = f"{roster['block']}/{len(rows)}".encode()
-            row["set_id"] = xxhash.xxh3_128_hexdigest(shared if len(shared) == size else place)
+            row["set_id"] = xxhash.xxh3_128_hexdigest(shared, seed=size)
             row["sketch"] = _sketch(shared[-math.ceil(percent * size / 100) :])
             row["shared"] = shared.tobytes()
         rows.append(row)

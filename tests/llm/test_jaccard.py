@@ -13,7 +13,7 @@ from tests.llm.support import all_pairs_join, documents, made_up_words, run_sql,
 
 @pytest.fixture(scope="module")
 def families() -> list[tuple]:
-    """Edits around the threshold, a chain, a hot group, a common passage and very short texts."""
+    """Edits around the threshold, a chain, a hot group, forms, a common passage, short texts."""
     draws, texts = random.Random(1), []
     passage = made_up_words(draws, 40)
     for length in (6, 12, 25, 60, 200):
@@ -26,6 +26,8 @@ def families() -> list[tuple]:
     texts += [passage + made_up_words(draws, draws.randrange(25)) for _ in range(100)]
     texts += [made_up_words(draws, draws.randrange(9), 2) for _ in range(100)]
     texts += [texts[100]] * 200
+    texts += [chain[300:] + [f"own{n}x{k}" for k in range(n % 2 * 9 + 3)] for n in range(40)]
+    texts += [chain[:40:-3] + [f"own{n}y{k}" for k in range(15)] for n in range(5)]
     draws.shuffle(texts)
     return [(number - 50, " ".join(words)) for number, words in enumerate(texts)]
 
@@ -38,7 +40,9 @@ def test_equals_all_pairs_at_any_boundary(spark, families, width, percent, bound
     assert tuples(result) == all_pairs_join(families, width, percent)
 
 
-def test_small_blocks_buckets_and_packs_change_nothing(spark, families, monkeypatch, as_on_a_cluster):
+def test_small_blocks_buckets_and_packs_change_nothing(
+    spark, families, monkeypatch, as_on_a_cluster
+):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(shingles, "TEXT_BYTES_PER_BUCKET", 2000)
     monkeypatch.setattr(packs, "MAX_SETS", 4)
@@ -84,4 +88,5 @@ def test_the_boundary_follows_the_cost(spark):
 
 
 def test_the_job_equals_its_statement(spark, sample_dir):
-    assert tuples(similar_documents(spark, sample_dir)) == run_sql(SIMILAR_DOCUMENTS_SQL, sample_dir)
+    expected = run_sql(SIMILAR_DOCUMENTS_SQL, sample_dir)
+    assert tuples(similar_documents(spark, sample_dir)) == expected
