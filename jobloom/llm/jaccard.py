@@ -24,7 +24,7 @@ from jobloom.llm.packs import (
     single_shingles,
     subsets_of_two,
 )
-from jobloom.llm.shingles import shingle_sets
+from jobloom.llm.shingles import row_hash, shingle_sets
 from jobloom.operators.components import connected_components
 from jobloom.operators.skew import salted_join, with_group_facts
 from jobloom.sources.scratch import releasing_shuffles, scratch_table
@@ -47,46 +47,24 @@ def jaccard_join(
     of g sets that differ in more takes about (g / 256) ** 2 / 2 matrix products, spread over all
     tasks, since each of its links is counted. Its pairs never become rows.
     """
-    if words < 1 or not 50 < percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity must be over 50 percent.")
-    with releasing_shuffles(docs.sparkSession):
-        sets = scratch_table(shingle_sets(docs, words, percent), "shingle-sets")
-        packs = scratch_table(pack_sets(sets, percent), "set-packs")
-    lists = scratch_table(index_entries(packs, percent, single_shingles), "inverted-lists")
-    if boundary is None:
-        boundary = cheapest_boundary(lists)
-    light = _light_candidates(packs, percent, boundary)
-    heavy = _heavy_candidates(lists, percent, boundary)
-    links = scratch_table(compare_packs(light.union(heavy), packs, percent), "set-links")
-
-    members = sets.select("doc_id", "n_shingles", "set_id")
-    classes = _linked_classes(sets, links, percent)
-    return salted_join(members, classes, ["set_id"], identity=["doc_id"]).select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+    return _joined(docs, words, percent, boundary).drop("row_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Of each group that ``jaccard_join`` finds, the document with the smallest id.
 
-    All columns stay as they are. An id names one document: of rows that repeat it, at most one
-    stays. Rows without an id cannot be told apart, and all stay. So do texts without words.
+    All columns stay as they are. Rows with the same id and text stay once. Texts without words are
+    in no group and stay. A row without an id goes only if it is linked to one that has an id.
     """
-    groups = jaccard_join(docs, words, percent)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    has_id = F.col("doc_id").isNotNull()
-    by_text = Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last())
+    doc_id = F.zeroifnull(F.col("doc_id").cast("bigint")).alias("id")
+    copies = _joined(docs, words, percent).where("doc_id is distinct from component_id")
+    repeat = F.row_number().over(Window.partitionBy("id", "row_hash").orderBy("id"))
     return (
-        docs.where(has_id)
-        .select("doc_id", F.struct("*").alias("row"))
-        .withColumn("number", F.row_number().over(by_text))
-        .where(F.col("number") == 1)
-        .join(copies, "doc_id", "left_anti")
+        docs.select(doc_id, row_hash(), F.struct("*").alias("row"))
+        .withColumn("repeat", repeat)
+        .where(F.col("repeat") == 1)
+        .join(copies.select(doc_id, "row_hash"), ["id", "row_hash"], "left_anti")
         .select("row.*")
-        .union(docs.where(~has_id))
     )
 
 
@@ -111,6 +89,30 @@ def cheapest_boundary(lists: DataFrame) -> int:
     return max(zip(savings, [0, *(row.width for row in steps)], strict=True))[1]
 
 
+def _joined(docs: DataFrame, words: int, percent: int, boundary: int | None = None) -> DataFrame:
+    if words < 1 or not 50 < percent <= 100:
+        raise ValueError("A shingle needs a word, and the similarity must be over 50 percent.")
+    with releasing_shuffles(docs.sparkSession):
+        sets = scratch_table(shingle_sets(docs, words, percent), "shingle-sets")
+        packs = scratch_table(pack_sets(sets, percent), "set-packs")
+    lists = scratch_table(index_entries(packs, percent, single_shingles), "inverted-lists")
+    if boundary is None:
+        boundary = cheapest_boundary(lists)
+    light = _light_candidates(packs, percent, boundary)
+    heavy = _heavy_candidates(lists, percent, boundary)
+    links = scratch_table(compare_packs(light.union(heavy), packs, percent), "set-links")
+
+    members = sets.select("doc_id", "row_hash", "n_shingles", "set_id")
+    classes = _linked_classes(sets, links, percent)
+    return salted_join(members, classes, ["set_id"], identity=["row_hash"]).select(
+        "doc_id",
+        "row_hash",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+
+
 def _light_candidates(packs: DataFrame, percent: int, boundary: int) -> DataFrame:
     """The pairs of light packs that have a subset in common."""
     subsets = index_entries(packs.where(F.col("width") <= boundary), percent, subsets_of_two)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.blocks import (
@@ -45,13 +45,19 @@ _LEVELS_PER_DOUBLING = 6
 # A block's roster, the one message with ``doc_ids``, passes through a bucket unchanged.
 _MESSAGES = (
     "bucket bigint, block bigint, tallies binary, levels binary, "
-    "doc_ids array<bigint>, sizes array<bigint>"
+    "doc_ids array<bigint>, row_hashes array<bigint>, sizes array<bigint>"
 )
 _SETS = (
-    "doc_id bigint, n_shingles bigint, n_shared bigint, set_id string, sketch binary, shared binary"
+    "doc_id bigint, row_hash bigint, n_shingles bigint, n_shared bigint, "
+    "set_id string, sketch binary, shared binary"
 )
 
 
+def row_hash() -> Column:
+    """Tells apart rows whose id is the same, or null, by their text."""
+    return F.xxhash64("doc_id", "text").alias("row_hash")
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, and what a join needs of its set.
 
@@ -61,13 +67,14 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     starts alike for sets that are much alike. All three are null if under ``percent`` of the set
     is shared, since such a set is similar to no other.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
+    doc_id = F.col("doc_id").cast("bigint")
+    texts = docs.select(doc_id, row_hash(), whole_text("text").alias("text"))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET)
     messages, sets = arrow_schema(_MESSAGES), arrow_schema(_SETS)
     # Sorted, so that a task that runs again cuts its rows into the same blocks.
     return (
-        texts.sortWithinPartitions("doc_id", "text")
+        texts.sortWithinPartitions("doc_id", "row_hash")
         .mapInArrow(partial(_tally, words=words, buckets=buckets, schema=messages), _MESSAGES)
         .groupBy("bucket")
         .applyInArrow(_answer, _MESSAGES)
@@ -120,6 +127,7 @@ def _tally(
             "block": block,
             "tallies": pairs[np.repeat(repeats, counts)].tobytes(),
             "doc_ids": docs["doc_id"].to_pylist(),
+            "row_hashes": docs["row_hash"].to_numpy(),
             "sizes": np.bincount((pairs & _NOTE).astype(np.int64), minlength=len(docs)),
         }
         yield pa.RecordBatch.from_pylist([roster], schema)
@@ -168,8 +176,9 @@ def _assemble(messages: pa.Table, percent: int, schema: pa.Schema) -> pa.Table:
     by_owner = np.split(ranked[np.argsort(owners, kind="stable")], cuts[1:-1])
 
     rows = []
-    for doc_id, size, shared in zip(roster["doc_ids"], roster["sizes"], by_owner, strict=True):
-        row = {"doc_id": doc_id, "n_shingles": size, "n_shared": len(shared)}
+    listed = roster["doc_ids"], roster["row_hashes"], roster["sizes"], by_owner
+    for doc_id, own_hash, size, shared in zip(*listed, strict=True):
+        row = {"doc_id": doc_id, "row_hash": own_hash, "n_shingles": size, "n_shared": len(shared)}
         if size and 100 * len(shared) >= percent * size:
             shared.sort()
             row["set_id"] = xxhash.xxh3_128_hexdigest(shared, seed=size)

@@ -63,11 +63,11 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark, odd_rows):
 
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six"
-    rows = [(3, text), (2, text.upper()), (2, text.upper()), (5, None), (6, ""), (None, "other")]
-    docs = documents(spark, rows)
+    staying = [(2, text.upper()), (3, "same id, other text"), (5, None), (6, ""), (None, "other")]
+    docs = documents(spark, [(3, text), (None, text), (4, staying[1][1]), *staying, *staying])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert tuples(kept, "doc_id", "text") == [rows[1], *rows[3:]]
+    assert tuples(kept, "doc_id", "text") == staying
 
 
 def test_no_documents(spark):
