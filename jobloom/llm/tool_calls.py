@@ -12,13 +12,15 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.basic import first_that_holds, struct_of
+from jobloom.functions.text import digest
 from jobloom.llm import json_values
 from jobloom.llm.blocks import BLOCK_ROWS, arrow_schema
 from jobloom.operators.ordering import running_totals
+from jobloom.operators.shaping import stack
 from jobloom.operators.skew import salted_join
 from jobloom.sources.scratch import scratch_table
 
@@ -26,7 +28,7 @@ CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: a
 MESSAGES_PER_PART = 1024
 
 _CHECKED = (
-    "conv_id bigint, turn bigint, key string, tool_call_id string, message string, "
+    "conv_id bigint, turn bigint, key binary, tool_call_id string, message string, "
     "call_ids array<string>, needed_ids array<string>, problems array<string>"
 )
 
@@ -50,22 +52,22 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     """
     for schema in tools.values():
         json_values.check_schema(schema)
-    checked = scratch_table(_checked(messages, tools), "chat-messages").withColumn(
-        "chat", F.coalesce(F.col("conv_id").cast("string"), F.lit(""))
-    )
-    all_problems = F.array_union("problems", F.coalesce("findings", F.array()))
-    linked = checked.join(_link_findings(checked), "key", "left").select(
-        "chat",
-        "conv_id",
-        "turn",
-        "message",
-        F.size("call_ids").alias("n_calls"),
-        F.array_sort(all_problems).alias("problems"),
-        F.coalesce("after", _place(F.lit(-1))).alias("place"),
-    )
+    checked = scratch_table(_checked(messages, tools), "chat-messages")
+
+    # Links and order are worked out on ids alone. The texts meet them in one shuffle at the end.
+    chat = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("chat")
+    outlines = checked.select(chat, "turn", "key", "tool_call_id", "call_ids", "needed_ids")
     order = ["place.turn", "place.key", "place.rank"]
-    numbered = running_totals(linked, {"position": F.lit(1)}, order, within=["chat"])
-    return numbered.select("conv_id", "position", "turn", "message", "n_calls", "problems")
+    numbered = running_totals(_placed(outlines), {"position": F.lit(1)}, order, within=["chat"])
+
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    contents = checked.withColumn("n_calls", F.size("call_ids")).withColumn("copy", copy)
+    problems = F.array_sort(F.array_union("problems", "findings")).alias("problems")
+    return (
+        contents.where(F.col("copy") == 1)
+        .join(numbered, "key")
+        .select("conv_id", "position", "turn", "message", "n_calls", problems)
+    )
 
 
 def format_chats(linked: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
@@ -94,8 +96,8 @@ def _place(rank: Column) -> Column:
     return struct_of(turn=F.col("turn"), key=F.col("key"), rank=rank)
 
 
-def _link_findings(checked: DataFrame) -> DataFrame:
-    """By message ``key``: its ``findings`` about ids, and for a result the call it comes ``after``.
+def _placed(outlines: DataFrame) -> DataFrame:
+    """By message ``key``: its ``findings`` about ids, and its ``place``, for a result its call's.
 
     Calls and results are first reduced to one row per id, so their hash join has no hot key.
     """
@@ -112,7 +114,7 @@ def _link_findings(checked: DataFrame) -> DataFrame:
         mentions("result", F.array("tool_call_id")),
         mentions("need", F.col("needed_ids")),
     )
-    uses = checked.select("chat", "key", F.inline(all_mentions)).where(F.col("id").isNotNull())
+    uses = outlines.select("chat", F.inline(all_mentions)).where(F.col("id").isNotNull())
     links = first("call").join(first("result").hint("shuffle_hash"), key, "left")
 
     place, call, result = F.col("place"), F.col("call"), F.col("result")
@@ -126,12 +128,19 @@ def _link_findings(checked: DataFrame) -> DataFrame:
             "unmet_dependency": is_need & (call.isNull() | (call > place)),
         }
     )
+    found = salted_join(uses, links, key, identity=["place"]).select(
+        "chat",
+        "place.key",
+        F.concat(problem, F.lit(": "), "id").alias("finding"),
+        F.when(is_result & (place == result), call).alias("after"),
+    )
+    logged = outlines.select("chat", "key", _place(F.lit(-1)).alias("logged"))
     return (
-        salted_join(uses, links, key, identity=["key"])
-        .groupBy("key")
+        stack([logged, found.dropna("all", subset=["finding", "after"])])
+        .groupBy("chat", "key")
         .agg(
-            F.collect_set(F.concat(problem, F.lit(": "), "id")).alias("findings"),
-            F.min(F.when(is_result & (place == result), call)).alias("after"),
+            F.collect_set("finding").alias("findings"),
+            F.coalesce(F.min("after"), F.min("logged")).alias("place"),
         )
     )
 
@@ -158,8 +167,7 @@ def _checked(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
             *(F.make_valid_utf8(name).alias(name) for name in ("role", "text", "tool_call_id")),
             F.coalesce(calls, F.array()).alias("tool_calls"),
         )
-        .distinct()
-        .withColumn("key", F.sha1(F.to_json(F.struct("*"))))
+        .withColumn("key", F.substring(digest(F.to_json(F.struct("*"))), 1, 16))
         .mapInArrow(check, _CHECKED)
     )
 
