@@ -145,20 +145,17 @@ def new_dead_letters(checked: DataFrame, now: datetime) -> DataFrame:
 
 def run_summary(outcomes: DataFrame, **tables: DataFrame) -> DataFrame:
     """One row that counts the outcomes, the calls of the model, and the rows of named tables."""
-
-    def count(*kinds: str) -> Column:
-        return F.count_if(F.col("outcome").isin(*kinds))
-
-    others = (rows.select(F.lit(name).alias("outcome")) for name, rows in tables.items())
-    return stack([outcomes.select("outcome"), *others]).agg(
-        count("inferred", "copied", "failed", "skipped").alias("processed"),
-        count("inferred", "copied").alias("successful"),
-        count("copied").alias("deduped"),
-        count("failed").alias("failed"),
-        count("skipped").alias("skipped"),
-        count("inferred", "failed").alias("model_calls"),
-        *(count(name).alias(name) for name in tables),
-    )
+    kinds = {
+        "processed": "inferred,copied,failed,skipped",
+        "successful": "inferred,copied",
+        "deduped": "copied",
+        "failed": "failed",
+        "skipped": "skipped",
+        "model_calls": "inferred,failed",
+    } | {name: name for name in tables}
+    counts = (f"count_if(find_in_set(outcome, '{own}') > 0) as {n}" for n, own in kinds.items())
+    others = (rows.selectExpr(f"'{name}' as outcome") for name, rows in tables.items())
+    return stack([outcomes.select("outcome"), *others]).selectExpr(*counts)
 
 
 def replay_dead_letters(

@@ -1,12 +1,11 @@
 """Summaries of the whole store: progress, data quality, and the figures of the dashboard."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 
-from jobloom.functions.basic import percent, struct_of
 from jobloom.operators.fields import count_fields
 from jobloom.operators.ranking import Ranking, rank_labels
-from jobloom.operators.shaping import listed, stack
 from jobloom.vocabulary import DONE, EXPERIENCE_BRACKETS, FAILED, PLACEHOLDERS, STATUSES, UNKNOWN
 
 _CHARTS = (
@@ -24,13 +23,13 @@ DASHBOARD_FIELDS = ("hydrated", "status", "english", *(chart.field for chart in
 
 def progress_snapshot(postings: DataFrame, records: DataFrame) -> DataFrame:
     """One row: postings by status, and the records as a share of those that are done."""
-    n = _figures(
-        count_fields(["status", "english"], postings, records),
-        **{status: _count("status", status) for status in STATUSES},
-        total=_rows("status"),
-        records=_rows("english"),
+    extracted, done = _rows("english"), _count("status", DONE)
+    return count_fields(["status", "english"], postings, records).selectExpr(
+        *(f"{_count('status', status)} as {status}" for status in STATUSES),
+        f"{_rows('status')} as total",
+        f"{extracted} as records",
+        f"{extracted} * 100D / greatest({done}, 1) as coverage_pct",
     )
-    return n.withColumn("coverage_pct", percent(n.records, F.greatest(DONE, F.lit(1))))
 
 
 def data_quality_report(postings: DataFrame, records: DataFrame) -> DataFrame:
@@ -40,55 +39,42 @@ def data_quality_report(postings: DataFrame, records: DataFrame) -> DataFrame:
 
 def quality_figures(counts: DataFrame) -> DataFrame:
     """``data_quality_report`` from a tally of at least the ``QUALITY_FIELDS``."""
-    profile = {}
-    for field in ("company", "location", "title"):
-        is_value = f"field = '{field}' and not is_base and label is not null"
-        profile[f"{field}_unknown"] = _count(field, UNKNOWN)
-        profile[f"{field}_filled"] = _sum_where(is_value)
-        profile[f"{field}_distinct"] = F.expr(f"count_if({is_value})")
-    n = _figures(
-        counts,
-        total=_rows("hydrated"),
-        hydrated=_count("hydrated", "true"),
-        records=_rows("finnish"),
-        required=_count("finnish", "true"),
-        not_required=_count("finnish", "false"),
-        **profile,
-    )
+    total, hydrated, records = _rows("hydrated"), _count("hydrated", "true"), _rows("finnish")
+    required, not_required = _count("finnish", "true"), _count("finnish", "false")
     sections = {
         "funnel": {
-            "total": n.total,
-            "hydrated": n.hydrated,
-            "extracted": n.records,
-            "hydrated_pct": percent(n.hydrated, n.total),
-            "extracted_pct": percent(n.records, n.total),
+            "total": total,
+            "hydrated": hydrated,
+            "extracted": records,
+            "hydrated_pct": _percent(hydrated, total),
+            "extracted_pct": _percent(records, total),
         },
         **{
             field: {
-                "unknown": n[f"{field}_unknown"],
-                "unknown_pct": percent(n[f"{field}_unknown"], n.hydrated),
-                "distinct": n[f"{field}_distinct"],
+                "unknown": _count(field, UNKNOWN),
+                "unknown_pct": _percent(_count(field, UNKNOWN), hydrated),
+                "distinct": _distinct(field),
             }
             for field in ("company", "location")
         },
         "duplicates": {
-            "distinct_titles": n.title_distinct,
-            "duplicates": n.title_filled - n.title_distinct,
+            "distinct_titles": _distinct("title"),
+            "duplicates": f"{_count('title')} - {_distinct('title')}",
         },
         "finnish": {
-            "total": n.records,
-            "required": n.required,
-            "not_required": n.not_required,
-            "unknown": n.records - n.required - n.not_required,
-            "required_pct": percent(n.required, n.records),
+            "total": records,
+            "required": required,
+            "not_required": not_required,
+            "unknown": f"{records} - {required} - {not_required}",
+            "required_pct": _percent(required, records),
         },
     }
     rows = (
-        struct_of(section=section, metric=metric, value=value)
+        f"struct('{section}' as section, '{metric}' as metric, double({value}) as value)"
         for section, metrics in sections.items()
         for metric, value in metrics.items()
     )
-    return n.select(F.inline(F.array(*rows)))
+    return _as_rows(counts, rows)
 
 
 def dashboard_dataset(postings: DataFrame, records: DataFrame) -> DataFrame:
@@ -98,63 +84,62 @@ def dashboard_dataset(postings: DataFrame, records: DataFrame) -> DataFrame:
 
 def dashboard_figures(counts: DataFrame) -> DataFrame:
     """``dashboard_dataset`` from a tally of at least the ``DASHBOARD_FIELDS``."""
-    n = _figures(
-        counts,
-        total=_rows("hydrated"),
-        done=_count("status", DONE),
-        failed=_count("status", FAILED),
-        english=_count("english", "true"),
-        not_english=_count("english", "false"),
-    )
+    total, done, english = _rows("hydrated"), _count("status", DONE), _count("english", "true")
     headline = {
-        "total": n.total,
-        "done": n.done,
-        "failed": n.failed,
-        "done_pct": percent(n.done, n.total),
-        "english": n.english,
-        "not_english": n.not_english,
-        "english_pct": percent(n.english, n.english + n.not_english),
+        "total": total,
+        "done": done,
+        "failed": _count("status", FAILED),
+        "done_pct": _percent(done, total),
+        "english": english,
+        "not_english": _count("english", "false"),
+        "english_pct": _percent(english, _count("english")),
     }
-    charts = rank_labels(counts, *_CHARTS).selectExpr(
-        "report as panel", "rank", "label", "double(n) as value"
+    rows = (
+        f"struct('kpi' as panel, {rank} as rank, '{label}' as label, double({value}) as value)"
+        for rank, (label, value) in enumerate(headline.items(), start=1)
     )
-    return stack([charts, listed(n, headline).withColumn("panel", F.lit("kpi"))])
+    charts = rank_labels(counts, *_CHARTS)
+    charts = charts.selectExpr("report as panel", "rank", "label", "double(n) as value")
+    return charts.union(_as_rows(counts, rows))
 
 
 def crawl_summary(postings: DataFrame, records: DataFrame, limit: int = 10) -> DataFrame:
     """How many postings are hydrated, failed or still shells, and the leading roles and skills."""
     counts = count_fields(["hydrated", "status", "role", "skills_of_any"], postings, records)
-    n = _figures(
-        counts,
-        total=_rows("hydrated"),
-        hydrated=_count("hydrated", "true"),
-        failed=_count("status", FAILED),
-        shells=_count("hydrated", "false"),
-    )
-    states = listed(n, {name: n[name] for name in n.columns}, "total").select(
-        F.lit("postings").alias("report"),
-        "rank",
-        "label",
-        F.col("value").alias("n"),
-        percent(F.col("value"), F.col("total")).alias("pct"),
+    states = {
+        "total": _rows("hydrated"),
+        "hydrated": _count("hydrated", "true"),
+        "failed": _count("status", FAILED),
+        "shells": _count("hydrated", "false"),
+    }
+    rows = (
+        f"struct('postings' as section, {rank} as rank, '{label}' as label, {n} as n, "
+        f"{_percent(n, states['total'])} as pct)"
+        for rank, (label, n) in enumerate(states.items(), start=1)
     )
     roles = Ranking("roles", "role", limit, ignore=[UNKNOWN])
     leaders = rank_labels(counts, roles, Ranking("skills", "skills_of_any", limit))
-    return stack([states, leaders]).withColumnRenamed("report", "section")
+    return _as_rows(counts, rows).union(leaders)
+
+
+def _as_rows(counts: DataFrame, structs: Iterable[str]) -> DataFrame:
+    """A row for each struct of aggregates over a tally. The functions below spell those in SQL."""
+    return counts.selectExpr(f"array({', '.join(structs)}) as rows").selectExpr("inline(rows)")
 
 
-def _figures(counts: DataFrame, **figures: Column) -> DataFrame:
-    """One row of named aggregates over a tally."""
-    return counts.select(*(figure.alias(name) for name, figure in figures.items()))
+def _rows(field: str) -> str:
+    return f"zeroifnull(sum(n) filter (where field = '{field}' and is_base))"
 
 
-def _rows(field: str) -> Column:
-    return _sum_where(f"field = '{field}' and is_base")
+def _count(field: str, label: str | None = None) -> str:
+    """The rows with this label, or with any."""
+    test = "is not null" if label is None else f"= '{label}'"
+    return f"zeroifnull(sum(n) filter (where field = '{field}' and not is_base and label {test}))"
 
 
-def _count(field: str, label: str) -> Column:
-    return _sum_where(f"field = '{field}' and not is_base and label = '{label}'")
+def _distinct(field: str) -> str:
+    return f"count(label) filter (where field = '{field}' and not is_base)"
 
 
-def _sum_where(condition: str) -> Column:
-    return F.expr(f"zeroifnull(sum(n) filter (where {condition}))")
+def _percent(part: str, whole: str) -> str:
+    return f"if({whole} > 0, {part} * 100D / {whole}, 0D)"

@@ -166,7 +166,7 @@ def retry_failed(
     dead_letters = store.read(DEAD_LETTERS)
     if dead_letters.isEmpty():
         nothing = empty(spark, _RETRY_COLUMNS)
-        _log_run(store, "retry_failed", nothing)
+        store.commit(append={RUN_LOG: _log_entry(store, "retry_failed", nothing, nothing)})
         return nothing
     failed = store.read(POSTINGS).where(has_status(FAILED))
     store.commit(
@@ -267,39 +267,53 @@ def extract_phase(
     model, roles = model or inputs.recorded_model(store), inputs.roles(store, board)
     queue = pending_extractions(store.read(POSTINGS)) if queue is None else queue
     batches = [queue] if batch_size is None else _batches(store, queue, batch_size)
+    batches = list(islice(batches, max_batches))
 
     folder = scratch_dir(store.spark, "outcomes")
-    for number, batch in enumerate(islice(batches, max_batches)):
+    for number, batch in enumerate(batches, start=1):
         planned = extraction.extract(batch, store.read(POSTINGS), store.read(RECORDS), model, roles)
         planned.write.parquet(f"{folder}/batch={number}")
         reader = store.spark.read.schema(planned.schema)
-        store.commit(**extraction_changes(batch, reader.parquet(f"{folder}/batch={number}"), now))
-    outcomes = reader.parquet(folder).select(*OUTCOME_COLUMNS)
-    _log_run(store, job, outcomes)
-    return outcomes
+        outcomes = reader.parquet(f"{folder}/batch={number}")
+        changes = extraction_changes(batch, outcomes, now)
+        if number == len(batches):
+            changes["append"][RUN_LOG] = _log_entry(store, job, reader.parquet(folder), outcomes)
+        store.commit(**changes)
+    return reader.parquet(folder).select(*OUTCOME_COLUMNS)
 
 
 def extraction_changes(queue: DataFrame, outcomes: DataFrame, now: datetime) -> dict[str, dict]:
-    """What to ``append`` to and ``upsert`` into the three tables for queued postings' outcomes."""
+    """What to ``delete`` from and ``append`` to the three tables for queued postings' outcomes."""
+    dead_letters = extraction.new_dead_letters(outcomes, now)
     return {
-        "append": {RECORDS: extraction.new_records(outcomes, now)},
-        "upsert": {
+        "delete": {POSTINGS: outcomes.where(~has_status(PENDING)), DEAD_LETTERS: dead_letters},
+        "append": {
             POSTINGS: restated_postings(pending_extractions(queue), outcomes),
-            DEAD_LETTERS: extraction.new_dead_letters(outcomes, now),
+            RECORDS: extraction.new_records(outcomes, now),
+            DEAD_LETTERS: dead_letters,
         },
     }
 
 
-def _log_run(store: Store, job: str, outcomes: DataFrame) -> None:
-    counts = extraction.run_summary(
+def _log_entry(store: Store, job: str, outcomes: DataFrame, last_batch: DataFrame) -> DataFrame:
+    """The log's row about a run, to be committed together with the outcomes of its last batch."""
+    failed = last_batch.where(has_status(FAILED))
+    n = extraction.run_summary(
         outcomes,
-        pending_after=pending_extractions(store.read(POSTINGS)),
-        records_after=store.read(RECORDS),
-        dead_letters_after=store.read(DEAD_LETTERS),
-        earlier_runs=store.read(RUN_LOG),
+        runs=store.read(RUN_LOG),
+        pending=pending_extractions(store.read(POSTINGS)),
+        records=store.read(RECORDS),
+        other_letters=store.read(DEAD_LETTERS).join(failed, "id", "left_anti"),
+        last_done=last_batch.where(has_status(DONE)),
+        last_failed=failed,
+    )
+    return n.withColumn("job", F.lit(job)).selectExpr(
+        "*",
+        "int(runs + 1) as run_no",
+        "pending - last_done - last_failed as pending_after",
+        "records + last_done as records_after",
+        "other_letters + last_failed as dead_letters_after",
     )
-    row = counts.withColumns({"run_no": (counts.earlier_runs + 1).cast("int"), "job": F.lit(job)})
-    store.commit(append={RUN_LOG: row})
 
 
 def _batches(store: Store, queue: DataFrame, size: int) -> Iterator[DataFrame]:

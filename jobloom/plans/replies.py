@@ -159,5 +159,6 @@ def _merge(store: Store, table: Table, delivery: DataFrame, status: str) -> Data
     before, delivery = store.read(table), scratch_table(delivery, "delivery")
     statuses = updates.with_status(delivery, status)
     postings = updates.restated_postings(store.read(POSTINGS), statuses)
-    store.commit(upsert={table: delivery, POSTINGS: postings})
+    known, new = (delivery.join(before, "id", how) for how in ("left_semi", "left_anti"))
+    store.commit(upsert={table: known, POSTINGS: postings}, append={table: new})
     return updates.merge_report(store.read(table), before, delivery, store.read(POSTINGS))

@@ -115,29 +115,34 @@ class Store:
         reports: Mapping[str, Report] | None = None,
         batch: tuple[str, int] | None = None,
     ) -> dict[Table, str]:
-        """Write the changes, at most one per table, and publish them as the next version.
+        """Write the changes and publish them as the next version.
 
-        Appended rows must have new keys. Upserted rows, one per key, replace whole rows or are
-        added. ``delete`` gives keys. Both rewrite only the files that hold one of their keys.
+        Upserted rows, one per key, replace whole rows or are added. ``delete`` gives keys. Both
+        rewrite only the files that hold one of their keys. A table takes one of these or a
+        replacement, and after it rows to append, whose keys must then be new.
         ``tables_of`` takes over the three stored tables of another store without copying them.
-        ``batch`` records the stream and batch that the changes came from. Returns the folder that
-        each table's given rows were written to.
+        ``batch`` records the stream and batch that the changes came from. Returns the folders of
+        the appended rows.
         """
         manifest = copy.deepcopy(self._manifest)
         version = manifest["version"] = self.version + 1
         name = manifest["commit"] = f"{version:08d}-{uuid.uuid4().hex[:12]}"
         root = Location(self.spark, self.root).absolute()
-        paths, folders = manifest["tables"], {}
+        paths, appended = manifest["tables"], {}
         for table in STORED_TABLES:
             paths[table.name] = (tables_of or self)._pinned(table, f"{root}/{table.name}/{name}")
         manifest["origin"] = [] if self.version else [p for own in paths.values() for p in own]
 
         def add(table: Table, rows: DataFrame, kind: str) -> None:
-            folder = folders[table] = f"{root}/{table.name}/{name}-{kind}"
+            folder = f"{root}/{table.name}/{name}-{kind}"
             conform(rows, table).write.parquet(folder)
-            if kind == CHANGED and paths.get(table.name):
+            if kind == ADDED:
+                appended[table] = folder
+            elif kind == CHANGED and paths.get(table.name):
                 remove(table, scan(self.spark, table.schema, [folder]))
-            paths[table.name] = [folder] if kind == WHOLE else [*paths.get(table.name, ()), folder]
+                paths[table.name].append(folder)
+            else:
+                paths[table.name] = [folder]
 
         def remove(table: Table, rows: DataFrame) -> None:
             keys = rows.select(*table.key)
@@ -161,9 +166,11 @@ class Store:
         for kind, changes in {WHOLE: replace, ADDED: append, CHANGED: upsert}.items():
             writes += [partial(add, *item, kind) for item in (changes or {}).items()]
         run_together(self.spark, writes)
+        for table, folder in appended.items():
+            paths.setdefault(table.name, []).append(folder)
         self._manifest_file(version).create_text(json.dumps(manifest, indent=1))
         self._manifest = manifest
-        return folders
+        return appended
 
     def _manifest_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/manifests/{version:08d}.json")

@@ -139,10 +139,9 @@ def stream_extract(
         outcomes = extraction.extract(queue, postings, records, model, roles)
         outcomes = scratch_table(outcomes, "outcomes")
         changes = extraction_changes(postings, outcomes, now)
-        upserts = changes["upsert"]
-        as_landed = new.join(outcomes.where(F.col("outcome") != "skipped"), "id", "left_anti")
-        upserts |= {POSTINGS: stack([upserts[POSTINGS], as_landed]), OUTCOMES: outcomes}
-        commit(**changes)
+        as_landed = new.join(changes["delete"][POSTINGS], "id", "left_anti")
+        changes["append"][POSTINGS] = stack([changes["append"][POSTINGS], as_landed])
+        commit(**changes, upsert={OUTCOMES: outcomes})
 
     stream.follow(POSTINGS, (WHOLE, ADDED, CHANGED), extract)
     records = store.read(RECORDS).withColumnRenamed("id", "made_for")
