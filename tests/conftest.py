@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Europe/Helsinki",
     }
     os.environ.setdefault("SPARK_SUBMIT_OPTS", JVM_OPTIONS)
-    session = build_session("local[4]", settings)
+    # A task gets a second attempt, so that tests can lose the first.
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
