@@ -19,7 +19,7 @@ from jobloom.llm.blocks import offsets_of, whole_text, with_results
 from jobloom.llm.fitting import minimize, sample_of
 from jobloom.llm.page_blocks import EDGE_KINDS, Block, leaf_blocks
 
-# A model is fitted on at most this many labelled pages, whose blocks the driver holds.
+# A fit takes at most this many labelled pages, the features of whose blocks are collected.
 MAX_LABELLED_PAGES = 2_000
 
 _L2_PENALTY = 0.5

@@ -20,8 +20,8 @@ from jobloom.llm.fitting import minimize, sample_of
 from jobloom.llm.words import PARTED_BY_PUNCTUATION, find_words
 from jobloom.sources.scratch import scratch_table
 
-# A model is fitted on at most this many labelled rows and their most telling terms. The driver
-# holds their counts, so at most the product of the two. Scoring covers every word of every text.
+# A model is fitted on at most this many labelled rows and their most telling terms. Only their
+# counts are collected, at most the product of the two. Scoring covers every word of every text.
 MAX_LABELLED_ROWS = 20_000
 MAX_TERMS = 2_000
 STEM_BYTES = 6
