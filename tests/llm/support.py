@@ -3,10 +3,12 @@
 import random
 import re
 from itertools import combinations
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +75,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_first_attempts(monkeypatch, writer: ModuleType) -> None:
+    """Make each task of a writer die once, after it has finished its first file."""
+
+    def name_or_die(number: int, suffix: str, name=writer.attempt_name) -> str:
+        if number == 1 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("Made up for the test: the executor is gone.")
+        return name(number, suffix)
+
+    monkeypatch.setattr(writer, "attempt_name", name_or_die)
+
+
 def made_up_words(draws: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{draws.randrange(vocabulary)}" for _ in range(count)]
 

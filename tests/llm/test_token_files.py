@@ -6,10 +6,10 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from jobloom.llm import blocks, direct_codes
+from jobloom.llm import blocks, direct_codes, token_files
 from jobloom.llm.jobs import export_token_ids
 from jobloom.llm.token_files import read_token_files, tokens_at, write_token_files
-from tests.llm.support import documents, frame, in_order, table_rows, tuples
+from tests.llm.support import documents, frame, in_order, lose_first_attempts, table_rows, tuples
 
 
 def opened(code: bytes, reads: list[int]) -> direct_codes.DirectCode:
@@ -60,8 +60,6 @@ def test_odd_documents_read_back(
 ):
     folder = tmp_path / "token ids"
     write_token_files(odd_docs, folder, tokenizer_path, tokens_per_shard=10)
-    # Made up for the test: what a lost executor might leave behind.
-    (folder / "000000-00000-lost.dac").write_bytes(b"TOKDAC01")
     expected = expected_documents(library_tokenizer, odd_rows)
     assert tuples(read_token_files(spark, folder)) == in_order(expected)
 
@@ -73,6 +71,18 @@ def test_odd_documents_read_back(
         write_token_files(odd_docs, folder, tokenizer_path)
 
 
+def test_the_files_of_a_lost_task_are_never_read(
+    spark, tmp_path, tokenizer_path, library_tokenizer, monkeypatch
+):
+    lose_first_attempts(monkeypatch, token_files)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 100)
+    rows = [(n, f"text number {n}") for n in range(200)]
+    write_token_files(documents(spark, rows), tmp_path, tokenizer_path, tokens_per_shard=10)
+    assert len(list(tmp_path.glob("*.dac"))) > spark.read.parquet(f"{tmp_path}/index").count()
+    expected = expected_documents(library_tokenizer, rows)
+    assert tuples(read_token_files(spark, tmp_path)) == in_order(expected)
+
+
 def test_no_documents(spark, tmp_path, tokenizer_path):
     write_token_files(documents(spark, []), tmp_path, tokenizer_path)
     assert read_token_files(spark, tmp_path).collect() == []

@@ -12,7 +12,7 @@ from jobloom.llm import warc
 from jobloom.llm.jobs import archive_pages
 from jobloom.llm.seekable import SeekableReader
 from jobloom.llm.statements import ARCHIVED_PAGES_SQL
-from tests.llm.support import ODD_TEXTS, frame, in_order, run_sql, tuples
+from tests.llm.support import ODD_TEXTS, frame, in_order, lose_first_attempts, run_sql, tuples
 
 PAGES = "page_id bigint, url string, html string"
 # Made up for the tests. One page looks like the end of a record and the start of another.
@@ -74,6 +74,15 @@ def test_a_bundle_that_is_cut_short_is_refused(folder):
         SeekableReader(pa.BufferReader(next(folder.glob("*.zst")).read_bytes()[:-1]))
 
 
+def test_the_bundles_of_a_lost_task_are_never_read(spark, tmp_path, monkeypatch):
+    lose_first_attempts(monkeypatch, warc)
+    rows = [(n, "https://lost.example/", f"page {n}") for n in range(20)]
+    warc.write_bundles(frame(spark, rows, PAGES), tmp_path, frame_bytes=1, bundle_bytes=1)
+    assert len(list(tmp_path.glob("*.zst"))) > len(rows)
+    stored = tuples(warc.read_bundles(spark, tmp_path), "page_id", "url", "payload")
+    assert stored == in_order((page_id, url, html.encode()) for page_id, url, html in rows)
+
+
 def test_no_pages_and_a_folder_in_use(spark, tmp_path):
     warc.write_bundles(frame(spark, [], PAGES), tmp_path)
     assert warc.describe_records(warc.read_bundles(spark, tmp_path)).collect() == []
