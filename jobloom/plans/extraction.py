@@ -3,10 +3,8 @@
 Unless a job is given a ``model``, the recorded replies of the data folder stand in for one.
 """
 
-from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,8 +264,7 @@ def extract_phase(
         raise ValueError("batch_size and max_batches must be at least 1.")
     model, roles = model or inputs.recorded_model(store), inputs.roles(store, board)
     queue = pending_extractions(store.read(POSTINGS)) if queue is None else queue
-    batches = [queue] if batch_size is None else _batches(store, queue, batch_size)
-    batches = list(islice(batches, max_batches))
+    batches = [queue] if batch_size is None else _batches(store, queue, batch_size, max_batches)
 
     folder = scratch_dir(store.spark, "outcomes")
     for number, batch in enumerate(batches, start=1):
@@ -288,7 +285,7 @@ def extraction_changes(queue: DataFrame, outcomes: DataFrame, now: datetime) ->
     return {
         "delete": {POSTINGS: outcomes.where(~has_status(PENDING)), DEAD_LETTERS: dead_letters},
         "append": {
-            POSTINGS: restated_postings(pending_extractions(queue), outcomes),
+            POSTINGS: restated_postings(queue, outcomes),
             RECORDS: extraction.new_records(outcomes, now),
             DEAD_LETTERS: dead_letters,
         },
@@ -316,18 +313,19 @@ def _log_entry(store: Store, job: str, outcomes: DataFrame, last_batch: DataFram
     )
 
 
-def _batches(store: Store, queue: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The queue in batches, each of which reads and rewrites only files of its own.
+def _batches(store: Store, queue: DataFrame, size: int, most: int | None) -> list[DataFrame]:
+    """The first batches of the queue, each of which reads and rewrites only files of its own.
 
-    For that the queue is written out by batch once, and then stored again in that order.
+    For that they are written out by batch once, and then stored again in that order.
     """
     spark = store.spark
-    numbered = queue.join(extraction.batch_numbers(queue, store.read(RECORDS), size), "id")
+    numbers = extraction.batch_numbers(queue, store.read(RECORDS), size)
+    numbered = queue.join(numbers.where(F.col("batch_no") <= most) if most else numbers, "id")
     folder = scratch_dir(spark, "queue")
     numbered.hint("rebalance", "batch_no").write.partitionBy("batch_no").parquet(folder)
     count = sum(name.startswith("batch_no=") for name in Location(spark, folder).children())
     if count > 1:
         in_order = scan(spark, POSTINGS.schema, [folder]).repartitionByRange("scraped_at", "id")
         store.commit(upsert={POSTINGS: in_order})
-    for paths in [[f"{folder}/batch_no={number + 1}"] for number in range(count)] or [[]]:
-        yield scan(spark, POSTINGS.schema, paths)
+    paths = [[f"{folder}/batch_no={number + 1}"] for number in range(count)] or [[]]
+    return [scan(spark, POSTINGS.schema, own) for own in paths]

@@ -132,13 +132,15 @@ def stream_extract(
             pending_extractions(postings)
             .where(discovery_order() <= newest)
             .join(skipped.join(records, "id", "left_semi"), "id", "left_anti")
+            .dropDuplicates(["id"])
         )
+        queue = scratch_table(queue, "batch")
         # The stream also sees its own writes. They lead to no further ones.
         if new.isEmpty() and queue.isEmpty():
             return
         outcomes = extraction.extract(queue, postings, records, model, roles)
         outcomes = scratch_table(outcomes, "outcomes")
-        changes = extraction_changes(postings, outcomes, now)
+        changes = extraction_changes(queue, outcomes, now)
         as_landed = new.join(changes["delete"][POSTINGS], "id", "left_anti")
         changes["append"][POSTINGS] = stack([changes["append"][POSTINGS], as_landed])
         commit(**changes, upsert={OUTCOMES: outcomes})

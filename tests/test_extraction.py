@@ -84,6 +84,16 @@ def test_runs_of_one_small_batch_reach_the_same_tables(spark, awkward_dir, store
     assert_tables(Store(spark, awkward_dir, store_dir), tables)
 
 
+def test_a_run_of_several_batches_is_logged_once(spark, awkward_dir, store_dir):
+    outcomes, tables = one_by_one(awkward_dir, given_tables(awkward_dir))
+    assert_rows(extraction.extract_insights(spark, awkward_dir, store_dir, batch_size=50), outcomes)
+    store = Store(spark, awkward_dir, store_dir)
+    assert_tables(store, tables)
+    (run,) = store.read(extraction.RUN_LOG).collect()
+    assert store.version > 2 and run.processed == len(outcomes)
+    assert (run.records_after, run.dead_letters_after) == (len(tables[1]), len(tables[2]))
+
+
 def test_resuming_gives_the_state_of_an_uninterrupted_run(spark, sample_dir, store_dir):
     postings, records, dead_letters = one_by_one(sample_dir, given_tables(sample_dir))[1]
     recorded, dead = {row["id"]: row for row in records}, {row["id"] for row in dead_letters}

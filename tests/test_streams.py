@@ -179,6 +179,22 @@ def test_extraction_in_batches_of_which_one_lands_twice(spark, awkward_dir, tmp_
         assert_rows(Store(spark, folder, store_dir).read(table), expected)
 
 
+def test_postings_that_landed_twice_before_the_start_get_one_record(
+    spark, awkward_dir, tmp_path, store_dir
+):
+    given = [load(awkward_dir, table) for table in STORED_TABLES]
+    folder, rows = board_without(POSTINGS, tmp_path / "data")
+    rows.sort(key=itemgetter("scraped_at", "id"))
+    for batch in (rows[:100], rows[:100], rows[100:]):
+        land(folder, POSTINGS, batch)
+    result = ingest.stream_extract(spark, folder, store_dir, pace=Pace(files_per_batch=1))
+
+    outcomes = plain_jobs.extract(awkward_dir, *given[:2])
+    assert_rows(result, outcomes)
+    records = plain_jobs.apply_outcomes(outcomes, *given, DEFAULT_RUN_TIME)[1]
+    assert_rows(Store(spark, folder, store_dir).read(RECORDS), records)
+
+
 def test_an_address_whose_id_is_taken_replaces_nothing(spark, tmp_path, store_dir):
     stranger = posting(md5(fetch(1)["url"]), "its own text")
     tables = {POSTINGS: [stranger], FETCH_LOG: [fetch(1, page())]}
