@@ -194,7 +194,7 @@ def test_hostile_markup_is_read_to_its_end_in_good_time(spark, gazetteer):
 
     started = time.monotonic()
     assert {row["registry_id"] for row in dicts(pages.read_pages(log, gazetteer))} == {"1-2"}
-    linked = discovery.links_by_page(frame(spark, LISTING_PAGES, listings))
+    linked = discovery.page_links(frame(spark, LISTING_PAGES, listings))
     assert {len(row["urls"]) for row in dicts(linked)} == {1}
     cleaned = dicts(prompts.with_clean_text(stored))
     assert all("Y-tunnus 1-2" in row["clean_text"] for row in cleaned)
