@@ -153,25 +153,20 @@ def skill_learning_order(
 def _weights_and_floors(records: DataFrame, skills: Column) -> DataFrame:
     """Sums ``n`` by ``kind``: the 'records', each ``term``'s 'weight', and a 'floor' for pairs.
 
-    Of each list, only the pairs with its most mentioned skill add to the floors.
+    Of each list, only the pairs with its most mentioned skill, its chief, add to the floors.
     """
-    entries = """concat(
-        array(named_struct('kind', 'records', 'term', '', 'other', '', 'n', 1L)),
-        transform(tally, t -> named_struct(
-            'kind', 'weight', 'term', t.term, 'other', '', 'n', t.n * t.n
-        )),
-        transform(filter(tally, t -> t.term != chief.term), t -> named_struct(
-            'kind', 'floor',
-            'term', least(t.term, chief.term),
-            'other', greatest(t.term, chief.term),
-            'n', t.n * chief.n
-        ))
-    )"""
-    chief = "array_max(transform(tally, t -> named_struct('n', t.n, 'term', t.term))) as chief"
+    entries = """stack(3,
+        'records', '', '', if(place > 0, 0L, 1L),
+        'weight', t.term, '', t.n * t.n,
+        'floor', least(t.term, chief.term), greatest(t.term, chief.term),
+            if(t.term = chief.term, 0L, t.n * chief.n)
+    ) as (kind, term, other, n)"""
     return (
-        records.select(term_tally(F.coalesce(skills, F.array())).alias("tally"))
-        .selectExpr("tally", chief)
-        .selectExpr(f"inline({entries})")
+        records.select(term_tally(skills).alias("tally"))
+        .selectExpr("tally", "array_max(arrays_zip(tally.n, tally.term)) as chief")
+        .selectExpr("chief", "posexplode_outer(tally) as (place, t)")
+        .selectExpr(entries)
+        .where("n > 0")
         .groupBy("kind", "term", "other")
         .agg(F.sum("n").alias("n"))
     )
