@@ -4,12 +4,15 @@ A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may make ``tool_c
 an ``id``, a ``name``, ``arguments`` as JSON text and the ids that it ``depends_on``. Or it may be
 the result of the call that its ``tool_call_id`` names. Ids hold within one conversation.
 
-No step gathers a conversation in one task, so one of any length is spread like the others.
+No step gathers more messages than one row of the result holds. A conversation that fits into one
+is shuffled once and hash-joined in its task. A longer one is joined and ordered across tasks.
 """
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.basic import first_that_holds, struct_of
 from jobloom.functions.text import digest
 from jobloom.llm import json_values
-from jobloom.llm.blocks import BLOCK_ROWS, arrow_schema
+from jobloom.llm.blocks import BLOCK_BYTES, BLOCK_ROWS, arrow_schema
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.shaping import stack
 from jobloom.operators.skew import salted_join
@@ -31,6 +34,33 @@ _CHECKED = (
     "conv_id bigint, turn bigint, key binary, tool_call_id string, message string, "
     "call_ids array<string>, needed_ids array<string>, problems array<string>"
 )
+_TRANSCRIPTS = (
+    "conv_id bigint, part bigint, n_messages bigint, n_calls bigint, problems array<string>, "
+    "valid boolean, json string"
+)
+
+
+def transcribe_chats(
+    messages: DataFrame, tools: Mapping[str, Mapping], messages_per_part: int = MESSAGES_PER_PART
+) -> DataFrame:
+    """The rows of ``format_chats(link_tool_calls(...))``, odd cases included, for less shuffling.
+
+    Only the conversations with over ``messages_per_part`` rows take those two steps. Their ids are
+    written as a table, which Spark broadcasts if its size allows.
+    """
+    rows = _known_columns(messages)
+    sizes = rows.groupBy(_chat()).count()
+    long_chats = scratch_table(sizes.where(F.col("count") > messages_per_part), "long-chats")
+    long, short = (rows.join(long_chats, _chat() == F.col("chat"), how) for how in ("semi", "anti"))
+    in_parts = format_chats(link_tool_calls(long, tools), messages_per_part)
+
+    def transcribe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chats = groupby((_check(row, tools) for row in _rows_of(batches)), itemgetter("conv_id"))
+        return _batches_of((_transcript(*chat) for chat in chats), schema, "json")
+
+    schema = arrow_schema(_TRANSCRIPTS)
+    in_order = _keyed(short.repartition("conv_id")).sortWithinPartitions("conv_id", "turn", "key")
+    return in_order.mapInArrow(transcribe, _TRANSCRIPTS).unionByName(in_parts)
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -55,8 +85,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     checked = scratch_table(_checked(messages, tools), "chat-messages")
 
     # Links and order are worked out on ids alone. The texts meet them in one shuffle at the end.
-    chat = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("chat")
-    outlines = checked.select(chat, "turn", "key", "tool_call_id", "call_ids", "needed_ids")
+    outlines = checked.select(_chat(), "turn", "key", "tool_call_id", "call_ids", "needed_ids")
     order = ["place.turn", "place.key", "place.rank"]
     numbered = running_totals(_placed(outlines), {"position": F.lit(1)}, order, within=["chat"])
 
@@ -92,6 +121,11 @@ def format_chats(linked: DataFrame, messages_per_part: int = MESSAGES_PER_PART)
     ).drop("rows")
 
 
+def _chat() -> Column:
+    """The conversation's id in a form that is never null."""
+    return F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("chat")
+
+
 def _place(rank: Column) -> Column:
     return struct_of(turn=F.col("turn"), key=F.col("key"), rank=rank)
 
@@ -145,15 +179,46 @@ def _placed(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _checked(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Each distinct message with all that can be told from it alone."""
-    schema = arrow_schema(_CHECKED)
+def _transcript(conv_id: int | None, checked: Iterable[dict]) -> dict:
+    """The one part of a short conversation, from its checked messages in the order logged."""
+    messages = list({message["key"]: message for message in checked}.values())
+    call_at, result_at = {}, {}
+    for number, message in enumerate(messages):
+        result_at.setdefault(message["tool_call_id"], number)
+        for rank, call_id in enumerate(message["call_ids"]):
+            call_at.setdefault(call_id, (number, rank))
+    call_at.pop(None, None)
+    moved = {result_at[i]: place for i, place in call_at.items() if i in result_at}
+
+    def findings(number: int) -> Iterator[str]:
+        message = messages[number]
+        yield from message["problems"]
+        for rank, call_id in enumerate(message["call_ids"]):
+            if call_id in call_at and call_at[call_id] != (number, rank):
+                yield f"repeated_call: {call_id}"
+            elif call_id in call_at and call_id not in result_at:
+                yield f"no_result: {call_id}"
+        if (answered := message["tool_call_id"]) is not None and number not in moved:
+            yield f"{'repeated_result' if answered in call_at else 'orphan_result'}: {answered}"
+        for need in message["needed_ids"]:
+            if need not in call_at or call_at[need][0] > number:
+                yield f"unmet_dependency: {need}"
+
+    order = sorted(range(len(messages)), key=lambda number: moved.get(number, (number, -1)))
+    problems = [problem for number in order for problem in sorted(set(findings(number)))]
+    return {
+        "conv_id": conv_id,
+        "part": 0,
+        "n_messages": len(messages),
+        "n_calls": sum(len(message["call_ids"]) for message in messages),
+        "problems": problems,
+        "valid": not problems,
+        "json": '{"messages":[' + ",".join(messages[number]["message"] for number in order) + "]}",
+    }
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                rows = batch.slice(start, BLOCK_ROWS).to_pylist()
-                yield pa.RecordBatch.from_pylist([_check(row, tools) for row in rows], schema)
+
+def _known_columns(messages: DataFrame) -> DataFrame:
+    """The columns of a message, with valid UTF-8 and with no nulls in or for its lists."""
 
     def known_fields(call: Column) -> Column:
         texts = {name: F.make_valid_utf8(call[name]) for name in ("id", "name", "arguments")}
@@ -161,17 +226,46 @@ def _checked(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         return struct_of(**texts, depends_on=F.coalesce(needs, F.array()))
 
     calls = F.transform(F.array_compact("tool_calls"), known_fields)
-    return (
-        messages.select(
-            *(F.col(name).cast("bigint") for name in ("conv_id", "turn")),
-            *(F.make_valid_utf8(name).alias(name) for name in ("role", "text", "tool_call_id")),
-            F.coalesce(calls, F.array()).alias("tool_calls"),
-        )
-        .withColumn("key", F.substring(digest(F.to_json(F.struct("*"))), 1, 16))
-        .mapInArrow(check, _CHECKED)
+    return messages.select(
+        *(F.col(name).cast("bigint") for name in ("conv_id", "turn")),
+        *(F.make_valid_utf8(name).alias(name) for name in ("role", "text", "tool_call_id")),
+        F.coalesce(calls, F.array()).alias("tool_calls"),
     )
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key", F.substring(digest(F.to_json(F.struct("*"))), 1, 16))
+
+
+def _checked(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Each message with all that can be told from it alone."""
+    schema = arrow_schema(_CHECKED)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches_of((_check(row, tools) for row in _rows_of(batches)), schema, "message")
+
+    return _keyed(_known_columns(messages)).mapInArrow(check, _CHECKED)
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            yield from batch.slice(start, BLOCK_ROWS).to_pylist()
+
+
+def _batches_of(rows: Iterable[dict], schema: pa.Schema, text: str) -> Iterator[pa.RecordBatch]:
+    """The rows in batches, each of which ends once its column ``text`` fills a block."""
+    block, size = [], 0
+    for row in rows:
+        block.append(row)
+        size += len(row[text])
+        if size >= BLOCK_BYTES or len(block) == BLOCK_ROWS:
+            yield pa.RecordBatch.from_pylist(block, schema)
+            block, size = [], 0
+    if block:
+        yield pa.RecordBatch.from_pylist(block, schema)
+
+
 def _check(row: dict, tools: Mapping[str, Mapping]) -> dict:
     ordered, in_cycles = _in_dependency_order(row["tool_calls"])
     problems = [f"cycle: {call['id']}" for call in in_cycles]

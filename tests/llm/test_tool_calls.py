@@ -4,9 +4,10 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobloom.llm import json_values
-from jobloom.llm.tool_calls import CALLS, format_chats, link_tool_calls
+from jobloom.llm.tool_calls import CALLS, format_chats, link_tool_calls, transcribe_chats
 from tests.llm.support import frame
 
 MESSAGES = (
@@ -38,8 +39,14 @@ def says(conv_id, turn, text, role="user") -> tuple:
 
 
 def chats(spark, rows: list[tuple], **options) -> list:
-    linked = link_tool_calls(frame(spark, rows, MESSAGES), TOOLS)
-    return format_chats(linked, **options).orderBy("conv_id", "part").collect()
+    """The transcripts, which must be the same whether they are joined in or across tasks."""
+    clashing = dict.fromkeys(["chat", "count", "key", "part", "json"], F.lit(7))
+    messages = frame(spark, rows, MESSAGES).withColumns(clashing)
+    across_tasks = format_chats(link_tool_calls(messages, TOOLS), **options)
+    found = transcribe_chats(messages, TOOLS, **options).orderBy("conv_id", "part")
+    assert found.dtypes == across_tasks.dtypes
+    assert (parts := found.collect()) == across_tasks.orderBy("conv_id", "part").collect()
+    return parts
 
 
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
@@ -96,6 +103,21 @@ def test_a_long_conversation_goes_on_in_parts(spark, as_on_a_cluster):
     assert len(parts) == 16 and all(part.valid for part in parts)
 
 
+def test_tangled_chats_on_both_sides_of_the_length_of_a_part(spark):
+    draws, ids = random.Random(2), [None, "", *"abcdé"]
+
+    def message(conv_id) -> tuple:
+        needs = [draws.sample(ids, draws.randint(0, 2)) for _ in range(draws.choice([0, 0, 1, 3]))]
+        calls = [call(draws.choice(ids), *own) for own in needs]
+        answered = draws.choice(ids) if draws.random() < 0.5 else None
+        return conv_id, draws.choice([None, *range(6)]), "tool", draws.choice("xy"), calls, answered
+
+    rows = [message(n) for n in [None, *range(300)] for _ in range(draws.randint(1, 16))]
+    parts = chats(spark, rows + rows[::9], messages_per_part=12)
+    assert {part.part for part in parts} == {0, 1}
+    assert len({problem.partition(":")[0] for part in parts for problem in part.problems}) == 7
+
+
 def test_no_messages_and_a_schema_that_cannot_be_enforced(spark):
     assert chats(spark, []) == []
     with pytest.raises(ValueError, match="multipleOf"):
