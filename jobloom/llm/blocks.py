@@ -46,6 +46,29 @@ def with_results(
     return rows.withColumns({name: result[name] for name in fields.names})
 
 
+def map_rows(
+    rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], ddl: str, bulk: str
+) -> DataFrame:
+    """Runs ``work`` over the rows of each partition, in batches of bounded size both ways.
+
+    ``bulk`` names the text or binary that makes up most of a result's size.
+    """
+    schema = arrow_schema(ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (b[i : i + BLOCK_ROWS] for b in batches for i in range(0, len(b), BLOCK_ROWS))
+        results, size = [], 0
+        for result in work(row for block in blocks for row in block.to_pylist()):
+            results.append(result)
+            size += len(result[bulk] or b"")
+            if size >= BLOCK_BYTES or len(results) == BLOCK_ROWS:
+                yield pa.RecordBatch.from_pylist(results, schema)
+                results, size = [], 0
+        yield pa.RecordBatch.from_pylist(results, schema)
+
+    return rows.mapInArrow(run, ddl)
+
+
 def block_slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows within the block limits. A longer value is a block of its own."""
     offsets = buffers_of(values)[1]

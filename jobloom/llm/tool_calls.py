@@ -11,17 +11,17 @@ is shuffled once and hash-joined in its task. A longer one is joined and ordered
 import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.basic import first_that_holds, struct_of
 from jobloom.functions.text import digest
 from jobloom.llm import json_values
-from jobloom.llm.blocks import BLOCK_BYTES, BLOCK_ROWS, arrow_schema
+from jobloom.llm.blocks import map_rows
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.shaping import stack
 from jobloom.operators.skew import salted_join
@@ -54,13 +54,12 @@ def transcribe_chats(
     long, short = (rows.join(long_chats, _chat() == F.col("chat"), how) for how in ("semi", "anti"))
     in_parts = format_chats(link_tool_calls(long, tools), messages_per_part)
 
-    def transcribe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chats = groupby((_check(row, tools) for row in _rows_of(batches)), itemgetter("conv_id"))
-        return _batches_of((_transcript(*chat) for chat in chats), schema, "json")
+    def transcribe(rows: Iterator[dict]) -> Iterator[dict]:
+        for conv_id, chat in groupby(rows, itemgetter("conv_id")):
+            yield _transcript(conv_id, _checked(chat, tools))
 
-    schema = arrow_schema(_TRANSCRIPTS)
     in_order = _keyed(short.repartition("conv_id")).sortWithinPartitions("conv_id", "turn", "key")
-    return in_order.mapInArrow(transcribe, _TRANSCRIPTS).unionByName(in_parts)
+    return map_rows(in_order, transcribe, _TRANSCRIPTS, "json").unionByName(in_parts)
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -82,7 +81,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     """
     for schema in tools.values():
         json_values.check_schema(schema)
-    checked = scratch_table(_checked(messages, tools), "chat-messages")
+    rows, check = _keyed(_known_columns(messages)), partial(_checked, tools=tools)
+    checked = scratch_table(map_rows(rows, check, _CHECKED, "message"), "chat-messages")
 
     # Links and order are worked out on ids alone. The texts meet them in one shuffle at the end.
     outlines = checked.select(_chat(), "turn", "key", "tool_call_id", "call_ids", "needed_ids")
@@ -237,33 +237,9 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.substring(digest(F.to_json(F.struct("*"))), 1, 16))
 
 
-def _checked(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+def _checked(rows: Iterable[dict], tools: Mapping[str, Mapping]) -> Iterator[dict]:
     """Each message with all that can be told from it alone."""
-    schema = arrow_schema(_CHECKED)
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches_of((_check(row, tools) for row in _rows_of(batches)), schema, "message")
-
-    return _keyed(_known_columns(messages)).mapInArrow(check, _CHECKED)
-
-
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), BLOCK_ROWS):
-            yield from batch.slice(start, BLOCK_ROWS).to_pylist()
-
-
-def _batches_of(rows: Iterable[dict], schema: pa.Schema, text: str) -> Iterator[pa.RecordBatch]:
-    """The rows in batches, each of which ends once its column ``text`` fills a block."""
-    block, size = [], 0
-    for row in rows:
-        block.append(row)
-        size += len(row[text])
-        if size >= BLOCK_BYTES or len(block) == BLOCK_ROWS:
-            yield pa.RecordBatch.from_pylist(block, schema)
-            block, size = [], 0
-    if block:
-        yield pa.RecordBatch.from_pylist(block, schema)
+    return (_check(row, tools) for row in rows)
 
 
 def _check(row: dict, tools: Mapping[str, Mapping]) -> dict:

@@ -5,16 +5,15 @@ identifier to its bundle, its frame and its offset in that frame. Fetching one r
 bundle's seek table and one frame.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain, count, groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobloom.llm.blocks import BLOCK_BYTES, BLOCK_ROWS, arrow_schema, whole_text
+from jobloom.llm.blocks import map_rows, whole_text
 from jobloom.llm.seekable import SeekableReader, SeekableWriter
 from jobloom.llm.task_files import attempt_name, create_file, dealt_out, new_folder, open_file
 from jobloom.llm.warc_records import format_record, parse_record
@@ -80,7 +79,7 @@ def write_bundles(
     copy = F.row_number().over(Window.partitionBy("record_id").orderBy("record_id"))
     distinct = records.withColumn("copy", copy).where(F.col("copy") == 1)
     decided = distinct.join(_revisits(records, min_revisit_bytes), "record_id", "left")
-    _map_rows(decided, write, _INDEX).write.parquet(f"{folder}/index")
+    map_rows(decided, write, _INDEX, "payload").write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +102,7 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
                         yield record
 
     bundles = read_index(spark, folder).select("bundle").distinct()
-    return _map_rows(dealt_out(bundles), read, _RECORDS)
+    return map_rows(dealt_out(bundles), read, _RECORDS, "payload")
 
 
 def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
@@ -121,7 +120,7 @@ def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
 
     places = read_index(spark, folder).join(wanted.select("record_id"), "record_id", "left_semi")
     by_frame = places.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")
-    return _map_rows(by_frame, fetch, _RECORDS)
+    return map_rows(by_frame, fetch, _RECORDS, "payload")
 
 
 def describe_records(records: DataFrame) -> DataFrame:
@@ -161,21 +160,3 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     grouped = with_group_facts(digests, ["payload_digest"], original, identity=["record_id"])
     revisits = grouped.where(F.col("record_id") != F.col("original.record_id"))
     return revisits.select("record_id", "original").distinct()
-
-
-def _map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable], ddl: str) -> DataFrame:
-    """Runs ``work`` over the rows of each partition, in batches of bounded size both ways."""
-    schema = arrow_schema(ddl)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (b[i : i + BLOCK_ROWS] for b in batches for i in range(0, len(b), BLOCK_ROWS))
-        results, size = [], 0
-        for result in work(row for block in blocks for row in block.to_pylist()):
-            results.append(result)
-            size += len(result["payload"] or b"")
-            if size >= BLOCK_BYTES or len(results) == BLOCK_ROWS:
-                yield pa.RecordBatch.from_pylist(results, schema)
-                results, size = [], 0
-        yield pa.RecordBatch.from_pylist(results, schema)
-
-    return rows.mapInArrow(run, ddl)
