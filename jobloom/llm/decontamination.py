@@ -1,7 +1,11 @@
 """Finds the passages of documents that repeat the questions and answers of a benchmark.
 
-All word windows of the normalised items go into one Aho-Corasick automaton. Each document is
-normalised and scanned once, where it is read, and the matches are mapped back to its own offsets.
+The normalised items go into one Aho-Corasick automaton. Each document is normalised and scanned
+once, where it is read, and the matches are mapped back to its own offsets.
+
+An item longer than a window goes in as consecutive pieces of half a window, so that each word is
+held once and not once per window. Every window contains a whole piece, so none is missed. The few
+windows around a piece that is found are then compared word for word.
 """
 
 import re
@@ -9,6 +13,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
@@ -22,13 +27,20 @@ from jobloom.llm.words import PARTED_BY_PUNCTUATION
 from jobloom.operators.shaping import stack
 from jobloom.sources.scratch import scratch_table
 
-# An automaton takes about a kilobyte of a task's memory for each byte of benchmark text.
-BYTES_PER_AUTOMATON = 1 << 19
+# A task takes about 100 bytes of memory for each byte of benchmark text.
+BYTES_PER_AUTOMATON = 4 << 20
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _PASSAGE = "struct<first_word: int, end_word: int, start: int, end: int>"
 
 
+class _Matcher(NamedTuple):
+    """The ``automaton`` gives a piece's length and those of its runs; ``owners`` a run's items."""
+
+    automaton: ahocorasick.Automaton
+    owners: dict[str, list]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -88,11 +100,11 @@ def _scanned(rows: DataFrame, items: list, window: int, schema: str) -> DataFram
     shared_items = rows.sparkSession.sparkContext.broadcast(items)
 
     def start() -> BlockWork:
-        automaton = _automaton(shared_items.value, window)
+        matcher = _matcher(shared_items.value, window)
 
         def scan(texts: pa.Array) -> Iterable[Sequence]:
             encoded = texts.cast(pa.binary()).to_pylist()
-            return zip(*(_matches(automaton, text) for text in encoded), strict=True)
+            return zip(*(_matches(matcher, text) for text in encoded), strict=True)
 
         return scan
 
@@ -129,40 +141,51 @@ def _spaced(words: list[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
 
 
-def _automaton(items: list, window: int) -> ahocorasick.Automaton:
-    """Maps each run of words to its number of words and the items that have it."""
-    owners = defaultdict(set)
+def _matcher(items: list, window: int) -> _Matcher:
+    owners, run_lengths = defaultdict(list), defaultdict(set)
     for item_id, text in items:
         if words := _words(text.encode()):
-            for first in range(max(len(words) - window, 0) + 1):
-                owners[_spaced(words[first : first + window])].add(item_id)
+            length = min(len(words), window)
+            for first in range(len(words) - length + 1):
+                owners[_spaced(words[first : first + length])].append(item_id)
+            step = length if length == len(words) else (window + 1) // 2
+            for first in range(0, len(words) - step + 1, step):
+                run_lengths[_spaced(words[first : first + step])].add(length)
     automaton = ahocorasick.Automaton()
-    for run, item_ids in owners.items():
-        automaton.add_word(run, (run.count(" ") - 1, frozenset(item_ids)))
+    for piece, lengths in run_lengths.items():
+        automaton.add_word(piece, (piece.count(" ") - 1, tuple(lengths)))
     automaton.make_automaton()
-    return automaton
+    return _Matcher(automaton, owners)
 
 
-def _matches(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list, list]:
+def _matches(matcher: _Matcher, text: bytes) -> tuple[int, list, list]:
     """The text's number of words, its passages, and the items that they come from."""
     words = _words(text)
-    found = list(automaton.iter(_spaced(words))) if len(automaton) else []
-    if not found:
+    spaced = _spaced(words)
+    pieces = list(matcher.automaton.iter(spaced)) if matcher.owners else []
+    if not pieces:
         return len(words), [], []
 
     spaces = list(accumulate((len(word) + 1 for word in words), initial=0))
-    stretches = []
-    for last_space, (length, _) in found:
+    around_pieces = set()
+    for last_space, (piece_length, run_lengths) in pieces:
         end = bisect_left(spaces, last_space)
-        first = end - length
-        while stretches and first <= stretches[-1][1]:
-            first = min(first, stretches.pop()[0])
-        stretches.append((first, end))
-
-    spans = [word.span() for word in _WORD.finditer(text.decode())]
+        for length in run_lengths:
+            firsts = range(max(end - length, 0), min(end - piece_length, len(words) - length) + 1)
+            around_pieces.update((first, first + length) for first in firsts)
+
+    stretches, runs = [], set()
+    for first, end in sorted(around_pieces):
+        if (run := spaced[spaces[first] : spaces[end] + 1]) in matcher.owners:
+            runs.add(run)
+            if stretches and first <= stretches[-1][1]:
+                stretches[-1][1] = max(stretches[-1][1], end)
+            else:
+                stretches.append([first, end])
+
+    spans = [word.span() for word in _WORD.finditer(text.decode())] if runs else []
     passages = [(first, end, spans[first][0], spans[end - 1][1]) for first, end in stretches]
-    owners = {item_ids for _, (_, item_ids) in found}
-    return len(words), passages, sorted(frozenset().union(*owners))
+    return len(words), passages, sorted(set().union(*(matcher.owners[run] for run in runs)))
 
 
 def _length(passage: Column) -> Column:

@@ -46,6 +46,17 @@ def test_equals_a_plain_search_whole_or_in_parts(spark):
     assert tuples(in_parts) == tuples(whole)
 
 
+@pytest.mark.parametrize("window", [1, 2, 6, 13])
+def test_every_excerpt_of_a_window_is_found_and_no_shorter_one(spark, window):
+    words = [f"w{n}" for n in range(33)]
+    items = [(1, " ".join(words)), (2, " ".join(words[7:14])), (3, " ".join(words[9:23]))]
+    cuts = [(first, end) for first in range(33) for end in range(first + 1, min(first + 16, 34))]
+    texts = [pad + " ".join(words[first:end]) + pad for first, end in cuts for pad in ("", " x ")]
+    rows = list(enumerate(texts))
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), window=window)
+    assert tuples(found, *RESULTS) == plain_search(rows, items, window)
+
+
 def test_odd_documents_and_items(spark, odd_docs, odd_rows):
     items = [(1, "X"), (1, "X"), (2, None), (3, "?!"), (None, "b")]
     items += [(4, "über straße"), (5, "word7")]
