@@ -4,6 +4,8 @@ import re
 from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from jobloom.functions.markup import unescape
 
@@ -50,6 +52,7 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|\S*)""", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none", re.I)
+_CONTENT_MARKS = frozenset(["in=article", "in=main", "hint=content"])
 _WORD_STEPS = (2, 4, 8, 16, 32)
 _SHARE_STEPS = (0.05, 0.2, 0.5, 0.8)
 
@@ -62,10 +65,21 @@ class _Element:
     tag: str
     parent: "_Element | None"
     features: frozenset[str]
+    # The blocks in it, at any depth, as a slice. One that is never closed has no end.
+    first: int = 0
+    end: int | None = None
     plain_chars: int = 0
     has_heading: bool = False
 
 
+class _Leaf(NamedTuple):
+    """A block's text, the element that it lies in, and how much of it is inside links."""
+
+    text: str
+    element: _Element
+    linked: int
+
+
 @dataclass
 class Block:
     """A stretch of text with no block markup in it, entities decoded and white space collapsed."""
@@ -85,10 +99,11 @@ def leaf_blocks(page: str) -> list[Block]:
         holder.has_heading |= element.tag == "h1"
     total = sum(holder.plain_chars for holder in set(holders)) or 1
     fullest = max(holders, key=lambda holder: holder.plain_chars, default=None)
+    marks_content = any(element.features & _CONTENT_MARKS for _, element, _ in found)
 
-    blocks, previous = [], None
+    blocks, previous, regions = [], None, _region_features(found)
     place = "before_h1" if any(holder.has_heading for holder in holders) else "no_h1"
-    for (text, element, linked), holder in zip(found, holders, strict=True):
+    for (text, element, linked), holder, region in zip(found, holders, regions, strict=True):
         place = "from_h1" if element.tag == "h1" else place
         outer = holder.parent or holder
         features = [
@@ -103,6 +118,8 @@ def leaf_blocks(page: str) -> list[Block]:
             f"beside_h1={holder.has_heading or outer.has_heading and 'outer'}",
             f"sentence={text[-1] in '.!?'}",
             f"copyright={'©' in text}",
+            f"content={marks_content and ('in' if element.features & _CONTENT_MARKS else 'out')}",
+            *region,
             *element.features,
         ]
         is_near = previous and {holder, outer} & {previous, previous.parent}
@@ -111,8 +128,53 @@ def leaf_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _walk(page: str) -> list[tuple[str, _Element, int]]:
-    """Each block's text, the element that it lies in, and how much of it is inside links."""
+def _region_features(found: list[_Leaf]) -> list[list[str]]:
+    """For each block, the features of its region: the smallest element with other blocks too.
+
+    They tell an article from comments and teasers by shape, where names give nothing away. The
+    page's title is taken to be its last ``h1`` that is not all link.
+    """
+    chars = [0, *accumulate(len(leaf.text) for leaf in found)]
+    plain = [0, *accumulate(max(len(leaf.text) - leaf.linked, 0) for leaf in found)]
+
+    def around(element: _Element) -> tuple[range, int]:
+        """The blocks of the region, and how many elements wrap the block inside it."""
+        wrappers = 0
+        while len(span := range(len(found))[element.first : element.end]) < 2 and element.parent:
+            element, wrappers = element.parent, wrappers + 1
+        return span, wrappers
+
+    regions = [around(leaf.element) for leaf in found]
+    own_chars, titled = Counter(), None
+    for number, (span, _) in enumerate(regions):
+        unlinked = plain[number + 1] - plain[number]
+        own_chars[span] += unlinked
+        if unlinked and found[number].element.tag == "h1":
+            titled = range(number, span.stop)
+
+    def features(number: int, span: range, wrappers: int) -> list[str]:
+        first, last = found[span[0]], found[span[-1]]
+        opener = "page" if len(span) == len(found) else first.element.tag
+        title = titled and ("before" if number < titled.start else number in titled)
+        wrapped = f"{min(wrappers, 3)},{found[number].element.tag in _PARAGRAPHS}"
+        density = (plain[span.stop] - plain[span.start]) / (chars[span.stop] - chars[span.start])
+        return [
+            f"opener={opener}",
+            f"closer={last.element.tag},{2 * last.linked > len(last.text)}",
+            f"titled={title}",
+            f"wrapped={wrapped}",
+            f"titled,opener={title},{opener}",
+            f"titled,wrapped={title},{wrapped}",
+            f"opener,wrapped={opener},{wrapped}",
+            f"region_blocks={bisect(_WORD_STEPS, len(span) - 1)}",
+            f"region_linked={bisect(_SHARE_STEPS, 1 - density)}",
+            f"region_share={bisect(_SHARE_STEPS, own_chars[span] / (plain[-1] or 1))}",
+        ]
+
+    return [features(number, *region) for number, region in enumerate(regions)]
+
+
+def _walk(page: str) -> list[_Leaf]:
     current, open_tags = _Element("body", None, frozenset()), Counter()
     first, *parts = _MARKUP.split(page)
     found, pieces, linked, in_link = [], [unescape(first)], 0, False
@@ -123,18 +185,21 @@ def _walk(page: str) -> list[tuple[str, _Element, int]]:
             in_link = not closing and "href" in attributes.lower()
         elif tag and tag not in _INLINE and tag not in _EMPTY:
             if words := "".join(pieces).split():
-                found.append((" ".join(words), current, linked))
+                found.append(_Leaf(" ".join(words), current, linked))
             pieces, linked = [], 0
             if closing and open_tags[tag]:
                 ended = None
                 while ended != tag:
+                    current.end = len(found)
                     ended, current = current.tag, current.parent
                     open_tags[ended] -= 1
             elif not closing and tag not in _BREAKS:
                 while current.tag in _PARAGRAPHS or current.tag in _ENDED_BY.get(tag, ()):
                     open_tags[current.tag] -= 1
+                    current.end = len(found)
                     current = current.parent
-                current = _Element(tag, current, _inherited(current.features, tag, attributes))
+                features = _inherited(current.features, tag, attributes)
+                current = _Element(tag, current, features, len(found))
                 open_tags[tag] += 1
         if text:
             pieces.append(unescape(text))

@@ -64,6 +64,14 @@ def test_a_block_knows_its_ancestors():
     assert not {"in=main", "hint=comment"} & set(outside.features)
 
 
+def test_a_block_knows_the_shape_of_its_region():
+    page = "<h1><a href=/>site</a></h1><div><h1>title</h1><div><p>boxed</div></div><div><h3>a<p>b"
+    site, _, boxed, _, unclosed = (set(block.features) for block in leaf_blocks(page))
+    assert {"titled=before", "opener=page"} < site
+    assert {"titled=True", "opener=h1", "wrapped=2,True"} < boxed
+    assert {"titled=False", "opener=h3", "wrapped=1,True"} < unclosed
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_viterbi_finds_the_best_of_all_labellings(seed):
     draws, length = np.random.default_rng(seed), seed % 8
