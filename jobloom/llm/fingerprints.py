@@ -9,6 +9,8 @@ A fingerprint is the whole tree as text: ``root;section:leaf,leaf;section:leaf``
 first 128 bits of SHA-256, with a mark for the level so that no node can pass for another.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,14 @@ def fingerprint(text: Column) -> Column:
     """The tree of a text of any length. A null text has that of the empty one."""
 
     def sections_of(leaves: Column) -> Column:
-        def end_at(leaf: Column, index: Column) -> Column:
-            closes = (leaf < _CLOSING_HASHES) | (leaf == _empty_leaf())
-            return F.when(closes | (index + 1 == F.size(leaves)), index + 1)
+        def closes(leaf: Column, _: Column) -> Column:
+            return (leaf < _CLOSING_HASHES) | (leaf == _empty_leaf())
 
-        def section(start: Column, end: Column) -> Column:
-            children = F.array_join(F.slice(leaves, start + 1, end - start), ",")
+        def section(run: Column) -> Column:
+            children = F.array_join(run, ",")
             return let(children, lambda joined: F.concat_ws(":", _hash("section", joined), joined))
 
-        def between(ends: Column) -> Column:
-            return F.transform(ends, lambda end, k: section(F.zeroifnull(F.get(ends, k - 1)), end))
-
-        return let(F.array_compact(F.transform(leaves, end_at)), between)
+        return F.transform(_runs(leaves, closes), section)
 
     def rooted(sections: Column) -> Column:
         root = _hash("root", F.array_join(F.transform(sections, root_of), ","))
@@ -95,21 +93,42 @@ def locate_edits(versions: DataFrame, old: str, new: str) -> DataFrame:
     def numbered(section: Column, number: Column) -> Column:
         return F.transform(_leaves(section), lambda leaf: struct_of(section=number, leaf=leaf))
 
-    def places(edited: Column) -> Column:
-        def place(paragraph: Column, number: Column) -> Column:
-            found = struct_of(section=paragraph["section"], paragraph=number)
-            return F.when(F.array_contains(edited, paragraph["leaf"]), found)
+    def placed(item: Column, number: Column) -> Column:
+        return struct_of(leaf=item["leaf"], section=item["section"], paragraph=number)
 
-        return F.array_compact(F.transform(F.flatten(F.transform("own", numbered)), place))
+    def after_marks(ordered: Column) -> Column:
+        runs = _runs(ordered, lambda item, index: item["leaf"] != F.get(ordered, index + 1)["leaf"])
+        return F.flatten(F.filter(runs, lambda run: run[0]["paragraph"] < 0))
 
+    # A mark for each edited leaf sorts just ahead of its paragraphs, so none is searched for.
     edited = F.array_except(under(F.array_except("own", "other")), under(F.col("other")))
+    marks = F.transform(edited, lambda leaf: struct_of(leaf=leaf, section=-1, paragraph=-1))
+    paragraphs = F.transform(F.flatten(F.transform("own", numbered)), placed)
+    found = let(F.sort_array(F.concat(marks, paragraphs)), after_marks)
     return (
         versions.where(root_of(before) != root_of(after))
         .select("doc_id", F.inline(sides))
-        .select("doc_id", "change", F.inline(let(edited, places)))
+        .select("doc_id", "change", F.inline(found))
+        .where(F.col("paragraph") >= 0)
+        .drop("leaf")
     )
 
 
+def _runs(items: Column, closes: Callable[[Column, Column], Column]) -> Column:
+    """The items as lists, each of which ends where ``closes`` holds for an item and its index."""
+
+    def end_at(item: Column, index: Column) -> Column:
+        return F.when(closes(item, index) | (index + 1 == F.size(items)), index + 1)
+
+    def run(start: Column, end: Column) -> Column:
+        return F.slice(items, start + 1, end - start)
+
+    def between(ends: Column) -> Column:
+        return F.transform(ends, lambda end, k: run(F.zeroifnull(F.get(ends, k - 1)), end))
+
+    return let(F.array_compact(F.transform(items, end_at)), between)
+
+
 def _hash(level: str, content: Column) -> Column:
     return F.substring(F.sha2(F.concat(F.lit(f"{level}:"), content), 256), 1, _DIGITS)
 

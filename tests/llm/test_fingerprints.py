@@ -66,6 +66,14 @@ def test_differing_branches_locate_the_edits(spark):
     assert all(after[row.section] not in before for row in added)
 
 
+def test_a_long_text_that_is_rewritten_throughout(spark):
+    rewritten = [line.upper() for line in LINES] + [LINES[0], "twice", "twice"]
+    edits = locate_edits(versions(spark, [("\n".join(LINES), "\n".join(rewritten))]), "a", "b")
+    added = [("added", number) for number in range(len(rewritten)) if number != len(LINES)]
+    removed = [("removed", number) for number in range(1, len(LINES))]
+    assert tuples(edits, "change", "paragraph") == in_order(added + removed)
+
+
 def test_a_null_fingerprint_and_no_rows(spark):
     unknown = versions(spark, [("", "a\nb")]).withColumn("a", F.lit(None).cast("string"))
     edits = locate_edits(unknown, "a", "b")
