@@ -29,8 +29,7 @@ def skill_cooccurrence(
 
     A first pass, linear in the lists, sets a bar that the last pair is sure to reach. It also sums
     each skill's squared mentions to its weight. By Cauchy-Schwarz, a pair at the bar has weights
-    whose product is at least the bar squared. So only such skills are paired, and only with an
-    anchor, whose own weight reaches the bar.
+    whose product is at least the bar squared. Only such pairs are counted.
     """
     skills = F.array_distinct("skills") if distinct_terms else F.col("skills")
     sums = materialize(_weights_and_floors(records, skills))
@@ -38,11 +37,11 @@ def skill_cooccurrence(
     leading = sums.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= limit)
     found = {(row.kind, row.place): row.n for row in leading.collect()}
     total, heaviest = found.get(("records", 1), 0), found.get(("weight", 1), 1)
-    bar = max(found.get(("floor", limit), 0), min_count)
+    bar = max(found.get(("floor", limit), 1), min_count)
 
     contenders = sums.where(f"kind = 'weight' and n >= {-(-bar * bar // heaviest)}")
-    anchors = contenders.select("term", (F.col("n") >= bar).alias("is_anchor"))
-    pairs = _pair_counts(_mentions_of(anchors, records, skills)).where(F.col("n") >= bar)
+    weighted = contenders.select("term", (F.col("n") / bar).alias("weight"))
+    pairs = _pair_counts(_mentions_of(weighted, records, skills)).where(F.col("n") >= bar)
     best = top(pairs, limit, F.desc("n"), "skill_a", "skill_b")
     return best.withColumn("pct", percent(F.col("n"), F.lit(total)))
 
@@ -55,7 +54,7 @@ def frequent_skill_pairs(records: DataFrame, min_share: float = 0.01) -> DataFra
     skills = term_set("skills")
     total = records.count()
     needed = _at_least(min_share, total)
-    common = _common_terms(records, skills, needed).withColumn("is_anchor", F.lit(True))
+    common = _common_terms(records, skills, needed).withColumn("weight", F.lit(1.0))
     pairs = _pair_counts(_mentions_of(common, records, skills))
     return pairs.where(F.col("n") >= needed).select(
         "skill_a",
@@ -189,19 +188,20 @@ def _at_least(share: float, total: int) -> int:
 def _pair_counts(mentions: DataFrame) -> DataFrame:
     """For ``skill_a`` before ``skill_b``, the sum over all records of their mentions multiplied.
 
-    Only the pairs with a term that ``is_anchor`` are formed.
+    Pairs whose ``weight``s multiply to under 1, by more than any rounding, are left out.
     """
-    # A pair of two anchors comes up twice, and is taken in its sorted order.
+    # Pairs are formed from a term of weight 1 or more. One of two such terms comes up twice, and
+    # is taken in its sorted order.
     return (
         mentions.repartition("id")
-        .groupBy("id", "term", "is_anchor")
+        .groupBy("id", "term", "weight")
         .count()
         .groupBy("id")
-        .agg(F.expr("collect_list(struct(term, is_anchor, count)) as tally"))
+        .agg(F.expr("collect_list(struct(term, weight, count)) as tally"))
         .selectExpr("tally", "explode(tally) as a")
-        .where("a.is_anchor")
+        .where("a.weight >= 1")
         .selectExpr("a", "explode(tally) as b")
-        .where("a.term < b.term or not b.is_anchor")
+        .where("a.weight * b.weight > 0.999 and (b.weight < 1 or a.term < b.term)")
         .selectExpr(
             "least(a.term, b.term) as skill_a",
             "greatest(a.term, b.term) as skill_b",
