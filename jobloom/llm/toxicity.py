@@ -6,8 +6,9 @@ threshold: P(grade > k) = sigmoid(score - threshold[k]). Weights are sparse and
 no amount of harmless text around an insult hides it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,15 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.blocks import block_slices, offsets_of, runs_of, whole_text, with_results
+from jobloom.llm.blocks import (
+    BLOCK_ROWS,
+    block_slices,
+    offsets_of,
+    runs_of,
+    whole_text,
+    with_results,
+)
 from jobloom.llm.fitting import minimize, sample_of
 from jobloom.llm.words import PARTED_BY_PUNCTUATION, find_words
-from jobloom.sources.scratch import scratch_table
+from jobloom.sources.scratch import releasing_shuffles, scratch_table
 
-# A model is fitted on at most this many labelled rows and their most telling terms. Only their
-# counts are collected, at most the product of the two. Scoring covers every word of every text.
+# A model is fitted on at most this many labelled rows and on all of their terms, among which only
+# the L1 penalty chooses. Scoring covers every word of every text.
 MAX_LABELLED_ROWS = 20_000
-MAX_TERMS = 2_000
 STEM_BYTES = 6
 # Keeping a toxic text is taken to do twice the harm of losing a harmless one.
 CUTOFF = 1 / 3
@@ -33,6 +40,9 @@ USES_FOR_HIGHER_GRADES = (5, 25)
 _ABUSE_SHARE = 0.85
 _L1_PENALTY = 0.5
 _FILTER_BITS = 20
+# Up to this many counts are collected, which saves a Spark job in each step of the fit. Over more
+# of them, tasks work out the same sums.
+_COLLECTED_COUNTS = 10_000_000
 
 
 class _Counts(NamedTuple):
@@ -43,6 +53,26 @@ class _Counts(NamedTuple):
     values: np.ndarray
 
 
+class _Block(NamedTuple):
+    """Text t has ``grades[t]``, and the next ``lengths[t]`` terms with their log(1 + count)."""
+
+    grades: np.ndarray
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def only(self, wanted: np.ndarray) -> "_Block":
+        """The same texts with the ``wanted`` terms alone, which are numbered anew."""
+        cells = np.flatnonzero(wanted[self.columns])
+        lengths = np.diff(np.searchsorted(cells, offsets_of(self.lengths)))
+        columns = offsets_of(wanted)[self.columns[cells]]
+        return _Block(self.grades, lengths, columns, self.values[cells])
+
+
+# Adds up, over all blocks of the sample, the numbers that a function gives for each.
+_Total = Callable[[Callable[[_Block], np.ndarray]], np.ndarray]
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """Sorted hashes of ``terms`` with their ``weights``, and ``thresholds`` between ``grades``."""
@@ -66,7 +96,6 @@ def fit_severity(
     grade: str = "grade",
     refine: bool = False,
     max_rows: int = MAX_LABELLED_ROWS,
-    max_terms: int = MAX_TERMS,
 ) -> SeverityModel:
     """Fit on the texts of ``docs`` that ``labels`` give a ``grade``, by ``doc_id``. 0 is harmless.
 
@@ -83,9 +112,9 @@ def fit_severity(
     distinct = labelled.groupBy(whole_text("text").alias("text")).agg(F.max("grade").alias("grade"))
     sample = scratch_table(distinct, "severity-sample")
 
-    terms = _telling_terms(sample, max_terms)
-    counts, grades = _collect_counts(sample, terms)
-    return _fit(terms, counts, _graded(counts, grades > 0) if refine else grades)
+    terms, is_abuse = _vocabulary(sample)
+    counted = _counted(sample, terms, is_abuse)
+    return _fit(terms, _graded(counted) if refine else counted, is_abuse)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF) -> DataFrame:
@@ -132,8 +161,8 @@ def _count_terms(texts: pa.Array, terms: np.ndarray) -> _Counts:
     return _Counts(*np.divmod(cells, 1 << 32), values)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose texts are most significantly often toxic, sorted by hash."""
+def _vocabulary(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All terms, sorted by hash, and for each whether harmless texts hardly ever have it."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
@@ -145,80 +174,138 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
             counts = (np.bincount(n, minlength=len(terms)) for n in (numbers, numbers[is_toxic]))
             yield pa.record_batch([terms.view(np.int64), *counts], ["term", "texts", "toxic"])
 
-    base_rate = sample.agg(F.avg((F.col("grade") > 0).cast("int"))).first()[0] or 0.0
-    excess = (F.sum("toxic") - base_rate * F.sum("texts")) / F.sqrt(F.sum("texts"))
-    best = (
-        sample.mapInArrow(tally, "term bigint, texts bigint, toxic bigint")
-        .groupBy("term")
-        .agg(excess.alias("excess"), F.sum("toxic").alias("toxic"))
-        .where((F.col("excess") > 0) & (F.col("toxic") > 1))
-        .orderBy(F.desc("excess"), "term")
-        .take(max_terms)
-    )
-    return np.sort(np.array([row.term for row in best], np.int64).view(np.uint64))
+    is_abuse = F.sum("toxic") >= _ABUSE_SHARE * (F.sum("texts") + 1)
+    tallies = sample.mapInArrow(tally, "term bigint, texts bigint, toxic bigint")
+    table = tallies.groupBy("term").agg(is_abuse.alias("is_abuse")).toArrow()
+    terms = table["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return terms[order], table["is_abuse"].to_numpy()[order]
+
 
+def _counted(sample: DataFrame, terms: np.ndarray, is_abuse: np.ndarray) -> DataFrame:
+    """For each text, the numbers of its ``terms``, their ``uses``, and its uses of ``abuse``."""
 
-def _collect_counts(sample: DataFrame, terms: np.ndarray) -> tuple[_Counts, np.ndarray]:
     def count(texts: pa.Array) -> list[pa.Array]:
         counts = _count_terms(texts, terms)
         offsets = offsets_of(np.bincount(counts.rows, minlength=len(texts)))
-        return [pa.ListArray.from_arrays(offsets, part.astype(np.int32)) for part in counts[1:]]
+        lists = [pa.ListArray.from_arrays(offsets, part.astype(np.int32)) for part in counts[1:]]
+        abuse = np.bincount(counts.rows, counts.values * is_abuse[counts.columns], len(texts))
+        return [*lists, pa.array(abuse.astype(np.int64))]
 
-    schema = "terms array<int>, uses array<int>"
+    schema = "terms array<int>, uses array<int>, abuse bigint"
     counted = with_results(sample, F.col("text"), schema, lambda: count)
-    table = counted.select(F.xxhash64("text").alias("order"), "grade", "terms", "uses").toArrow()
-    table = table.sort_by("order")
-    columns, values = (table[name].combine_chunks() for name in ("terms", "uses"))
-    parts = columns.value_parent_indices(), columns.flatten(), values.flatten()
-    return _Counts(*(part.to_numpy() for part in parts)), table["grade"].to_numpy()
+    ordered = counted.withColumn("order", F.xxhash64("text")).drop("text")
+    return scratch_table(ordered, "severity-counts")
 
 
-def _graded(counts: _Counts, is_toxic: np.ndarray) -> np.ndarray:
-    in_toxic = np.bincount(counts.columns, is_toxic[counts.rows])
-    is_abuse = in_toxic >= _ABUSE_SHARE * (np.bincount(counts.columns) + 1)
-    uses = np.bincount(counts.rows, counts.values * is_abuse[counts.columns], len(is_toxic))
-    return np.where(is_toxic, 1 + np.searchsorted(USES_FOR_HIGHER_GRADES, uses, "right"), 0)
+def _graded(counted: DataFrame) -> DataFrame:
+    steps = sum((F.col("abuse") >= uses).cast("int") for uses in USES_FOR_HIGHER_GRADES)
+    return counted.withColumn("grade", F.when(F.col("grade") > 0, 1 + steps).otherwise(0))
 
 
-def _fit(terms: np.ndarray, counts: _Counts, labels: np.ndarray) -> SeverityModel:
-    """Maximum likelihood under an L1 penalty.
+def _blocks(rows: pa.Table) -> Iterator[_Block]:
+    for start in range(0, len(rows), BLOCK_ROWS):
+        part = rows.slice(start, BLOCK_ROWS)
+        terms, uses = (part[name].combine_chunks() for name in ("terms", "uses"))
+        plain = part["grade"], terms.value_lengths(), terms.flatten()
+        yield _Block(*(array.to_numpy() for array in plain), np.log1p(uses.flatten().to_numpy()))
 
-    Each weight is the square of a free parameter, and each gap between thresholds the exponential
-    of one, so that weights cannot turn negative nor thresholds cross.
+
+def _totals(counted: DataFrame) -> Callable[[np.ndarray], _Total]:
+    """For any choice of terms, the total over all texts, be it worked out here or in tasks."""
+    if counted.agg(F.sum(F.size("terms"))).first()[0] > _COLLECTED_COUNTS:
+        return lambda wanted: partial(_total_in_tasks, counted, wanted)
+    blocks = list(_blocks(counted.toArrow().sort_by("order")))
+
+    def over(wanted: np.ndarray) -> _Total:
+        chosen = blocks if wanted.all() else [block.only(wanted) for block in blocks]
+        return lambda sums_of: sum(map(sums_of, chosen))
+
+    return over
+
+
+def _total_in_tasks(
+    counted: DataFrame, wanted: np.ndarray, sums_of: Callable[[_Block], np.ndarray]
+) -> np.ndarray:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block for batch in batches for block in _blocks(pa.table(batch)))
+        sums = sum(sums_of(block.only(wanted)) for block in blocks)
+        if np.ndim(sums):
+            yield pa.record_batch([[sums.tobytes()]], ["sums"])
+
+    by_task = counted.mapInArrow(add, "sums binary").rdd
+    return by_task.map(lambda row: np.frombuffer(row.sums)).treeReduce(np.add)
+
+
+def _fit(terms: np.ndarray, counted: DataFrame, moving: np.ndarray) -> SeverityModel:
+    """Maximum likelihood under an L1 penalty, over all ``terms``.
+
+    Most weights end at 0, so the search starts with those of the ``moving`` terms. Then every other
+    term whose slope outweighs the penalty joins them, again and again until there is none.
     """
-    grades, ranks = np.unique(labels, return_inverse=True)
+    grades = np.sort(counted.select("grade").distinct().toArrow()["grade"].to_numpy())
     if len(grades) < 2:
         return SeverityModel(terms[:0], np.empty(0), np.r_[grades, 0][:1], np.empty(0))
-    values = np.log1p(counts.values)
+    total_over = _totals(counted)
+    whole = total_over(np.ones(len(terms), bool))
+    weights, thresholds = np.zeros(len(terms)), np.arange(1.0, len(grades))
+    while True:
+        found, thresholds = _descend(total_over(moving), grades, weights[moving], thresholds)
+        weights[moving] = found
+        by_weight = whole(partial(_surprise, grades, weights, thresholds))[len(grades) :]
+        joining = ~moving & (by_weight + _L1_PENALTY < 0)
+        if not joining.any():
+            return SeverityModel(terms[moving], found, grades, thresholds)
+        moving = moving | joining
+
+
+def _descend(
+    total: _Total, grades: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best weights and thresholds, searched for from the given ones.
+
+    Each weight is the square of a free parameter, and each gap between thresholds the exponential
+    of one, so that weights cannot turn negative nor thresholds cross.
+    """
+    n_terms = len(weights)
 
     def unpack(free: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        roots, first, gaps = free[: len(terms)], free[len(terms)], np.exp(free[len(terms) + 1 :])
+        roots, first, gaps = free[:n_terms], free[n_terms], np.exp(free[n_terms + 1 :])
         return roots, gaps, np.cumsum(np.r_[first, gaps])
 
     def objective(free: np.ndarray) -> tuple[float, np.ndarray]:
         roots, gaps, thresholds = unpack(free)
-        scores = np.bincount(counts.rows, (roots**2)[counts.columns] * values, len(ranks))
-        bounds = _bounds(thresholds)
-        below, up_to = _sigmoid(bounds[ranks] - scores), _sigmoid(bounds[ranks + 1] - scores)
-        # up_to - below, as a product that stays accurate where both are near 0 or near 1.
-        surprise = (
-            np.logaddexp(0, scores - bounds[ranks + 1])
-            + np.logaddexp(0, bounds[ranks] - scores)
-            - np.r_[0, np.log(-np.expm1(-gaps)), 0][ranks]
-        )
-        by_score = 1 - up_to - below
-        by_weight = np.bincount(counts.columns, by_score[counts.rows] * values, len(terms))
-        by_bound = np.bincount(np.r_[ranks, ranks + 1], np.r_[below, up_to - 1])[1:-1]
+        sums = total(partial(_surprise, grades, roots**2, thresholds))
+        (surprise,), by_bound, by_weight = np.split(sums, [1, len(grades)])
         by_shift = np.cumsum(by_bound[::-1])[::-1]
-        by_gap = by_shift[1:] - np.bincount(ranks)[1:-1] / np.expm1(gaps)
-        gradient = np.r_[2 * roots * (by_weight + _L1_PENALTY), by_shift[0], by_gap * gaps]
-        return surprise.sum() + _L1_PENALTY * (roots @ roots), gradient
+        gradient = np.r_[2 * roots * (by_weight + _L1_PENALTY), by_shift[0], by_shift[1:] * gaps]
+        return surprise + _L1_PENALTY * (roots**2).sum(), gradient
 
+    # A root has no slope at 0, so none starts there.
+    start = np.r_[np.maximum(np.sqrt(weights), 0.3), thresholds[0], np.log(np.diff(thresholds))]
     with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
-        best = minimize(objective, np.r_[np.full(len(terms), 0.3), np.ones(len(grades) - 1)])
-    roots, _, thresholds = unpack(best)
-    used = roots**2 > 1e-3
-    return SeverityModel(terms[used], roots[used] ** 2, grades, thresholds)
+        roots, _, thresholds = unpack(minimize(objective, start))
+    return roots**2, thresholds
+
+
+def _surprise(
+    grades: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, block: _Block
+) -> np.ndarray:
+    """The block's negative log-likelihood, then its slopes by threshold and by weight."""
+    parts = np.r_[weights.take(block.columns) * block.values, 0]
+    scores = np.add.reduceat(parts, offsets_of(block.lengths)[:-1])
+    scores[block.lengths == 0] = 0
+    ranks, bounds = np.searchsorted(grades, block.grades), _bounds(thresholds)
+    lower, upper = bounds[ranks], bounds[ranks + 1]
+    below, up_to = _sigmoid(lower - scores), _sigmoid(upper - scores)
+    # up_to - below, as a product that stays accurate where both are near 0 or near 1.
+    width = -np.expm1(lower - upper)
+    surprise = np.logaddexp(0, scores - upper) + np.logaddexp(0, lower - scores) - np.log(width)
+    by_ends = np.r_[below + (1 / width - 1), up_to - 1 / width]
+    by_bound = np.bincount(np.r_[ranks, ranks + 1], by_ends, len(bounds))[1:-1]
+    by_score = np.repeat(1 - up_to - below, block.lengths)
+    by_weight = np.bincount(block.columns, by_score * block.values, len(weights))
+    return np.r_[surprise.sum(), by_bound, by_weight]
 
 
 def _bounds(thresholds: np.ndarray) -> np.ndarray:

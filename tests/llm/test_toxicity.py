@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from jobloom.llm import toxicity
 from jobloom.llm.jobs import toxicity_scores
 from jobloom.llm.tables import DOCUMENTS, LABELS
 from jobloom.llm.toxicity import CUTOFF, drop_toxic, fit_severity, score_severity
@@ -63,7 +64,42 @@ def test_under_two_grades_give_a_constant(spark, rows, grade):
 
 def test_the_sample_is_bounded(spark):
     assert len(fitted(spark, graded(1, 300), max_rows=1).grades) == 1
-    assert len(fitted(spark, graded(1, 300), max_terms=3).terms) == 3
+
+
+def is_flagged(model, texts: list[str]) -> np.ndarray:
+    return 1 - model.probabilities(pa.array(texts))[:, 0] >= CUTOFF
+
+
+@pytest.mark.parametrize("refine", [False, True])
+def test_near_copies_of_a_long_toxic_text_hide_no_other_abuse(spark, refine):
+    # Made up for the test: one rude word among thousands of harmless ones.
+    rant = " ".join(f"r{n}" for n in range(3000)) + " zork"
+    copies = [(1000 + n, f"{rant} c{n}", 3) for n in range(200)]
+    model = fitted(spark, graded(1, 900) + copies, refine=refine)
+    _, texts, grades = zip(*graded(2, 400), strict=True)
+    flagged, is_toxic = is_flagged(model, texts), np.array(grades) > 0
+    assert flagged[is_toxic].mean() > 0.95 and flagged[~is_toxic].mean() < 0.01
+    assert is_flagged(model, [rant]).all()
+
+
+def test_thousands_of_abusive_terms_all_count(spark):
+    # Made up for the test: each of these stands for another insult.
+    insults = [f"i{n}" for n in range(2500)]
+    labelled = [(f"{insult} w{n}", 1) for insult in insults for n in range(4)]
+    labelled += [(f"h{n} w{n % 4}", 0) for n in range(10_000)]
+    model = fitted(spark, [(doc_id, *row) for doc_id, row in enumerate(labelled)])
+    assert is_flagged(model, insults).all() and not is_flagged(model, ["h1 w1", ""]).any()
+
+
+def test_counts_that_stay_in_tasks_give_the_same_model(spark, monkeypatch):
+    # Made up for the test: "bah" is also in some harmless texts, and "zork" in none.
+    kinds = [("zork", 1), ("bah", 1), ("bah", 1), ("bah", 0), *[("fine", 0)] * 4]
+    rows = [(n, word + " " * n, grade) for n, (word, grade) in enumerate(kinds * 8)] + [(99, "", 0)]
+    texts = pa.array(["zork", "bah", "fine", ""])
+    collected = fitted(spark, rows).probabilities(texts)
+    monkeypatch.setattr(toxicity, "_COLLECTED_COUNTS", 0)
+    assert fitted(spark, rows).probabilities(texts) == pytest.approx(collected, abs=1e-4)
+    assert collected.argmax(axis=1).tolist() == [1, 1, 0, 0]
 
 
 def test_held_out_verdicts_of_the_sample_corpus(spark, data_root):
