@@ -13,6 +13,7 @@ from jobloom.operators.replies import latest_replies, normalize_records, verdict
 from jobloom.operators.shaping import latest_per, with_membership
 from jobloom.sources.lookups import Roles
 from jobloom.sources.schemas import RECORD_FIELDS
+from jobloom.sources.selection import select_rows
 from jobloom.vocabulary import STATUSES
 
 
@@ -23,10 +24,14 @@ def with_status(rows: DataFrame, status: str) -> DataFrame:
 def restated_postings(postings: DataFrame, statuses: DataFrame) -> DataFrame:
     """The postings to which ``statuses`` give another ``extraction_status``, now with that one.
 
-    ``statuses`` have one row per ``id``. Unknown ids change nothing.
+    ``statuses`` have one row per ``id``. Unknown ids change nothing. No text is shuffled.
     """
     new = statuses.select("id", F.col("extraction_status").alias("new_status"))
-    changed = postings.join(new, "id").where(F.col("new_status") != F.col("extraction_status"))
+
+    def restate(rows: DataFrame) -> DataFrame:
+        return rows.join(new, "id").where(F.col("new_status") != F.col("extraction_status"))
+
+    changed = select_rows(postings, restate, "new_status").chosen()
     return changed.withColumn("extraction_status", F.col("new_status")).drop("new_status")
 
 

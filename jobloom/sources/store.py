@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from jobloom.sources.files import Location
 from jobloom.sources.schemas import STORED_TABLES, Table
-from jobloom.sources.scratch import scratch_dir
-from jobloom.sources.tables import conform, files_by_match, files_of, read_table, scan, table_paths
+from jobloom.sources.scratch import COMPRESSION, scratch_dir
+from jobloom.sources.selection import likely_matches, select_by_keys
+from jobloom.sources.tables import conform, files_of, read_table, scan, table_paths
 
 # A folder's name ends in what it holds: a whole table, rows with new keys, upserted rows, or
 # unchanged rows that only moved because their neighbours changed.
@@ -77,8 +78,10 @@ class Store:
 
     def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``. Of files without any, only the key columns are read."""
-        files = files_by_match(self.read(table), keys)
-        rows = scan(self.spark, table.schema, files.some + files.all)
+        if not self.has(table):
+            return self.read(table)
+        files = select_by_keys(self.read(table), keys).files()
+        rows = likely_matches(scan(self.spark, table.schema, files.some + files.all), keys)
         return rows.join(keys, keys.columns, "left_semi").select(table.columns)
 
     def report(self, name: str) -> DataFrame:
@@ -135,7 +138,7 @@ class Store:
 
         def add(table: Table, rows: DataFrame, kind: str) -> None:
             folder = f"{root}/{table.name}/{name}-{kind}"
-            conform(rows, table).write.parquet(folder)
+            conform(rows, table).write.parquet(folder, compression=COMPRESSION)
             if kind == ADDED:
                 appended[table] = folder
             elif kind == CHANGED and paths.get(table.name):
@@ -145,18 +148,21 @@ class Store:
                 paths[table.name] = [folder]
 
         def remove(table: Table, rows: DataFrame) -> None:
-            keys = rows.select(*table.key)
-            files = files_by_match(scan(self.spark, table.schema, paths[table.name]), keys)
+            if not paths[table.name]:
+                return
+            stored = scan(self.spark, table.schema, paths[table.name])
+            leaving = select_by_keys(stored, rows.select(*table.key))
+            files = leaving.files()
             paths[table.name] = files.none
             if files.some:
                 folder = f"{root}/{table.name}/{name}-{MOVED}"
-                touched = scan(self.spark, table.schema, files.some)
-                conform(touched.join(keys, keys.columns, "left_anti"), table).write.parquet(folder)
+                staying = leaving.within(scan(self.spark, table.schema, files.some)).others()
+                conform(staying, table).write.parquet(folder, compression=COMPRESSION)
                 paths[table.name].append(folder)
 
         def publish(report: str, rows: Report) -> None:
             rows, folder = rows() if callable(rows) else rows, f"{root}/reports/{report}/{name}"
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=COMPRESSION)
             manifest["reports"][report] = {"path": folder, "schema": rows.schema.jsonValue()}
 
         if batch:

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,31 +77,6 @@ def files_of(rows: DataFrame) -> list[str]:
     return sorted(map(plain_path, rows.inputFiles()))
 
 
-class MatchedFiles(NamedTuple):
-    """Files by how many of their rows match. Files without rows are left out."""
-
-    none: list[str]
-    some: list[str]
-    all: list[str]
-
-
-def files_by_match(scanned: DataFrame, keys: DataFrame) -> MatchedFiles:
-    """Where the rows of a scan lie that match ``keys``. Only one row per file is collected."""
-    files = MatchedFiles([], [], [])
-    if not scanned.inputFiles():
-        return files
-    matches = F.col("found").isNotNull()
-    per_file = (
-        scanned.select(*keys.columns, F.col("_metadata.file_path"))
-        .join(keys.withColumn("found", F.lit(True)), keys.columns, "left")
-        .groupBy("file_path")
-        .agg(F.bool_or(matches), F.bool_and(matches))
-    )
-    for path, any_row, every_row in sorted(per_file.collect()):
-        files[any_row + every_row].append(plain_path(path))
-    return files
-
-
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """``rows`` in the table's layout: missing columns become nulls and extra ones are dropped."""
     if rows.columns == table.columns:

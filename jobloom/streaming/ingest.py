@@ -18,7 +18,8 @@ from jobloom.operators.shaping import stack
 from jobloom.plans import DEFAULT_RUN_TIME, inputs
 from jobloom.plans.extraction import extraction_changes
 from jobloom.sources.schemas import FETCH_LOG, LISTING_PAGES, PAGE_FIELDS, POSTINGS, RECORDS, Table
-from jobloom.sources.scratch import materialize, scratch_table
+from jobloom.sources.scratch import COMPRESSION, materialize, scratch_table
+from jobloom.sources.selection import select_by_keys, select_rows
 from jobloom.sources.store import ADDED, CHANGED, WHOLE, Store
 from jobloom.streaming.runner import ONCE, Pace, Stream, spread_batch
 from jobloom.vocabulary import PENDING, Board
@@ -55,7 +56,7 @@ def stream_discover(
 
     def register(pages: DataFrame, commit: Callable) -> None:
         linked = discovery.page_links(spread_batch(pages), board)
-        sightings = scratch_table(discovery.first_sightings(linked), "sightings")
+        sightings = scratch_table(discovery.first_sightings(linked), "sightings", COMPRESSION)
         changed = discovery.new_shells(sightings, store.read(POSTINGS))
         if store.has(DISCOVERED):
             changed = stack([changed, _redated(store, sightings)])
@@ -88,7 +89,7 @@ def stream_ingest(
     def ingest(fetches: DataFrame, commit: Callable) -> None:
         arrivals = read_pages(spread_batch(fetches), gazetteer, board).groupBy("url")
         arrivals = arrivals.agg(F.min("ts").alias("first_ts"), first_good_page().alias("page"))
-        merged = materialize(_merge_fetches(store, scratch_table(arrivals, "arrivals")))
+        merged = materialize(_merge_fetches(store, scratch_table(arrivals, "arrivals", COMPRESSION)))
         seen = merged.select("url", "is_new", "source.*")
         commit(upsert={POSTINGS: merged.where("is_touched"), INGESTED: seen})
 
@@ -124,25 +125,27 @@ def stream_extract(
     def extract(stored: DataFrame, landed: DataFrame, commit: Callable) -> None:
         postings, records = store.read(POSTINGS), store.read(RECORDS)
         new = landed.join(postings, "id", "left_anti").dropDuplicates(["id"])
-        new = scratch_table(new, "landed-postings")
-        postings = postings.unionByName(new)
-        newest = pending_extractions(stack([stored, landed])).agg(F.max(discovery_order())).scalar()
-        skipped = store.read(OUTCOMES).where(F.col("outcome") == "skipped")
-        queue = (
-            pending_extractions(postings)
-            .where(discovery_order() <= newest)
-            .join(skipped.join(records, "id", "left_semi"), "id", "left_anti")
-            .dropDuplicates(["id"])
-        )
-        queue = scratch_table(queue, "batch")
+        new = scratch_table(new, "landed-postings", COMPRESSION)
+        none_landed = new.isEmpty()
+        postings = postings if none_landed else postings.unionByName(new)
+        newest = pending_extractions(stack([stored, landed])).agg(F.max(discovery_order()))
+        due = pending_extractions(postings).where(discovery_order() <= materialize(newest).scalar())
         # The stream also sees its own writes. They lead to no further ones.
-        if new.isEmpty() and queue.isEmpty():
+        if none_landed and due.isEmpty():
+            return
+        skipped = store.read(OUTCOMES).where(F.col("outcome") == "skipped")
+        skipped = skipped.join(records, "id", "left_semi")
+        queue = select_rows(
+            due, lambda rows: rows.join(skipped, "id", "left_anti").dropDuplicates(["id"])
+        ).chosen()
+        if none_landed and queue.isEmpty():
             return
         outcomes = extraction.extract(queue, postings, records, model, roles)
-        outcomes = scratch_table(outcomes, "outcomes")
+        outcomes = scratch_table(outcomes, "outcomes", COMPRESSION)
         changes = extraction_changes(queue, outcomes, now)
-        as_landed = new.join(changes["delete"][POSTINGS], "id", "left_anti")
-        changes["append"][POSTINGS] = stack([changes["append"][POSTINGS], as_landed])
+        if not none_landed:
+            as_landed = select_by_keys(new, changes["delete"][POSTINGS].select("id")).others()
+            changes["append"][POSTINGS] = stack([changes["append"][POSTINGS], as_landed])
         commit(**changes, upsert={OUTCOMES: outcomes})
 
     stream.follow(POSTINGS, (WHOLE, ADDED, CHANGED), extract)
