@@ -27,7 +27,8 @@ from jobloom.operators.shaping import stack, with_membership
 from jobloom.operators.skew import salted_join, with_group_facts
 from jobloom.sources.lookups import Roles
 from jobloom.sources.schemas import RECORD_FIELDS
-from jobloom.sources.scratch import materialize, scratch_table
+from jobloom.sources.scratch import COMPRESSION, materialize, scratch_table
+from jobloom.sources.selection import Selection, likely_matches, select_rows
 from jobloom.vocabulary import DONE, FAILED, PENDING
 
 OUTCOME_COLUMNS = ("id", "outcome", "cause", "extraction_status", *RECORD_FIELDS)
@@ -64,10 +65,12 @@ def content_donors(wanted: DataFrame, postings: DataFrame, records: DataFrame) -
 
     Only ids and hashes are read. The records of these ``donor_id``s can then be fetched alone.
     """
+    hashes, ids = wanted.select("fingerprint"), records.select("id")
+    holders = postings.select("id", content_key().alias("fingerprint"))
     return (
-        postings.select("id", content_key().alias("fingerprint"))
-        .join(wanted.select("fingerprint"), "fingerprint", "left_semi")
-        .join(records.select("id"), "id", "left_semi")
+        likely_matches(likely_matches(holders, hashes), ids)
+        .join(hashes, "fingerprint", "left_semi")
+        .join(ids, "id", "left_semi")
         .groupBy("fingerprint")
         .agg(F.min("id").alias("donor_id"))
     )
@@ -104,15 +107,17 @@ def extract(
     """
     # As tables, both have a size that Spark knows. With a short queue no stored record is shuffled,
     # and with a long one adaptive execution splits the hot fingerprints.
-    entries = scratch_table(_entries(queue, records), "queue")
+    entries = scratch_table(_entries(queue, records), "queue", COMPRESSION)
     waiting = entries.where(~F.col("has_record")).drop("has_record")
     donors = scratch_table(content_donors(waiting, postings, records), "donors")
-    donated = records.join(donors, F.col("id") == F.col("donor_id")).select(
+    offered = likely_matches(records, donors.select(F.col("donor_id").alias("id")))
+    donated = offered.join(donors, F.col("id") == F.col("donor_id")).select(
         "fingerprint", F.lit("copied").alias("outcome"), F.struct(*RECORD_FIELDS).alias("record")
     )
     skipped = entries.where("has_record").select("id", F.lit("skipped").alias("outcome"))
-    copied = waiting.select("id", "fingerprint").join(donated, "fingerprint").drop("fingerprint")
-    candidates = waiting.join(donors, "fingerprint", "left_anti")
+    served = _members(waiting, donors.select("fingerprint"))
+    copied = served.chosen().join(donated, "fingerprint").select("id", "outcome", "record")
+    candidates = served.others()
     answered = candidates.join(model.replies(candidates, queue), "id", "left")
 
     outcome = F.col("outcome")
@@ -205,22 +210,36 @@ def _entries(queue: DataFrame, records: DataFrame) -> DataFrame:
     return with_membership(slim, has_record=records)
 
 
+def _members(rows: DataFrame, groups: DataFrame) -> Selection:
+    """The rows that belong to one of the distinct ``groups``, which may be of any size."""
+    return select_rows(
+        rows, lambda own: salted_join(likely_matches(own, groups), groups, groups.columns, "semi")
+    )
+
+
 def _settle_in_turn(answered: DataFrame, roles: Roles) -> DataFrame:
     """Candidates keep their own reply, up to a group's first valid donor. The rest copy that."""
     valid, record = F.col("cause").isNull(), _record_of_answer(roles)
     own = {"record": F.when(valid, record), "raw_output": F.when(~valid, F.col("raw_output"))}
-    tries = materialize(check_replies(answered).withColumns(own).drop("answer", "title"))
+    tries = check_replies(answered).withColumns(own).drop("answer", "title")
+    tries = scratch_table(tries, "tries", COMPRESSION)
+
+    # Only groups with a donor and a twin are shuffled. A clash of hashes merely adds rows to them.
+    gives = valid & F.col("donates")
+    tries = tries.withColumn("group", F.xxhash64("fingerprint"))
+    groups = tries.groupBy("group").agg((F.bool_or(gives) & (F.count("*") > 1)).alias("shares"))
+    twins = _members(tries, materialize(groups.where("shares").select("group")))
 
-    donor_turn = F.when(valid & F.col("donates"), discovery_order())
+    donor_turn = F.when(gives, discovery_order())
     with_donor = with_group_facts(
-        tries,
+        twins.chosen(),
         ["fingerprint"],
         F.min(donor_turn).alias("donor_turn"),
         F.min_by("record", donor_turn).alias("donor_record"),
     )
     copies = is_true(F.col("donor_turn") < discovery_order())
     outcome = first_that_holds({"copied": copies, "inferred": valid}).otherwise("failed")
-    return with_donor.select(
+    return stack([with_donor, twins.others()]).select(
         "id",
         outcome.alias("outcome"),
         F.when(copies, F.col("donor_record")).otherwise(F.col("record")).alias("record"),

@@ -21,6 +21,7 @@ from jobloom.operators.replies import check_replies, latest_replies, seems_valid
 from jobloom.operators.shaping import stack
 from jobloom.operators.skew import salted_join
 from jobloom.sources.scratch import materialize
+from jobloom.sources.selection import likely_matches
 
 # Calls are slow however few bytes the prompts have, so tasks are sized by their number. That is
 # also the most that is asked for again when an executor is lost.
@@ -57,7 +58,8 @@ class RecordedModel:
     recording: DataFrame
 
     def replies(self, candidates: DataFrame, postings: DataFrame) -> DataFrame:
-        about = self.recording.join(candidates.select("id"), "id", "left_semi")
+        ids = candidates.select("id")
+        about = likely_matches(self.recording, ids).join(ids, "id", "left_semi")
         return latest_replies(about).select("id", "raw_output")
 
 

@@ -28,7 +28,7 @@ from jobloom.sources.schemas import (
     STORED_TABLES,
     Table,
 )
-from jobloom.sources.scratch import scratch_dir, scratch_table
+from jobloom.sources.scratch import COMPRESSION, scratch_dir, scratch_table
 from jobloom.sources.snapshots import back_up
 from jobloom.sources.store import Store
 from jobloom.sources.tables import empty, scan
@@ -269,7 +269,7 @@ def extract_phase(
     folder = scratch_dir(store.spark, "outcomes")
     for number, batch in enumerate(batches, start=1):
         planned = extraction.extract(batch, store.read(POSTINGS), store.read(RECORDS), model, roles)
-        planned.write.parquet(f"{folder}/batch={number}")
+        planned.write.parquet(f"{folder}/batch={number}", compression=COMPRESSION)
         reader = store.spark.read.schema(planned.schema)
         outcomes = reader.parquet(f"{folder}/batch={number}")
         changes = extraction_changes(batch, outcomes, now)

@@ -1,11 +1,14 @@
 """Jobs that write as they go move each text no more often than they must."""
 
 import re
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from jobloom.operators import extraction
+from jobloom.plans.extraction import extract_insights
 from jobloom.sources.schemas import MODEL_REPLIES, POSTINGS
 from jobloom.sources.store import Store
 from jobloom.streaming import ingest
@@ -50,3 +53,14 @@ def test_statuses_change_without_shuffling_any_text(spark, tmp_path, store_dir,
     assert "id" in shuffled and "body_text" not in shuffled
     footers = [pq.read_metadata(file) for file in stored.inputFiles()]
     assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
+
+
+def test_only_twins_are_brought_together_to_share_a_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extraction, "with_group_facts", Mock(wraps=extraction.with_group_facts))
+    postings = [posting("a", "same"), posting("b", "same", 1), posting("c", "its own")]
+    replies = [reply("a", seniority="Senior"), reply("b"), reply("c")]
+    folder = write_tables(tmp_path / "data", {POSTINGS: postings, MODEL_REPLIES: replies})
+    outcomes = extract_insights(spark, folder)
+    assert column(outcomes, "outcome") == {"a": "inferred", "b": "copied", "c": "inferred"}
+    assert column(outcomes, "seniority") == {"a": "Senior", "b": "Senior", "c": "Mid"}
+    assert set(column(extraction.with_group_facts.call_args.args[0], "id")) == {"a", "b"}
