@@ -11,6 +11,7 @@ from jobloom.operators.pages import read_pages
 from jobloom.sources.lookups import Gazetteer
 from jobloom.sources.schemas import PAGE_FIELDS
 from jobloom.sources.scratch import materialize
+from jobloom.sources.selection import select_by_keys
 from jobloom.vocabulary import FAILED, Board
 
 FETCHES_PER_CYCLE = 500
@@ -22,10 +23,10 @@ def hydrate_shells(
     """Every shell as it stands after its fetches, with whether it was ``filled`` or ``gave_up``.
 
     The first good page fills it. It fails if the retries ran out before there was a good page.
-    The fetches of other addresses are set aside unparsed.
+    The fetches of other addresses are set aside unparsed, and no HTML is shuffled.
     """
     shells = postings.where(is_shell()).withColumn("fetch_url", canonical_url(F.col("url")))
-    wanted = fetches.join(shells.select(F.col("fetch_url").alias("url")), "url", "left_semi")
+    wanted = select_by_keys(fetches, shells.select(F.col("fetch_url").alias("url"))).chosen()
 
     outcome = F.col("outcome")
     first_outcome = F.min_by(outcome, fetch_order())

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 
 from jobloom.operators import extraction
 from jobloom.plans.extraction import extract_insights
-from jobloom.sources.schemas import MODEL_REPLIES, POSTINGS
+from jobloom.plans.scrape import scrape_run
+from jobloom.sources.schemas import FETCH_LOG, MODEL_REPLIES, POSTINGS
 from jobloom.sources.store import Store
 from jobloom.streaming import ingest
-from tests.support.tables import answer, at, column, posting, write_tables
+from tests.support.tables import answer, at, column, fetch, page, posting, write_tables
 from tests.test_scale import plan_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -64,3 +65,10 @@ def test_only_twins_are_brought_together_to_share_a_record(spark, tmp_path, monk
     assert column(outcomes, "outcome") == {"a": "inferred", "b": "copied", "c": "inferred"}
     assert column(outcomes, "seniority") == {"a": "Senior", "b": "Senior", "c": "Mid"}
     assert set(column(extraction.with_group_facts.call_args.args[0], "id")) == {"a", "b"}
+
+
+def test_shells_are_filled_without_shuffling_any_html(spark, tmp_path, shuffled):
+    postings, log = [posting("1"), posting("2", "text")], [fetch(n, page()) for n in (1, 2, 3)]
+    folder = write_tables(tmp_path / "data", {POSTINGS: postings, FETCH_LOG: log})
+    assert column(scrape_run(spark, folder), "title") == {"1": "Data Engineer", "2": None}
+    assert "url" in shuffled and "html" not in shuffled
