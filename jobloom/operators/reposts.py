@@ -20,7 +20,8 @@ from jobloom.functions.similarity import jaccard, shingle_sketch
 from jobloom.operators.ordering import running_totals
 from jobloom.operators.shaping import stack, with_computed
 from jobloom.operators.skew import salted_join, with_group_facts
-from jobloom.sources.scratch import materialize
+from jobloom.sources.scratch import COMPRESSION, materialize, scratch_table
+from jobloom.sources.selection import likely_matches, select_rows
 
 MIN_SIMILARITY = 0.8
 # So many of a bucket's earliest members are all compared. With that many, it counts as crowded.
@@ -37,17 +38,20 @@ def find_edited_reposts(postings: DataFrame) -> DataFrame:
 
     No row is false. A repost right at the threshold is missed with a probability of 1.2%.
     """
-    adverts = materialize(_distinct_adverts(postings))
+    adverts = scratch_table(_distinct_adverts(postings), "adverts", COMPRESSION)
     members = adverts.withColumn("band", F.explode("bands")).select(
         discovery_order().alias("member"), F.xxhash64("company", "band").alias("bucket")
     )
-    fronts = materialize(_bucket_fronts(members))
+    # Bare bucket numbers tell which buckets are shared. Ids travel only to those.
+    shared = materialize(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    fronts = materialize(_bucket_fronts(likely_matches(members, shared)))
     crowded = fronts.where(F.size("front") == FRONT_SEATS).select(
         "bucket", F.array_min("front").alias("earlier"), F.array_max("front").alias("last_in_front")
     )
     in_front = fronts.withColumn("member", F.explode("front"))
     in_front = in_front.select("member", F.explode("front").alias("earlier"))
-    in_crowds = materialize(salted_join(members, crowded, ["bucket"], "inner", ["member"]))
+    in_crowds = likely_matches(members, crowded.select("bucket"))
+    in_crowds = materialize(salted_join(in_crowds, crowded, ["bucket"], "inner", ["member"]))
 
     found = materialize(_verified(stack([in_front, in_crowds]), adverts))
     unmatched = (
@@ -60,17 +64,22 @@ def find_edited_reposts(postings: DataFrame) -> DataFrame:
 
 
 def _distinct_adverts(postings: DataFrame) -> DataFrame:
-    """The earliest posting of each text of each known company, as ``shingles`` and ``bands``."""
-    earliest = F.min(F.struct("scraped_at", "id", "body_text")).alias("earliest")
-    return (
-        postings.where(is_hydrated() & is_known("company"))
-        .groupBy("company", text_digest())
-        .agg(earliest)
-        .select("company", "earliest.*")
-        .withColumn("sketch", shingle_sketch(F.col("body_text")))
-        .withColumn("shingles", F.array_distinct("sketch.shingles"))
-        .select("id", "company", "scraped_at", "shingles", "sketch.bands")
-    )
+    """The earliest posting of each text of each known company, with the ``bands`` of that text."""
+    turn = F.row_number().over(Window.partitionBy("company", "digest").orderBy("scraped_at", "id"))
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("digest", text_digest()).withColumn("turn", turn).where("turn = 1")
+
+    known = postings.where(is_hydrated() & is_known("company"))
+    adverts = select_rows(known.select("id", "company", "scraped_at", "body_text"), earliest)
+    return adverts.chosen().withColumn("bands", shingle_sketch(F.col("body_text")).bands)
+
+
+def _shingled(adverts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct ``shingles`` of some adverts. They outweigh the text, so they are not stored."""
+    wanted = likely_matches(adverts, ids).join(ids.distinct(), "id", "left_semi")
+    shingles = F.array_distinct(shingle_sketch(F.col("body_text")).shingles)
+    return wanted.select("id", "company", shingles.alias("shingles"))
 
 
 def _bucket_fronts(members: DataFrame) -> DataFrame:
@@ -118,7 +127,7 @@ def _partner_lists(
         .select("bucket", "member", "member.id")
         .join(unmatched.withColumn("searches", F.lit(True)), ["bucket", "id"], "left")
     )
-    entries = pool.join(_rarest_shingles(adverts.join(pool, "id", "left_semi")), "id")
+    entries = pool.join(_rarest_shingles(_shingled(adverts, pool.select("id"))), "id")
     in_core, seat, core_seat = F.col("in_core"), F.col("seat"), F.col("core_seat")
     seats = {"seat": F.lit(1), "core_seat": in_core.cast("int")}
     seated = materialize(running_totals(entries, seats, ["member"], ["bucket", "shingle"]))
@@ -162,7 +171,7 @@ def _verified(candidates: DataFrame, adverts: DataFrame) -> DataFrame:
     pairs = materialize(ordered.select("member.id", "earlier.id").toDF(*_PAIR).distinct())
     # Either text of a pair may be in very many pairs, so both are fetched by one salted join.
     sides = pairs.withColumn("side", F.explode(F.array(*_PAIR)))
-    texts = adverts.select(F.col("id").alias("side"), "company", "shingles")
+    texts = _shingled(adverts, sides.select("side").toDF("id")).withColumnRenamed("id", "side")
     both = F.col("both")
     return (
         salted_join(sides, texts, ["side"], "inner", _PAIR)

@@ -7,13 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from jobloom.operators import extraction
+from jobloom.operators import extraction, reposts
 from jobloom.plans.extraction import extract_insights
 from jobloom.plans.scrape import scrape_run
 from jobloom.sources.schemas import FETCH_LOG, MODEL_REPLIES, POSTINGS
 from jobloom.sources.store import Store
 from jobloom.streaming import ingest
-from tests.support.tables import answer, at, column, fetch, page, posting, write_tables
+from tests.support.tables import answer, at, column, fetch, frame, page, posting, write_tables
 from tests.test_scale import plan_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -72,3 +72,13 @@ def test_shells_are_filled_without_shuffling_any_html(spark, tmp_path, shuffled)
     folder = write_tables(tmp_path / "data", {POSTINGS: postings, FETCH_LOG: log})
     assert column(scrape_run(spark, folder), "title") == {"1": "Data Engineer", "2": None}
     assert "url" in shuffled and "html" not in shuffled
+
+
+def test_adverts_that_share_no_bucket_are_not_ranked(spark, monkeypatch):
+    monkeypatch.setattr(reposts, "_bucket_fronts", Mock(wraps=reposts._bucket_fronts))
+    texts = [" ".join(f"w{n}x{word}" for word in range(60)) for n in range(200)]
+    texts.append(f"{texts[0]} again")
+    postings = [posting(str(n), text, n, company="Acme") for n, text in enumerate(texts)]
+    found = reposts.find_edited_reposts(frame(spark, POSTINGS, postings))
+    assert column(found, "repost_of") == {"200": "0"}
+    assert reposts._bucket_fronts.call_args.args[0].count() < 2 * len(texts)
