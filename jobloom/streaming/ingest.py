@@ -11,7 +11,7 @@ from jobloom.functions.fetches import fetch_order
 from jobloom.functions.postings import discovery_order, is_shell
 from jobloom.operators import discovery, extraction
 from jobloom.operators.extraction import pending_extractions
-from jobloom.operators.hydration import first_good_page, page_values
+from jobloom.operators.hydration import first_good_page
 from jobloom.operators.inference import Model
 from jobloom.operators.pages import read_pages
 from jobloom.operators.shaping import stack
@@ -19,7 +19,7 @@ from jobloom.plans import DEFAULT_RUN_TIME, inputs
 from jobloom.plans.extraction import extraction_changes
 from jobloom.sources.schemas import FETCH_LOG, LISTING_PAGES, PAGE_FIELDS, POSTINGS, RECORDS, Table
 from jobloom.sources.scratch import COMPRESSION, materialize, scratch_table
-from jobloom.sources.selection import select_by_keys, select_rows
+from jobloom.sources.selection import likely_matches, select_by_keys, select_rows
 from jobloom.sources.store import ADDED, CHANGED, WHOLE, Store
 from jobloom.streaming.runner import ONCE, Pace, Stream, spread_batch
 from jobloom.vocabulary import PENDING, Board
@@ -89,14 +89,16 @@ def stream_ingest(
     def ingest(fetches: DataFrame, commit: Callable) -> None:
         arrivals = read_pages(spread_batch(fetches), gazetteer, board).groupBy("url")
         arrivals = arrivals.agg(F.min("ts").alias("first_ts"), first_good_page().alias("page"))
-        merged = materialize(_merge_fetches(store, scratch_table(arrivals, "arrivals", COMPRESSION)))
+        merged = scratch_table(_merge_fetches(store, arrivals), "arrivals", COMPRESSION)
+        merged = _without_taken_ids(store, merged)
         seen = merged.select("url", "is_new", "source.*")
-        commit(upsert={POSTINGS: merged.where("is_touched"), INGESTED: seen})
+        commit(upsert={POSTINGS: _touched_postings(store, merged), INGESTED: seen})
 
     stream.apply_batches(stream.read(FETCH_LOG), ingest)
+    ingested = store.read(INGESTED)
     return (
-        store.read(POSTINGS)
-        .join(store.read(INGESTED), "url")
+        select_rows(store.read(POSTINGS), lambda rows: rows.join(ingested, "url"), "is_new")
+        .chosen()
         .select("url", "id", "is_new", *PAGE_FIELDS, "scraped_at", "extraction_status")
     )
 
@@ -167,29 +169,49 @@ def _redated(store: Store, sightings: DataFrame) -> DataFrame:
 
 
 def _merge_fetches(store: Store, arrivals: DataFrame) -> DataFrame:
-    """The posting of each arriving address after the batch, with the ``source`` of its text."""
-    addresses = arrivals.select("url")
+    """The posting of each arriving address after the batch, with the ``source`` of its text.
+
+    It has page fields only if it ``is_filled`` now. Stored texts are not shuffled, and since all
+    joins are by address, neither are the arriving ones again.
+    """
     source = F.when(F.col("ts").isNotNull(), fetch_order()).alias("source")
-    history = store.read(INGESTED).join(addresses, "url").select("url", "is_new", source)
-    stored = store.look_up(POSTINGS, addresses)
-    wanted_ids = discovery.unseen_urls(addresses, stored).withColumn("id", F.md5("url"))
-    clashing = wanted_ids.join(store.read(POSTINGS).select("id"), "id")
-    known = arrivals.join(clashing, "url", "left_anti").join(stored, "url", "left")
+    history = store.read(INGESTED).select("url", "is_new", source)
+    stored = store.read(POSTINGS).withColumn("was_shell", is_shell()).drop(*PAGE_FIELDS)
+    known = arrivals.join(stored, "url", "left").join(history, "url", "left")
 
     is_new, page = is_true(F.col("is_new")) | F.col("id").isNull(), F.col("page")
-    may_fill = F.coalesce(page.fetch < F.col("source"), is_shell()) | F.col("id").isNull()
+    may_fill = F.coalesce(page.fetch < F.col("source"), "was_shell") | F.col("id").isNull()
     fills = page.isNotNull() & may_fill
     first_seen = F.when(is_new, F.least("first_ts", "scraped_at")).otherwise(F.col("scraped_at"))
-    values = page_values(fills)
-    return known.join(history, "url", "left").withColumns(
+    return known.withColumns(
         {
-            **values,
-            "body_text": F.coalesce(values["body_text"], F.when(is_new, "")),
+            **{name: F.when(fills, page[name]) for name in PAGE_FIELDS},
             "id": F.coalesce("id", F.md5("url")),
             "scraped_at": first_seen,
             "extraction_status": F.coalesce("extraction_status", F.lit(PENDING)),
             "source": F.when(fills, page.fetch).otherwise(F.col("source")),
+            "was_stored": F.col("was_shell").isNotNull(),
             "is_new": is_new,
+            "is_filled": fills,
             "is_touched": fills | ~first_seen.eqNullSafe(F.col("scraped_at")),
         }
-    )
+    ).drop("page", "first_ts", "was_shell")
+
+
+def _without_taken_ids(store: Store, merged: DataFrame) -> DataFrame:
+    """``merged`` without the unstored addresses whose id another posting holds."""
+    unstored = ~F.col("was_stored")
+    taken = likely_matches(store.read(POSTINGS).select("id"), merged.where(unstored).select("id"))
+    return select_rows(merged, lambda rows: rows.where(unstored).join(taken, "id", "semi")).others()
+
+
+def _touched_postings(store: Store, merged: DataFrame) -> DataFrame:
+    """The whole rows to store. A posting that only gets an earlier time keeps its page fields."""
+    touched, keeps_fields = merged.where("is_touched"), F.col("was_stored") & ~F.col("is_filled")
+    redated = touched.where(keeps_fields).drop(*PAGE_FIELDS)
+    if not redated.isEmpty():
+        stored = store.look_up(POSTINGS, redated.select("url"))
+        fields = stored.select(F.coalesce("id", F.md5("url")).alias("id"), "url", *PAGE_FIELDS)
+        redated = redated.distinct().join(fields, ["id", "url"])
+        touched = stack([touched.where(~keeps_fields), redated])
+    return touched.fillna("", ["body_text"])

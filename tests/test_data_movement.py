@@ -82,3 +82,11 @@ def test_adverts_that_share_no_bucket_are_not_ranked(spark, monkeypatch):
     found = reposts.find_edited_reposts(frame(spark, POSTINGS, postings))
     assert column(found, "repost_of") == {"200": "0"}
     assert reposts._bucket_fronts.call_args.args[0].count() < 2 * len(texts)
+
+
+def test_ingestion_shuffles_texts_only_to_pick_the_first(spark, tmp_path, shuffled):
+    postings, log = [posting("1"), posting("2", "text")], [fetch(n, page()) for n in (1, 2, 3)]
+    folder = write_tables(tmp_path / "data", {POSTINGS: postings, FETCH_LOG: log})
+    titles = column(ingest.stream_ingest(spark, folder), "title", "url")
+    assert [titles[row["url"]] for row in log] == ["Data Engineer", None, "Data Engineer"]
+    assert "url" in shuffled and shuffled.isdisjoint({"body_text", "page"})
